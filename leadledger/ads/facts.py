@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.ads.reports import ReportKind, is_report_day, raw_cells, typed_cell
-from leadledger.functions.numbers import totals
+from leadledger.functions.aggregates import totals
 from leadledger.operators.merge import stamp
 from leadledger.operators.ranking import first_per_key
 from leadledger.schemas import CAMPAIGN_DAY, MONEY_TOTAL

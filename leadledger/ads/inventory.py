@@ -1,10 +1,9 @@
 """What has landed, before any load decides what to use."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadledger.ads.reports import judge_files, typed_rows
-from leadledger.functions.numbers import totals
+from leadledger.functions.aggregates import totals
 from leadledger.operators.joins import stack
 from leadledger.schemas import SPEND_MEASURES
 

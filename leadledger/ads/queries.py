@@ -16,8 +16,8 @@ from leadledger.ads.slices import (
 from leadledger.operators.joins import stack
 from leadledger.runs import DEFAULT_RUN, LoadRun
 from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_REPORTS, CABINETS
-from leadledger.session import materialize
 from leadledger.sources.parquet import read_table, read_tables
+from leadledger.sources.scratch import materialize
 
 
 def report_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ def report_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend that loads leave out because differently labelled lines claim the same key."""
     reports = read_table(spark, data_dir, AD_REPORTS)
     slices = materialize(slice_status(reports), "slices")
-    return stack(overwritten_spend(chosen_files(reports, slices, kind), kind) for kind in REPORT_KINDS)
+    return stack(
+        overwritten_spend(chosen_files(reports, slices, kind), kind) for kind in REPORT_KINDS
+    )
 
 
 def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ shuffle, and only then exploded into lines.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import from_millionths, report_number
 from leadledger.functions.text import or_empty, strip_white_space
+from leadledger.operators.sizes import use_all_cores
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
     AD_CRITERION_DAILY,
@@ -48,7 +50,7 @@ FILE_COLUMNS = ("file_id", "cabinet_id", "report_kind", "report_date", "fetched_
 
 @dataclass(frozen=True)
 class ReportKind:
-    """One grain of report: the fact that it feeds, the cells that label a line, and its measures."""
+    """One grain of report: the fact that it feeds, the cells that label a line, its measures."""
 
     name: str
     fact: Table
@@ -78,19 +80,28 @@ PLACEMENT_REPORT = ReportKind(
 CRITERION_REPORT = ReportKind(
     "criterion",
     AD_CRITERION_DAILY,
-    (*CAMPAIGN_REPORT.labels, "ad_group_id", "ad_group_name", "criterion_id", "criterion", "device"),
+    (
+        *CAMPAIGN_REPORT.labels,
+        "ad_group_id",
+        "ad_group_name",
+        "criterion_id",
+        "criterion",
+        "device",
+    ),
 )
 REPORT_KINDS = (CAMPAIGN_REPORT, PLACEMENT_REPORT, CRITERION_REPORT)
 
-# Matches at the start of each line that is neither blank nor a decoration. Only LF ends a line.
-_CONTENT_LINE = rf"(?md)^(?!{'|'.join(DECORATIONS)})(?=.*?\P{{IsWhite_Space}})"
-_HEADER_LINE = _CONTENT_LINE + r".*\t.*"
+# Content is any line that is neither blank nor a decoration. Only LF ends a line.
+_CONTENT = rf"(?!{'|'.join(DECORATIONS)})(?=.*?\P{{IsWhite_Space}})"
+_IS_CONTENT = rf"\A(?s){_CONTENT}"
+_HAS_CONTENT = rf"(?md)^{_CONTENT}"
+_HEADER_LINE = rf"{_HAS_CONTENT}[^\t\n]*+\t.*"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def distinct_files(reports: DataFrame) -> DataFrame:
-    """Each file once, however often it was delivered. The shuffle also spreads the parsing."""
-    return reports.distinct()
+    """Each file once, however often it was delivered."""
+    return use_all_cores(reports.distinct())
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -99,24 +110,14 @@ def judge_files(files: DataFrame) -> DataFrame:
     The status is 'no_body', 'no_header', 'missing_columns' or 'ok'. A report without usable lines
     is a legitimate day without spend, whatever its header names.
     """
-    required = F.lit(CAMPAIGN_REPORT.required_headers)
-    for kind in (PLACEMENT_REPORT, CRITERION_REPORT):
-        required = F.when(_is_kind(kind), F.lit(kind.required_headers)).otherwise(required)
-    lacks_names = F.size(F.array_except(required, _cells(F.col("header")))) > 0
-    unreadable = F.when(F.col("body").rlike(_CONTENT_LINE), "no_header").otherwise("ok")
-    status = (
-        F.when(or_empty("body") == "", "no_body")
-        .when(F.col("header") == "", unreadable)
-        .when(lacks_names & F.exists(_data_lines(), _fits_header), "missing_columns")
-        .otherwise("ok")
-    )
     header = F.regexp_extract(or_empty("body"), _HEADER_LINE, 0)
-    return files.withColumn("header", header).withColumn("status", status)
+    return files.withColumn("header", header).withColumn("status", _status())
 
 
 def file_status(reports: DataFrame) -> DataFrame:
     """One row per file: its status and how many data lines are as wide as the header, or not."""
-    judged = judge_files(reports).withColumn("fits", F.transform(_data_lines(), _fits_header))
+    fits = F.transform(_data_lines(), _fits_header)
+    judged = judge_files(use_all_cores(reports)).withColumn("fits", fits)
     good_rows = F.size(F.array_remove("fits", False)).cast("bigint")
     bad_rows = F.size(F.array_remove("fits", True)).cast("bigint")
     counted = judged.withColumns({"good_rows": good_rows, "bad_rows": bad_rows})
@@ -129,16 +130,16 @@ def raw_cells(files: DataFrame, columns: Sequence[str] = tuple(HEADERS)) -> Data
     A cell is found by its header name, the first if that is repeated, and is null without it.
     ``files`` should hold each file once.
     """
-    names = _cells(F.col("header"))
-    places = (F.array_position(names, HEADERS[name]).cast("int").alias(name) for name in columns)
-    readable = judge_files(files).where(F.col("status") == "ok")
-    located = readable.select(*FILE_COLUMNS, "body", *_header_shape(), *places)
-    lines = _numbered_lines(located, _lines()).where(_is_data_line() & _is_header_wide())
-    cells = lines.withColumn("cells", _cells(F.col("line")))
-    picked = (F.get("cells", F.col(name) - 1).alias(name) for name in columns)
-    return cells.select(FILE_COLUMNS[0], "line_no", *FILE_COLUMNS[1:], *picked)
+    places = (f"int(array_position(names, '{HEADERS[name]}')) - 1 AS {name}" for name in columns)
+    readable = judge_files(files).where("status = 'ok'").withColumns(_header_shape())
+    lines = _numbered_lines(readable.selectExpr("*", *places), _lines())
+    usable = lines.where(_is_data_line() & _is_header_wide())
+    picked = (f"get(cells, {name}) AS {name}" for name in columns)
+    cells = usable.withColumn("cells", _cells(F.col("line")))
+    return cells.selectExpr(FILE_COLUMNS[0], "line_no", *FILE_COLUMNS[1:], *picked)
 
 
+@cache
 def typed_cell(name: str) -> Column:
     """The raw cell in column ``name`` as the value that is stored."""
     cell = F.col(name)
@@ -170,8 +171,9 @@ def is_report_day(date_cell: Column) -> Column:
 def rejects(reports: DataFrame) -> DataFrame:
     """What a load cannot use: whole files, as line 0, and lines of a wrong width or date."""
     is_ok = F.col("status") == "ok"
-    date_at = F.array_position(_cells(F.col("header")), HEADERS["stat_date"]).cast("int")
-    located = judge_files(reports).select("*", *_header_shape(), date_at.alias("date_at"))
+    date_at = F.array_position("names", HEADERS["stat_date"]).cast("int")
+    judged = judge_files(use_all_cores(reports))
+    located = judged.withColumns(_header_shape()).withColumn("date_at", date_at)
     date_cell = F.get(_cells(F.col("line")), F.col("date_at") - 1)
     reason = (
         F.when(~is_ok, F.col("status"))
@@ -191,6 +193,21 @@ def rejects(reports: DataFrame) -> DataFrame:
     return found.where(F.col("reason").isNotNull()).distinct()
 
 
+@cache
+def _status() -> Column:
+    required = F.lit(CAMPAIGN_REPORT.required_headers)
+    for kind in (PLACEMENT_REPORT, CRITERION_REPORT):
+        required = F.when(_is_kind(kind), F.lit(kind.required_headers)).otherwise(required)
+    lacks_names = F.size(F.array_except(required, _cells(F.col("header")))) > 0
+    without_header = F.when(F.col("body").rlike(_HAS_CONTENT), "no_header").otherwise("ok")
+    return (
+        F.when(or_empty("body") == "", "no_body")
+        .when(F.col("header") == "", without_header)
+        .when(lacks_names & F.exists(_data_lines(), _fits_header), "missing_columns")
+        .otherwise("ok")
+    )
+
+
 def _is_kind(kind: ReportKind) -> Column:
     return F.col("report_kind") == kind.name
 
@@ -200,7 +217,8 @@ def _lines() -> Column:
 
 
 def _without_cr(line: Column) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+    # Trimming decodes the whole line, and few lines need it.
+    return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
 
 
 def _cells(line: Column) -> Column:
@@ -222,13 +240,15 @@ def _header_number() -> Column:
 def _data_lines() -> Column:
     """A file's data lines as an array; empty without a header."""
     below = F.slice(_lines(), _header_number() + 1, F.size(_lines()))
-    content = F.filter(below, lambda line: line.rlike(_CONTENT_LINE))
+    content = F.filter(below, lambda line: line.rlike(_IS_CONTENT))
     return F.when(F.col("header") != "", content).otherwise(F.array())
 
 
-def _header_shape() -> tuple[Column, Column]:
-    """What lines need to know about their header, worked out once per file."""
-    return _header_number().alias("header_no"), _tabs(F.col("header")).alias("header_tabs")
+@cache
+def _header_shape() -> dict[str, Column]:
+    """What lines need to know about their header, to be worked out once per file."""
+    header = F.col("header")
+    return {"names": _cells(header), "header_no": _header_number(), "header_tabs": _tabs(header)}
 
 
 def _numbered_lines(files: DataFrame, lines: Column) -> DataFrame:
@@ -238,7 +258,7 @@ def _numbered_lines(files: DataFrame, lines: Column) -> DataFrame:
 
 
 def _is_data_line() -> Column:
-    return (F.col("line_no") > F.col("header_no")) & F.col("line").rlike(_CONTENT_LINE)
+    return (F.col("line_no") > F.col("header_no")) & F.col("line").rlike(_IS_CONTENT)
 
 
 def _is_header_wide() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadledger.ads.reports import REPORT_KINDS, ReportKind, distinct_files, judge_files
 from leadledger.functions.numbers import or_zero
 from leadledger.functions.times import each_day
-from leadledger.operators.joins import lookup
+from leadledger.operators.joins import lookup_small
 from leadledger.runs import LoadRun
 
 SLICE = ("cabinet_id", "report_date")
@@ -43,7 +43,9 @@ def chosen_files(reports: DataFrame, slices: DataFrame, kind: ReportKind) -> Dat
     """The files of one kind from the fetches that ``slice_status`` chose, each once."""
     chosen = slices.where("is_complete").selectExpr(*SLICE, "chosen_fetched_at AS fetched_at")
     of_kind = reports.where(F.col("report_kind") == kind.name)
-    return distinct_files(lookup(of_kind, chosen, FETCH, spread_by=["file_id"], how="left_semi"))
+    return distinct_files(
+        lookup_small(of_kind, chosen, FETCH, spread_by=["file_id"], how="left_semi")
+    )
 
 
 def account_cabinets(accounts: DataFrame) -> DataFrame:

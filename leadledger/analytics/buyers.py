@@ -7,7 +7,7 @@ from leadledger.functions.numbers import or_zero
 from leadledger.functions.text import lower_trim, or_empty
 from leadledger.operators.components import component_roots
 from leadledger.operators.joins import lookup
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 # A phone is compared by this many trailing digits, which leaves out the country prefix.
 PHONE_DIGITS = 10

@@ -17,7 +17,7 @@ from leadledger.rules import DEFAULT_RULES, Rules
 
 
 def source_funnel(leads: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All live leads, paid or not, by the source and medium of their best touch; null without one."""
+    """All live leads, paid or not, by the source and medium of their best touch, if any."""
     touched = leads_with_best_touch(classify_leads(leads, rules), touches, rules, how="left")
     counts = _by_month(touched, rules, "utm_source_norm", "utm_medium_norm").agg(
         *funnel_counts(rules)

@@ -14,7 +14,7 @@ from leadledger.operators.chains import MAX_HUBS, visits_and_success
 from leadledger.operators.joins import lookup
 from leadledger.operators.sequences import with_previous
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 PATH_ORDER = ("date_added", "id")
 
@@ -23,7 +23,7 @@ _WON = "WON"
 
 
 def path_touches(leads: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The parsed touches on the paths of live leads, with ``buy_id``, ``is_target`` and ``revenue``."""
+    """The parsed touches on live leads' paths, with ``buy_id``, ``is_target`` and ``revenue``."""
     revenue = or_zero(F.when(F.col("is_closed"), F.col("deal_sum"))).alias("revenue")
     live = classify_leads(leads, rules).where(is_live(rules))
     outcomes = live.select("buy_id", "lead_created_at", "is_target", revenue)
@@ -35,7 +35,9 @@ def path_touches(leads: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RU
 def positional_credit(paths: DataFrame) -> DataFrame:
     """Per source and campaign: the paths that it begins and ends, and its even share of all."""
     channel = ("utm_source_norm", "parsed_campaign_id")
-    steps = materialize(paths.select("buy_id", *PATH_ORDER, *channel, "is_target", "revenue"), "paths")
+    steps = materialize(
+        paths.select("buy_id", *PATH_ORDER, *channel, "is_target", "revenue"), "paths"
+    )
     position = F.struct(*PATH_ORDER)
     shapes = steps.groupBy("buy_id").agg(
         (1 / F.count("*")).alias("weight"),

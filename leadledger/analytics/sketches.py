@@ -54,7 +54,7 @@ def reach(sketches: DataFrame, *periods: Column) -> DataFrame:
 def click_price_quantiles(
     detail: DataFrame, quantiles: Mapping[str, float] = PRICE_QUANTILES, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Quantiles of the net price of a click per cabinet and device; each fact row weighs the same."""
+    """Quantiles of the net click price per cabinet and device; each fact row weighs the same."""
     price = ratio("cost", "clicks")
     estimates = F.percentile_approx(price, list(quantiles.values()), round(1 / rank_error))
     return (

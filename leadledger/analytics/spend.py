@@ -5,8 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import or_zero, ratio, total_with_vat, totals
+from leadledger.functions.aggregates import totals
+from leadledger.functions.numbers import or_zero, ratio, total_with_vat
 from leadledger.functions.times import by_day, month_start
+from leadledger.marts.dashboard import RATIOS
 from leadledger.operators.joins import lookup
 from leadledger.operators.ranking import top_per_key
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -63,7 +65,7 @@ def rate_placements(
 
 
 def compare_devices(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """All-time figures of each device within each campaign, and its share of the campaign's cost."""
+    """All-time figures of each device within each campaign, and its share of the cost."""
     campaign = ("cabinet_id", "campaign_id")
     sums = detail.groupBy(*campaign, "device").agg(
         *totals("impressions", "clicks"), _gross_cost(rules).alias("cost_with_vat")
@@ -98,5 +100,5 @@ def _gross_cost(rules: Rules) -> Column:
     return total_with_vat(or_zero(F.sum("cost")), rules.vat_factor)
 
 
-def _click_ratios() -> tuple[Column, Column]:
-    return ratio("clicks", "impressions").alias("ctr"), ratio("cost_with_vat", "clicks").alias("cpc")
+def _click_ratios() -> tuple[Column, ...]:
+    return tuple(ratio(*RATIOS[name]).alias(name) for name in ("ctr", "cpc"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from leadledger.attribution.projects import match_projects
 from leadledger.attribution.status import classify_leads
 from leadledger.attribution.touches import best_touches, parse_tags
+from leadledger.functions.aggregates import maxima
 from leadledger.functions.times import wall_clock
-from leadledger.operators.joins import lookup, lookup_list
+from leadledger.operators.joins import lookup, lookup_small
+from leadledger.operators.sizes import use_all_cores
 from leadledger.rules import DEFAULT_RULES, NO_CAMPAIGN, Rules
 from leadledger.schemas import ATTRIBUTED_LEADS, LEAD_TOUCHES
 
@@ -32,14 +34,14 @@ def is_matched() -> Column:
 
 def cabinet_names(listing: DataFrame) -> DataFrame:
     """One name per cabinet, the greatest, from a list that may spell it in several ways."""
-    return listing.groupBy("cabinet_id").agg(F.max("cabinet_name").alias("cabinet_name"))
+    return listing.groupBy("cabinet_id").agg(*maxima("cabinet_name"))
 
 
 def leads_with_best_touch(
     classified: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES, how: str = "inner"
 ) -> DataFrame:
     """The rows of ``classify_leads`` with the parsed tags of their best touch."""
-    best = parse_tags(best_touches(touches, rules), rules)
+    best = parse_tags(use_all_cores(best_touches(touches, rules)), rules)
     return classified.join(best.withColumnRenamed("estate_buy_id", "buy_id"), "buy_id", how)
 
 
@@ -54,23 +56,25 @@ def resolve_campaigns(
     The campaign id in the tags decides if the dictionary knows it. Otherwise a project key may
     still give the cabinet. ``key_source`` is passed on to ``lookup``.
     """
-    candidates = match_projects(parsed.where("is_candidate"), project_map)
     dictionary = campaigns.selectExpr(
         "campaign_id AS parsed_campaign_id", "campaign_id", "campaign_name", "cabinet_id"
     )
+    candidates = parsed.where("is_candidate")
     found = lookup(candidates, dictionary, ["parsed_campaign_id"], ["touch_id"], "left", key_source)
-    named = lookup_list(found, cabinet_names(project_map), ["cabinet_id"], ["touch_id"])
+    named = lookup_small(found, cabinet_names(project_map), ["cabinet_id"], ["touch_id"])
+    # A lead without a cabinet has no cabinet name either.
+    matched = match_projects(named, project_map, {"fallback": F.isnull("cabinet_name")})
 
-    is_known, has_cabinet = F.isnotnull("campaign_id"), F.isnotnull("project.cabinet_id")
+    is_known, has_cabinet = F.isnotnull("campaign_id"), F.isnotnull("fallback.cabinet_id")
 
-    def by_outcome(matched: str, cabinet_only: str, unresolved: str) -> Column:
-        return F.when(is_known, matched).when(has_cabinet, cabinet_only).otherwise(unresolved)
+    def by_outcome(campaign: str, cabinet_only: str, neither: str) -> Column:
+        return F.when(is_known, campaign).when(has_cabinet, cabinet_only).otherwise(neither)
 
-    cabinet_name = F.coalesce("cabinet_name", "project.cabinet_name")
-    return named.withColumns(
+    cabinet_name = F.coalesce("cabinet_name", "fallback.cabinet_name")
+    return matched.withColumns(
         {
             "campaign_name": F.when(is_known, F.col("campaign_name")).otherwise(NO_CAMPAIGN),
-            "cabinet_id": F.coalesce("cabinet_id", "project.cabinet_id"),
+            "cabinet_id": F.coalesce("cabinet_id", "fallback.cabinet_id"),
             "cabinet_name": cabinet_name,
             "project_name": F.coalesce("project.project_name", cabinet_name),
             "match_status": by_outcome(*MATCH_METHODS),

@@ -4,21 +4,23 @@ The project map lists keys, which are words or patterns with '_' for one charact
 run. A key's *tier* says where it was found; the lowest tier wins, then the longest key.
 
 Trying every key on every touch is a cross join, so keys are first narrowed down by their *anchor*,
-the longest stretch without wildcards, which has to occur literally. A map of the usual size
-travels inside the plan and the touches are not shuffled. A large one is joined on short pieces of
-its anchors.
+the longest stretch without wildcards, which has to occur literally. For a map of the usual size
+one regular expression finds all anchors in a single pass over the text, and the touches are not
+shuffled. A large map is joined on short pieces of its anchors instead.
 """
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.patterns import word_finder
 from leadledger.functions.text import lower_trim, or_empty
 from leadledger.operators.joins import lookup
 from leadledger.schemas import PROJECT_MAP
 
-MAX_INLINE_KEYS = 2_000
+MAX_INLINE_KEYS = 1_000
 
 # Where a key is searched, by tier. Tier 1 is a search term that equals the key.
 TIERS = {
@@ -34,49 +36,67 @@ _PIECE_LENGTH = 6
 
 
 def match_projects(
-    touches: DataFrame, project_map: DataFrame, max_inline_keys: int = MAX_INLINE_KEYS
+    touches: DataFrame,
+    project_map: DataFrame,
+    only_where: Mapping[str, Column] | None = None,
+    max_inline_keys: int = MAX_INLINE_KEYS,
 ) -> DataFrame:
     """Add the struct ``project``: the tier and map row of the best key, or null if none occurs.
 
-    ``touches`` has parsed tags and one row per ``touch_id``.
+    ``touches`` has parsed tags and one row per ``touch_id``. Each entry of ``only_where`` adds the
+    same struct under another name for the rows that meet a condition. A query that uses only such a
+    column is spared the search in all other rows.
     """
     keys = _search_keys(project_map)
     searched = touches.withColumn("_channel", lower_trim(or_empty("channel_name")))
-    head = keys.take(max_inline_keys + 1)
+    text = F.concat_ws("|", "all_utm_text", "_channel")
+    head = [row.key.asDict() for row in keys.take(max_inline_keys + 1)]
     if len(head) <= max_inline_keys:
-        listed = json.dumps([row.key.asDict() for row in head])
-        inline = F.from_json(F.lit(listed), f"array<{dict(keys.dtypes)['key']}>")
-        matched = _match_inline(searched, inline)
+        project = _search_inline(text, head, dict(keys.dtypes)["key"])
     else:
-        matched = _match_by_join(searched, keys)
-    best = F.col("_best")
-    project = F.struct(best["tier"], *(best["key"][name] for name in PROJECT_MAP.columns))
-    return matched.withColumn("project", F.when(best.isNotNull(), project)).drop("_channel", "_best")
+        searched = searched.join(_search_by_join(searched, text, keys), "touch_id", "left")
+        project = F.col("project")
+    partial = {name: F.when(condition, project) for name, condition in (only_where or {}).items()}
+    return searched.withColumns({"project": project, **partial}).drop("_channel")
 
 
 def _search_keys(project_map: DataFrame) -> DataFrame:
     """Each usable map row as the struct ``key``, with its anchor and its LIKE pattern."""
-    stretches = F.transform(F.split("project_key", "[_%]"), lambda s: F.struct(F.length(s), s.alias("text")))
-    escaped = F.replace("project_key", F.lit("\\"), F.lit("\\\\"))
-    key = F.struct(
-        *PROJECT_MAP.columns,
-        F.array_max(stretches)["text"].alias("anchor"),
-        F.concat(F.lit("%"), escaped, F.lit("%")).alias("pattern"),
-    )
-    return project_map.where(F.col("project_key").isNotNull()).select(key.alias("key"))
+    stretches = "transform(split(project_key, '[_%]'), text -> struct(length(text), text))"
+    anchor = f"array_max({stretches}).text AS anchor"
+    pattern = r"concat('%', replace(project_key, r'\', r'\\'), '%') AS pattern"
+    key = f"struct({', '.join([*PROJECT_MAP.columns, anchor, pattern])}) AS key"
+    return project_map.where("project_key IS NOT NULL").selectExpr(key)
+
 
+def _match_sql() -> str:
+    """How a touch matches ``key``: a struct of the tier and the map row that sorts the best first.
+
+    The tier is null if the key is not found after all.
+    """
+    is_plain = "key.project_key = key.anchor"
+    found_in = " ".join(
+        f"WHEN contains({place}, key.anchor) AND ({is_plain} OR {place} LIKE key.pattern) THEN {n}"
+        for n, place in TIERS.items()
+    )
+    tier = f"CASE WHEN utm_term_norm = key.project_key THEN 1 {found_in} END"
+    nulls_last = ", ".join(f"key.{name} IS NULL, key.{name} AS {name}" for name in _TIE_BREAKERS)
+    return f"struct({tier} AS tier, -length(key.project_key), {nulls_last})"
 
-def _match_inline(touches: DataFrame, keys: Column) -> DataFrame:
-    def is_anchored(key: Column) -> Column:
-        return F.contains("all_utm_text", key["anchor"]) | F.contains("_channel", key["anchor"])
 
-    ranked = F.transform(F.filter(keys, is_anchored), _rank)
-    matches = F.filter(ranked, lambda match: match["tier"].isNotNull())
-    return touches.withColumn("_best", F.array_min(matches))
+def _search_inline(text: Column, keys: list[dict[str, str]], key_type: str) -> Column:
+    """Find the longest anchor at each place in the text, and try the keys that it begins with."""
+    anchors = sorted({key["anchor"] for key in keys} - {""})
+    implied = {x: [key for key in keys if x.startswith(key["anchor"])] for x in ["", *anchors]}
+    keys_at = F.from_json(F.lit(json.dumps(implied)), f"map<string, array<{key_type}>>")
+    found = F.array_union(F.regexp_extract_all(text, F.lit(word_finder(anchors)), 1), F.lit([""]))
+    anchored = F.flatten(F.transform(found, lambda anchor: keys_at[anchor]))
+    tried = F.call_function("transform", anchored, F.expr(f"key -> {_match_sql()}"))
+    return F.array_min(F.filter(tried, lambda match: F.isnotnull(match["tier"])))
 
 
-def _match_by_join(touches: DataFrame, keys: DataFrame) -> DataFrame:
-    """Join each key, by the piece of its anchor that the fewest keys share, to texts that have it."""
+def _search_by_join(touches: DataFrame, text: Column, keys: DataFrame) -> DataFrame:
+    """Join each key, by the least shared piece of its anchor, to the texts with that piece."""
     anchor = F.col("key.anchor")
     length = F.least(F.length(anchor), F.lit(_PIECE_LENGTH))
     pieces = keys.distinct().withColumn("piece", F.explode(_pieces(anchor, length)))
@@ -87,34 +107,19 @@ def _match_by_join(touches: DataFrame, keys: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("keys", "piece"))["piece"].alias("piece"))
     )
     lengths = [row[0] for row in keys.select(length).distinct().collect()]
-    texts = touches.select(
-        "touch_id", *TIERS.values(), F.concat_ws("|", "all_utm_text", "_channel").alias("_text")
-    )
-    own_pieces = F.concat(*(_pieces(F.col("_text"), F.lit(n)) for n in lengths))
+    own_pieces = F.concat(*(_pieces(F.col("text"), F.lit(n)) for n in lengths))
+    texts = touches.select("touch_id", *TIERS.values(), text.alias("text"))
     probes = texts.withColumn("piece", F.explode(own_pieces))
-    best = (
+    return (
         lookup(probes, index, ["piece"], spread_by=["touch_id"], how="inner")
-        .select("touch_id", _rank(F.col("key")).alias("match"))
-        .where(F.col("match.tier").isNotNull())
+        .selectExpr("touch_id", f"{_match_sql()} AS match")
+        .where("match.tier IS NOT NULL")
         .groupBy("touch_id")
-        .agg(F.min("match").alias("_best"))
+        .agg(F.min("match").alias("project"))
     )
-    return touches.join(best, "touch_id", "left")
 
 
 def _pieces(text: Column, length: Column) -> Column:
     """The distinct substrings of that length of a text that is at least as long."""
     starts = F.sequence(F.lit(1), F.length(text) - length + 1)
     return F.array_distinct(F.transform(starts, lambda start: text.substr(start, length)))
-
-
-def _rank(key: Column) -> Column:
-    """A struct that sorts a touch's best key first. Its ``tier`` is null if the key is not found."""
-    word = key["project_key"]
-    is_plain = word == key["anchor"]
-    tier = F.when(F.col("utm_term_norm") == word, 1)
-    for number, place in TIERS.items():
-        occurs = F.contains(place, key["anchor"]) & (is_plain | F.like(place, key["pattern"]))
-        tier = tier.when(occurs, number)
-    nulls_last = [part for name in _TIE_BREAKERS for part in (key[name].isNull(), key[name])]
-    return F.struct(tier.alias("tier"), -F.length(word), *nulls_last, key.alias("key"))

@@ -11,8 +11,10 @@ from leadledger.sources.parquet import read_table, read_tables
 
 
 def stored_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``attribute_leads`` on the stored tables. Whatever a caller does not select is not computed."""
-    return attribute_leads(*read_tables(spark, data_dir, LEADS, LEAD_TOUCHES, CAMPAIGNS, PROJECT_MAP))
+    """``attribute_leads`` on the stored tables. What a caller does not select is not computed."""
+    return attribute_leads(
+        *read_tables(spark, data_dir, LEADS, LEAD_TOUCHES, CAMPAIGNS, PROJECT_MAP)
+    )
 
 
 def lead_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +37,5 @@ def project_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The housing development and cabinet that the best touch of each ad lead points to."""
     candidates = parse_tags(best_touch(spark, data_dir)).where("is_candidate")
     matched = match_projects(candidates, read_table(spark, data_dir, PROJECT_MAP))
-    return matched.select("estate_buy_id", "touch_id", "project.*")
+    found = (f"project.{name}" for name in ("tier", *PROJECT_MAP.columns))
+    return matched.select("estate_buy_id", "touch_id", *found)

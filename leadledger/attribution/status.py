@@ -17,22 +17,26 @@ def classify_leads(
     cannot be set against a day's spend and is left out.
     """
     human = F.coalesce(unless_empty("custom_status_name"), unless_empty("status_name"), F.lit(""))
+    meaning = {
+        "is_target": F.col("status_norm").isin(*rules.target_statuses).cast("int"),
+        "is_closed": is_closed(rules),
+        "is_deleted": ~is_live(rules),
+    }
     return (
-        leads.where(F.col("created_at").isNotNull())
+        leads.where("created_at IS NOT NULL")
         .withColumns({"status_human": human, "status_norm": lower_trim(human)})
-        .select(
-            F.col("estate_buy_id").alias("buy_id"),
-            F.to_date("created_at").alias("lead_date"),
-            F.col("created_at").alias("lead_created_at"),
+        .withColumns(meaning)
+        .selectExpr(
+            "estate_buy_id AS buy_id",
+            "to_date(created_at) AS lead_date",
+            "created_at AS lead_created_at",
             "date_modified",
-            F.col("updated_at").alias("buy_updated_at"),
+            "updated_at AS buy_updated_at",
             "status_human",
             "status_norm",
-            F.col("status_norm").isin(*rules.target_statuses).cast("int").alias("is_target"),
-            is_closed(rules).alias("is_closed"),
-            (~is_live(rules)).alias("is_deleted"),
+            *meaning,
             "deal_id",
-            or_zero("deal_sum").alias("deal_sum"),
+            "coalesce(deal_sum, 0) AS deal_sum",
             *keep,
         )
     )
@@ -55,9 +59,10 @@ def has_deal_id() -> Column:
 
 def funnel_counts(rules: Rules) -> list[Column]:
     """Aggregates for leads, target leads, closed deals and the revenue of those."""
+    closed = is_closed(rules)
     return [
         F.count("*").alias("total_leads"),
         F.sum("is_target").alias("target_leads"),
-        F.count_if(is_closed(rules)).alias("deals"),
-        or_zero(F.sum(F.when(is_closed(rules), F.col("deal_sum")))).alias("revenue"),
+        F.count_if(closed).alias("deals"),
+        or_zero(F.sum(F.when(closed, F.col("deal_sum")))).alias("revenue"),
     ]

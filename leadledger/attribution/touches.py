@@ -1,5 +1,7 @@
 """A lead's UTM history: which touch decides, and what its tags say."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,17 @@ def parse_tags(touches: DataFrame, rules: Rules = DEFAULT_RULES, strict: bool =
 
     With ``strict`` an id that is no number fails the job instead of becoming null.
     """
+    normalized, derived = _parsing_columns(rules, strict)
+    return touches.withColumns(normalized).withColumns(derived)
+
+
+@cache
+def _parsing_columns(rules: Rules, strict: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The normal forms, and what is read from them. They are many, so they are built only once."""
     normalized = {name: normalize_tag(tag) for name, tag in NORMALIZED_TAGS.items()}
     text = F.col("all_utm_text")
     ids = {name: ad_id(text, tokens, tag, strict) for name, (tokens, tag) in AD_IDS.items()}
     from_platform = F.col("utm_source_norm").isin(*rules.ad_sources)
     is_paid = F.col("utm_medium_norm").isin(*rules.ad_mediums)
     is_candidate = (from_platform & is_paid) | mentions_token(text, AD_TOKENS)
-    return touches.withColumns({**normalized, "all_utm_text": all_tags_text()}).withColumns(
-        {**ids, "is_candidate": is_candidate}
-    )
+    return {**normalized, "all_utm_text": all_tags_text()}, {**ids, "is_candidate": is_candidate}

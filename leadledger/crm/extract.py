@@ -1,4 +1,4 @@
-"""What a sync takes from the CRM: rows created or changed in its window, and their newest versions."""
+"""What a sync takes from the CRM: the new and changed rows, and their newest versions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ def with_local_times(buys: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def changed_buys(buys: DataFrame, run: LoadRun, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lead rows of the run's window, with local times. Copies and versions all stay."""
     is_new = within(F.col("created_at"), run.start, run.end)
-    # The wider test on the raw seconds is one that the scan can use to skip files.
+    # The scan can skip files by a wider test on the raw seconds. The exact test says "or" with
+    # ``greatest``, or Spark would merge the two into one condition that it cannot push down.
     about_then = F.col("date_modified").between(*epoch_bounds(run.start, run.end))
     local = with_local_times(buys.where(is_new | about_then), rules)
-    return local.where(is_new | within(F.col("date_modified"), run.start, run.end))
+    return local.where(F.greatest(is_new, within(F.col("date_modified"), run.start, run.end)))
 
 
 def changed_touches(utm: DataFrame, run: LoadRun) -> DataFrame:

@@ -17,7 +17,9 @@ def crm_leads_extract(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT
     return with_contacts(changed_buys(buys, run), contacts)
 
 
-def crm_touches_extract(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def crm_touches_extract(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The UTM history rows added or edited in the run's window."""
     return changed_touches(read_table(spark, data_dir, CRM_UTM), run)
 
@@ -36,7 +38,9 @@ def crm_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crm_duplicate_samples(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def crm_duplicate_samples(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The first extracted lead rows whose key is repeated."""
     buys, contacts = read_tables(spark, data_dir, CRM_BUYS, CRM_CONTACTS)
     return checks.duplicate_samples(changed_buys(buys, run), contacts)

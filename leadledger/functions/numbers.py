@@ -55,11 +55,6 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def totals(*measures: str) -> list[Column]:
-    """Aggregates that sum each measure under its own name, 0 if there is nothing to add."""
-    return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in measures]
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double; null on a zero denominator."""
     top, bottom = (F.col(x) if isinstance(x, str) else x for x in (numerator, denominator))

@@ -50,7 +50,8 @@ def all_tags_text() -> Column:
 
 def mentions_token(text: Column, tokens: tuple[str, ...]) -> Column:
     """Whether one of the tokens and its colon occur, in any case, even inside a word."""
-    return text.rlike(f"(?i)(?:{'|'.join(tokens)}):")
+    # Finding the colon first is several times faster than trying each token at each place.
+    return text.rlike(f":(?<=(?i:{'|'.join(tokens)}):)")
 
 
 def ad_id(text: Column, tokens: tuple[str, ...], tag: str | None, strict: bool = False) -> Column:

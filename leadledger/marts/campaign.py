@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from leadledger.attribution.leads import cabinet_names
 from leadledger.attribution.status import has_deal_id, is_live
-from leadledger.functions.numbers import or_zero, totals
-from leadledger.operators.joins import lookup_list
+from leadledger.functions.aggregates import maxima, minima, totals
+from leadledger.functions.numbers import or_zero
+from leadledger.operators.joins import lookup_small
 from leadledger.rules import BLANK_CRITERION, BLANK_GROUP, DEFAULT_RULES, NO_CAMPAIGN, Rules
 from leadledger.schemas import CAMPAIGN_DAY, CAMPAIGN_MART, MONEY, SPEND_MEASURES
 
@@ -32,7 +33,9 @@ _PADDING = {
     "criterion": BLANK_CRITERION,
 }
 _LEAD_MEASURES = ("total_leads", "lead", "total_deals", "total_deal_sum")
-_LEAD_LABELS = ("utm_source", "utm_medium", "project_name", "match_status", "match_method")
+
+# What the mart tells about the leads of a row besides their status.
+LEAD_LABELS = ("utm_source", "utm_medium", "project_name", "match_status", "match_method")
 
 
 def leads_per_campaign(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -44,14 +47,13 @@ def leads_per_campaign(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         attributed.where(is_live(rules))
         .groupBy(F.col("lead_date").alias("stat_date"), "cabinet_id", "campaign_id")
         .agg(
-            F.max("campaign_name").alias("campaign_name"),
-            F.max("cabinet_name").alias("cabinet_name"),
+            *maxima("campaign_name", "cabinet_name"),
             F.count("*").alias("total_leads"),
             F.sum("is_target").alias("lead"),
             F.count_if(has_deal_id()).alias("total_deals"),
             F.sum("deal_sum").cast(MONEY).alias("total_deal_sum"),
             _representative_status(rules).alias("status_human"),
-            *(F.min(name).alias(name) for name in _LEAD_LABELS),
+            *minima(*LEAD_LABELS),
         )
     )
 
@@ -65,12 +67,12 @@ def _representative_status(rules: Rules) -> Column:
 
 def spend_per_campaign(spend: DataFrame, cabinets: DataFrame) -> DataFrame:
     """The campaign fact with each cabinet's name, or its id where the list has none."""
-    named = lookup_list(spend, cabinet_names(cabinets), ["cabinet_id"], spread_by=CAMPAIGN_DAY)
-    return named.select(
+    named = lookup_small(spend, cabinet_names(cabinets), ["cabinet_id"], spread_by=CAMPAIGN_DAY)
+    return named.selectExpr(
         *CAMPAIGN_DAY,
         "campaign_name",
-        F.coalesce("cabinet_name", "cabinet_id").alias("cabinet_name"),
-        *(or_zero(name).alias(name) for name in SPEND_MEASURES),
+        "coalesce(cabinet_name, cabinet_id) AS cabinet_name",
+        *(f"coalesce({name}, 0) AS {name}" for name in SPEND_MEASURES),
     )
 
 
@@ -93,7 +95,7 @@ def build_campaign_mart(
             **{name: F.lit(value) for name, value in _PADDING.items()},
         }
     )
-    return filled.withColumn("row_type", _row_type()).select(*MART_COLUMNS)
+    return filled.withColumn("row_type", _row_type()).selectExpr(*MART_COLUMNS)
 
 
 def _row_type() -> Column:
@@ -115,14 +117,15 @@ def in_criterion_terms(campaign_mart: DataFrame) -> DataFrame:
     )
 
 
+def campaign_names() -> list[Column]:
+    """Aggregates for the names under which the criterion mart shows a cabinet and a campaign."""
+    campaign = F.max(F.coalesce("campaign_name", F.lit(NO_CAMPAIGN)))
+    return [*maxima("cabinet_name"), campaign.alias("campaign_name")]
+
+
 def control_rows(campaign_mart: DataFrame) -> DataFrame:
     """The names and totals per campaign-day that the criterion mart breaks down."""
-    return (
-        in_criterion_terms(campaign_mart)
-        .groupBy(*CAMPAIGN_DAY)
-        .agg(
-            F.max("cabinet_name").alias("cabinet_name"),
-            F.max(F.coalesce("campaign_name", F.lit(NO_CAMPAIGN))).alias("campaign_name"),
-            *totals(*CONTROL_MEASURES),
-        )
+    campaign_days = in_criterion_terms(campaign_mart).groupBy(*reversed(CAMPAIGN_DAY))
+    return campaign_days.agg(*campaign_names(), *totals(*CONTROL_MEASURES)).select(
+        *CAMPAIGN_DAY, "cabinet_name", "campaign_name", *CONTROL_MEASURES
     )

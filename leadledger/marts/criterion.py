@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.attribution.status import funnel_counts, is_live
-from leadledger.functions.numbers import comparable, or_zero, totals
+from leadledger.functions.aggregates import maxima, totals
+from leadledger.functions.numbers import comparable, or_zero
 from leadledger.functions.utm import AD_IDS, ad_id
-from leadledger.marts.campaign import UNRESOLVED_ROW, control_rows
-from leadledger.operators.columns import evolve
+from leadledger.marts.campaign import UNRESOLVED_ROW, campaign_names, control_rows
 from leadledger.operators.joins import lookup, stack
+from leadledger.operators.sizes import use_all_cores
 from leadledger.rules import (
     BLANK_CRITERION,
     CRITERION_WITHOUT_SPEND,
@@ -37,6 +38,8 @@ from leadledger.schemas import (
     MONEY,
     SPEND_MEASURES,
 )
+from leadledger.session import concurrently
+from leadledger.sources.scratch import materialize
 
 _CAMPAIGN_COLUMNS = ("stat_date", "cabinet_id", "cabinet_name", "campaign_id", "campaign_name")
 _NAMES = ("cabinet_name", "campaign_name")
@@ -45,8 +48,8 @@ _NAMES = ("cabinet_name", "campaign_name")
 def route_leads(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each live lead with its place in the mart and its ``route``.
 
-    The route is 'exact' with a group and a criterion, 'group_only' or 'no_group'. A criterion
-    means nothing without its group. The audit table holds no criterion, so it is read from the tags.
+    The route is 'exact' with a group and a criterion, 'group_only' or 'no_group'. A criterion means
+    nothing without its group. The audit table holds no criterion, so it is read from the tags.
     """
     has_group = F.col("parsed_ad_group_id").isNotNull()
     criterion = ad_id(F.col("all_utm_text"), *AD_IDS["parsed_criterion_id"])
@@ -63,16 +66,9 @@ def route_leads(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def leads_per_criterion(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Live leads per day and criterion. A deal here is a closed one, unlike in the campaign mart."""
-    counted = (
-        route_leads(attributed, rules)
-        .groupBy(*reversed(CRITERION_DAY), "route")
-        .agg(
-            F.max("cabinet_name").alias("cabinet_name"),
-            F.max(F.coalesce("campaign_name", F.lit(NO_CAMPAIGN))).alias("campaign_name"),
-            *funnel_counts(rules),
-        )
-    )
+    """Live leads per day and criterion. Deals here are closed ones, unlike the campaign mart's."""
+    places = route_leads(attributed, rules).groupBy(*reversed(CRITERION_DAY), "route")
+    counted = places.agg(*campaign_names(), *funnel_counts(rules))
     return counted.withColumn("revenue", F.col("revenue").cast(MONEY)).select(
         *_CAMPAIGN_COLUMNS, "ad_group_id", "criterion_id", "route", *LEAD_MEASURES
     )
@@ -81,7 +77,7 @@ def leads_per_criterion(attributed: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def spend_per_criterion(detail: DataFrame, control: DataFrame) -> DataFrame:
     """Detail spend summed over devices, for the control mart's campaign-days and named as there."""
     fact = _with_text_id(detail)
-    named = _with_control_names(_sum_devices(fact), control, fact, "inner")
+    named = _named_criteria(fact, fact, control, "inner")
     columns = [name for name in CRITERION_MART.columns if name in named.columns]
     return named.withColumn("cost", F.col("cost").cast(MONEY)).select(columns)
 
@@ -94,11 +90,14 @@ def exact_rows(detail: DataFrame, leads: DataFrame, control: DataFrame) -> DataF
     fact = _with_text_id(detail)
     lead_names = {name: f"lead_{name}" for name in _NAMES}
     exact = leads.where(F.col("route") == "exact").withColumnsRenamed(lead_names)
-    summed = _sum_devices(
+    summed = _named_criteria(
         stack([fact, exact]),
+        fact,
+        control,
+        "left",
         F.bool_or(F.isnull("route")).alias("has_spend"),
         *totals(*LEAD_MEASURES),
-        *(F.max(name).alias(name) for name in lead_names.values()),
+        *maxima(*lead_names.values()),
     )
     without_spend = {
         **{name: F.col(from_leads) for name, from_leads in lead_names.items()},
@@ -116,9 +115,7 @@ def exact_rows(detail: DataFrame, leads: DataFrame, control: DataFrame) -> DataF
         name: F.when(F.col("has_spend"), F.col(name)).otherwise(label)
         for name, label in without_spend.items()
     }
-    in_scope = _with_control_names(summed, control, fact, "left").where(
-        F.col("is_controlled") | has_leads
-    )
+    in_scope = summed.where(F.col("is_controlled") | has_leads)
     return _mart_rows(in_scope, {**labels, "row_type": row_type})
 
 
@@ -173,8 +170,12 @@ def gap_rows(detail: DataFrame, control: DataFrame) -> DataFrame:
 def build_criterion_mart(
     detail: DataFrame, attributed: DataFrame, campaign_mart: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The whole mart. Each input is read more than once, so it should be a written table."""
-    leads, control = leads_per_criterion(attributed, rules), control_rows(campaign_mart)
+    """The whole mart. The two smaller inputs are reduced and written first, to be shared."""
+    leads, control = concurrently(
+        detail.sparkSession,
+        lambda: materialize(leads_per_criterion(attributed, rules), "criterion-leads"),
+        lambda: materialize(control_rows(campaign_mart), "control"),
+    )
     return stack(
         [exact_rows(detail, leads, control), service_rows(detail, leads), gap_rows(detail, control)]
     )
@@ -184,32 +185,41 @@ def _with_text_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("campaign_id", F.col("campaign_id").cast("string"))
 
 
-def _sum_devices(rows: DataFrame, *more: Column) -> DataFrame:
+def _group_name() -> Column:
+    return F.coalesce(F.max("ad_group_name"), F.lit(GROUP_WITHOUT_SPEND)).alias("ad_group_name")
+
+
+def _named_criteria(
+    rows: DataFrame, fact: DataFrame, control: DataFrame, how: str, *more: Column
+) -> DataFrame:
+    """Sum ``rows``, which are mostly those of ``fact``, over devices and join the control names."""
     # Aggregating text makes Spark sort, which is quickest with the most selective key first.
-    return rows.groupBy(*reversed(CRITERION_DAY)).agg(
-        F.max("campaign_type").alias("campaign_type"),
-        F.coalesce(F.max("ad_group_name"), F.lit(GROUP_WITHOUT_SPEND)).alias("ad_group_name"),
+    criteria = use_all_cores(rows, *CRITERION_DAY).groupBy(*reversed(CRITERION_DAY))
+    summed = criteria.agg(
+        *maxima("campaign_type"),
+        _group_name(),
         F.coalesce(F.max("criterion"), F.lit(BLANK_CRITERION)).alias("criterion"),
         *totals(*SPEND_MEASURES),
         *more,
     )
-
-
-def _with_control_names(
-    criteria: DataFrame, control: DataFrame, fact: DataFrame, how: str
-) -> DataFrame:
     names = control.select(*CAMPAIGN_DAY, *_NAMES, F.lit(True).alias("is_controlled"))
-    return lookup(criteria, names, CAMPAIGN_DAY, ["ad_group_id", "criterion_id"], how, fact)
+    return lookup(summed, names, CAMPAIGN_DAY, ["ad_group_id", "criterion_id"], how, fact)
 
 
 def _group_names(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """One name for each of the group-days, so that a group's criteria never multiply its leads."""
     wanted = lookup(fact, groups, GROUP_DAY, spread_by=["criterion_id"], how="left_semi")
-    return _sum_devices(wanted).groupBy(*GROUP_DAY).agg(F.max("ad_group_name").alias("ad_group_name"))
+    criteria = wanted.groupBy(*CRITERION_DAY).agg(_group_name())
+    return criteria.groupBy(*GROUP_DAY).agg(*maxima("ad_group_name"))
 
 
 def _mart_rows(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Rows in the mart's columns. Ids and measures that they lack are 0, and other columns null."""
-    zeros = ("ad_group_id", "criterion_id", *SPEND_MEASURES, *LEAD_MEASURES)
-    complete = evolve(rows.withColumns(values), CRITERION_MART, dict.fromkeys(zeros, F.lit(0)))
-    return CRITERION_MART.conform(complete)
+    """Rows in the mart's columns. Ids and measures that they lack are 0, and text is null."""
+    present = {*rows.columns, *values}
+    zero, null = F.lit(0), F.lit(None)
+    blanks = {
+        name: null if kind == "string" else zero
+        for name, kind in CRITERION_MART.columns.items()
+        if name not in present
+    }
+    return CRITERION_MART.conform(rows.withColumns(blanks | values))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import ratio, totals, with_vat
+from leadledger.functions.aggregates import totals
+from leadledger.functions.numbers import ratio, with_vat
 from leadledger.functions.times import calendar_columns
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.schemas import GROSS_MONEY_TOTAL, LEAD_MEASURES, MONEY_TOTAL

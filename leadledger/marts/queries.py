@@ -1,33 +1,29 @@
 """Ready-made queries on the marts, computed from a folder of Parquet tables without publishing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadledger.attribution.queries import stored_attribution
 from leadledger.marts import campaign, criterion, dashboard
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_CRITERION_DAILY, CABINETS
-from leadledger.session import materialize
 from leadledger.sources.parquet import read_table, read_tables
+from leadledger.sources.scratch import materialize
 
-# What the marts read of an attributed lead.
+# What the marts' names and measures need of an attributed lead.
 _LEAD_COLUMNS = (
     "lead_date",
     "cabinet_id",
     "cabinet_name",
     "campaign_id",
     "campaign_name",
-    "project_name",
     "parsed_ad_group_id",
     "all_utm_text",
-    "utm_source",
-    "utm_medium",
     "status_human",
     "status_norm",
     "is_target",
     "deal_id",
     "deal_sum",
-    "match_status",
-    "match_method",
 )
 
 
@@ -37,10 +33,14 @@ def stored_campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The campaign mart and the criterion mart of the stored tables, on one run of attribution."""
-    attributed = materialize(stored_attribution(spark, data_dir).select(*_LEAD_COLUMNS), "attributed")
-    control = _campaign_mart(spark, data_dir, attributed)
-    return control, criterion.build_criterion_mart(_detail(spark, data_dir), attributed, control)
+    """Both marts of the stored tables, from one run of attribution.
+
+    The campaign mart serves as the control here, so its ``LEAD_LABELS`` are left null.
+    """
+    leads = materialize(stored_attribution(spark, data_dir).select(*_LEAD_COLUMNS), "attributed")
+    unlabelled = leads.withColumns(dict.fromkeys(campaign.LEAD_LABELS, F.lit(None).cast("string")))
+    control = _campaign_mart(spark, data_dir, unlabelled)
+    return control, criterion.build_criterion_mart(_detail(spark, data_dir), leads, control)
 
 
 def campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:

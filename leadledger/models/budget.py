@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.numbers import or_zero
 from leadledger.operators.joins import lookup
 from leadledger.schemas import MONEY
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 # Target leads at the cabinet's own rate that are added to each campaign's record, so that a lucky
 # lead or two do not pull in the whole budget.
@@ -34,11 +34,12 @@ def campaign_yields(
     """
     day = F.col("stat_date")
     is_current = day > as_of - timedelta(days=budget_days)
+    latest_name = F.max_by("campaign_name", F.when(F.isnotnull("campaign_name"), day))
     records = (
         campaign_mart.where((day > as_of - timedelta(days=history_days)) & (day <= as_of))
         .groupBy("cabinet_id", "campaign_id")
         .agg(
-            F.max_by("campaign_name", F.when(F.isnotnull("campaign_name"), day)).alias("campaign_name"),
+            latest_name.alias("campaign_name"),
             or_zero(F.sum(F.when(is_current, F.col("cost")))).cast(MONEY).alias("current_budget"),
             F.sum(F.greatest("cost", F.lit(0))).cast("double").alias("spent"),
             F.sum("lead").alias("targets"),

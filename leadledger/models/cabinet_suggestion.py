@@ -14,7 +14,7 @@ from leadledger.attribution.leads import is_matched
 from leadledger.functions.text import fold_yo, or_empty
 from leadledger.models.evaluation import HeldOut, evaluate
 from leadledger.operators.joins import lookup
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 TEXT_TAGS = ("utm_campaign", "utm_term", "channel_name")
 
@@ -51,7 +51,7 @@ def suggest_cabinets(attributed: DataFrame, first_scored_day: date) -> HeldOut:
 
 
 def _with_clues(leads: DataFrame) -> DataFrame:
-    """One row per lead and distinct ``clue``: a word or pair of words, with the tag that it is in."""
+    """One row per lead and distinct ``clue``: a word or pair of words, marked with its tag."""
 
     def words(tag: str) -> Column:
         caseless = fold_yo(F.lower(F.upper(or_empty(tag))))

@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import or_zero, totals
+from leadledger.functions.aggregates import totals
+from leadledger.functions.numbers import or_zero
 from leadledger.functions.text import or_empty
 from leadledger.models.evaluation import HeldOut, as_probability, evaluate, log_loss
 from leadledger.operators.joins import lookup
 from leadledger.schemas import AD_CRITERION_DAILY
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 _CONTEXT = ("campaign_type", "device")
 _HIERARCHY = ("campaign_id", "ad_group_id", "criterion_id")
@@ -36,7 +37,9 @@ def expected_click_rates(detail: DataFrame, first_scored_day: date) -> HeldOut:
     )
     is_training = F.col("stat_date") < first_scored_day
     sums = totals("clicks", "impressions")
-    cells = materialize(usable.where(is_training).groupBy(*_HIERARCHY, *_CONTEXT).agg(*sums), "cells")
+    cells = materialize(
+        usable.where(is_training).groupBy(*_HIERARCHY, *_CONTEXT).agg(*sums), "cells"
+    )
 
     all_clicks, all_impressions = cells.agg(*sums).first()
     overall = (all_clicks + 1) / (all_impressions + 2)
@@ -57,6 +60,8 @@ def expected_click_rates(detail: DataFrame, first_scored_day: date) -> HeldOut:
         correction = (or_zero(seen) + prior) / (or_zero(due) + prior / correction)
 
     expected = as_probability(F.coalesce("rate", F.lit(overall)) * correction)
-    rates = scored.select(*AD_CRITERION_DAILY.key, impressions, clicks, expected.alias("expected_ctr"))
+    rates = scored.select(
+        *AD_CRITERION_DAILY.key, impressions, clicks, expected.alias("expected_ctr")
+    )
     losses = (log_loss(clicks, impressions, p) for p in (F.col("expected_ctr"), F.lit(overall)))
     return evaluate("click-rate", rates, "log loss per impression", *losses)

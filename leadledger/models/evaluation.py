@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from leadledger.attribution.status import classify_leads, is_live
 from leadledger.functions.text import lower_trim
 from leadledger.models.evaluation import HeldOut, as_probability, evaluate, log_loss
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 _LEAD_TRAITS = ("category", "contacts_buy_geo_region_name", "contacts_buy_geo_city_name")
 _HASHED_FEATURES = 1 << 14
@@ -26,7 +26,7 @@ _PRIOR_DEVIATION = 0.2
 
 
 def lead_features(leads: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``buy_id``, ``lead_date`` and ``is_target`` of each live lead, followed by its traits as text.
+    """``buy_id``, ``lead_date`` and ``is_target`` of each live lead, then its traits as text.
 
     Touches after the lead's creation are left out, as they would give its fate away.
     """
@@ -54,7 +54,8 @@ def lead_features(leads: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_R
     }
     live = classify_leads(leads, rules, keep=_LEAD_TRAITS).where(is_live(rules))
     as_text = (F.coalesce(x.cast("string"), F.lit("?")).alias(name) for name, x in traits.items())
-    return live.join(histories, "buy_id", "left").select("buy_id", "lead_date", "is_target", *as_text)
+    described = live.join(histories, "buy_id", "left")
+    return described.select("buy_id", "lead_date", "is_target", *as_text)
 
 
 def score_leads(features: DataFrame, first_scored_day: date) -> HeldOut:

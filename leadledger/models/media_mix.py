@@ -4,17 +4,17 @@ Every cabinet's daily leads, paid or not, are explained by
 
 * *unpaid demand*: the cabinet's own level, and a swing for each day that all cabinets share in
   proportion to their size, which takes up weekdays, holidays and the market;
-* each campaign type's spend, carried over to the following days with geometric decay, and passed
-  through a saturating curve around the cabinet's usual spend on that type.
+* each campaign type's *pressure*: its spend, carried over to the following days with geometric
+  decay, and passed through a saturating curve around the cabinet's usual spend on that type.
 
 For a given decay and saturation the model is linear. Spark computes the cross products of its
 terms for every candidate pair and fold of weeks. Only these small matrices are collected, to pick
 the pair by cross-validation and to fit non-negative effects.
 """
 
-import itertools
 import logging
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from leadledger.attribution.leads import leads_with_best_touch
 from leadledger.attribution.projects import match_projects
 from leadledger.attribution.status import classify_leads, is_live
+from leadledger.functions.aggregates import sums, totals
 from leadledger.functions.numbers import or_zero, ratio
 from leadledger.functions.times import by_day, each_day
 from leadledger.operators.joins import stack
+from leadledger.operators.sizes import use_all_cores
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.schemas import CABINET_DAY
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +42,12 @@ UNKNOWN_TYPE = "(unknown type)"
 DECAYS = (0.0, 0.25, 0.5, 0.75)
 HALF_SATURATIONS = (1.0, 3.0, 10.0)
 
-# Smaller campaign types beyond this many share one effect.
+# If there are more campaign types than this, the smallest share the last effect.
 MAX_EFFECTS = 8
 
 _MEMORY_DAYS = 21
 _FOLDS = 4
+_CANDIDATE = ("decay", "half_saturation")
 
 
 def daily_demand(
@@ -54,186 +57,195 @@ def daily_demand(
     project_map: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Live leads per cabinet and day: ad leads as attributed, others by the project in their tags."""
+    """Live leads per cabinet and day: ad leads as attributed, others by their project key."""
     touched = leads_with_best_touch(classify_leads(leads, rules), touches, rules)
     unpaid = match_projects(touched.where("NOT is_candidate"), project_map)
     placed = stack(
         rows.where(is_live(rules)).selectExpr("lead_date AS stat_date", cabinet)
         for rows, cabinet in ((attributed, "cabinet_id"), (unpaid, "project.cabinet_id"))
     )
-    return placed.dropna().groupBy(*CABINET_DAY).agg(F.count("*").alias("leads"))
+    return placed.groupBy(*CABINET_DAY).agg(F.count("*").alias("leads"))
 
 
 def fit_media_mix(spend: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per campaign type, and one for unpaid demand, whose leads add up to all leads.
 
-    Only the days between the first and the last stored spend are used. ``leads_per_extra_1000`` is
-    what a further thousand would add at the usual level of spend.
+    Only the days from the first to the last stored spend count. ``leads_per_extra_1000`` is what a
+    further thousand would add at the usual level of spend.
     """
-    typed = spend.select(
-        *CABINET_DAY, F.coalesce("campaign_type", F.lit(UNKNOWN_TYPE)).alias("campaign_type"), "cost"
-    )
-    cells = stack([typed, demand]).groupBy(*CABINET_DAY, "campaign_type")
-    paid = F.greatest(F.sum("cost"), F.lit(0)).cast("double").alias("cost")
-    days = materialize(cells.agg(paid, or_zero(F.sum("leads")).alias("leads")), "media-days")
-
-    types = days.dropna(subset="campaign_type").groupBy("campaign_type").agg(F.sum("cost").alias("cost"))
+    days = _cabinet_days(spend, demand)
+    paid = days.dropna(subset="campaign_type")
+    types = paid.groupBy("campaign_type").agg(*sums("cost"))
     largest = types.orderBy(F.desc("cost"), "campaign_type").take(MAX_EFFECTS)
-    names = F.lit([row.campaign_type for row in largest]).cast("array<string>")
     effects = max(len(largest), 1)
+    names = F.lit([row.campaign_type for row in largest]).cast("array<string>")
     effect = F.pmod(F.array_position(names, F.col("campaign_type")) - 1, effects).cast("int")
 
-    first, last = days.dropna(subset="campaign_type").agg(F.min("stat_date"), F.max("stat_date")).first()
-    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
-    observed = days.where(F.col("stat_date").between(first, last)).withColumn("effect", effect)
-    calendar = observed.select("cabinet_id").distinct().withColumn("stat_date", each_day(first, last))
-    fit = _best_fit(_moments(stack([observed, calendar]), effects), effects)
-    log.info("media mix: spend explains %.3f of the held-out daily variation", fit.held_out_r2)
+    period = [F.lit(day).cast("date") for day in paid.agg(*_extremes("stat_date")).first()]
+    observed = days.where(F.col("stat_date").between(*period)).withColumn("effect", effect)
+    calendar = observed.select("cabinet_id").distinct().withColumn("stat_date", each_day(*period))
+    terms = _terms(stack([observed, calendar]), effects)
+    fit = min(_candidates(_cross_products(terms, effects), effects), key=_Fit.held_out_error)
+    log.info("media mix: spend explains %.3f of the held-out daily variation", fit.held_out_r2())
 
     def per_type(values: np.ndarray) -> Column:
         return F.lit(values.tolist())[effect]
 
-    media = types.select(
-        "campaign_type",
-        "cost",
-        (F.col("cost") * per_type(fit.leads_per_cost)).alias("incremental_leads"),
-        (F.col("cost") * per_type(fit.error_per_cost)).alias("standard_error"),
-        per_type(1000 * fit.marginal_leads).alias("leads_per_extra_1000"),
+    slopes = fit.slopes()
+    pressure = F.col("cost") * per_type(fit.pressure_per_cost())
+    media = types.withColumns(
+        {
+            "incremental_leads": pressure * per_type(slopes),
+            "standard_error": pressure * per_type(fit.slope_errors()),
+            "leads_per_extra_1000": per_type(1000 * slopes * fit.half / (1 + fit.half)),
+            "cost_per_incremental_lead": ratio("cost", pressure * per_type(slopes)),
+        }
     )
-    unpaid = observed.agg(
+    unpaid = spend.sparkSession.range(1).select(
         F.lit(UNPAID).alias("campaign_type"),
         F.lit(0.0).alias("cost"),
-        (or_zero(F.sum("leads")) - fit.media_leads).alias("incremental_leads"),
-    )
-    priced = media.withColumn("cost_per_incremental_lead", ratio("cost", "incremental_leads"))
-    return stack([priced, unpaid]).withColumns(
-        {
-            "decay": F.lit(fit.decay),
-            "half_saturation": F.lit(fit.half_saturation),
-            "held_out_r2": F.lit(fit.held_out_r2),
-        }
+        F.lit(max(float(fit.leads - slopes @ fit.pressure), 0.0)).alias("incremental_leads"),
     )
+    chosen = {"decay": fit.decay, "half_saturation": fit.half, "held_out_r2": fit.held_out_r2()}
+    return stack([media, unpaid]).withColumns({name: F.lit(x) for name, x in chosen.items()})
+
+
+def _extremes(column: str) -> tuple[Column, Column]:
+    return F.min(column), F.max(column)
 
 
-def _moments(days: DataFrame, effects: int) -> DataFrame:
-    """Per candidate and fold: the totals of spend and of the terms, and the terms' cross products.
+def _cabinet_days(spend: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per cabinet-day: a row for each campaign type's cost, and one without a type for leads."""
+    typed = spend.select(*CABINET_DAY, "campaign_type", "cost").fillna(UNKNOWN_TYPE)
+    cost = F.greatest(F.sum("cost"), F.lit(0)).cast("double").alias("cost")
+    days = stack([typed, demand]).groupBy(*CABINET_DAY, "campaign_type").agg(cost, *totals("leads"))
+    return materialize(days, "media-days")
 
-    The terms are each effect's transformed spend, and last the leads. Their products are taken after
-    removing cabinet levels and shared daily swings, and are weighted as for counts, by the inverse
-    of the cabinet's level. All windows run over one cabinet's calendar.
+
+def _terms(days: DataFrame, effects: int) -> DataFrame:
+    """Per cabinet-day and candidate: ``spend_<i>`` and ``term_<i>``, the pressure, of each effect.
+
+    One more term follows them, the leads. ``level`` is the cabinet's mean of those. All windows run
+    over one cabinet's calendar.
     """
-    spends = [f"spend_{i}" for i in range(effects)]
-    panel = days.groupBy(*CABINET_DAY).agg(
-        or_zero(F.sum("leads")).alias("leads"),
-        *(F.expr(f"coalesce(sum(cost) FILTER (WHERE effect = {i}), 0) AS {s}") for i, s in enumerate(spends)),
-    )
+    spends = (F.expr(f"sum(if(effect = {i}, cost, 0)) AS spend_{i}") for i in range(effects))
+    panel = days.groupBy(*CABINET_DAY).agg(or_zero(F.sum("leads")).alias("leads"), *spends)
     cabinet = Window.partitionBy("cabinet_id")
     memory = by_day("stat_date", "cabinet_id").rowsBetween(1 - _MEMORY_DAYS, 0)
-    remembered = panel.withColumns(
-        {
-            "level": F.avg("leads").over(cabinet),
-            **{f"usual_{name}": F.avg(name).over(cabinet) for name in spends},
-            **{f"recent_{name}": F.collect_list(name).over(memory) for name in spends},
-        }
-    )
-    candidate = ("decay", "half_saturation")
-    tried = remembered.withColumn("decay", F.explode(F.lit(list(DECAYS)))).withColumn(
-        "half_saturation", F.explode(F.lit(list(HALF_SATURATIONS)))
+    history = {"level": F.avg("leads").over(cabinet)}
+    carried, pressure = {}, {f"term_{effects}": F.col("leads")}
+    for i in range(effects):
+        history[f"usual_{i}"] = F.avg(F.nullifzero(f"spend_{i}")).over(cabinet)
+        history[f"recent_{i}"] = F.collect_list(f"spend_{i}").over(memory)
+        # Both steps are scaled so that steady usual spend stays as it is.
+        carried[f"carried_{i}"] = F.expr(
+            f"aggregate(recent_{i}, 0D, (older, cost) -> older * decay + cost)"
+            f" * (1 - decay) / (1 - pow(decay, size(recent_{i})))"
+        )
+        pressure[f"term_{i}"] = F.expr(
+            f"coalesce(usual_{i} * carried_{i} * (1 + half_saturation)"
+            f" / (carried_{i} + half_saturation * usual_{i}), 0)"
+        )
+    return (
+        use_all_cores(panel, "cabinet_id", least_bytes=0)
+        .withColumns(history)
+        .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .withColumns(carried)
+        .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
+        .withColumns(pressure)
     )
-    terms = [*(f"term_{i}" for i in range(effects)), "leads"]
-    shaped = tried.withColumns({term: _pressure(name) for term, name in zip(terms, spends)})
-    series = Window.partitionBy("cabinet_id", *candidate)
-    centred = shaped.withColumns({f"off_{x}": F.col(x) - F.avg(x).over(series) for x in terms})
 
+
+def _cross_products(terms: DataFrame, effects: int) -> DataFrame:
+    """Per candidate and fold, numbered: the totals of spends and terms, then the terms' products.
+
+    The products are taken after removing cabinet levels and shared daily swings. They are weighted
+    as suits counts, by the inverse of the cabinet's level.
+    """
+    numbers = range(effects + 1)
+    mean = "OVER (PARTITION BY cabinet_id, decay, half_saturation)"
     # A cabinet without any lead says nothing about what brings leads.
-    informative = "FILTER (WHERE level > 0)"
-    products = (
-        f"coalesce(sum(try_divide(off_{a} * off_{b}, level)) - try_divide("
-        f"sum(off_{a}) {informative} * sum(off_{b}) {informative}, sum(level)), 0)"
-        for a, b in itertools.combinations_with_replacement(terms, 2)
-    )
-    figures = [*(f"sum({name})" for name in (*spends, *terms)), *products]
-    per_day = centred.groupBy(*candidate, "stat_date").agg(
-        F.expr(f"array({', '.join(figures)})").alias("figures")
-    )
+    offsets = (f"if(level > 0, term_{i} - avg(term_{i}) {mean}, 0) AS off_{i}" for i in numbers)
+    figures = [
+        *(f"sum(spend_{i})" for i in range(effects)),
+        *(f"sum(term_{i})" for i in numbers),
+        *(
+            f"sum(off_{i} * off_{j} * weight) - sum(off_{i}) * sum(off_{j}) / nullif(sum(level), 0)"
+            for i, j in combinations_with_replacement(numbers, 2)
+        ),
+    ]
     fold = F.pmod(F.floor(F.unix_date("stat_date") / 7), _FOLDS).alias("fold")
     return (
-        per_day.select(*candidate, fold, F.posexplode("figures").alias("figure", "value"))
-        .groupBy(*candidate, "fold", "figure")
-        .agg(F.sum("value"))
+        terms.selectExpr("*", "try_divide(1, level) AS weight", *offsets)
+        .groupBy(*_CANDIDATE, "stat_date")
+        .agg(F.expr(f"array({', '.join(figures)}) AS figures"))
+        .select(*_CANDIDATE, fold, F.posexplode("figures").alias("figure", "value"))
+        .groupBy(*_CANDIDATE, "fold", "figure")
+        .agg(*totals("value"))
     )
 
 
-def _pressure(spend: str) -> Column:
-    """Spend with carry-over and saturation, scaled so that steady usual spend stays as it is."""
-    decay, half, usual = F.col("decay"), F.col("half_saturation"), F.col(f"usual_{spend}")
-    recent = F.col(f"recent_{spend}")
-    decayed = F.aggregate(recent, F.lit(0.0), lambda older, cost: older * decay + cost)
-    carried = decayed * (1 - decay) / (1 - decay ** F.size(recent))
-    return or_zero(F.try_divide(usual * carried * (1 + half), carried + half * usual))
-
-
 @dataclass(frozen=True)
 class _Fit:
-    """The chosen model. Arrays have one entry per effect."""
+    """One candidate: its totals per effect, and each fold's matrix of cross products."""
 
     decay: float
-    half_saturation: float
-    held_out_r2: float
-    media_leads: float
-    leads_per_cost: np.ndarray
-    error_per_cost: np.ndarray
-    marginal_leads: np.ndarray
-
-
-def _best_fit(moments: DataFrame, effects: int) -> _Fit:
-    """Pick the candidate with the least cross-validated error and fit it on all folds."""
+    half: float
+    cost: np.ndarray
+    pressure: np.ndarray
+    leads: float
+    folds: np.ndarray
+
+    def slopes(self) -> np.ndarray:
+        """Leads per unit of pressure, from all folds. They explain no more than all leads."""
+        slopes = _non_negative_fit(self.folds.sum(axis=0))
+        explained = slopes @ self.pressure
+        return slopes * self.leads / explained if explained > self.leads else slopes
+
+    def slope_errors(self) -> np.ndarray:
+        """The slopes' standard errors, by the jackknife over the folds."""
+        return self._without_each_fold().std(axis=0) * np.sqrt(_FOLDS - 1)
+
+    def pressure_per_cost(self) -> np.ndarray:
+        """What is left of a unit of spend after saturation."""
+        return self.pressure / np.where(self.cost > 0, self.cost, np.inf)
+
+    def held_out_error(self) -> float:
+        """The weighted squared error of each fold under the slopes from the other folds."""
+        residuals = np.column_stack([-self._without_each_fold(), np.ones(_FOLDS)])
+        return float(np.einsum("fi,fij,fj->", residuals, self.folds, residuals))
+
+    def held_out_r2(self) -> float:
+        """The share of the variation beyond unpaid demand that spend explains in held-out weeks."""
+        variation = float(self.folds[:, -1, -1].sum())
+        return 1 - self.held_out_error() / variation if variation > 1e-9 else 0.0
+
+    def _without_each_fold(self) -> np.ndarray:
+        return np.array([_non_negative_fit(self.folds.sum(axis=0) - fold) for fold in self.folds])
+
+
+def _candidates(products: DataFrame, effects: int) -> list[_Fit]:
+    """Collect ``_cross_products``, whose size depends only on the constants above."""
     size = effects + 1
-    upper = np.triu_indices(size)
-    figures = {
-        candidate: np.zeros((_FOLDS, effects + size + len(upper[0])))
-        for candidate in itertools.product(DECAYS, HALF_SATURATIONS)
-    }
-    for decay, half, fold, figure, value in moments.collect():
+    rows, columns = np.triu_indices(size)
+    shape = (_FOLDS, effects + size + len(rows))
+    figures = {candidate: np.zeros(shape) for candidate in product(DECAYS, HALF_SATURATIONS)}
+    for decay, half, fold, figure, value in products.collect():
         figures[decay, half][fold, figure] = value
 
-    def products(candidate: tuple[float, float]) -> np.ndarray:
-        matrices = np.zeros((_FOLDS, size, size))
-        matrices[:, upper[0], upper[1]] = figures[candidate][:, effects + size :]
-        return matrices + np.triu(matrices, 1).transpose(0, 2, 1)
-
-    def without_each_fold(folds: np.ndarray) -> np.ndarray:
-        return np.array([_non_negative_fit(folds.sum(axis=0) - fold) for fold in folds])
-
-    def held_out_error(candidate: tuple[float, float]) -> float:
-        folds = products(candidate)
-        residuals = np.column_stack([-without_each_fold(folds), np.ones(_FOLDS)])
-        return float(np.einsum("fi,fij,fj->", residuals, folds, residuals))
-
-    decay, half = best = min(figures, key=held_out_error)
-    folds, sums = products(best), figures[best].sum(axis=0)
-    cost, pressure, leads = sums[:effects], sums[effects : 2 * effects], sums[2 * effects]
-    slopes = _non_negative_fit(folds.sum(axis=0))
-    if slopes @ pressure > leads:
-        slopes *= leads / (slopes @ pressure)
-    errors = without_each_fold(folds).std(axis=0) * np.sqrt(_FOLDS - 1)
-    pressure_per_cost = np.divide(pressure, cost, out=np.zeros(effects), where=cost > 0)
-    variation = float(folds[:, -1, -1].sum())
-    return _Fit(
-        decay=decay,
-        half_saturation=half,
-        held_out_r2=1 - held_out_error(best) / variation if variation > 0 else 0.0,
-        media_leads=min(float(slopes @ pressure), float(leads)),
-        leads_per_cost=slopes * pressure_per_cost,
-        error_per_cost=errors * pressure_per_cost,
-        marginal_leads=slopes * half / (1 + half),
-    )
+    fits = []
+    for candidate, table in figures.items():
+        cost, pressure, leads, upper = np.split(table, [effects, 2 * effects, effects + size], 1)
+        folds = np.zeros((_FOLDS, size, size))
+        folds[:, rows, columns] = folds[:, columns, rows] = upper
+        fits.append(_Fit(*candidate, cost.sum(axis=0), pressure.sum(axis=0), leads.sum(), folds))
+    return fits
 
 
 def _non_negative_fit(products: np.ndarray, sweeps: int = 100) -> np.ndarray:
-    """Least squares of the last term on the others, without negative slopes (coordinate descent)."""
+    """Least squares of the last term on the others, with no negative slope (coordinate descent)."""
     gram, target = products[:-1, :-1], products[:-1, -1]
     slopes = np.zeros(len(target))
-    for _, i in itertools.product(range(sweeps), np.flatnonzero(gram.diagonal() > 1e-9)):
+    for _, i in product(range(sweeps), np.flatnonzero(gram.diagonal() > 1e-9)):
         slopes[i] = max(0.0, slopes[i] + (target[i] - gram[i] @ slopes) / gram[i, i])
     return slopes

@@ -1,4 +1,4 @@
-"""Ready-made models on a folder of Parquet tables. Each logs its held-out quality, if it has one."""
+"""Ready-made models on a folder of Parquet tables. Those that predict log their quality."""
 
 from datetime import date
 
@@ -23,8 +23,8 @@ from leadledger.schemas import (
     LEADS,
     PROJECT_MAP,
 )
-from leadledger.session import materialize
 from leadledger.sources.parquet import read_table, read_tables
+from leadledger.sources.scratch import materialize
 
 # Models learn from what lies before these days and score the rest.
 LEADS_SCORED_FROM = date(2026, 6, 1)
@@ -71,7 +71,9 @@ def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_media_mix(read_table(spark, data_dir, AD_CAMPAIGN_DAILY), demand)
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def budget_reallocation(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Next month's budget per campaign, within each cabinet's current total."""
     used = (*CAMPAIGN_DAY, "campaign_name", "cost", "total_leads", "lead")
     mart = materialize(stored_campaign_mart(spark, data_dir).select(*used), "campaign-days")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import totals
+from leadledger.functions.aggregates import totals
 
 # Assumed where the data cannot tell, and the range within which an estimate is believed.
 DEFAULT_ELASTICITY = 0.6

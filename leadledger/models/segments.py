@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import ratio, totals
-from leadledger.session import materialize
+from leadledger.functions.aggregates import totals
+from leadledger.functions.numbers import ratio
+from leadledger.sources.scratch import materialize
 
 TRAITS = ("ctr", "cpc", "bounce_rate")
 

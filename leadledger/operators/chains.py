@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import or_zero
 from leadledger.operators.joins import lookup, stack
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 MAX_HUBS = 500
 
@@ -67,7 +67,9 @@ def _dense_visits(moves: DataFrame, hubs: list[str]) -> DataFrame:
     return moves.sparkSession.createDataFrame(pa.table(cells))
 
 
-def _visits_with_detours(moves: DataFrame, hubs: list[str], rare: DataFrame, goal: str) -> DataFrame:
+def _visits_with_detours(
+    moves: DataFrame, hubs: list[str], rare: DataFrame, goal: str
+) -> DataFrame:
     """Terms that add up to N on its diagonal and in the goal's column."""
     from_hub, to_hub = F.col("origin").isin(hubs), F.col("target").isin(hubs)
     entering = moves.where(from_hub & ~to_hub)
@@ -82,7 +84,9 @@ def _visits_with_detours(moves: DataFrame, hubs: list[str], rare: DataFrame, goa
     )
     ways_out = exits.selectExpr("origin AS state", "target AS origin", "weight AS away")
     loops = lookup(ways_out.join(ways_in, "state"), among_hubs, ["origin", "target"], ["state"])
-    returns = loops.selectExpr("state AS origin", "state AS target", "away * weight * back AS weight")
+    returns = loops.selectExpr(
+        "state AS origin", "state AS target", "away * weight * back AS weight"
+    )
     return stack([among_hubs, among_rare, to_goal, returns])
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.joins import lookup
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
-    """``node`` and ``root``, the least node of its component, for every linked node but the roots."""
+    """``node`` and ``root``, the least node of its component, for all linked nodes but roots."""
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.aggregates import sums
 from leadledger.operators.sizes import broadcast_limit, input_bytes
 
 # A key is split if it shows this often in a sample of this size: about 2,000 rows in all.
@@ -14,8 +15,8 @@ _HOT_SAMPLE_ROWS = 20
 _MAX_HOT_KEYS = 1_000
 _MIN_SALTS = 64
 
-# A hand-kept list is broadcast up to this size on disk.
-LIST_BROADCAST_BYTES = 4 << 20
+# A table that is expected to be small is broadcast up to this size on disk.
+SMALL_TABLE_BYTES = 4 << 20
 
 
 def lookup(
@@ -49,6 +50,22 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_small(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """``lookup`` for a table that does not grow with the data, such as a hand-kept list.
+
+    It is broadcast whatever the session's limit, as long as it really is small.
+    """
+    if input_bytes(table) <= SMALL_TABLE_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, spread_by, how)
+
+
 def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys that are most frequent in ``rows``."""
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
@@ -58,15 +75,6 @@ def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"{fingerprint} IN ({found})" if found else "false")
 
 
-def lookup_list(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """Left-join a hand-kept list: by broadcast while it is small, else like any other table."""
-    if input_bytes(entries) <= LIST_BROADCAST_BYTES:
-        return rows.join(F.broadcast(entries), list(keys), "left")
-    return lookup(rows, entries, keys, spread_by)
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -85,4 +93,4 @@ def totals_side_by_side(
         for side, rows in sides.items()
     )
     columns = [f"{side}_{name}" for side in sides for name in measures]
-    return labelled.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
+    return labelled.groupBy(*keys).agg(*sums(*columns))

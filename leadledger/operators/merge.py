@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.times import wall_clock
-from leadledger.operators.joins import lookup
+from leadledger.operators.joins import lookup_small
 
 
 def stamp(rows: DataFrame, moment: datetime, *columns: str) -> DataFrame:
@@ -15,15 +15,19 @@ def stamp(rows: DataFrame, moment: datetime, *columns: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys(columns, wall_clock(moment)))
 
 
-def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
     """Insert or replace rows. Incoming nulls overwrite; columns not supplied keep their values.
 
-    Both sides must have one row per key.
+    Both sides must have one row per key. ``key_source`` may be something cheaper than ``incoming``
+    with the same keys. While those are few enough to broadcast, stored rows are not shuffled.
     """
     keys = list(keys)
     supplied = set(incoming.columns)
     unsupplied = [name for name in stored.columns if name not in supplied]
-    untouched = stored.join(incoming.select(keys), keys, "left_anti")
+    replaced = (incoming if key_source is None else key_source).select(keys).distinct()
+    untouched = stored.join(replaced, keys, "left_anti")
     if unsupplied:
         incoming = incoming.join(stored.select(*keys, *unsupplied), keys, "left")
     return untouched.unionByName(incoming).select(stored.columns)
@@ -56,5 +60,5 @@ def replace_slices(
 
     The slices are listed apart from the fresh rows because a slice may be replaced by nothing.
     """
-    kept = lookup(stored, slices, slices.columns, spread_by=row_key, how="left_anti")
+    kept = lookup_small(stored, slices, slices.columns, spread_by=row_key, how="left_anti")
     return kept.unionByName(fresh).select(stored.columns)

@@ -15,7 +15,7 @@ def top_per_key(
     most of the table sends only ``count`` rows from each task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    return rows.withColumn(rank, position).where(f"`{rank}` <= {count}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 
 def with_previous(

@@ -22,7 +22,8 @@ from leadledger.errors import IncompleteLoadError
 from leadledger.operators.merge import replace_slices
 from leadledger.runs import LoadRun
 from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_REPORTS, CAMPAIGNS, Table
-from leadledger.session import concurrently, materialize
+from leadledger.session import concurrently
+from leadledger.sources.scratch import materialize
 from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
@@ -90,14 +91,18 @@ class AdLoad:
 
 
 def load_ad_reports(
-    warehouse: Warehouse, reports: DataFrame, cabinets: DataFrame, run: LoadRun, strict: bool = False
+    warehouse: Warehouse,
+    reports: DataFrame,
+    cabinets: DataFrame,
+    run: LoadRun,
+    strict: bool = False,
 ) -> dict[str, Any]:
     """Load the run's window and return a summary.
 
     All tables are published together, so a slice is replaced in all three facts or in none, and a
     retry after a stop starts from the same state. Slices without a complete fetch keep their stored
-    spend and are listed in ``unloaded_slices``. With ``strict`` they fail the job, after the complete
-    ones are published.
+    spend and are listed in ``unloaded_slices``. With ``strict`` they fail the job, after the
+    complete ones are published.
     """
     load = AdLoad(warehouse, reports, run)
     unloaded, *changes = concurrently(
@@ -120,4 +125,6 @@ def load_ad_reports(
 def repair_dictionary(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Add and update dictionary entries from stored spend, and return the dictionary read back."""
     entries = entries_from_spend(warehouse.read(AD_CAMPAIGN_DAILY))
-    return warehouse.write(CAMPAIGNS, patch_dictionary(warehouse.read(CAMPAIGNS), entries, run_time))
+    return warehouse.write(
+        CAMPAIGNS, patch_dictionary(warehouse.read(CAMPAIGNS), entries, run_time)
+    )

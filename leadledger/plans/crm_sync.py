@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from leadledger.crm.checks import NUMERIC_ID_COLUMNS, int64_overflows, key_stats, null_profile
 from leadledger.crm.extract import changed_buys, changed_touches, newest_leads, newest_touches
 from leadledger.errors import NullKeyError
-from leadledger.functions.times import wall_clock
 from leadledger.operators.columns import fit_columns, nan_to_null, require_columns
 from leadledger.operators.merge import stamp, upsert_rows
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import LoadRun
 from leadledger.schemas import LEAD_TOUCHES, LEADS, Table
-from leadledger.session import concurrently, materialize
+from leadledger.session import concurrently
+from leadledger.sources.scratch import materialize
 from leadledger.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,9 @@ class Feed:
     newest: Callable[[DataFrame], DataFrame]
 
 
-def lead_feed(buys: DataFrame, contacts: DataFrame, run: LoadRun, rules: Rules = DEFAULT_RULES) -> Feed:
+def lead_feed(
+    buys: DataFrame, contacts: DataFrame, run: LoadRun, rules: Rules = DEFAULT_RULES
+) -> Feed:
     """The leads created or changed in the run's window."""
     return Feed(LEADS, changed_buys(buys, run, rules), partial(newest_leads, contacts=contacts))
 
@@ -43,6 +45,13 @@ def touch_feed(utm: DataFrame, run: LoadRun) -> Feed:
     return Feed(LEAD_TOUCHES, changed_touches(utm, run), newest_touches)
 
 
+def crm_feeds(
+    buys: DataFrame, contacts: DataFrame, utm: DataFrame, run: LoadRun, rules: Rules = DEFAULT_RULES
+) -> list[Feed]:
+    """Both feeds of a run."""
+    return [lead_feed(buys, contacts, run, rules), touch_feed(utm, run)]
+
+
 def sync_feeds(
     warehouse: Warehouse,
     feeds: Sequence[Feed],
@@ -61,10 +70,18 @@ def sync_feeds(
     for sync in syncs:
         log.info("%s: %s", sync.target.name, sync.report)
         if strict and not sync.report["passed"]:
-            raise NullKeyError(f"{sync.report['null_keys']} rows for {sync.target.name} have no key")
-    writes = [write for sync in syncs if sync.report["row_count"] for write in sync.writes(profile)]
-    if writes:
-        warehouse.publish(*concurrently(warehouse.spark, *writes))
+            raise NullKeyError(
+                f"{sync.report['null_keys']} rows for {sync.target.name} have no key"
+            )
+    with_rows = [sync for sync in syncs if sync.report["row_count"]]
+
+    def upsert() -> None:
+        warehouse.publish(*concurrently(warehouse.spark, *(sync.stage for sync in with_rows)))
+
+    # Findings are published on their own, so that they are there to explain a failed upsert.
+    findings = (found for sync in with_rows for found in sync.findings(profile).items())
+    notes = (partial(warehouse.write, Table.like(name, rows), rows) for name, rows in findings)
+    concurrently(warehouse.spark, upsert, *notes)
     return {sync.target.name: sync.report for sync in syncs}
 
 
@@ -82,23 +99,27 @@ class _Sync:
         self._extract = materialize(nan_to_null(feed.extract), "extract")
         incoming = stamp(feed.newest(self._extract), run.run_time, "updated_at")
         fit = fit_columns(incoming.columns, self._stored.columns)
-        self._incoming = replace(self.target, columns=self.target.pick(*fit.shared)).conform(incoming)
+        supplied = replace(self.target, columns=self.target.pick(*fit.shared))
+        self._incoming = supplied.conform(incoming)
         self.report = {
             **key_stats(self._extract, self._key).first().asDict(),
             "dropped_columns": fit.dropped,
             "unsupplied_columns": fit.unsupplied,
         }
 
-    def writes(self, profile: bool) -> list[Callable[[], Staged]]:
-        """The independent writes that make up the sync."""
-        findings = {"null_keys": self._extract.where(F.isnull(self._key))}
+    def stage(self) -> Staged:
+        """Write the target with the incoming rows upserted."""
+        rows = upsert_rows(self._stored, self._incoming, self.target.key, self._extract)
+        return self._warehouse.stage(self.target, rows)
+
+    def findings(self, profile: bool) -> dict[str, DataFrame]:
+        """The quarantine and, if asked for, the profiles of the extract, by table name."""
+        found = {"null_keys": self._extract.where(F.isnull(self._key))}
         if profile:
-            findings["null_profile"] = null_profile(self._extract)
+            found["null_profile"] = null_profile(self._extract)
             if suspects := self._may_overflow():
-                findings["overflows"] = int64_overflows(self._extract, suspects)
-        tables = [(Table.like(f"{self.target.name}_{x}", rows), rows) for x, rows in findings.items()]
-        tables.append((self.target, upsert_rows(self._stored, self._incoming, [self._key])))
-        return [partial(self._warehouse.stage, table, rows) for table, rows in tables]
+                found["overflows"] = int64_overflows(self._extract, suspects)
+        return {f"{self.target.name}_{name}": rows for name, rows in found.items()}
 
     def _may_overflow(self) -> list[str]:
         """Columns that are taken for 64-bit ids but arrive in a type that can hold more."""
@@ -110,22 +131,24 @@ class _Sync:
         ]
 
 
-def row_outcomes(table: Table, before: DataFrame, after: DataFrame, run: LoadRun) -> DataFrame:
+def row_outcomes(feed: Feed, before: DataFrame, after: DataFrame) -> DataFrame:
     """What a sync did to each row: 'inserted', 'changed', 'refreshed' without a change, or 'kept'.
 
-    Only the rows that the run stamped are compared with their earlier state.
+    Only the rows that were in the feed are compared with their earlier state.
     """
-    (key,) = table.key
+    (key,) = feed.table.key
     content = F.struct(*(name for name in after.columns if name != "updated_at"))
-    is_loaded = F.col("updated_at").eqNullSafe(wall_clock(run.run_time))
+    loaded = feed.extract.select(key).distinct()
+    now, earlier = (
+        rows.join(loaded, key, "left_semi").select(key, content.alias(name))
+        for rows, name in ((after, "now"), (before, "earlier"))
+    )
     outcome = (
         F.when(F.isnull("earlier"), "inserted")
-        .when(content == F.col("earlier"), "refreshed")
+        .when(F.col("now") == F.col("earlier"), "refreshed")
         .otherwise("changed")
     )
-    loaded = after.where(is_loaded).join(before.select(key, content.alias("earlier")), key, "left")
-    judged, kept = (
-        rows.select(F.col(key).alias("row_id"), result.alias("outcome"), "updated_at")
-        for rows, result in ((loaded, outcome), (after.where(~is_loaded), F.lit("kept")))
+    judged = now.join(earlier, key, "left").select(key, outcome.alias("outcome"))
+    return after.join(judged, key, "left").selectExpr(
+        f"{key} AS row_id", "coalesce(outcome, 'kept') AS outcome", "updated_at"
     )
-    return judged.unionByName(kept)

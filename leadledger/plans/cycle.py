@@ -5,15 +5,12 @@ stopped is simply started again with the same ``LoadRun``. When to start it is t
 whatever scheduler the cluster has.
 """
 
-import logging
-import time
-from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any
 
 from leadledger.plans.ad_load import load_ad_reports
-from leadledger.plans.crm_sync import lead_feed, sync_feeds, touch_feed
-from leadledger.plans.journal import FAILED, SKIPPED, SUCCEEDED, Journal
+from leadledger.plans.crm_sync import crm_feeds, sync_feeds
+from leadledger.plans.journal import Journal
 from leadledger.plans.rebuild import (
     PENDING_CAMPAIGN_MART,
     rebuild_attribution,
@@ -25,29 +22,19 @@ from leadledger.runs import LoadRun
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
     AD_CRITERION_DAILY,
-    AD_REPORTS,
     ATTRIBUTED_LEADS,
-    CABINETS,
     CAMPAIGNS,
-    CRM_BUYS,
-    CRM_CONTACTS,
-    CRM_UTM,
     LEAD_TOUCHES,
     LEADS,
-    PROJECT_MAP,
-    SOURCE_TABLES,
-    Table,
 )
 from leadledger.session import concurrently
-from leadledger.sources.parquet import ParquetTables
+from leadledger.sources.inputs import Inputs
 from leadledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def run_cycle(
     warehouse: Warehouse,
-    sources: ParquetTables,
+    inputs: Inputs,
     run: LoadRun,
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
@@ -58,56 +45,33 @@ def run_cycle(
     With ``resume``, a job that has succeeded for this run is skipped, unless a table that it reads
     has changed since. With ``strict``, missing reports and rows without a key stop the cycle.
     """
-    sources.check_columns(*SOURCE_TABLES)
-    journal, outcomes = Journal(warehouse, run), {}
-
-    def job(name: str, work: Callable[[], dict[str, Any]], reads: Sequence[Table] = ()) -> None:
-        inputs = {table.name: warehouse.version(table) for table in reads}
-        done = (x["inputs"] for x in journal.attempts(name) if x["outcome"] == SUCCEEDED)
-        if resume and inputs in done:
-            entry = journal.record(name, SKIPPED)
-        else:
-            entry = _attempt(journal, name, work, inputs)
-        outcomes[name] = entry["outcome"]
-        log.info("%s %s", name, entry["outcome"])
+    inputs.check()
+    journal = Journal(warehouse, run, resume)
 
     def load_ads() -> dict[str, Any]:
-        reports, cabinets = map(sources.read, (AD_REPORTS, CABINETS))
-        return load_ad_reports(warehouse, reports, cabinets, run, strict)
+        return load_ad_reports(warehouse, inputs.reports(), inputs.cabinets(), run, strict)
 
     def sync_crm() -> dict[str, Any]:
-        buys, contacts, utm = map(sources.read, (CRM_BUYS, CRM_CONTACTS, CRM_UTM))
-        feeds = [lead_feed(buys, contacts, run, rules), touch_feed(utm, run)]
-        return sync_feeds(warehouse, feeds, run, strict)
+        return sync_feeds(warehouse, crm_feeds(*inputs.crm_rows(run), run, rules), run, strict)
 
-    concurrently(warehouse.spark, partial(job, "load_ads", load_ads), partial(job, "sync_crm", sync_crm))
-    job(
+    concurrently(
+        warehouse.spark,
+        partial(journal.perform, "load_ads", load_ads),
+        partial(journal.perform, "sync_crm", sync_crm),
+    )
+    journal.perform(
         "attribute_leads",
-        partial(rebuild_attribution, warehouse, sources.read(PROJECT_MAP), run, rules),
+        partial(rebuild_attribution, warehouse, inputs.project_map(), run, rules),
         reads=(LEADS, LEAD_TOUCHES, CAMPAIGNS),
     )
-    job(
+    journal.perform(
         "campaign_mart",
-        partial(rebuild_campaign_mart, warehouse, sources.read(CABINETS), run, rules, pending=True),
+        partial(rebuild_campaign_mart, warehouse, inputs.cabinets(), run, rules, pending=True),
         reads=(AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS),
     )
-    job(
+    journal.perform(
         "criterion_mart",
         partial(rebuild_criterion_mart, warehouse, rules, pending=True),
         reads=(AD_CRITERION_DAILY, ATTRIBUTED_LEADS, PENDING_CAMPAIGN_MART),
     )
-    return outcomes
-
-
-def _attempt(
-    journal: Journal, name: str, work: Callable[[], dict[str, Any]], inputs: dict[str, int]
-) -> dict[str, Any]:
-    """Run a job and record how it ended, also if it fails."""
-    started = time.monotonic()
-    try:
-        report = work()
-    except Exception as error:
-        journal.record(name, FAILED, seconds=time.monotonic() - started, report=repr(error))
-        raise
-    seconds = time.monotonic() - started
-    return journal.record(name, SUCCEEDED, seconds=seconds, report=report, inputs=inputs)
+    return journal.outcomes

@@ -1,13 +1,20 @@
 """A durable record of how each job of each run ended, kept beside the warehouse's tables."""
 
+import logging
+import time
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from leadledger.runs import LoadRun
+from leadledger.schemas import Table
 from leadledger.sources.files import Folder
+from leadledger.sources.scratch import short_lived_scratch
 from leadledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 
 _ENTRY = "run string, job string, attempt int, outcome string, seconds double, report string"
@@ -16,21 +23,39 @@ _ENTRY = "run string, job string, attempt int, outcome string, seconds double, r
 class Journal:
     """The entries of one run: one small file per job and attempt."""
 
-    def __init__(self, warehouse: Warehouse, run: LoadRun) -> None:
-        self._run = run.name
+    def __init__(self, warehouse: Warehouse, run: LoadRun, resume: bool = True) -> None:
+        self.outcomes: dict[str, str] = {}
+        self._warehouse, self._run, self._resume = warehouse, run.name, resume
         self._folder = Folder(warehouse.spark, f"{warehouse.root}/_journal/{run.name}")
 
-    def attempts(self, job: str) -> list[dict[str, Any]]:
-        """The job's entries, oldest first."""
-        names = (name for name in self._folder.names() if name.startswith(f"{job}."))
-        return [self._folder.read_json(name) for name in names]
-
-    def record(self, job: str, outcome: str, **details: Any) -> dict[str, Any]:
-        """Add an entry and return it."""
-        attempt = len(self.attempts(job)) + 1
-        entry = {"run": self._run, "job": job, "attempt": attempt, "outcome": outcome, **details}
-        self._folder.create_json(f"{job}.{attempt:04d}.json", entry)
-        return entry
+    def perform(self, job: str, work: Callable[[], Any], reads: Sequence[Table] = ()) -> None:
+        """Do a job's work and record what it returns, or its error.
+
+        When resuming, a job that has succeeded on the current versions of ``reads`` is skipped.
+        """
+        earlier = [
+            self._folder.read_json(x) for x in self._folder.names() if x.startswith(f"{job}.")
+        ]
+        inputs = {table.name: self._warehouse.version(table) for table in reads}
+        entry = {"run": self._run, "job": job, "attempt": len(earlier) + 1, "inputs": inputs}
+        started = time.monotonic()
+
+        def record(outcome: str, report: Any = None) -> None:
+            ending = {"outcome": outcome, "seconds": time.monotonic() - started, "report": report}
+            self._folder.create_json(f"{job}.{entry['attempt']:04d}.json", entry | ending)
+            self.outcomes[job] = outcome
+            log.info("%s %s", job, outcome)
+
+        if self._resume and inputs in (x["inputs"] for x in earlier if x["outcome"] == SUCCEEDED):
+            record(SKIPPED)
+            return
+        try:
+            with short_lived_scratch(self._warehouse.spark):
+                report = work()
+        except Exception as error:
+            record(FAILED, repr(error))
+            raise
+        record(SUCCEEDED, report)
 
 
 def read_journal(warehouse: Warehouse) -> DataFrame:

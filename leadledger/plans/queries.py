@@ -20,10 +20,11 @@ from leadledger.attribution.leads import attribute_leads, audit_rows
 from leadledger.attribution.queries import stored_attribution
 from leadledger.crm.checks import by_table
 from leadledger.marts.campaign import MART_COLUMNS, build_campaign_mart
-from leadledger.marts.dashboard import VIEW_NAME, expose_report, report_rows
+from leadledger.marts.dashboard import expose_report
 from leadledger.marts.queries import criterion_rows, stored_campaign_mart
 from leadledger.plans import ad_load, crm_sync, rebuild, refresh, summaries
 from leadledger.plans.cycle import run_cycle
+from leadledger.plans.export import export_report
 from leadledger.quality import reconcile
 from leadledger.quality.attribution import changed_attribution
 from leadledger.quality.spend import restatements
@@ -42,11 +43,11 @@ from leadledger.schemas import (
     LEAD_TOUCHES,
     LEADS,
     PROJECT_MAP,
-    Table,
 )
 from leadledger.session import concurrently
-from leadledger.sources import database
-from leadledger.sources.parquet import ParquetTables, read_table, read_tables
+from leadledger.sources.database import Database
+from leadledger.sources.inputs import Inputs
+from leadledger.sources.parquet import read_table, read_tables
 from leadledger.sources.warehouse import Warehouse, trial_warehouse
 
 BACKFILL_RUN = replace(DEFAULT_RUN, target_date=date(2026, 6, 30))
@@ -60,22 +61,30 @@ def ingest_ad_reports(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT
     return summaries.ad_load_totals(warehouse, run)
 
 
-def load_campaign_facts(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def load_campaign_facts(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The campaign fact after its complete cabinet-days were reloaded."""
     return _reloaded_fact(spark, data_dir, CAMPAIGN_REPORT, run)
 
 
-def load_placement_facts(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def load_placement_facts(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The placement fact after its complete cabinet-days were reloaded."""
     return _reloaded_fact(spark, data_dir, PLACEMENT_REPORT, run)
 
 
-def load_criterion_facts(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def load_criterion_facts(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The criterion fact after its complete cabinet-days were reloaded."""
     return _reloaded_fact(spark, data_dir, CRITERION_REPORT, run)
 
 
-def campaign_dictionary(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def campaign_dictionary(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The campaign dictionary after the campaign reports were upserted into it."""
     warehouse = trial_warehouse(spark, data_dir)
     load = ad_load.AdLoad(warehouse, read_table(spark, data_dir, AD_REPORTS), run)
@@ -107,11 +116,14 @@ def spend_restatements(spark: SparkSession, data_dir: str, run: LoadRun = DEFAUL
 def sync_crm(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """The nightly CRM sync. Returns what it did to each lead and each touch."""
     warehouse = trial_warehouse(spark, data_dir)
-    before = [(table, warehouse.read(table)) for table in (LEADS, LEAD_TOUCHES)]
     feeds = [_lead_feed(spark, data_dir, run), _touch_feed(spark, data_dir, run)]
+    before = [warehouse.read(feed.table) for feed in feeds]
     crm_sync.sync_feeds(warehouse, feeds, run)
     return by_table(
-        {t.name: crm_sync.row_outcomes(t, rows, warehouse.read(t), run) for t, rows in before}
+        {
+            feed.table.name: crm_sync.row_outcomes(feed, rows, warehouse.read(feed.table))
+            for feed, rows in zip(feeds, before)
+        }
     )
 
 
@@ -137,7 +149,7 @@ def attributed_leads(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_
 
 
 def campaign_mart(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
-    """The rebuilt campaign mart: what each campaign cost per day, and the leads and deals it won."""
+    """The rebuilt campaign mart: each campaign's daily cost, and the leads and deals it won."""
     return _with_campaign_mart(spark, data_dir, run).read(CAMPAIGN_MART).select(*MART_COLUMNS)
 
 
@@ -151,21 +163,21 @@ def criterion_mart(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RU
 def nightly_run(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """The dashboard view after one whole cycle."""
     warehouse = trial_warehouse(spark, data_dir)
-    run_cycle(warehouse, ParquetTables(spark, data_dir), run)
+    run_cycle(warehouse, Inputs(spark, data_dir), run)
     return expose_report(warehouse.read(CRITERION_MART))
 
 
 def initial_full_load(spark: SparkSession, data_dir: str, run: LoadRun = FULL_RUN) -> DataFrame:
     """The campaign mart of a warehouse that one full cycle built from the sources alone."""
     warehouse = trial_warehouse(spark)
-    run_cycle(warehouse, ParquetTables(spark, data_dir), run)
+    run_cycle(warehouse, Inputs(spark, data_dir), run)
     return warehouse.read(CAMPAIGN_MART).select(*MART_COLUMNS)
 
 
 def backfill_run(spark: SparkSession, data_dir: str, run: LoadRun = BACKFILL_RUN) -> DataFrame:
     """What a cycle for a past target date changes per day and cabinet."""
     warehouse = trial_warehouse(spark, data_dir)
-    run_cycle(warehouse, ParquetTables(spark, data_dir), run)
+    run_cycle(warehouse, Inputs(spark, data_dir), run)
     before = stored_campaign_mart(spark, data_dir)
     return summaries.before_and_after(before, warehouse.read(CAMPAIGN_MART))
 
@@ -177,18 +189,26 @@ def incremental_mart_refresh(
     warehouse = _with_campaign_mart(spark, data_dir, run)
     before, old_mart = refresh.Snapshot.of(warehouse), warehouse.read(CAMPAIGN_MART)
     _load_mart_inputs(warehouse, data_dir, run, CAMPAIGN_REPORT)
-    refresh.refresh_marts(warehouse, before, *read_tables(spark, data_dir, CABINETS, PROJECT_MAP), run)
+    refresh.refresh_marts(
+        warehouse, before, *read_tables(spark, data_dir, CABINETS, PROJECT_MAP), run
+    )
     return refresh.mark_changed(warehouse.read(CAMPAIGN_MART).select(*MART_COLUMNS), old_mart)
 
 
-def attribution_changes(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def attribution_changes(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The leads that gain, lose or change their attribution or status through the run's loads."""
     warehouse = trial_warehouse(spark, data_dir)
     _load_mart_inputs(warehouse, data_dir, run)
-    return changed_attribution(stored_attribution(spark, data_dir), _attribution(warehouse, data_dir))
+    return changed_attribution(
+        stored_attribution(spark, data_dir), _attribution(warehouse, data_dir)
+    )
 
 
-def reconcile_stale_mart(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def reconcile_stale_mart(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """What the gate finds if the campaign mart is refreshed and the criterion mart left behind."""
     warehouse = trial_warehouse(spark, data_dir)
     stale, _ = concurrently(
@@ -202,17 +222,14 @@ def reconcile_stale_mart(spark: SparkSession, data_dir: str, run: LoadRun = DEFA
 
 
 def mart_database_export(
-    spark: SparkSession, data_dir: str, target: database.Database | None = None
+    spark: SparkSession, data_dir: str, target: Database | None = None
 ) -> DataFrame:
     """The dashboard view as read back from the database that it was exported to.
 
     Without ``target`` that is the database configured as ``bi``, or else an embedded one.
     """
-    target = target or database.Database.configured(spark, "bi") or database.Database.embedded(spark)
-    report = report_rows(criterion_rows(spark, data_dir))
-    table = Table.like(VIEW_NAME, report, partition="stat_date")
-    database.replace_table(target, table, report)
-    return database.read_table(spark, target, table)
+    target = target or Database.configured(spark, "bi") or Database.embedded(spark)
+    return target.read(export_report(criterion_rows(spark, data_dir), target))
 
 
 def _reloaded_fact(spark: SparkSession, data_dir: str, kind: ReportKind, run: LoadRun) -> DataFrame:
@@ -230,7 +247,9 @@ def _touch_feed(spark: SparkSession, data_dir: str, run: LoadRun) -> crm_sync.Fe
     return crm_sync.touch_feed(read_table(spark, data_dir, CRM_UTM), run)
 
 
-def _load_mart_inputs(warehouse: Warehouse, data_dir: str, run: LoadRun, *kinds: ReportKind) -> None:
+def _load_mart_inputs(
+    warehouse: Warehouse, data_dir: str, run: LoadRun, *kinds: ReportKind
+) -> None:
     """Load the dictionary, the leads, the touches, and the facts of the given kinds."""
     spark = warehouse.spark
 
@@ -240,7 +259,9 @@ def _load_mart_inputs(warehouse: Warehouse, data_dir: str, run: LoadRun, *kinds:
         warehouse.publish(*concurrently(spark, load.stage_dictionary, *facts))
 
     feeds = [_lead_feed(spark, data_dir, run), _touch_feed(spark, data_dir, run)]
-    concurrently(spark, load_ads, partial(crm_sync.sync_feeds, warehouse, feeds, run, profile=False))
+    concurrently(
+        spark, load_ads, partial(crm_sync.sync_feeds, warehouse, feeds, run, profile=False)
+    )
 
 
 def _attribution(warehouse: Warehouse, data_dir: str) -> DataFrame:

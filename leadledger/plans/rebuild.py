@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.attribution.leads import attribute_leads, audit_rows
+from leadledger.functions.times import wall_clock
 from leadledger.marts.campaign import build_campaign_mart
 from leadledger.marts.criterion import build_criterion_mart
 from leadledger.marts.dashboard import expose_report
 from leadledger.operators.columns import evolve
 from leadledger.operators.merge import stamp
-from leadledger.functions.times import wall_clock
 from leadledger.quality import reconcile
 from leadledger.quality.monitors import attribution_summary, daily_leads
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -80,7 +80,9 @@ def rebuild_campaign_mart(
     With ``pending`` it is held back until ``rebuild_criterion_mart`` publishes both marts.
     """
     spend, attributed = map(warehouse.read, (AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS))
-    rows = stamp(build_campaign_mart(spend, cabinets, attributed, rules), run.run_time, "created_at")
+    rows = stamp(
+        build_campaign_mart(spend, cabinets, attributed, rules), run.run_time, "created_at"
+    )
     table = PENDING_CAMPAIGN_MART if pending else CAMPAIGN_MART
     warehouse.publish(warehouse.stage(table, rows))
     return {"published_as": table.name}

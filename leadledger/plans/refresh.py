@@ -80,7 +80,9 @@ def affected_days(before: Snapshot, after: Snapshot, audit: DataFrame, run: Load
         return window.groupBy("stat_date").agg(changed.alias("changed")).where("changed")
 
     owners = both_versions(LEAD_TOUCHES).select("estate_buy_id").distinct()
-    leads = stack([both_versions(LEADS), after.read(LEADS).join(owners, "estate_buy_id", "left_semi")])
+    leads = stack(
+        [both_versions(LEADS), after.read(LEADS).join(owners, "estate_buy_id", "left_semi")]
+    )
 
     entries = both_versions(CAMPAIGNS).groupBy("campaign_id", "campaign_name", "cabinet_id").count()
     edited = entries.where(F.col("count") == 1).selectExpr("campaign_id AS parsed_campaign_id")
@@ -105,8 +107,8 @@ def refresh_marts(
 ) -> list[date]:
     """Bring the derived tables from the state ``before`` the run's loads up to date.
 
-    The audit table, the campaign mart and, if there is one, the criterion mart are rewritten for the
-    affected days, emptied ones included, and published together. Returns those days.
+    The audit table, the campaign mart and, if there is one, the criterion mart are rewritten for
+    the affected days, emptied ones included, and published together. Returns those days.
     """
     after = Snapshot.of(warehouse)
     days = affected_days(before, after, warehouse.read(ATTRIBUTED_LEADS), run)
@@ -125,7 +127,9 @@ def refresh_marts(
     rows = build_campaign_mart(warehouse.read(AD_CAMPAIGN_DAILY, days), cabinets, attributed, rules)
     mart = warehouse.stage(CAMPAIGN_MART, stamp(rows, run.run_time, "created_at"), days)
     if warehouse.version(CRITERION_MART):
-        detail = stage_criterion_mart(warehouse, warehouse.read_staged(mart), attributed, rules, days)
+        detail = stage_criterion_mart(
+            warehouse, warehouse.read_staged(mart), attributed, rules, days
+        )
         warehouse.publish(audit, mart, detail)
         expose_report(warehouse.read(CRITERION_MART), rules)
     else:

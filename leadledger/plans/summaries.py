@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import or_zero, totals
+from leadledger.functions.aggregates import totals
+from leadledger.functions.numbers import or_zero
 from leadledger.functions.times import wall_clock
 from leadledger.operators.joins import stack, totals_side_by_side
 from leadledger.runs import LoadRun

@@ -18,7 +18,7 @@ from leadledger.schemas import MONEY_TOTAL
 
 
 def spend_outages(spend: DataFrame, first: date, last: date) -> DataFrame:
-    """Runs of days without any stored row, from each cabinet's first day in the period to its end."""
+    """Runs of days without a stored row, from each cabinet's first day in the period to its end."""
     present = spend.where(F.col("stat_date").between(first, last)).select("cabinet_id", "stat_date")
     next_day = F.lead("stat_date").over(by_day("stat_date", "cabinet_id"))
     resumed = F.coalesce(next_day, F.lit(last + timedelta(days=1)))

@@ -12,7 +12,7 @@ from leadledger.functions.times import by_day
 from leadledger.operators.joins import lookup
 from leadledger.operators.ranking import first_per_key
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 
 def missed_leads(leads: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -56,10 +56,11 @@ def key_usage(attributed: DataFrame, project_map: DataFrame) -> DataFrame:
         "fallback_leads": F.count_if(F.col("match_status") == CABINET_ONLY),
         "conflict_leads": F.count_if(is_matched() & F.expr("cabinet_id <> project.cabinet_id")),
     }
-    wins = attributed.groupBy(F.col("project.project_key").alias("project_key")).agg(
+    wins = attributed.groupBy(F.col("project.project_key").alias("winner")).agg(
         *(count.alias(name) for name, count in counts.items())
     )
-    return listed.join(wins, "project_key", "left").select(
+    # With plain equality Spark would push a null test down and search all tags twice.
+    return listed.join(wins, key.eqNullSafe(F.col("winner")), "left").select(
         key,
         "map_cabinets",
         (fold_yo(lower_trim(key)) == key).alias("is_normalized"),
@@ -82,7 +83,9 @@ def changed_attribution(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(differs("campaign_id") | differs("cabinet_id"), "moved")
         .when(differs("status_norm"), "status_changed")
     )
-    values = (F.col(f"{side}.{x}").alias(f"{side}_{x}") for x in compared for side in ("old", "new"))
+    values = (
+        F.col(f"{side}.{x}").alias(f"{side}_{x}") for x in compared for side in ("old", "new")
+    )
     both = before.join(after, "buy_id", "full")
     return both.select("buy_id", finding.alias("finding"), *values).dropna(subset="finding")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.attribution.leads import is_matched
-from leadledger.functions.numbers import totals
+from leadledger.functions.aggregates import totals
 
 _DIAGNOSIS_COLUMNS = (
     "lead_date",

@@ -37,7 +37,9 @@ def crm_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     return monitors.lead_freshness(read_table(spark, data_dir, LEADS), as_of)
 
 
-def attribution_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def attribution_freshness(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The date range and size of the attribution, and its recent and unresolved leads."""
     return monitors.attribution_summary(stored_attribution(spark, data_dir), as_of)
 
@@ -47,12 +49,16 @@ def leads_by_day(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
     return monitors.daily_leads(stored_attribution(spark, data_dir), as_of.replace(day=1))
 
 
-def cabinet_recent_totals(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def cabinet_recent_totals(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The campaign mart's totals of the last week per day and cabinet name."""
     return monitors.recent_totals(stored_campaign_mart(spark, data_dir), as_of)
 
 
-def row_type_distribution(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def row_type_distribution(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The last 30 days of the criterion mart per row type."""
     return monitors.row_type_totals(criterion_rows(spark, data_dir), as_of)
 
@@ -62,9 +68,13 @@ def latest_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.newest_unresolved(stored_attribution(spark, data_dir))
 
 
-def missing_spend_days(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def missing_spend_days(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Runs of days for which a cabinet has no stored spend."""
-    return alerts.spend_outages(read_table(spark, data_dir, AD_CAMPAIGN_DAILY), HISTORY_START, as_of)
+    return alerts.spend_outages(
+        read_table(spark, data_dir, AD_CAMPAIGN_DAILY), HISTORY_START, as_of
+    )
 
 
 def unresolved_share_alert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from leadledger.marts.campaign import CONTROL_MEASURES, in_criterion_terms
 from leadledger.operators.joins import totals_side_by_side
 from leadledger.rules import NO_CABINET
 from leadledger.schemas import CAMPAIGN_DAY
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def mismatches(
 
 
 def by_ids(campaign_mart: DataFrame, criterion_mart: DataFrame) -> DataFrame:
-    """Differences per campaign-day. This is the gate: errors cannot cancel, and names play no role."""
+    """Differences per campaign-day. This is the gate: errors cannot cancel, names do not count."""
     found = mismatches(campaign_mart, criterion_mart, CAMPAIGN_DAY)
     return found.select(*CAMPAIGN_DAY, *_DIFFERENCES)
 

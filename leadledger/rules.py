@@ -1,5 +1,6 @@
 """The business vocabulary: what counts as ad traffic, as a target lead and as a deal."""
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -38,6 +39,12 @@ class Rules:
     vat_factor: Decimal = Decimal("1.22")
     crm_time_zone: str = "Asia/Yekaterinburg"
 
+    @classmethod
+    def from_json(cls, text: str) -> "Rules":
+        """The default rules with the fields of a JSON object in their place."""
+        fields = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+        return cls(**{name: tuple(x) if isinstance(x, list) else x for name, x in fields.items()})
+
     @property
     def target_statuses(self) -> tuple[str, ...]:
         """Statuses of qualified leads, from the most to the least telling."""

@@ -243,7 +243,6 @@ CRITERION_MART = Table(
     partition="stat_date",
 )
 
-SOURCE_TABLES = (AD_REPORTS, CRM_BUYS, CRM_CONTACTS, CRM_UTM, CABINETS, PROJECT_MAP)
 SPEND_FACTS = (AD_CAMPAIGN_DAILY, AD_PLACEMENT_DAILY, AD_CRITERION_DAILY)
 LOADED_TABLES = (*SPEND_FACTS, CAMPAIGNS, LEADS, LEAD_TOUCHES)
 DERIVED_TABLES = (ATTRIBUTED_LEADS, CAMPAIGN_MART, CRITERION_MART)

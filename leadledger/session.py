@@ -1,63 +1,37 @@
-"""The Spark session, its shared scratch space, and running independent actions side by side."""
+"""The Spark session, and running independent actions on it side by side."""
 
-import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# Results do not depend on these settings; they only make the jobs faster or safer.
+# Results do not depend on these settings; they only make the jobs faster.
 _SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session tuned for these jobs. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("leadledger").config(map=_SETTINGS | settings)
+    builder = SparkSession.builder.appName("leadledger")
+    builder = builder.config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadledger-"))
-    return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/leadledger/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str, read_with: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, by default in their own session.
-
-    For results that are used more than once. Unlike a cache, the table outlives any executor,
-    cuts the lineage and tells the optimizer its true size.
-    """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster.
 
     Returns their results in order. If any fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with_job_settings = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, with_job_settings(x)) for x in actions]
         return [action.result() for action in running]

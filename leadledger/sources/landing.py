@@ -9,45 +9,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.schemas import AD_REPORTS
+from leadledger.sources.scratch import materialize
 
 FETCH_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
-_LAYOUT = r"/report_kind=([^/]*)/cabinet_id=([^/]*)/report_date=([^/]+)/([^/_]+)_([^/_]+)\.tsv\z"
+_LAYOUT = r"^report_kind=([^/]*)/cabinet_id=([^/]*)/report_date=([^/]+)/([^/_]+)_([^/_]+)\.tsv\z"
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, in the columns of ``ad_reports``. A TSV file off the layout fails the job.
 
-    A zero-byte file is a failed download that must spoil its fetch, but Spark's readers pass over
-    it. Such files are found as those that Spark listed and did not return, without reading any body.
+    The files are read once, into a scratch table, as a load looks at them several times. A
+    zero-byte file is a failed download that must spoil its fetch, but Spark's readers pass over it.
+    Such files are found as those that Spark listed and did not return.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.tsv")
-    files = reader.load(folder)
-    filled = files.select(
-        *_from_path(F.col("_metadata.file_path")), F.col("content").cast("string").alias("body")
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.tsv")
+    bodies = files.select(
+        _name("_metadata.file_path"), F.col("content").cast("string").alias("body")
     )
-    listed = _listing(files).select(*_from_path(F.col("value")))
-    empty = listed.join(filled, listed.columns, "left_anti").withColumn("body", F.lit(""))
-    return AD_REPORTS.conform(filled.unionByName(empty))
-
-
-def _from_path(uri: Column) -> list[Column]:
-    def part(number: int) -> Column:
-        found = F.regexp_extract(uri, _LAYOUT, number)
-        complaint = F.raise_error(F.concat(F.lit("not a landed report: "), uri))
-        return F.when(uri.rlike(_LAYOUT), found).otherwise(complaint)
-
-    def decoded(text: Column) -> Column:
-        # A URI encodes the percent signs of the name once more.
-        return F.url_decode(F.replace(text, F.lit("%25"), F.lit("%")))
-
-    return [
-        decoded(part(1)).alias("report_kind"),
-        decoded(part(2)).alias("cabinet_id"),
-        part(3).cast("date").alias("report_date"),
-        F.to_timestamp_ntz(part(4), F.lit(FETCH_TIME_FORMAT)).alias("fetched_at"),
-        part(5).cast("bigint").alias("file_id"),
-    ]
+    filled = materialize(bodies, "landed")
+    empty = _listing(files).select(_name("value")).join(filled, "name", "left_anti")
+    everything = filled.unionByName(empty.withColumn("body", F.lit("")))
+    return AD_REPORTS.conform(everything.withColumns(_from_name(F.col("name"))))
+
+
+def _name(uri: str) -> Column:
+    """A file's path within the folder. A URI encodes the percent signs in it once more."""
+    relative = F.substring_index(uri, "/", -4)
+    return F.replace(relative, F.lit("%25"), F.lit("%")).alias("name")
+
+
+def _from_name(name: Column) -> dict[str, Column]:
+    complaint = F.raise_error(F.concat(F.lit("not a landed report: "), name))
+    kind, cabinet, day, fetched, file_id = (
+        F.coalesce(F.regexp_extract(F.when(name.rlike(_LAYOUT), name), _LAYOUT, part), complaint)
+        for part in range(1, 6)
+    )
+    return {
+        "report_kind": F.url_decode(kind),
+        "cabinet_id": F.url_decode(cabinet),
+        "report_date": day,
+        "fetched_at": F.to_timestamp_ntz(fetched, F.lit(FETCH_TIME_FORMAT)),
+        "file_id": file_id,
+    }
 
 
 def _listing(files: DataFrame) -> DataFrame:

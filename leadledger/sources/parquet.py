@@ -1,6 +1,8 @@
-"""A folder of Parquet tables, each a file or a directory named ``<table>.parquet``."""
+"""A folder of Parquet tables, each a file or a directory named ``<table>.parquet``.
+
+Tables are read with their declared schemas, so nothing is inferred from the files.
+"""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,42 +12,36 @@ from leadledger.schemas import Table
 from leadledger.session import concurrently
 
 
-@dataclass(frozen=True)
-class ParquetTables:
-    """Reads tables with their declared schemas, so that nothing is inferred from the files."""
+def table_path(folder: str, table: Table) -> str:
+    """Where a table lies."""
+    return f"{folder}/{table.name}.parquet"
 
-    spark: SparkSession
-    folder: str
 
-    def path(self, table: Table) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{table.name}.parquet"
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """One whole table."""
+    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The whole table."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
-    def stream(self, table: Table, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The table's files as they arrive. A backlog is worked off in batches of bounded size."""
-        # As a glob the path may name a single file, which the file source otherwise refuses.
-        glob = f"{self.folder}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.ddl)
-        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(glob)
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Several tables, in the order given."""
+    return [read_table(spark, folder, table) for table in tables]
 
-    def check_columns(self, *tables: Table) -> None:
-        """Fail if a table's files lack a declared column, which ``read`` would fill with nulls."""
-        concurrently(self.spark, *(partial(self._check, table) for table in tables))
 
-    def _check(self, table: Table) -> None:
-        written = self.spark.read.parquet(self.path(table)).columns
-        require_columns(table.name, written, table.columns)
+def stream_table(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000
+) -> DataFrame:
+    """A table's files as they arrive. A backlog is worked off in batches of bounded size."""
+    # As a glob the path may name a single file, which the file source otherwise refuses.
+    glob = f"{folder}/{{{table.name}.parquet}}"
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(glob)
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """One table of a folder."""
-    return ParquetTables(spark, folder).read(table)
+def check_columns(spark: SparkSession, folder: str, *tables: Table) -> None:
+    """Fail if a table's files lack a declared column, which reading would fill with nulls."""
 
+    def check(table: Table) -> None:
+        written = spark.read.parquet(table_path(folder, table)).columns
+        require_columns(table.name, written, table.columns)
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of a folder, in the order given."""
-    return [read_table(spark, folder, table) for table in tables]
+    concurrently(spark, *(partial(check, table) for table in tables))

@@ -23,9 +23,9 @@ from leadledger.errors import ConcurrentWriteError
 from leadledger.operators.joins import stack
 from leadledger.operators.sizes import input_bytes
 from leadledger.schemas import LOADED_TABLES, Table
-from leadledger.session import scratch_path
 from leadledger.sources.files import Folder
-from leadledger.sources.parquet import ParquetTables
+from leadledger.sources.parquet import table_path
+from leadledger.sources.scratch import scratch_path
 
 # Below this much input, a directory per partition would only yield tiny files.
 PARTITIONING_BYTES = 1 << 30
@@ -120,17 +120,8 @@ class Warehouse:
             newest = self._newest()
             number, tables = newest["number"] + 1, dict(newest["tables"])
             for change in changes:
-                table = change.table
-                before = tables.get(table.name, {"version": 0, "folders": []})
-                if before["version"] != change.base_version:
-                    raise ConcurrentWriteError(f"{table.name} changed while it was being written")
-                tables[table.name] = {
-                    "version": number,
-                    "columns": dict(table.columns),
-                    "key": table.key,
-                    "partition": table.partition,
-                    "folders": _folders_after(before["folders"], change),
-                }
+                name = change.table.name
+                tables[name] = {"version": number, **_changed(tables.get(name), change)}
             positions = {**newest["progress"], **(progress or {})}
             commit = {"number": number, "tables": tables, "progress": positions}
             try:
@@ -144,9 +135,9 @@ class Warehouse:
         self.publish(self.stage(table, rows))
         return self.read(table)
 
-    def adopt(self, existing: ParquetTables, *tables: Table) -> None:
-        """Start tables from files that lie elsewhere. They are read in place and never changed."""
-        self.publish(*(Staged(table, existing.path(table), None, 0) for table in tables))
+    def adopt(self, folder: str, *tables: Table) -> None:
+        """Start tables from a folder of Parquet tables, which are read in place and not changed."""
+        self.publish(*(Staged(table, table_path(folder, table), None, 0) for table in tables))
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not use, for a retention policy to clear."""
@@ -186,7 +177,7 @@ def trial_warehouse(spark: SparkSession, start_from: str | None = None) -> Wareh
     """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     if start_from:
-        warehouse.adopt(ParquetTables(spark, start_from), *LOADED_TABLES)
+        warehouse.adopt(start_from, *LOADED_TABLES)
     return warehouse
 
 
@@ -206,6 +197,23 @@ def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _changed(entry: dict[str, Any] | None, change: Staged) -> dict[str, Any]:
+    """A table's entry after a change. Unless it is replaced whole, it keeps the columns it had."""
+    entry = entry or {"version": 0, "columns": {}, "folders": []}
+    table = change.table
+    if entry["version"] != change.base_version:
+        raise ConcurrentWriteError(f"{table.name} changed while it was being written")
+    kept = {} if change.partitions is None else entry["columns"]
+    if any(table.columns.get(name, kind) != kind for name, kind in kept.items()):
+        raise ValueError(f"{table.name} must be replaced whole to change the type of a column")
+    return {
+        "columns": {**kept, **table.columns},
+        "key": table.key,
+        "partition": table.partition,
+        "folders": _folders_after(entry["folders"], change),
+    }
+
+
 def _folders_after(folders: list[dict[str, Any]], change: Staged) -> list[dict[str, Any]]:
     """A table's folders after a change. Each notes which of its partitions were replaced since."""
     added = {"path": change.path, "partitions": change.partitions, "replaced": []}

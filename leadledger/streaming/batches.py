@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize, short_lived_scratch
 from leadledger.sources.warehouse import Staged, Warehouse
 
 _BUCKETS = 256
@@ -26,11 +26,12 @@ def into_warehouse(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Even a repeated batch has to be run, or the stream's state would miss it.
-        rows = materialize(batch, name, read_with=warehouse.spark)
-        published = warehouse.progress(name)
-        if published is None or number > published:
-            warehouse.publish(*stage_batch(rows), progress={name: number})
+        with short_lived_scratch(warehouse.spark):
+            # Even a repeated batch has to be run, or the stream's state would miss it.
+            rows = materialize(batch, "batch", read_with=warehouse.spark)
+            published = warehouse.progress(name)
+            if published is None or number > published:
+                warehouse.publish(*stage_batch(rows), progress={name: number})
 
     checkpoint = f"{warehouse.root}/_streams/{name}"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -61,7 +61,8 @@ def lead_upsert(
         incoming = as_live(with_local_times(batch.dropna(subset=LEADS.key), rules))
         buckets = partitions_of(incoming, "bucket")
         versions = stack([warehouse.read(LIVE_LEADS, buckets), incoming])
-        staged = [warehouse.stage(LIVE_LEADS, latest_per_key(versions, LEADS.key, LEAD_TIMES), buckets)]
+        newest = latest_per_key(versions, LEADS.key, LEAD_TIMES)
+        staged = [warehouse.stage(LIVE_LEADS, newest, buckets)]
         keyless = batch.where(F.isnull("estate_buy_id"))
         if not keyless.isEmpty():
             staged.append(warehouse.stage_append(KEYLESS_CHANGES, keyless))

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadledger.attribution.leads import resolve_campaigns
 from leadledger.attribution.status import classify_leads, is_live
 from leadledger.attribution.touches import best_touches, parse_tags
-from leadledger.functions.numbers import ratio, total_with_vat, totals
+from leadledger.functions.aggregates import totals
+from leadledger.functions.numbers import ratio, total_with_vat
 from leadledger.functions.times import hour_start
 from leadledger.operators.joins import stack
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.schemas import CABINET_DAY, GROSS_MONEY_TOTAL, WALL_CLOCK, Table
-from leadledger.session import materialize
+from leadledger.sources.scratch import materialize
 from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
 from leadledger.streaming.batches import into_warehouse
 
@@ -72,7 +73,8 @@ def cabinet_totals(
             "lead_date AS stat_date", "cabinet_id", "1 AS total_leads", "is_target AS target_leads"
         ),
     ]
-    sums = stack(events).groupBy(*CABINET_DAY).agg(*totals("clicks", "cost", "total_leads", "target_leads"))
+    measures = totals("clicks", "cost", "total_leads", "target_leads")
+    sums = stack(events).groupBy(*CABINET_DAY).agg(*measures)
     gross = total_with_vat(F.col("cost"), rules.vat_factor)
     rows = sums.withColumns({"cost_with_vat": gross, "cpl": ratio(gross, "total_leads")})
     return _upsert_totals(rows, warehouse, LIVE_CABINET_TOTALS)
@@ -114,4 +116,5 @@ def _stage_updates(warehouse: Warehouse, table: Table, updates: DataFrame) -> li
     days = partitions_of(updates, table.partition)
     stored = warehouse.read(table, days)
     same_key = [stored[name].eqNullSafe(updates[name]) for name in table.key]
-    return [warehouse.stage(table, stack([stored.join(updates, same_key, "left_anti"), updates]), days)]
+    unchanged = stored.join(updates, same_key, "left_anti")
+    return [warehouse.stage(table, stack([unchanged, updates]), days)]

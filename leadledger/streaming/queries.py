@@ -13,30 +13,32 @@ from leadledger.schemas import (
     LEADS,
     PROJECT_MAP,
 )
-from leadledger.sources.parquet import ParquetTables, read_tables
+from leadledger.sources.parquet import read_tables, stream_table
 from leadledger.sources.warehouse import trial_warehouse
 from leadledger.streaming import leads, monitors, reports
 from leadledger.streaming.batches import catch_up
 
 
-def stream_report_ingest(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+def stream_report_ingest(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
     """The totals of three empty spend facts after the landed reports were streamed into them."""
-    warehouse, files = trial_warehouse(spark), ParquetTables(spark, data_dir).stream(AD_REPORTS)
+    warehouse, files = trial_warehouse(spark), stream_table(spark, data_dir, AD_REPORTS)
     catch_up(reports.report_ingest(warehouse, files, run.run_time))
     return reports.loaded_slices(warehouse)
 
 
 def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status and deal of each lead after all CRM changes were streamed onto the stored leads."""
+    """Each lead's status and deal after all CRM changes were streamed onto the stored leads."""
     warehouse = trial_warehouse(spark, data_dir)
-    catch_up(leads.lead_upsert(warehouse, ParquetTables(spark, data_dir).stream(CRM_BUYS)))
+    catch_up(leads.lead_upsert(warehouse, stream_table(spark, data_dir, CRM_BUYS)))
     return warehouse.read(leads.LIVE_LEADS).drop("bucket")
 
 
 def stream_lead_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribution of each ad lead after all leads and touches were streamed."""
     warehouse = trial_warehouse(spark)
-    streams = map(ParquetTables(spark, data_dir).stream, (LEADS, LEAD_TOUCHES))
+    streams = (stream_table(spark, data_dir, table) for table in (LEADS, LEAD_TOUCHES))
     static = read_tables(spark, data_dir, CAMPAIGNS, PROJECT_MAP)
     catch_up(leads.lead_attribution(warehouse, *streams, *static))
     return warehouse.read(leads.LIVE_ATTRIBUTION).drop("bucket")
@@ -45,7 +47,7 @@ def stream_lead_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cabinet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend, leads and cost per lead per cabinet after all spend and leads were streamed."""
     warehouse = trial_warehouse(spark)
-    streams = map(ParquetTables(spark, data_dir).stream, (AD_CAMPAIGN_DAILY, LEADS))
+    streams = (stream_table(spark, data_dir, table) for table in (AD_CAMPAIGN_DAILY, LEADS))
     static = read_tables(spark, data_dir, LEAD_TOUCHES, CAMPAIGNS, PROJECT_MAP)
     catch_up(monitors.cabinet_totals(warehouse, *streams, *static))
     return warehouse.read(monitors.LIVE_CABINET_TOTALS)
@@ -54,5 +56,5 @@ def stream_cabinet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tagging_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ad touches without a campaign id after the whole UTM history was streamed."""
     warehouse = trial_warehouse(spark)
-    catch_up(monitors.tagging_monitor(warehouse, ParquetTables(spark, data_dir).stream(CRM_UTM)))
+    catch_up(monitors.tagging_monitor(warehouse, stream_table(spark, data_dir, CRM_UTM)))
     return warehouse.read(monitors.HOURLY_TAGGING).drop("touch_date")

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadledger.ads.facts import fact_rows
 from leadledger.ads.reports import REPORT_KINDS, ReportKind, distinct_files, rejects
 from leadledger.ads.slices import SLICE, chosen_files, slice_status
-from leadledger.functions.numbers import totals
+from leadledger.functions.aggregates import totals
 from leadledger.operators.joins import lookup, stack
 from leadledger.operators.merge import upsert_rows
 from leadledger.plans.ad_load import REPORT_REJECTS, stage_slices
 from leadledger.schemas import AD_REPORTS, CABINET_DAY, SPEND_MEASURES, WALL_CLOCK, Table
-from leadledger.session import concurrently, materialize
+from leadledger.session import concurrently
+from leadledger.sources.scratch import materialize
 from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
 from leadledger.streaming.batches import into_warehouse
 
@@ -50,7 +51,8 @@ def report_ingest(warehouse: Warehouse, reports: DataFrame, run_time: datetime)
         files = stack([batch, lookup(earlier, touched, SLICE, ["file_id"], "left_semi")])
         slices = materialize(slice_status(files), "slices")
         known = warehouse.read(STREAMED_SLICES, days)
-        replaced = stack([slices, known.join(touched, list(SLICE), "left_semi")]).where("is_complete")
+        as_they_were = known.join(touched, list(SLICE), "left_semi")
+        replaced = stack([slices, as_they_were]).where("is_complete")
 
         def stage_fact(kind: ReportKind) -> Staged:
             fresh = fact_rows(chosen_files(files, slices, kind), kind, run_time)
@@ -69,7 +71,7 @@ def report_ingest(warehouse: Warehouse, reports: DataFrame, run_time: datetime)
 
 
 def loaded_slices(warehouse: Warehouse) -> DataFrame:
-    """Per report kind and cabinet-day: the rows and totals in its fact, and the fetch they came from."""
+    """Per report kind and cabinet-day: the rows and totals in its fact, and their fetch."""
     sums = stack(
         warehouse.read(kind.fact)
         .groupBy(F.lit(kind.name).alias("report_kind"), *CABINET_DAY)

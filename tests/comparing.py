@@ -23,7 +23,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names and types, in order, and the same rows."""
     connection = connect(data_dir)
     connection.execute(f"CREATE TABLE expected AS {sql}")
-    described = ((name, kind.lower()) for name, kind, *_ in connection.sql("DESCRIBE expected").fetchall())
+    described = (
+        (name, kind.lower()) for name, kind, *_ in connection.sql("DESCRIBE expected").fetchall()
+    )
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in described]
     assert result.dtypes == columns, set(result.dtypes) ^ set(columns) or "column order"
     assert_same_rows(result.collect(), connection.sql("FROM expected").fetchall())
