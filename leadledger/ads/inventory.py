@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from leadledger.ads.reports import judge_files, typed_rows
+from leadledger.ads.reports import typed_rows, validate_files
 from leadledger.functions.aggregates import totals
 from leadledger.operators.joins import stack
 from leadledger.schemas import SPEND_MEASURES
@@ -14,7 +14,9 @@ def landed_totals(files: DataFrame) -> DataFrame:
     ``files`` holds each file once and is read twice.
     """
     report = ("report_kind", "cabinet_id", "report_date")
-    judged = judge_files(files).selectExpr(*report, "1 AS files", "int(status = 'ok') AS ok_files")
+    checked = validate_files(files).selectExpr(
+        *report, "1 AS files", "int(status = 'ok') AS ok_files"
+    )
     lines = typed_rows(files).selectExpr(*report, "1 AS row_count", *SPEND_MEASURES)
     counted = ("files", "ok_files", "row_count", *SPEND_MEASURES)
-    return stack([judged, lines]).groupBy(*report).agg(*totals(*counted))
+    return stack([checked, lines]).groupBy(*report).agg(*totals(*counted))

@@ -2,7 +2,7 @@
 
 The input has one row per delivered file with the whole text in ``body``. A CSV reader will not do:
 the header hides below title lines, its columns differ from file to file, quotes mean nothing, and
-an empty report must be told from a broken one. So a file is judged by its own row, without a
+an empty report must be told from a broken one. So a file is validated from its own row, without a
 shuffle, and only then exploded into lines.
 """
 
@@ -104,7 +104,7 @@ def distinct_files(reports: DataFrame) -> DataFrame:
     return use_all_cores(reports.distinct())
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` line, '' without one, and its ``status``.
 
     The status is 'no_body', 'no_header', 'missing_columns' or 'ok'. A report without usable lines
@@ -117,10 +117,10 @@ def judge_files(files: DataFrame) -> DataFrame:
 def file_status(reports: DataFrame) -> DataFrame:
     """One row per file: its status and how many data lines are as wide as the header, or not."""
     fits = F.transform(_data_lines(), _fits_header)
-    judged = judge_files(use_all_cores(reports)).withColumn("fits", fits)
+    checked = validate_files(use_all_cores(reports)).withColumn("fits", fits)
     good_rows = F.size(F.array_remove("fits", False)).cast("bigint")
     bad_rows = F.size(F.array_remove("fits", True)).cast("bigint")
-    counted = judged.withColumns({"good_rows": good_rows, "bad_rows": bad_rows})
+    counted = checked.withColumns({"good_rows": good_rows, "bad_rows": bad_rows})
     return counted.select(*FILE_COLUMNS, "status", "good_rows", "bad_rows").distinct()
 
 
@@ -131,7 +131,7 @@ def raw_cells(files: DataFrame, columns: Sequence[str] = tuple(HEADERS)) -> Data
     ``files`` should hold each file once.
     """
     places = (f"int(array_position(names, '{HEADERS[name]}')) - 1 AS {name}" for name in columns)
-    readable = judge_files(files).where("status = 'ok'").withColumns(_header_shape())
+    readable = validate_files(files).where("status = 'ok'").withColumns(_header_shape())
     lines = _numbered_lines(readable.selectExpr("*", *places), _lines())
     usable = lines.where(_is_data_line() & _is_header_wide())
     picked = (f"get(cells, {name}) AS {name}" for name in columns)
@@ -172,8 +172,8 @@ def rejects(reports: DataFrame) -> DataFrame:
     """What a load cannot use: whole files, as line 0, and lines of a wrong width or date."""
     is_ok = F.col("status") == "ok"
     date_at = F.array_position("names", HEADERS["stat_date"]).cast("int")
-    judged = judge_files(use_all_cores(reports))
-    located = judged.withColumns(_header_shape()).withColumn("date_at", date_at)
+    checked = validate_files(use_all_cores(reports))
+    located = checked.withColumns(_header_shape()).withColumn("date_at", date_at)
     date_cell = F.get(_cells(F.col("line")), F.col("date_at") - 1)
     reason = (
         F.when(~is_ok, F.col("status"))

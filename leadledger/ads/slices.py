@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.ads.reports import REPORT_KINDS, ReportKind, distinct_files, judge_files
+from leadledger.ads.reports import REPORT_KINDS, ReportKind, distinct_files, validate_files
 from leadledger.functions.numbers import or_zero
 from leadledger.functions.times import each_day
 from leadledger.operators.joins import lookup_small
@@ -30,7 +30,7 @@ def slice_status(reports: DataFrame) -> DataFrame:
     is_complete = F.bool_and(F.col("status") == "ok")
     for kind in REPORT_KINDS:
         is_complete &= F.bool_or(F.col("report_kind") == kind.name)
-    fetches = judge_files(reports).groupBy(*FETCH).agg(is_complete.alias("complete"))
+    fetches = validate_files(reports).groupBy(*FETCH).agg(is_complete.alias("complete"))
     return fetches.groupBy(*SLICE).agg(
         F.count("*").alias("fetches"),
         F.count_if("complete").alias("complete_fetches"),

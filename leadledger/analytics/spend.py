@@ -45,7 +45,7 @@ def rate_placements(
 ) -> DataFrame:
     """All-time figures of each site and app per cabinet, and whether it should be blocked.
 
-    It should if it cost more than ``min_cost``, has at least ``min_clicks`` to judge by, and more
+    It should if it cost more than ``min_cost``, has at least ``min_clicks`` to go by, and more
     than ``max_bounce_rate`` of them left at once.
     """
     sums = placements.groupBy("cabinet_id", "placement").agg(

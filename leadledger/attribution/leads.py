@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.attribution.projects import match_projects
 from leadledger.attribution.status import classify_leads
-from leadledger.attribution.touches import best_touches, parse_tags
+from leadledger.attribution.touches import best_touches, parse_tags, tagged_campaigns
 from leadledger.functions.aggregates import maxima
 from leadledger.functions.times import wall_clock
 from leadledger.operators.joins import lookup, lookup_small
@@ -97,7 +97,7 @@ def attribute_leads(
     """
     classified = classify_leads(leads, rules, keep=("deal_date",))
     touched = leads_with_best_touch(classified, touches, rules)
-    return resolve_campaigns(touched, campaigns, project_map, parse_tags(touches, rules))
+    return resolve_campaigns(touched, campaigns, project_map, tagged_campaigns(touches))
 
 
 def audit_rows(attributed: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -50,21 +50,23 @@ def best_touches(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return best.select("estate_buy_id", "touch_id", "touch_class", "date_added", *TAGS)
 
 
-def parse_tags(touches: DataFrame, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
-    """Add ``PARSED_COLUMNS``: normalised tags, ad ids, and whether this is paid ad traffic.
-
-    With ``strict`` an id that is no number fails the job instead of becoming null.
-    """
-    normalized, derived = _parsing_columns(rules, strict)
+def parse_tags(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``PARSED_COLUMNS``: normalised tags, ad ids, and whether this is paid ad traffic."""
+    normalized, derived = _parsing_columns(rules)
     return touches.withColumns(normalized).withColumns(derived)
 
 
+def tagged_campaigns(touches: DataFrame) -> DataFrame:
+    """The campaign id in each touch, best or not: a cheap way to learn which ids are frequent."""
+    return parse_tags(touches).select("parsed_campaign_id")
+
+
 @cache
-def _parsing_columns(rules: Rules, strict: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+def _parsing_columns(rules: Rules) -> tuple[dict[str, Column], dict[str, Column]]:
     """The normal forms, and what is read from them. They are many, so they are built only once."""
     normalized = {name: normalize_tag(tag) for name, tag in NORMALIZED_TAGS.items()}
     text = F.col("all_utm_text")
-    ids = {name: ad_id(text, tokens, tag, strict) for name, (tokens, tag) in AD_IDS.items()}
+    ids = {name: ad_id(text, *places, rules.strict_ids) for name, places in AD_IDS.items()}
     from_platform = F.col("utm_source_norm").isin(*rules.ad_sources)
     is_paid = F.col("utm_medium_norm").isin(*rules.ad_mediums)
     is_candidate = (from_platform & is_paid) | mentions_token(text, AD_TOKENS)

@@ -18,6 +18,7 @@ from leadledger.marts.dashboard import expose_report
 from leadledger.plans import ad_load, crm_sync, rebuild
 from leadledger.plans.cycle import run_cycle
 from leadledger.plans.export import export_report
+from leadledger.plans.health import check_health
 from leadledger.plans.journal import read_journal
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import HISTORY_START, LoadRun
@@ -28,6 +29,8 @@ from leadledger.sources.inputs import Inputs
 from leadledger.sources.parquet import check_columns
 from leadledger.sources.scratch import short_lived_scratch
 from leadledger.sources.warehouse import Warehouse
+from leadledger.streaming.batches import catch_up
+from leadledger.streaming.jobs import JOB_NAMES, StreamingJobs
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ class Call:
 
 def nightly(call: Call) -> Any:
     """Run the five jobs in order. Given the same run time again, resume."""
-    return run_cycle(call.warehouse, call.inputs, call.run, call.rules, call.options.strict)
+    switches = {"strict": call.options.strict, "incremental": call.options.incremental}
+    return run_cycle(call.warehouse, call.inputs, call.run, call.rules, **switches)
 
 
 def load_ads(call: Call) -> Any:
@@ -75,6 +79,26 @@ def criterion_mart(call: Call) -> Any:
     return rebuild.rebuild_criterion_mart(call.warehouse, call.rules)
 
 
+def check(call: Call) -> Any:
+    """Check freshness, alerts and reconciliation; fail on any finding."""
+    health = check_health(call.warehouse.snapshot(), call.run.target_date)
+    findings = dict(health.select("check_name", "findings").collect())
+    if any(findings.values()):
+        raise JobError(", ".join(f"{name}: {n}" for name, n in findings.items() if n))
+    return findings
+
+
+def stream(call: Call) -> Any:
+    """Run the streaming --job, until it has caught up or --every so often."""
+    jobs = StreamingJobs(call.warehouse, call.inputs.folder, call.run.run_time, call.rules)
+    writer = getattr(jobs, call.options.job)()
+    if call.options.every:
+        writer.trigger(processingTime=call.options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+    return {call.options.job: "caught up"}
+
+
 def export(call: Call) -> Any:
     """Copy the dashboard view to the database set as spark.leadledger.bi.url."""
     database = Database.configured(call.warehouse.spark, "bi")
@@ -125,6 +149,8 @@ COMMANDS: dict[str, Callable[[Call], Any]] = {
     "attribute-leads": attribute_leads,
     "campaign-mart": campaign_mart,
     "criterion-mart": criterion_mart,
+    "check": check,
+    "stream": stream,
     "export": export,
     "adopt": adopt,
     "repair-dictionary": repair_dictionary,
@@ -190,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--full-load", action="store_true", help="load from the history start, not the month's")
     add("--history-start", type=date.fromisoformat, default=HISTORY_START, help="%(default)s")
     add("--strict", action="store_true", help="fail on missing reports and rows without a key")
+    add("--incremental", action="store_true", help="refresh only the affected days of the marts")
+    add("--job", choices=JOB_NAMES, default=JOB_NAMES[0], help="the streaming job to run")
+    add("--every", help="a stream's trigger interval, such as '1 minute'")
     add("--rules", type=Path, help="JSON file with business rules to override")
     add("--rows", type=int, default=100, help="rows to show of a table; default: %(default)s")
     return parser

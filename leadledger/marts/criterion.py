@@ -41,6 +41,8 @@ from leadledger.schemas import (
 from leadledger.session import concurrently
 from leadledger.sources.scratch import materialize
 
+GAP_ROW = "cost_gap"
+
 _CAMPAIGN_COLUMNS = ("stat_date", "cabinet_id", "cabinet_name", "campaign_id", "campaign_name")
 _NAMES = ("cabinet_name", "campaign_name")
 
@@ -52,7 +54,7 @@ def route_leads(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     nothing without its group. The audit table holds no criterion, so it is read from the tags.
     """
     has_group = F.col("parsed_ad_group_id").isNotNull()
-    criterion = ad_id(F.col("all_utm_text"), *AD_IDS["parsed_criterion_id"])
+    criterion = ad_id(F.col("all_utm_text"), *AD_IDS["parsed_criterion_id"], rules.strict_ids)
     placed = attributed.where(is_live(rules)).withColumns(
         {
             "stat_date": F.col("lead_date"),
@@ -162,7 +164,7 @@ def gap_rows(detail: DataFrame, control: DataFrame) -> DataFrame:
             **{name: F.col(name) - or_zero(total) for name, total in sums.items()},
             "ad_group_name": F.lit(SPEND_WITHOUT_DETAIL),
             "criterion": F.lit(BLANK_CRITERION),
-            "row_type": F.lit("cost_gap"),
+            "row_type": F.lit(GAP_ROW),
         },
     )
 

@@ -30,7 +30,7 @@ def campaign_yields(
 ) -> DataFrame:
     """Each active campaign's ``current_budget`` and its smoothed target leads per unit of money.
 
-    The budget is its net spend over ``budget_days``; the yield is judged over ``history_days``.
+    The budget is its net spend over ``budget_days``; the yield is measured over ``history_days``.
     """
     day = F.col("stat_date")
     is_current = day > as_of - timedelta(days=budget_days)

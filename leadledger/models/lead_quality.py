@@ -1,6 +1,6 @@
-"""Which new leads will become target leads, judged only by what is known when they are created.
+"""Which new leads will become target leads, going only by what is known when they are created.
 
-Statuses take weeks to settle. The score lets a campaign be judged on its first day.
+Statuses take weeks to settle. The score lets a campaign be rated on its first day.
 """
 
 from datetime import date

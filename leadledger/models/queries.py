@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadledger.attribution.queries import stored_attribution
 from leadledger.marts.queries import stored_campaign_mart
@@ -13,7 +14,7 @@ from leadledger.models.lead_quality import lead_features, score_leads
 from leadledger.models.media_mix import daily_demand, fit_media_mix
 from leadledger.models.response import response_lines, spend_elasticity
 from leadledger.models.segments import placement_traits, segment_placements
-from leadledger.runs import DEFAULT_AS_OF
+from leadledger.runs import DEFAULT_AS_OF, HISTORY_START
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
     AD_CRITERION_DAILY,
@@ -64,11 +65,12 @@ def spend_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_lines(stored_campaign_mart(spark, data_dir))
 
 
-def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_mix_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The leads that each campaign type adds, with carry-over, saturation and unpaid demand."""
     crm = read_tables(spark, data_dir, LEADS, LEAD_TOUCHES, PROJECT_MAP)
     demand = daily_demand(stored_attribution(spark, data_dir), *crm)
-    return fit_media_mix(read_table(spark, data_dir, AD_CAMPAIGN_DAILY), demand)
+    spend = read_table(spark, data_dir, AD_CAMPAIGN_DAILY)
+    return fit_media_mix(spend.where(F.col("stat_date").between(HISTORY_START, as_of)), demand)
 
 
 def budget_reallocation(

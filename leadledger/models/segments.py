@@ -13,7 +13,7 @@ TRAITS = ("ctr", "cpc", "bounce_rate")
 
 
 def placement_traits(placements: DataFrame, min_clicks: int = 20) -> DataFrame:
-    """The all-time rates and net click price of each placement with clicks enough to judge it."""
+    """The all-time rates and net click price of each placement with clicks enough to rate it."""
     sums = placements.groupBy("placement").agg(*totals("impressions", "clicks", "cost", "bounces"))
     return sums.where((F.col("clicks") >= min_clicks) & (F.col("impressions") > 0)).select(
         "placement",

@@ -148,7 +148,7 @@ def row_outcomes(feed: Feed, before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("now") == F.col("earlier"), "refreshed")
         .otherwise("changed")
     )
-    judged = now.join(earlier, key, "left").select(key, outcome.alias("outcome"))
-    return after.join(judged, key, "left").selectExpr(
+    checked = now.join(earlier, key, "left").select(key, outcome.alias("outcome"))
+    return after.join(checked, key, "left").selectExpr(
         f"{key} AS row_id", "coalesce(outcome, 'kept') AS outcome", "updated_at"
     )

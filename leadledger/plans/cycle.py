@@ -17,6 +17,7 @@ from leadledger.plans.rebuild import (
     rebuild_campaign_mart,
     rebuild_criterion_mart,
 )
+from leadledger.plans.refresh import refresh_marts
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import LoadRun
 from leadledger.schemas import (
@@ -24,8 +25,10 @@ from leadledger.schemas import (
     AD_CRITERION_DAILY,
     ATTRIBUTED_LEADS,
     CAMPAIGNS,
+    CRITERION_MART,
     LEAD_TOUCHES,
     LEADS,
+    LOADED_TABLES,
 )
 from leadledger.session import concurrently
 from leadledger.sources.inputs import Inputs
@@ -39,11 +42,14 @@ def run_cycle(
     rules: Rules = DEFAULT_RULES,
     strict: bool = False,
     resume: bool = True,
+    incremental: bool = False,
 ) -> dict[str, str]:
     """Run the five jobs and return the outcome of each.
 
     With ``resume``, a job that has succeeded for this run is skipped, unless a table that it reads
-    has changed since. With ``strict``, missing reports and rows without a key stop the cycle.
+    has changed since. With ``strict``, missing reports and rows without a key stop the cycle. With
+    ``incremental``, one job refreshes the affected days of existing marts in place of the three
+    rebuilds.
     """
     inputs.check()
     journal = Journal(warehouse, run, resume)
@@ -59,14 +65,20 @@ def run_cycle(
         partial(journal.perform, "load_ads", load_ads),
         partial(journal.perform, "sync_crm", sync_crm),
     )
+    cabinets, project_map = inputs.cabinets(), inputs.project_map()
+    if incremental and warehouse.version(CRITERION_MART):
+        refresh = partial(refresh_marts, warehouse, cabinets, project_map, run, rules)
+        journal.perform("refresh_marts", refresh, reads=LOADED_TABLES)
+        return journal.outcomes
+
     journal.perform(
         "attribute_leads",
-        partial(rebuild_attribution, warehouse, inputs.project_map(), run, rules),
+        partial(rebuild_attribution, warehouse, project_map, run, rules),
         reads=(LEADS, LEAD_TOUCHES, CAMPAIGNS),
     )
     journal.perform(
         "campaign_mart",
-        partial(rebuild_campaign_mart, warehouse, inputs.cabinets(), run, rules, pending=True),
+        partial(rebuild_campaign_mart, warehouse, cabinets, run, rules, pending=True),
         reads=(AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS),
     )
     journal.perform(

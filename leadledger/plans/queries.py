@@ -25,6 +25,7 @@ from leadledger.marts.queries import criterion_rows, stored_campaign_mart
 from leadledger.plans import ad_load, crm_sync, rebuild, refresh, summaries
 from leadledger.plans.cycle import run_cycle
 from leadledger.plans.export import export_report
+from leadledger.plans.health import check_health
 from leadledger.quality import reconcile
 from leadledger.quality.attribution import changed_attribution
 from leadledger.quality.spend import restatements
@@ -155,9 +156,7 @@ def campaign_mart(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
 
 def criterion_mart(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """The rebuilt and reconciled criterion mart."""
-    warehouse = _with_campaign_mart(spark, data_dir, run)
-    rebuild.rebuild_criterion_mart(warehouse)
-    return warehouse.read(CRITERION_MART)
+    return _with_both_marts(spark, data_dir, run).read(CRITERION_MART)
 
 
 def nightly_run(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
@@ -167,6 +166,20 @@ def nightly_run(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN)
     return expose_report(warehouse.read(CRITERION_MART))
 
 
+def incremental_nightly_run(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
+) -> DataFrame:
+    """The dashboard view after a cycle that refreshed only the affected days of existing marts."""
+    warehouse = _with_both_marts(spark, data_dir, run)
+    run_cycle(warehouse, Inputs(spark, data_dir), run, incremental=True)
+    return expose_report(warehouse.read(CRITERION_MART))
+
+
+def warehouse_health(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
+    """The morning check on the stored tables and the marts built from them."""
+    return check_health(_with_both_marts(spark, data_dir, run).snapshot(), run.target_date)
+
+
 def initial_full_load(spark: SparkSession, data_dir: str, run: LoadRun = FULL_RUN) -> DataFrame:
     """The campaign mart of a warehouse that one full cycle built from the sources alone."""
     warehouse = trial_warehouse(spark)
@@ -187,11 +200,9 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """The campaign mart after only its affected days were refreshed, with changed rows marked."""
     warehouse = _with_campaign_mart(spark, data_dir, run)
-    before, old_mart = refresh.Snapshot.of(warehouse), warehouse.read(CAMPAIGN_MART)
+    old_mart = warehouse.read(CAMPAIGN_MART)
     _load_mart_inputs(warehouse, data_dir, run, CAMPAIGN_REPORT)
-    refresh.refresh_marts(
-        warehouse, before, *read_tables(spark, data_dir, CABINETS, PROJECT_MAP), run
-    )
+    refresh.refresh_marts(warehouse, *read_tables(spark, data_dir, CABINETS, PROJECT_MAP), run)
     return refresh.mark_changed(warehouse.read(CAMPAIGN_MART).select(*MART_COLUMNS), old_mart)
 
 
@@ -218,7 +229,7 @@ def reconcile_stale_mart(
     )
     spend, cabinets = warehouse.read(AD_CAMPAIGN_DAILY), read_table(spark, data_dir, CABINETS)
     fresh = build_campaign_mart(spend, cabinets, _attribution(warehouse, data_dir))
-    return reconcile.verdict(reconcile.by_ids(fresh, stale)).mismatches
+    return reconcile.check(reconcile.by_ids(fresh, stale)).mismatches
 
 
 def mart_database_export(
@@ -276,3 +287,9 @@ def _with_campaign_mart(spark: SparkSession, data_dir: str, run: LoadRun) -> War
     warehouse.publish(warehouse.stage(ATTRIBUTED_LEADS, audit))
     rebuild.rebuild_campaign_mart(warehouse, read_table(spark, data_dir, CABINETS), run)
     return warehouse
+
+
+def _with_both_marts(spark: SparkSession, data_dir: str, run: LoadRun) -> Warehouse:
+    warehouse = _with_campaign_mart(spark, data_dir, run)
+    rebuild.rebuild_criterion_mart(warehouse)
+    return warehouse

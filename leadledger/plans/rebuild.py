@@ -117,7 +117,7 @@ def stage_criterion_mart(
     detail = warehouse.read(AD_CRITERION_DAILY, days)
     rows = build_criterion_mart(detail, attributed, campaign_mart, rules)
     staged = warehouse.stage(CRITERION_MART, rows, days)
-    outcome = reconcile.verdict(reconcile.by_ids(campaign_mart, warehouse.read_staged(staged)))
+    outcome = reconcile.check(reconcile.by_ids(campaign_mart, warehouse.read_staged(staged)))
     if not outcome.passed:
         warehouse.write(Table.like(MISMATCHES, outcome.mismatches), outcome.mismatches)
     outcome.require_pass()

@@ -1,4 +1,4 @@
-"""Refreshing only the days that a load affected, instead of rebuilding all history.
+"""Refreshing only the days that loads have affected, instead of rebuilding all history.
 
 Every derived row belongs to one day and depends only on the spend and the leads of that day. A
 load reaches beyond its own window, though: an old lead may change status, gain a better touch, or
@@ -8,14 +8,15 @@ Edits of the hand-kept lists or of the rules are not tracked. They call for a fu
 """
 
 import logging
-from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.attribution.leads import attribute_leads, audit_rows
+from leadledger.crm.extract import LEAD_TIMES, TOUCH_TIMES
 from leadledger.functions.times import wall_clock
+from leadledger.functions.utm import TAGS
 from leadledger.marts.campaign import build_campaign_mart
 from leadledger.marts.dashboard import expose_report
 from leadledger.operators.joins import stack
@@ -34,102 +35,52 @@ from leadledger.schemas import (
     LEADS,
     Table,
 )
-from leadledger.sources.warehouse import Warehouse, in_partitions, partitions_of
+from leadledger.sources.warehouse import Snapshot, Warehouse, in_partitions, partitions_of
 
 log = logging.getLogger(__name__)
 
-_INPUTS = (AD_CAMPAIGN_DAILY, AD_CRITERION_DAILY, CAMPAIGNS, LEADS, LEAD_TOUCHES)
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """The inputs of the marts at one moment. Published files never change, so it stays readable."""
-
-    tables: dict[str, DataFrame]
-
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> "Snapshot":
-        """The warehouse as it is now."""
-        return cls({table.name: warehouse.read(table) for table in _INPUTS})
-
-    def read(self, table: Table) -> DataFrame:
-        """One of the tables."""
-        return self.tables[table.name]
-
-
-def affected_days(before: Snapshot, after: Snapshot, audit: DataFrame, run: LoadRun) -> list[date]:
-    """The days whose derived rows the run's loads may have changed.
-
-    ``audit`` is the attribution as it was before them. The search starts from the rows that carry
-    the run's stamp, so it does not compare whole tables.
-    """
-    is_loaded = F.col("updated_at") == wall_clock(run.run_time)
-
-    def both_versions(table: Table) -> DataFrame:
-        loaded = after.read(table).where(is_loaded)
-        return stack([loaded, before.read(table).join(loaded, list(table.key), "left_semi")])
-
-    def spend_days(fact: Table) -> DataFrame:
-        # A day without stamped rows has changed too if one of its slices was emptied.
-        signed = stack(
-            state.read(fact).select("stat_date", "updated_at", F.lit(sign).alias("sign"))
-            for state, sign in ((before, -1), (after, 1))
-        )
-        window = signed.where(F.col("stat_date").between(run.first_day, run.target_date))
-        changed = F.bool_or(is_loaded) | (F.sum("sign") != 0)
-        return window.groupBy("stat_date").agg(changed.alias("changed")).where("changed")
-
-    owners = both_versions(LEAD_TOUCHES).select("estate_buy_id").distinct()
-    leads = stack(
-        [both_versions(LEADS), after.read(LEADS).join(owners, "estate_buy_id", "left_semi")]
-    )
-
-    entries = both_versions(CAMPAIGNS).groupBy("campaign_id", "campaign_name", "cabinet_id").count()
-    edited = entries.where(F.col("count") == 1).selectExpr("campaign_id AS parsed_campaign_id")
-    mentions = audit.selectExpr("parsed_campaign_id", "lead_date AS stat_date").distinct()
-
-    days = [
-        spend_days(AD_CAMPAIGN_DAILY),
-        spend_days(AD_CRITERION_DAILY),
-        leads.select(F.to_date("created_at").alias("stat_date")),
-        mentions.join(edited, "parsed_campaign_id", "left_semi"),
-    ]
-    return partitions_of(stack(found.select("stat_date") for found in days), "stat_date")
+# What attribution reads of a lead and of a touch.
+_LEAD_COLUMNS = (
+    *LEAD_TIMES,
+    "updated_at",
+    "status_name",
+    "custom_status_name",
+    "deal_id",
+    "deal_sum",
+)
+_TOUCH_COLUMNS = ("estate_buy_id", *TOUCH_TIMES, *TAGS)
 
 
 def refresh_marts(
     warehouse: Warehouse,
-    before: Snapshot,
     cabinets: DataFrame,
     project_map: DataFrame,
     run: LoadRun,
     rules: Rules = DEFAULT_RULES,
 ) -> list[date]:
-    """Bring the derived tables from the state ``before`` the run's loads up to date.
+    """Catch the derived tables up with all loads since they were built, and return the days.
 
     The audit table, the campaign mart and, if there is one, the criterion mart are rewritten for
-    the affected days, emptied ones included, and published together. Returns those days.
+    the affected days, emptied ones included, and published together.
     """
-    after = Snapshot.of(warehouse)
-    days = affected_days(before, after, warehouse.read(ATTRIBUTED_LEADS), run)
+    days = affected_days(_last_build(warehouse), warehouse.snapshot(), run.run_time)
     log.info("refreshing %d days", len(days))
     if not days:
         return days
-    upgrade_campaign_mart(warehouse, run.run_time)
 
-    dated = after.read(LEADS).withColumn("lead_date", F.to_date("created_at"))
+    dated = warehouse.read(LEADS).withColumn("lead_date", F.to_date("created_at"))
     leads = dated.where(in_partitions(ATTRIBUTED_LEADS, days))
-    touches, campaigns = after.read(LEAD_TOUCHES), after.read(CAMPAIGNS)
+    touches, campaigns = warehouse.read(LEAD_TOUCHES), warehouse.read(CAMPAIGNS)
     attributed = attribute_leads(leads, touches, campaigns, project_map, rules)
     audit = warehouse.stage(ATTRIBUTED_LEADS, audit_rows(attributed, run.run_time), days)
 
+    upgrade_campaign_mart(warehouse, run.run_time)
     attributed = warehouse.read_staged(audit)
     rows = build_campaign_mart(warehouse.read(AD_CAMPAIGN_DAILY, days), cabinets, attributed, rules)
     mart = warehouse.stage(CAMPAIGN_MART, stamp(rows, run.run_time, "created_at"), days)
     if warehouse.version(CRITERION_MART):
-        detail = stage_criterion_mart(
-            warehouse, warehouse.read_staged(mart), attributed, rules, days
-        )
+        control = warehouse.read_staged(mart)
+        detail = stage_criterion_mart(warehouse, control, attributed, rules, days)
         warehouse.publish(audit, mart, detail)
         expose_report(warehouse.read(CRITERION_MART), rules)
     else:
@@ -137,9 +88,54 @@ def refresh_marts(
     return days
 
 
+def affected_days(before: Snapshot, after: Snapshot, run_time: datetime) -> list[date]:
+    """The days whose derived rows may differ between two states of the loaded tables.
+
+    No table is compared as a whole. The commits tell which days of spend were replaced, and the
+    other changes are among the rows stamped since the audit table of ``before`` was built.
+    """
+    audit = before.read(ATTRIBUTED_LEADS)
+    built_at = audit.agg(F.max("loaded_at")).first()[0]
+    is_new = F.col("updated_at") >= wall_clock(min(built_at, run_time)) if built_at else F.lit(True)
+
+    def changed(table: Table, *columns: str) -> DataFrame:
+        """The old and the new version of each stamped row that differs in these columns."""
+        loaded = after.read(table).where(is_new)
+        earlier = before.read(table).join(loaded, list(table.key), "left_semi")
+        versions = stack([loaded, earlier]).groupBy(*table.key, *columns).count()
+        return versions.where(F.col("count") == 1)
+
+    owners = changed(LEAD_TOUCHES, *_TOUCH_COLUMNS).select("estate_buy_id").distinct()
+    retouched = after.read(LEADS).join(owners, "estate_buy_id", "left_semi")
+    revised = stack([changed(LEADS, *_LEAD_COLUMNS), retouched])
+    leads = revised.selectExpr("to_date(created_at) AS stat_date")
+
+    entries = changed(CAMPAIGNS, "campaign_name", "cabinet_id")
+    edited = entries.selectExpr("campaign_id AS parsed_campaign_id")
+    mentions = audit.selectExpr("parsed_campaign_id", "lead_date AS stat_date").distinct()
+    dated = [leads, mentions.join(edited, "parsed_campaign_id", "left_semi")]
+
+    replaced: set[date] = set()
+    for fact in (AD_CAMPAIGN_DAILY, AD_CRITERION_DAILY):
+        partitions = after.replaced_since(before, fact)
+        if partitions is None:
+            dated += [before.read(fact), after.read(fact)]
+        else:
+            replaced.update(map(date.fromisoformat, partitions))
+    found = partitions_of(stack(rows.select("stat_date") for rows in dated), "stat_date")
+    return sorted(replaced.union(found))
+
+
 def mark_changed(new: DataFrame, old: DataFrame) -> DataFrame:
     """Add ``is_changed``: whether ``old`` has no equal row, nulls counting as equal."""
     row = F.struct(*new.columns)
     earlier = old.select(row.alias("earlier"))
     joined = new.join(earlier, row == F.col("earlier"), "left")
     return joined.select(*new.columns, F.isnull("earlier").alias("is_changed"))
+
+
+def _last_build(warehouse: Warehouse) -> Snapshot:
+    """The state in which the older mart's attribution was built; the empty one without marts."""
+    versions = filter(None, map(warehouse.version, (CAMPAIGN_MART, CRITERION_MART)))
+    with_older_mart = warehouse.snapshot(min(versions, default=0))
+    return warehouse.snapshot(with_older_mart.version(ATTRIBUTED_LEADS))

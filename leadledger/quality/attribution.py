@@ -68,6 +68,27 @@ def key_usage(attributed: DataFrame, project_map: DataFrame) -> DataFrame:
     )
 
 
+def unknown_campaigns(
+    attributed: DataFrame, spend: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Campaign ids that live leads' tags name but the dictionary lacks, with those leads.
+
+    If the campaign ``has_spend``, repairing the dictionary will resolve them. If not, the id is
+    mistyped or belongs to an account that is not loaded.
+    """
+    unresolved = attributed.where(
+        ~is_matched() & is_live(rules) & F.isnotnull("parsed_campaign_id")
+    )
+    named = unresolved.groupBy(F.col("parsed_campaign_id").alias("campaign_id")).agg(
+        F.count("*").alias("total_leads"),
+        F.sum("is_target").alias("target_leads"),
+        F.min("lead_date").alias("first_lead_date"),
+        F.max("lead_date").alias("last_lead_date"),
+    )
+    spenders = spend.selectExpr("campaign_id", "true AS has_spend").distinct()
+    return named.join(spenders, "campaign_id", "left").fillna(False)
+
+
 def changed_attribution(old: DataFrame, new: DataFrame) -> DataFrame:
     """Leads that were 'added', 'dropped', 'moved' or 'status_changed' between two attributions."""
     compared = ("campaign_id", "cabinet_id", "status_norm")

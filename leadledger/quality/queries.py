@@ -13,8 +13,8 @@ from leadledger.sources.parquet import read_table, read_tables
 
 
 def reconcile_by_cabinet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cabinet names whose all-time totals differ between the marts. The verdict is logged."""
-    return reconcile.verdict(reconcile.by_cabinet_name(*stored_marts(spark, data_dir))).mismatches
+    """The cabinet names whose all-time totals differ between the marts. The outcome is logged."""
+    return reconcile.check(reconcile.by_cabinet_name(*stored_marts(spark, data_dir))).mismatches
 
 
 def reconcile_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +92,12 @@ def missed_ad_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.missed_leads(*read_tables(spark, data_dir, LEADS, LEAD_TOUCHES))
 
 
+def unknown_campaign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign ids in leads' tags that the dictionary lacks, and whether they have spend."""
+    paid = read_table(spark, data_dir, AD_CAMPAIGN_DAILY)
+    return attribution.unknown_campaigns(stored_attribution(spark, data_dir), paid)
+
+
 def project_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each project key is used, to find the dead, the malformed and the too broad."""
     project_map = read_table(spark, data_dir, PROJECT_MAP)

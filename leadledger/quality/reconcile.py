@@ -62,7 +62,7 @@ def by_day_and_name(campaign_mart: DataFrame, criterion_mart: DataFrame) -> Data
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Reconciliation:
     """The outcome of a reconciliation: all mismatches, and the first few of them for messages."""
 
     mismatches: DataFrame
@@ -80,10 +80,10 @@ class Verdict:
             raise ReconciliationError(f"the marts disagree, for example in:\n{lines}")
 
 
-def verdict(found: DataFrame) -> Verdict:
+def check(found: DataFrame) -> Reconciliation:
     """Run a comparison, keep its rows, and log whether it passed."""
     kept = materialize(found, "mismatches")
-    outcome = Verdict(kept, kept.take(_EXAMPLES))
+    outcome = Reconciliation(kept, kept.take(_EXAMPLES))
     if outcome.passed:
         log.info("reconciliation passed")
     else:

@@ -36,6 +36,9 @@ class Rules:
     open_target_statuses: tuple[str, ...] = ("бронь", "сделка в работе", "подбор")
     deleted_status: str = "удалено"
 
+    # Whether an ad id that is no number fails attribution, instead of counting as no id.
+    strict_ids: bool = False
+
     vat_factor: Decimal = Decimal("1.22")
     crm_time_zone: str = "Asia/Yekaterinburg"
 

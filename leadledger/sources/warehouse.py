@@ -13,7 +13,7 @@ import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ from leadledger.errors import ConcurrentWriteError
 from leadledger.operators.joins import stack
 from leadledger.operators.sizes import input_bytes
 from leadledger.schemas import LOADED_TABLES, Table
+from leadledger.sources.commits import Commit, Staged
 from leadledger.sources.files import Folder
 from leadledger.sources.parquet import table_path
 from leadledger.sources.scratch import scratch_path
@@ -32,17 +33,30 @@ PARTITIONING_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet published.
+class Snapshot:
+    """The tables as one commit left them. Published files never change, so it stays readable."""
 
-    ``partitions`` names those that the rows replace: None for the whole table, none at all for an
-    append. ``base_version`` is the version of the table that the rows were meant for.
-    """
+    spark: SparkSession
+    commit: Commit
 
-    table: Table
-    path: str
-    partitions: list[str] | None
-    base_version: int
+    def version(self, table: Table) -> int:
+        """The number of the commit that last changed the table; 0 if it does not exist."""
+        return self.commit.state_of(table).version
+
+    def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The table as written, or some of its partitions. One never written reads as empty."""
+        state = self.commit.state_of(table)
+        if not state.folders:
+            nulls = (f"NULL AS `{name}`" for name in table.columns)
+            return table.conform(self.spark.range(0).where("false").selectExpr(*nulls))
+        rows = stack(_scan(self.spark, state.table, x.path, x.replaced) for x in state.folders)
+        return rows if partitions is None else rows.where(in_partitions(table, partitions))
+
+    def replaced_since(self, earlier: "Snapshot", table: Table) -> set[str] | None:
+        """The partitions replaced since an earlier snapshot; None if any may have changed."""
+        known = {folder.path for folder in earlier.commit.state_of(table).folders}
+        added = [x.partitions for x in self.commit.state_of(table).folders if x.path not in known]
+        return set().union(*added) if None not in added else None
 
 
 class Warehouse:
@@ -55,37 +69,28 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._partitioning_bytes = partitioning_bytes
         self._commits = Folder(spark, f"{self.root}/_commits")
-        self._known: dict[str, Any] = {"number": 0, "tables": {}, "progress": {}}
+        self._known = Commit()
         self._lock = threading.RLock()
 
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The state after the commit with that number, by default after the newest."""
+        return Snapshot(self.spark, self._newest() if number is None else self._load(number))
+
+    def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The table as it is now; see ``Snapshot.read``."""
+        return self.snapshot().read(table, partitions)
+
     def version(self, table: Table) -> int:
         """The number of the commit that last changed the table; 0 if it does not exist."""
-        return self._newest()["tables"].get(table.name, {}).get("version", 0)
+        return self.snapshot().version(table)
 
     def progress(self, name: str) -> int | None:
         """The position that a stream last published under this name."""
-        return self._newest()["progress"].get(name)
+        return self._newest().progress.get(name)
 
     def tables(self) -> dict[str, Table]:
         """All published tables by name, with the columns that they were written with."""
-        return {
-            name: Table(name, entry["columns"], tuple(entry["key"]), entry["partition"])
-            for name, entry in self._newest()["tables"].items()
-        }
-
-    def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The table as written, or some of its partitions. One never written reads as empty."""
-        entry = self._newest()["tables"].get(table.name)
-        if entry is None:
-            nulls = (f"NULL AS `{name}`" for name in table.columns)
-            return table.conform(self.spark.range(0).where("false").selectExpr(*nulls))
-        written = replace(table, columns=entry["columns"])
-        rows = stack(self._scan(written, x["path"], x["replaced"]) for x in entry["folders"])
-        return rows if partitions is None else rows.where(in_partitions(table, partitions))
-
-    def read_staged(self, staged: Staged) -> DataFrame:
-        """Staged rows, to check them before they are published."""
-        return self._scan(staged.table, staged.path, replaced=())
+        return {name: state.table for name, state in self._newest().tables.items()}
 
     def stage(
         self, table: Table, rows: DataFrame, partitions: Iterable[Any] | None = None
@@ -106,26 +111,24 @@ class Warehouse:
         return Staged(table, path, listed, base_version)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Staged:
-        """Write rows that are to be added to a table."""
+        """Write rows that are to be added to a table without partitions."""
         return self.stage(table, rows, partitions=())
 
     def stage_from(self, source: Table, table: Table) -> Staged:
         """The files of a wholly written table as the new content of another, without copying."""
-        (folder,) = self._newest()["tables"][source.name]["folders"]
-        return Staged(table, folder["path"], None, self.version(table))
+        (folder,) = self._newest().state_of(source).folders
+        return Staged(table, folder.path, None, self.version(table))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """Staged rows, to check them before they are published."""
+        return _scan(self.spark, staged.table, staged.path, replaced=())
 
     def publish(self, *changes: Staged, progress: Mapping[str, int] | None = None) -> None:
         """Make all changes visible at once, together with a stream's new position."""
         with self._lock:
-            newest = self._newest()
-            number, tables = newest["number"] + 1, dict(newest["tables"])
-            for change in changes:
-                name = change.table.name
-                tables[name] = {"version": number, **_changed(tables.get(name), change)}
-            positions = {**newest["progress"], **(progress or {})}
-            commit = {"number": number, "tables": tables, "progress": positions}
+            commit = self._newest().followed_by(changes, progress or {})
             try:
-                self._commits.create_json(_commit_name(number), commit)
+                self._commits.create_json(_commit_name(commit.number), commit.to_json())
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"another process is writing to {self.root}") from error
             self._known = commit
@@ -141,32 +144,30 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest commit does not use, for a retention policy to clear."""
-        entries = self._newest()["tables"].values()
-        used = {folder["path"] for entry in entries for folder in entry["folders"]}
+        used = {x.path for state in self._newest().tables.values() for x in state.folders}
         root = Folder(self.spark, self.root)
         tables = [name for name in root.names() if not name.startswith("_")]
         found = (f"{self.root}/{table}/{name}" for table in tables for name in root.names(table))
         return [path for path in found if path not in used]
 
-    def _scan(self, table: Table, path: str, replaced: Collection[str]) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(path)
-        if rows.columns != list(table.columns):
-            rows = table.conform(rows)
-        return rows.where(~in_partitions(table, replaced)) if replaced else rows
+    def _load(self, number: int) -> Commit:
+        if number == 0:
+            return Commit()
+        return Commit.from_json(self._commits.read_json(_commit_name(number)))
 
-    def _newest(self) -> dict[str, Any]:
+    def _newest(self) -> Commit:
         """The newest commit. Their numbers have no gaps, so it is found without listing them."""
 
         def is_free(number: int) -> bool:
             return not self._commits.exists(_commit_name(number))
 
         with self._lock:
-            known, step = self._known["number"], 1
+            known, step = self._known.number, 1
             while not is_free(known + step):
                 step *= 2
             if step > 1:
-                newest = known + bisect_left(range(known + 1, known + step), True, key=is_free)
-                self._known = self._commits.read_json(_commit_name(newest))
+                later = bisect_left(range(known + 1, known + step), True, key=is_free)
+                self._known = self._load(known + later)
             return self._known
 
 
@@ -193,38 +194,12 @@ def in_partitions(table: Table, partitions: Collection[Any]) -> Column:
     return F.expr(f"`{table.partition}` IN ({values})" if values else "false")
 
 
-def _commit_name(number: int) -> str:
-    return f"{number:010d}.json"
+def _scan(spark: SparkSession, table: Table, path: str, replaced: Collection[str]) -> DataFrame:
+    rows = spark.read.schema(table.ddl).parquet(path)
+    if rows.columns != list(table.columns):
+        rows = table.conform(rows)
+    return rows.where(~in_partitions(table, replaced)) if replaced else rows
 
 
-def _changed(entry: dict[str, Any] | None, change: Staged) -> dict[str, Any]:
-    """A table's entry after a change. Unless it is replaced whole, it keeps the columns it had."""
-    entry = entry or {"version": 0, "columns": {}, "folders": []}
-    table = change.table
-    if entry["version"] != change.base_version:
-        raise ConcurrentWriteError(f"{table.name} changed while it was being written")
-    kept = {} if change.partitions is None else entry["columns"]
-    if any(table.columns.get(name, kind) != kind for name, kind in kept.items()):
-        raise ValueError(f"{table.name} must be replaced whole to change the type of a column")
-    return {
-        "columns": {**kept, **table.columns},
-        "key": table.key,
-        "partition": table.partition,
-        "folders": _folders_after(entry["folders"], change),
-    }
-
-
-def _folders_after(folders: list[dict[str, Any]], change: Staged) -> list[dict[str, Any]]:
-    """A table's folders after a change. Each notes which of its partitions were replaced since."""
-    added = {"path": change.path, "partitions": change.partitions, "replaced": []}
-    if change.partitions is None:
-        return [added]
-    kept = []
-    for folder in folders:
-        replaced = {*folder["replaced"], *change.partitions}
-        if folder["partitions"]:
-            replaced &= set(folder["partitions"])
-            if len(replaced) == len(folder["partitions"]):
-                continue
-        kept.append({**folder, "replaced": sorted(replaced)})
-    return [*kept, added]
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"

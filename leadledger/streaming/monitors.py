@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leadledger.attribution.leads import resolve_campaigns
 from leadledger.attribution.status import classify_leads, is_live
-from leadledger.attribution.touches import best_touches, parse_tags
+from leadledger.attribution.touches import best_touches, parse_tags, tagged_campaigns
 from leadledger.functions.aggregates import totals
 from leadledger.functions.numbers import ratio, total_with_vat
 from leadledger.functions.times import hour_start
@@ -64,7 +64,7 @@ def cabinet_totals(
     The other inputs are static, so each lead's cabinet is worked out once, when the job starts.
     """
     best = parse_tags(best_touches(touches, rules), rules)
-    resolved = resolve_campaigns(best, campaigns, project_map, parse_tags(touches, rules))
+    resolved = resolve_campaigns(best, campaigns, project_map, tagged_campaigns(touches))
     cabinets = materialize(resolved.selectExpr("estate_buy_id AS buy_id", "cabinet_id"), "cabinets")
     ad_leads = classify_leads(leads, rules).where(is_live(rules)).join(cabinets, "buy_id")
     events = [

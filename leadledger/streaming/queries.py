@@ -2,59 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.runs import DEFAULT_RUN, LoadRun
-from leadledger.schemas import (
-    AD_CAMPAIGN_DAILY,
-    AD_REPORTS,
-    CAMPAIGNS,
-    CRM_BUYS,
-    CRM_UTM,
-    LEAD_TOUCHES,
-    LEADS,
-    PROJECT_MAP,
-)
-from leadledger.sources.parquet import read_tables, stream_table
+from leadledger.runs import DEFAULT_RUN
 from leadledger.sources.warehouse import trial_warehouse
-from leadledger.streaming import leads, monitors, reports
 from leadledger.streaming.batches import catch_up
+from leadledger.streaming.jobs import StreamingJobs
+from leadledger.streaming.leads import LIVE_ATTRIBUTION, LIVE_LEADS
+from leadledger.streaming.monitors import HOURLY_TAGGING, LIVE_CABINET_TOTALS
+from leadledger.streaming.reports import loaded_slices
 
 
-def stream_report_ingest(
-    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN
-) -> DataFrame:
+def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of three empty spend facts after the landed reports were streamed into them."""
-    warehouse, files = trial_warehouse(spark), stream_table(spark, data_dir, AD_REPORTS)
-    catch_up(reports.report_ingest(warehouse, files, run.run_time))
-    return reports.loaded_slices(warehouse)
+    jobs = StreamingJobs(trial_warehouse(spark), data_dir, DEFAULT_RUN.run_time)
+    catch_up(jobs.report_ingest())
+    return loaded_slices(jobs.warehouse)
 
 
 def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's status and deal after all CRM changes were streamed onto the stored leads."""
-    warehouse = trial_warehouse(spark, data_dir)
-    catch_up(leads.lead_upsert(warehouse, stream_table(spark, data_dir, CRM_BUYS)))
-    return warehouse.read(leads.LIVE_LEADS).drop("bucket")
+    jobs = _on_stored_tables(spark, data_dir)
+    catch_up(jobs.lead_upsert())
+    return jobs.warehouse.read(LIVE_LEADS).drop("bucket")
 
 
 def stream_lead_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribution of each ad lead after all leads and touches were streamed."""
-    warehouse = trial_warehouse(spark)
-    streams = (stream_table(spark, data_dir, table) for table in (LEADS, LEAD_TOUCHES))
-    static = read_tables(spark, data_dir, CAMPAIGNS, PROJECT_MAP)
-    catch_up(leads.lead_attribution(warehouse, *streams, *static))
-    return warehouse.read(leads.LIVE_ATTRIBUTION).drop("bucket")
+    jobs = _on_stored_tables(spark, data_dir)
+    catch_up(jobs.lead_attribution())
+    return jobs.warehouse.read(LIVE_ATTRIBUTION).drop("bucket")
 
 
 def stream_cabinet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend, leads and cost per lead per cabinet after all spend and leads were streamed."""
-    warehouse = trial_warehouse(spark)
-    streams = (stream_table(spark, data_dir, table) for table in (AD_CAMPAIGN_DAILY, LEADS))
-    static = read_tables(spark, data_dir, LEAD_TOUCHES, CAMPAIGNS, PROJECT_MAP)
-    catch_up(monitors.cabinet_totals(warehouse, *streams, *static))
-    return warehouse.read(monitors.LIVE_CABINET_TOTALS)
+    jobs = _on_stored_tables(spark, data_dir)
+    catch_up(jobs.cabinet_totals())
+    return jobs.warehouse.read(LIVE_CABINET_TOTALS)
 
 
 def stream_tagging_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ad touches without a campaign id after the whole UTM history was streamed."""
-    warehouse = trial_warehouse(spark)
-    catch_up(monitors.tagging_monitor(warehouse, stream_table(spark, data_dir, CRM_UTM)))
-    return warehouse.read(monitors.HOURLY_TAGGING).drop("touch_date")
+    jobs = _on_stored_tables(spark, data_dir)
+    catch_up(jobs.tagging_monitor())
+    return jobs.warehouse.read(HOURLY_TAGGING).drop("touch_date")
+
+
+def _on_stored_tables(spark: SparkSession, data_dir: str) -> StreamingJobs:
+    return StreamingJobs(trial_warehouse(spark, data_dir), data_dir, DEFAULT_RUN.run_time)

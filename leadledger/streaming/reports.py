@@ -40,8 +40,9 @@ STREAMED_SLICES = Table(
 def report_ingest(warehouse: Warehouse, reports: DataFrame, run_time: datetime) -> DataStreamWriter:
     """Keep the three spend facts at the latest complete fetch of every slice in the stream.
 
-    Only the slices that a batch has files for are judged again, and only their days are rewritten.
-    A slice that loses its only complete fetch is emptied; one that never had any is left alone.
+    Only the slices that a batch has files for are looked at again, and only their days are
+    rewritten. A slice that loses its only complete fetch is emptied; one that never had any is left
+    alone.
     """
 
     def stage_batch(batch: DataFrame) -> list[Staged]:

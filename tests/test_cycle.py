@@ -146,16 +146,15 @@ def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(warehouse, in
     deliver(folder, AD_REPORTS, report(30, "campaign", line(2, 10**6)))
     deliver(folder, CRM_UTM, touch(5, 6, "cid:1", date_added=old[5], updated_at=NOON))
     deliver(folder, AD_REPORTS, *fetch(40, None, report_date=date(2026, 7, 3), fetched_at=LATER))
-    before = refresh.Snapshot.of(warehouse)
     load_ad_reports(warehouse, inputs.reports(), inputs.cabinets(), NEXT_RUN)
     sync_feeds(warehouse, crm_feeds(*inputs.crm_rows(NEXT_RUN), NEXT_RUN), NEXT_RUN, profile=False)
 
     def derived():
         return [values(warehouse.read(t).drop("created_at", "loaded_at")) for t in DERIVED_TABLES]
 
-    days = refresh.refresh_marts(
-        warehouse, before, inputs.cabinets(), inputs.project_map(), NEXT_RUN
-    )
+    # The refresh comes a run later, as after a night on which it failed.
+    late = replace(RUN, run_time=RUN.run_time + timedelta(days=2))
+    days = refresh.refresh_marts(warehouse, inputs.cabinets(), inputs.project_map(), late)
     assert days == [*(old[month].date() for month in (3, 4, 5, 6)), DAY, date(2026, 7, 3)]
     untouched = warehouse.read(CAMPAIGN_MART).where(f"created_at = '{RUN.run_time}'")
     assert values(untouched, "stat_date") == [old[2].date()]
@@ -196,5 +195,10 @@ def test_the_jobs_run_one_by_one_from_the_command_line(
         assert status == 0 and json.loads(printed.out)
     monkeypatch.setattr("sys.stdin", io.StringIO("SELECT sum(cost_with_vat) FROM criterion_report"))
     assert "8.54" in call("sql")[1].out
+    assert call("check", "--target-date", str(DAY))[0] == 0
+    status, printed = call("check")
+    assert status == 1 and "stale_spend: 1" in printed.err and "silent_cabinets: 1" in printed.err
+    assert call("stream", "--job", "tagging_monitor")[0] == 0
+    assert "hourly_tagging" in warehouse.tables()
     with pytest.raises(SystemExit):
         call("nightly", "--target-date", "2026-08-01")

@@ -120,12 +120,12 @@ def test_errors_that_cancel_over_time_show_only_by_day(spark):
     tomorrow = DAY + timedelta(days=1)
     control = frame(spark, CAMPAIGN_MART, {"stat_date": DAY, "total_leads": 1})
     rows = frame(spark, CRITERION_MART, {"stat_date": tomorrow, "total_leads": 1})
-    assert reconcile.verdict(reconcile.by_cabinet_name(control, rows)).passed
+    assert reconcile.check(reconcile.by_cabinet_name(control, rows)).passed
     by_day = reconcile.by_day_and_name(control, rows)
     found = values(by_day, "stat_date", "cabinet_key", "diff_total_leads")
     assert found == [(DAY, "__NULL__", 1), (tomorrow, "__NULL__", -1)]
     with pytest.raises(ReconciliationError, match="diff_total_leads"):
-        reconcile.verdict(by_day).require_pass()
+        reconcile.check(by_day).require_pass()
 
 
 def test_costs_are_rounded_before_they_are_compared(spark):
