@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from leadledger.ads.reports import typed_rows, validate_files
+from leadledger.ads.reports import readable_files, typed_rows, validate_files
 from leadledger.functions.aggregates import totals
 from leadledger.operators.joins import stack
 from leadledger.schemas import SPEND_MEASURES
@@ -17,6 +17,6 @@ def landed_totals(files: DataFrame) -> DataFrame:
     checked = validate_files(files).selectExpr(
         *report, "1 AS files", "int(status = 'ok') AS ok_files"
     )
-    lines = typed_rows(files).selectExpr(*report, "1 AS row_count", *SPEND_MEASURES)
+    lines = typed_rows(readable_files(files)).selectExpr(*report, "1 AS row_count", *SPEND_MEASURES)
     counted = ("files", "ok_files", "row_count", *SPEND_MEASURES)
     return stack([checked, lines]).groupBy(*report).agg(*totals(*counted))

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.ads.dictionary import campaign_versions
 from leadledger.ads.facts import overwritten_spend
-from leadledger.ads.reports import REPORT_KINDS, distinct_files, file_status, raw_cells, typed_rows
+from leadledger.ads.reports import (
+    REPORT_KINDS,
+    distinct_files,
+    file_status,
+    raw_cells,
+    readable_files,
+    typed_rows,
+)
 from leadledger.ads.slices import (
     chosen_files,
     expected_slices,
@@ -27,12 +34,12 @@ def report_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of all readable reports, with each cell as it was written."""
-    return raw_cells(distinct_files(read_table(spark, data_dir, AD_REPORTS)))
+    return raw_cells(_readable(spark, data_dir))
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of all readable reports as typed rows."""
-    return typed_rows(distinct_files(read_table(spark, data_dir, AD_REPORTS)))
+    return typed_rows(_readable(spark, data_dir))
 
 
 def load_calendar(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
@@ -64,3 +71,7 @@ def report_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and cabinets that each campaign has had, rebuilt from stored spend."""
     return campaign_versions(read_table(spark, data_dir, AD_CAMPAIGN_DAILY))
+
+
+def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_files(readable_files(read_table(spark, data_dir, AD_REPORTS)))

@@ -110,8 +110,12 @@ def validate_files(files: DataFrame) -> DataFrame:
     The status is 'no_body', 'no_header', 'missing_columns' or 'ok'. A report without usable lines
     is a legitimate day without spend, whatever its header names.
     """
-    header = F.regexp_extract(or_empty("body"), _HEADER_LINE, 0)
-    return files.withColumn("header", header).withColumn("status", _status())
+    return _with_header(files).withColumn("status", _status())
+
+
+def readable_files(files: DataFrame) -> DataFrame:
+    """The files whose status is 'ok'."""
+    return validate_files(files).where("status = 'ok'").drop("header", "status")
 
 
 def file_status(reports: DataFrame) -> DataFrame:
@@ -125,14 +129,14 @@ def file_status(reports: DataFrame) -> DataFrame:
 
 
 def raw_cells(files: DataFrame, columns: Sequence[str] = tuple(HEADERS)) -> DataFrame:
-    """One row per header-wide line of each readable file, with the cells as text.
+    """One row per header-wide data line, with the cells as text.
 
     A cell is found by its header name, the first if that is repeated, and is null without it.
-    ``files`` should hold each file once.
+    ``files`` must be readable, and should hold each file once.
     """
     places = (f"int(array_position(names, '{HEADERS[name]}')) - 1 AS {name}" for name in columns)
-    readable = validate_files(files).where("status = 'ok'").withColumns(_header_shape())
-    lines = _numbered_lines(readable.selectExpr("*", *places), _lines())
+    located = _with_header(files).withColumns(_header_shape())
+    lines = _numbered_lines(located.selectExpr("*", *places), _lines())
     usable = lines.where(_is_data_line() & _is_header_wide())
     picked = (f"get(cells, {name}) AS {name}" for name in columns)
     cells = usable.withColumn("cells", _cells(F.col("line")))
@@ -174,7 +178,10 @@ def rejects(reports: DataFrame) -> DataFrame:
     date_at = F.array_position("names", HEADERS["stat_date"]).cast("int")
     checked = validate_files(use_all_cores(reports))
     located = checked.withColumns(_header_shape()).withColumn("date_at", date_at)
-    date_cell = F.get(_cells(F.col("line")), F.col("date_at") - 1)
+    # Cutting out one cell is much cheaper than splitting every line.
+    text, tab = _without_cr(F.col("line")), F.lit("\t")
+    up_to_date = F.call_function("substring_index", text, tab, "date_at")
+    date_cell = F.substring_index(up_to_date, "\t", -1)
     reason = (
         F.when(~is_ok, F.col("status"))
         .when(~_is_data_line(), None)
@@ -187,12 +194,16 @@ def rejects(reports: DataFrame) -> DataFrame:
         "cabinet_id",
         "report_kind",
         "report_date",
-        _without_cr(F.col("line")).alias("line"),
+        text.alias("line"),
         reason.alias("reason"),
     )
     return found.where(F.col("reason").isNotNull()).distinct()
 
 
+def _with_header(files: DataFrame) -> DataFrame:
+    return files.withColumn("header", F.regexp_extract(or_empty("body"), _HEADER_LINE, 0))
+
+
 @cache
 def _status() -> Column:
     required = F.lit(CAMPAIGN_REPORT.required_headers)

@@ -1,18 +1,20 @@
 """The command line: one command per job, for a scheduler or a person to call."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 from pathlib import Path
 from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.catalog import ready_made_queries
 from leadledger.errors import JobError
 from leadledger.marts.dashboard import expose_report
 from leadledger.plans import ad_load, crm_sync, rebuild
@@ -32,34 +34,79 @@ from leadledger.sources.warehouse import Warehouse
 from leadledger.streaming.batches import catch_up
 from leadledger.streaming.jobs import JOB_NAMES, StreamingJobs
 
+_OPTIONS: dict[str, dict[str, Any]] = {
+    "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--inputs": {"required": True, "help": "folder with the input tables as Parquet"},
+    "--landing": {"help": "folder of TSV reports to read instead of ad_reports.parquet"},
+    "--target-date": {"type": date.fromisoformat, "help": "last day to cover (default: the run's)"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "local time of the run (default: now)"},
+    "--full-load": {"action": "store_true", "help": "load from the history start"},
+    "--history-start": {"type": date.fromisoformat, "help": f"(default: {HISTORY_START})"},
+    "--strict": {"action": "store_true", "help": "fail on missing reports and rows without a key"},
+    "--incremental": {"action": "store_true", "help": "refresh only the marts' affected days"},
+    "--rules": {"type": Path, "help": "JSON file with business rules to override"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--output": {"help": "new folder to write the whole result to, instead of showing its start"},
+    "job": {"choices": JOB_NAMES},
+    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "see the command queries"},
+    "statement": {"help": "a Spark SQL query"},
+}
+_REBUILD = ("--warehouse", "--inputs", "--target-date", "--run-time", "--rules")
+_LOAD = (*_REBUILD, "--full-load", "--history-start", "--strict")
+
 
-@dataclass(frozen=True)
 class Call:
-    """What the options of one invocation amount to."""
+    """What the options of one invocation amount to. Spark is started only if it is needed."""
+
+    def __init__(self, options: dict[str, Any]) -> None:
+        self.option = options.get
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.option("warehouse"))
 
-    warehouse: Warehouse
-    inputs: Inputs
-    run: LoadRun
-    rules: Rules
-    options: argparse.Namespace
+    @cached_property
+    def inputs(self) -> Inputs:
+        crm = Database.configured(self.spark, "crm")
+        return Inputs(self.spark, self.option("inputs"), self.option("landing"), crm)
+
+    @cached_property
+    def rules(self) -> Rules:
+        file = self.option("rules")
+        return Rules.from_json(file.read_text(encoding="utf-8")) if file else DEFAULT_RULES
+
+    @cached_property
+    def run(self) -> LoadRun:
+        now = datetime.now(ZoneInfo(self.rules.crm_time_zone)).replace(tzinfo=None, microsecond=0)
+        run_time = self.option("run_time") or now
+        return LoadRun(
+            target_date=self.option("target_date") or run_time.date(),
+            run_time=run_time,
+            full_load=self.option("full_load", False),
+            history_start=self.option("history_start") or HISTORY_START,
+        )
 
 
 def nightly(call: Call) -> Any:
     """Run the five jobs in order. Given the same run time again, resume."""
-    switches = {"strict": call.options.strict, "incremental": call.options.incremental}
+    switches = {name: call.option(name) for name in ("strict", "incremental")}
     return run_cycle(call.warehouse, call.inputs, call.run, call.rules, **switches)
 
 
 def load_ads(call: Call) -> Any:
     """Load landed reports into the spend facts and the campaign dictionary."""
-    reports, cabinets = call.inputs.reports(), call.inputs.cabinets()
-    return ad_load.load_ad_reports(call.warehouse, reports, cabinets, call.run, call.options.strict)
+    sources = call.inputs.reports(), call.inputs.cabinets()
+    return ad_load.load_ad_reports(call.warehouse, *sources, call.run, call.option("strict"))
 
 
 def sync_crm(call: Call) -> Any:
     """Upsert new and changed leads and touches."""
     feeds = crm_sync.crm_feeds(*call.inputs.crm_rows(call.run), call.run, call.rules)
-    return crm_sync.sync_feeds(call.warehouse, feeds, call.run, call.options.strict)
+    return crm_sync.sync_feeds(call.warehouse, feeds, call.run, call.option("strict"))
 
 
 def attribute_leads(call: Call) -> Any:
@@ -89,19 +136,19 @@ def check(call: Call) -> Any:
 
 
 def stream(call: Call) -> Any:
-    """Run the streaming --job, until it has caught up or --every so often."""
+    """Run a streaming job, by default until it has caught up."""
     jobs = StreamingJobs(call.warehouse, call.inputs.folder, call.run.run_time, call.rules)
-    writer = getattr(jobs, call.options.job)()
-    if call.options.every:
-        writer.trigger(processingTime=call.options.every).start().awaitTermination()
+    writer = getattr(jobs, call.option("job"))()
+    if call.option("every"):
+        writer.trigger(processingTime=call.option("every")).start().awaitTermination()
     else:
         catch_up(writer)
-    return {call.options.job: "caught up"}
+    return {call.option("job"): "stopped"}
 
 
 def export(call: Call) -> Any:
     """Copy the dashboard view to the database set as spark.leadledger.bi.url."""
-    database = Database.configured(call.warehouse.spark, "bi")
+    database = Database.configured(call.spark, "bi")
     if database is None:
         raise JobError("spark.leadledger.bi.url is not set")
     return export_report(call.warehouse.read(CRITERION_MART), database, call.rules).name
@@ -109,7 +156,7 @@ def export(call: Call) -> Any:
 
 def adopt(call: Call) -> Any:
     """Start a warehouse from already loaded tables in the input folder, without copying."""
-    check_columns(call.warehouse.spark, call.inputs.folder, *LOADED_TABLES)
+    check_columns(call.spark, call.inputs.folder, *LOADED_TABLES)
     call.warehouse.adopt(call.inputs.folder, *LOADED_TABLES)
     return sorted(call.warehouse.tables())
 
@@ -125,15 +172,15 @@ def upgrade_mart(call: Call) -> Any:
 
 
 def sql(call: Call) -> Any:
-    """Run the SQL on standard input over the published tables and criterion_report."""
+    """Query the published tables and the view criterion_report."""
     for name, table in call.warehouse.tables().items():
         call.warehouse.read(table).createOrReplaceTempView(name)
     expose_report(call.warehouse.read(CRITERION_MART), call.rules)
-    return call.warehouse.spark.sql(sys.stdin.read())
+    return call.spark.sql(call.option("statement"))
 
 
 def journal(call: Call) -> Any:
-    """Show how the jobs of all cycles ended, newest run first."""
+    """Show how the jobs of all cycles ended, latest period first."""
     return read_journal(call.warehouse).orderBy("run", "job", "attempt", ascending=False)
 
 
@@ -142,46 +189,46 @@ def unused_folders(call: Call) -> Any:
     return call.warehouse.unused_folders()
 
 
-COMMANDS: dict[str, Callable[[Call], Any]] = {
-    "nightly": nightly,
-    "load-ads": load_ads,
-    "sync-crm": sync_crm,
-    "attribute-leads": attribute_leads,
-    "campaign-mart": campaign_mart,
-    "criterion-mart": criterion_mart,
-    "check": check,
-    "stream": stream,
-    "export": export,
-    "adopt": adopt,
-    "repair-dictionary": repair_dictionary,
-    "upgrade-mart": upgrade_mart,
-    "sql": sql,
-    "journal": journal,
-    "unused-folders": unused_folders,
+def query(call: Call) -> Any:
+    """Run a ready-made query on a folder of input and loaded tables."""
+    return ready_made_queries()[call.option("name")](call.spark, call.option("inputs"))
+
+
+def queries(_: Call) -> Any:
+    """List the ready-made queries."""
+    return {name: inspect.getdoc(x).splitlines()[0] for name, x in ready_made_queries().items()}
+
+
+# Each command and the options that it takes.
+_COMMANDS: dict[Callable[[Call], Any], Sequence[str]] = {
+    nightly: (*_LOAD, "--landing", "--incremental"),
+    load_ads: (*_LOAD, "--landing"),
+    sync_crm: _LOAD,
+    attribute_leads: _REBUILD,
+    campaign_mart: _REBUILD,
+    criterion_mart: ("--warehouse", "--rules"),
+    check: ("--warehouse", "--target-date", "--run-time", "--rules"),
+    stream: ("job", "--warehouse", "--inputs", "--run-time", "--rules", "--every"),
+    export: ("--warehouse", "--rules"),
+    adopt: ("--warehouse", "--inputs"),
+    repair_dictionary: ("--warehouse", "--run-time"),
+    upgrade_mart: ("--warehouse", "--run-time"),
+    sql: ("statement", "--warehouse", "--rules", "--output"),
+    journal: ("--warehouse", "--output"),
+    unused_folders: ("--warehouse",),
+    query: ("name", "--inputs", "--output"),
+    queries: (),
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Its report goes to standard output."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    rules = Rules.from_json(options.rules.read_text("utf-8")) if options.rules else DEFAULT_RULES
-    now = datetime.now(ZoneInfo(rules.crm_time_zone)).replace(tzinfo=None, microsecond=0)
-    run_time = options.run_time or now
-    try:
-        target_date = options.target_date or run_time.date()
-        run = LoadRun(target_date, run_time, options.full_load, options.history_start)
-    except ValueError as error:
-        parser.error(str(error))
-
-    spark = spark or build_session()
-    inputs = Inputs(spark, options.inputs, options.landing, Database.configured(spark, "crm"))
-    call = Call(Warehouse(spark, options.warehouse), inputs, run, rules, options)
+    options = vars(_parser().parse_args(arguments))
     try:
-        with short_lived_scratch(spark):
-            _show(COMMANDS[options.command](call), options.rows)
+        with short_lived_scratch():
+            _deliver(options["work"](Call(options)), options.get("output"))
     except JobError as error:
-        print(f"{options.command} failed: {error}", file=sys.stderr)
+        print(f"{options['command']} failed: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -193,32 +240,22 @@ def console() -> None:
     sys.exit(main())
 
 
-def _show(result: Any, rows: int) -> None:
-    if isinstance(result, DataFrame):
-        result.show(rows, truncate=False)
-    else:
+def _deliver(result: Any, output: str | None) -> None:
+    if not isinstance(result, DataFrame):
         print(json.dumps(result, indent=2, default=str, ensure_ascii=False))
+    elif output:
+        result.write.parquet(output)
+    else:
+        result.show(100, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="leadledger",
-        description="\n".join(f"  {name:19}{work.__doc__}" for name, work in COMMANDS.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    add = parser.add_argument
-    add("command", choices=COMMANDS, metavar="command", help="one of the above")
-    add("--warehouse", required=True, help="root folder of the warehouse")
-    add("--inputs", default=".", help="folder with the sources and hand-kept lists as Parquet")
-    add("--landing", help="folder of TSV reports to read instead of ad_reports.parquet")
-    add("--target-date", type=date.fromisoformat, help="last day to load; default: the run's day")
-    add("--run-time", type=datetime.fromisoformat, help="local time of the run; default: now")
-    add("--full-load", action="store_true", help="load from the history start, not the month's")
-    add("--history-start", type=date.fromisoformat, default=HISTORY_START, help="%(default)s")
-    add("--strict", action="store_true", help="fail on missing reports and rows without a key")
-    add("--incremental", action="store_true", help="refresh only the affected days of the marts")
-    add("--job", choices=JOB_NAMES, default=JOB_NAMES[0], help="the streaming job to run")
-    add("--every", help="a stream's trigger interval, such as '1 minute'")
-    add("--rules", type=Path, help="JSON file with business rules to override")
-    add("--rows", type=int, default=100, help="rows to show of a table; default: %(default)s")
+    parser = argparse.ArgumentParser(prog="leadledger", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for work, options in _COMMANDS.items():
+        name = work.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=work.__doc__, description=work.__doc__)
+        command.set_defaults(work=work)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
     return parser

@@ -5,6 +5,10 @@ class JobError(RuntimeError):
     """Base of the others. Whatever fails, no table is left half changed."""
 
 
+class InvalidRunError(JobError, ValueError):
+    """The dates of a run make no sense together."""
+
+
 class MissingColumnsError(JobError):
     """A source or a target lacks columns that the job cannot do without."""
 

@@ -5,7 +5,7 @@ always add up to the campaign's spend. Such remainders become labelled service r
 two marts have the same totals for every campaign-day.
 
 The criterion fact is by far the largest input. Its wide rows are aggregated once; the service rows
-come from narrow scans that shrink before they are shuffled.
+come from two further scans of a few columns each.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -147,7 +147,7 @@ def _terms(days: DataFrame, effects: int) -> DataFrame:
             f" / (carried_{i} + half_saturation * usual_{i}), 0)"
         )
     return (
-        use_all_cores(panel, "cabinet_id", least_bytes=0)
+        use_all_cores(panel, "cabinet_id", bytes_per_task=5_000)
         .withColumns(history)
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
         .withColumns(carried)

@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark gives a task at least this much of a file.
 _SPLIT_BYTES = 4 << 20
 
-# Below this much input, one more stage costs more than the idle cores could save.
-_TINY_BYTES = 512 << 10
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all files and other inputs of ``rows``. An input of unknown size counts as huge.
@@ -24,13 +21,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame, *keys: str, least_bytes: int = _TINY_BYTES) -> DataFrame:
+def use_all_cores(rows: DataFrame, *keys: str, bytes_per_task: int = 100_000) -> DataFrame:
     """Deal the rows out, by ``keys`` if given, when their input is too small to occupy every core.
 
-    Reports and tags compress tenfold, so little on disk can be much parsing for the few tasks
-    that Spark would start. Large inputs are returned as they are.
+    Reports and tags compress tenfold, so little on disk can be much parsing for the few tasks that
+    Spark would start. Large inputs, and tiny ones, are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if least_bytes < input_bytes(rows) < cores * _SPLIT_BYTES // 2:
-        return rows.repartition(cores, *keys)
+    size = input_bytes(rows)
+    useful_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
+    if useful_tasks > 2 * (1 + size // _SPLIT_BYTES):
+        return rows.repartition(useful_tasks, *keys)
     return rows

@@ -63,8 +63,9 @@ def sync_feeds(
 
     Rows without a key go to ``<table>_null_keys``; with ``strict`` they fail the job before the
     warehouse is written to. With ``profile``, null counts and oversized ids go to
-    ``<table>_null_profile`` and ``<table>_overflows``. These describe the table's latest sync that
-    had rows: an empty extract changes nothing.
+    ``<table>_null_profile`` and ``<table>_overflows``. In these tables a sync replaces what earlier
+    syncs with the same ``window_start`` found. An empty extract changes nothing, except that it
+    creates a missing table.
     """
     syncs = concurrently(warehouse.spark, *(partial(_Sync, warehouse, feed, run) for feed in feeds))
     for sync in syncs:
@@ -73,14 +74,18 @@ def sync_feeds(
             raise NullKeyError(
                 f"{sync.report['null_keys']} rows for {sync.target.name} have no key"
             )
-    with_rows = [sync for sync in syncs if sync.report["row_count"]]
+    due = [x for x in syncs if x.report["row_count"] or not warehouse.version(x.target)]
 
     def upsert() -> None:
-        warehouse.publish(*concurrently(warehouse.spark, *(sync.stage for sync in with_rows)))
+        warehouse.publish(*concurrently(warehouse.spark, *(sync.stage for sync in due)))
+
+    def note(name: str, rows: DataFrame) -> None:
+        dated = rows.withColumn("window_start", F.lit(run.first_day))
+        table = Table.like(name, dated, partition="window_start")
+        warehouse.publish(warehouse.stage(table, dated, [run.first_day]))
 
     # Findings are published on their own, so that they are there to explain a failed upsert.
-    findings = (found for sync in with_rows for found in sync.findings(profile).items())
-    notes = (partial(warehouse.write, Table.like(name, rows), rows) for name, rows in findings)
+    notes = (partial(note, *found) for sync in due for found in sync.findings(profile).items())
     concurrently(warehouse.spark, upsert, *notes)
     return {sync.target.name: sync.report for sync in syncs}
 
@@ -148,7 +153,7 @@ def row_outcomes(feed: Feed, before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("now") == F.col("earlier"), "refreshed")
         .otherwise("changed")
     )
-    checked = now.join(earlier, key, "left").select(key, outcome.alias("outcome"))
-    return after.join(checked, key, "left").selectExpr(
+    outcomes = now.join(earlier, key, "left").select(key, outcome.alias("outcome"))
+    return after.join(outcomes, key, "left").selectExpr(
         f"{key} AS row_id", "coalesce(outcome, 'kept') AS outcome", "updated_at"
     )

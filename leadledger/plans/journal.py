@@ -50,7 +50,7 @@ class Journal:
             record(SKIPPED)
             return
         try:
-            with short_lived_scratch(self._warehouse.spark):
+            with short_lived_scratch():
                 report = work()
         except Exception as error:
             record(FAILED, repr(error))

@@ -75,17 +75,16 @@ def rebuild_campaign_mart(
     rules: Rules = DEFAULT_RULES,
     pending: bool = False,
 ) -> dict[str, Any]:
-    """Replace the campaign mart, in the current schema whatever the old one had.
+    """Create or replace the campaign mart. One with an older schema gets the current one thereby.
 
     With ``pending`` it is held back until ``rebuild_criterion_mart`` publishes both marts.
     """
+    outdated = _outdated_columns(warehouse)
     spend, attributed = map(warehouse.read, (AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS))
-    rows = stamp(
-        build_campaign_mart(spend, cabinets, attributed, rules), run.run_time, "created_at"
-    )
+    rows = build_campaign_mart(spend, cabinets, attributed, rules)
     table = PENDING_CAMPAIGN_MART if pending else CAMPAIGN_MART
-    warehouse.publish(warehouse.stage(table, rows))
-    return {"published_as": table.name}
+    warehouse.publish(warehouse.stage(table, stamp(rows, run.run_time, "created_at")))
+    return {"published_as": table.name, "upgraded_columns": outdated}
 
 
 def rebuild_criterion_mart(
@@ -112,14 +111,16 @@ def stage_criterion_mart(
 ) -> Staged:
     """Write the criterion mart, or some days of it, and reconcile the written files.
 
-    On a mismatch all differences are published as ``mart_mismatches`` and the job fails.
+    On a mismatch all differences are published as ``mart_mismatches`` and the job fails. The next
+    success empties that table.
     """
     detail = warehouse.read(AD_CRITERION_DAILY, days)
     rows = build_criterion_mart(detail, attributed, campaign_mart, rules)
     staged = warehouse.stage(CRITERION_MART, rows, days)
     outcome = reconcile.check(reconcile.by_ids(campaign_mart, warehouse.read_staged(staged)))
-    if not outcome.passed:
-        warehouse.write(Table.like(MISMATCHES, outcome.mismatches), outcome.mismatches)
+    listing = Table.like(MISMATCHES, outcome.mismatches)
+    if not outcome.passed or warehouse.version(listing):
+        warehouse.write(listing, outcome.mismatches)
     outcome.require_pass()
     return staged
 
@@ -129,12 +130,16 @@ def upgrade_campaign_mart(warehouse: Warehouse, run_time: datetime) -> list[str]
 
     Returns the columns that had to be added or converted; if there are none, nothing is written.
     """
-    stored = warehouse.read(CAMPAIGN_MART)
-    types = dict(stored.dtypes)
-    outdated = [name for name, kind in CAMPAIGN_MART.columns.items() if types.get(name) != kind]
+    outdated = _outdated_columns(warehouse)
     if outdated:
         defaults = {"lead": F.lit(0), "created_at": wall_clock(run_time)}
-        upgraded = evolve(stored, CAMPAIGN_MART, defaults)
+        upgraded = evolve(warehouse.read(CAMPAIGN_MART), CAMPAIGN_MART, defaults)
         warehouse.write(replace(CAMPAIGN_MART, columns=dict(upgraded.dtypes)), upgraded)
         log.info("%s: upgraded %s", CAMPAIGN_MART.name, ", ".join(outdated))
     return outdated
+
+
+def _outdated_columns(warehouse: Warehouse) -> list[str]:
+    """The campaign mart's columns that the written table lacks or has in another type."""
+    written = warehouse.tables().get(CAMPAIGN_MART.name, CAMPAIGN_MART).columns
+    return [name for name, kind in CAMPAIGN_MART.columns.items() if written.get(name) != kind]

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
+from leadledger.errors import InvalidRunError
+
 HISTORY_START = date(2026, 1, 1)
 
 
@@ -22,11 +24,13 @@ class LoadRun:
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
-            raise ValueError("run_time is a wall-clock time and must not carry a time zone")
+            raise InvalidRunError("run_time is a wall-clock time and must not carry a time zone")
         if self.target_date > self.run_time.date():
-            raise ValueError(f"target date {self.target_date} lies after the run time")
+            raise InvalidRunError(f"target date {self.target_date} lies after the run time")
         if self.target_date < self.history_start:
-            raise ValueError(f"target date {self.target_date} lies before {self.history_start}")
+            raise InvalidRunError(
+                f"target date {self.target_date} lies before {self.history_start}"
+            )
 
     @property
     def first_day(self) -> date:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_written: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch", default=None)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -44,21 +44,22 @@ def materialize(rows: DataFrame, purpose: str, read_with: SparkSession | None =
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     if (written := _written.get()) is not None:
-        written.append(path)
+        written.append((rows.sparkSession, path))
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+def short_lived_scratch() -> Iterator[None]:
     """At the end of the block, remove the tables that ``materialize`` wrote within it.
 
     Outside such a block they stay, since a DataFrame that was returned may still need them.
     """
-    written: list[str] = []
+    written: list[tuple[SparkSession, str]] = []
     outer = _written.set(written)
     try:
         yield
     finally:
         _written.reset(outer)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for spark, own_table in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(own_table)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

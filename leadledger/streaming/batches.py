@@ -26,7 +26,7 @@ def into_warehouse(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        with short_lived_scratch(warehouse.spark):
+        with short_lived_scratch():
             # Even a repeated batch has to be run, or the stream's state would miss it.
             rows = materialize(batch, "batch", read_with=warehouse.spark)
             published = warehouse.progress(name)

@@ -1,6 +1,5 @@
 """The nightly cycle as a whole: stops, restarts, the gate, refreshes and the command line."""
 
-import io
 import json
 import logging
 from dataclasses import replace
@@ -123,6 +122,11 @@ def test_marts_that_disagree_are_listed_and_not_published(warehouse, inputs, fol
     listed = warehouse.read(warehouse.tables()[rebuild.MISMATCHES])
     assert values(listed, "stat_date", "campaign_id", "diff_cost") == [(DAY, "1", 2)]
 
+    monkeypatch.undo()
+    run_cycle(warehouse, inputs, NEXT_RUN)
+    assert values(warehouse.read(CAMPAIGN_MART), "cost") == [9]
+    assert warehouse.read(warehouse.tables()[rebuild.MISMATCHES]).isEmpty()
+
 
 def test_a_source_without_a_required_column_stops_the_cycle(spark, warehouse, tmp_path):
     narrow = replace(PROJECT_MAP, columns=PROJECT_MAP.pick("project_key"))
@@ -174,31 +178,47 @@ def test_upgrading_a_mart_twice_changes_nothing_more(spark, warehouse):
     assert values(warehouse.read(CAMPAIGN_MART), *shown) == [("7", 0, None, RUN.run_time, "mine")]
 
 
+def test_a_rebuild_gives_an_older_mart_the_current_schema(spark, warehouse, inputs):
+    older = tuples(spark, "stat_date date, campaign_id bigint", (DAY, 7))
+    warehouse.write(replace(CAMPAIGN_MART, columns=dict(older.dtypes)), older)
+    summary = rebuild.rebuild_campaign_mart(warehouse, inputs.cabinets(), RUN)
+    assert "campaign_id" in summary["upgraded_columns"]
+    assert warehouse.tables()[CAMPAIGN_MART.name] == CAMPAIGN_MART
+
+
 def test_an_attribution_without_recent_leads_warns(warehouse, inputs, caplog):
     with caplog.at_level(logging.WARNING):
         assert rebuild.rebuild_attribution(warehouse, inputs.project_map(), RUN)["row_count"] == 0
     assert "no lead was attributed" in caplog.text
 
 
-def test_the_jobs_run_one_by_one_from_the_command_line(
-    spark, warehouse, folder, capsys, monkeypatch
-):
+def test_the_jobs_run_one_by_one_from_the_command_line(warehouse, folder, capsys):
     def call(*arguments):
-        places = ["--warehouse", warehouse.root, "--inputs", str(folder)]
-        status = cli.main([*arguments, *places, "--run-time", "2026-07-14T23:00"], spark)
-        return status, capsys.readouterr()
-
-    status, printed = call("load-ads", "--strict")
-    assert status == 1 and "13 expected cabinet-days" in printed.err
-    for command in ("sync-crm", "attribute-leads", "campaign-mart", "criterion-mart"):
-        status, printed = call(command)
-        assert status == 0 and json.loads(printed.out)
-    monkeypatch.setattr("sys.stdin", io.StringIO("SELECT sum(cost_with_vat) FROM criterion_report"))
-    assert "8.54" in call("sql")[1].out
-    assert call("check", "--target-date", str(DAY))[0] == 0
-    status, printed = call("check")
-    assert status == 1 and "stale_spend: 1" in printed.err and "silent_cabinets: 1" in printed.err
-    assert call("stream", "--job", "tagging_monitor")[0] == 0
+        status = cli.main([*arguments, "--warehouse", warehouse.root])
+        printed = capsys.readouterr()
+        return status, printed.err if status else printed.out
+
+    when = ("--run-time", "2026-07-14T23:00")
+    run = ("--inputs", str(folder), *when)
+    status, message = call("load-ads", *run, "--strict")
+    assert status == 1 and "13 expected cabinet-days" in message
+    assert json.loads(call("sync-crm", *run)[1])["leads"]["row_count"] == 1
+    assert json.loads(call("attribute-leads", *run)[1])["max_lead_date"] == str(DAY)
+    assert call("campaign-mart", *run)[0] == call("criterion-mart")[0] == 0
+    assert "8.54" in call("sql", "SELECT sum(cost_with_vat) FROM criterion_report")[1]
+
+    assert call("check", *when, "--target-date", str(DAY))[0] == 0
+    status, message = call("check", *when)
+    assert status == 1 and "stale_spend: 1" in message and "silent_cabinets: 1" in message
+    assert call("stream", "tagging_monitor", *run)[0] == 0
     assert "hourly_tagging" in warehouse.tables()
-    with pytest.raises(SystemExit):
-        call("nightly", "--target-date", "2026-08-01")
+    assert "after the run time" in call("nightly", *run, "--target-date", "2026-08-01")[1]
+    assert "bi.url is not set" in call("export")[1]
+
+
+def test_ready_made_queries_are_listed_and_run_by_name(spark, folder, tmp_path, capsys):
+    assert cli.main(["queries"]) == 0
+    assert "cabinet-days" in json.loads(capsys.readouterr().out)["complete_slices"]
+    output = str(tmp_path / "result")
+    assert cli.main(["query", "complete_slices", "--inputs", str(folder), "--output", output]) == 0
+    assert values(spark.read.parquet(output), "is_complete") == [True]

@@ -1,21 +1,13 @@
 """Every query that has an SQL definition returns exactly what that SQL returns."""
 
-import importlib
-import inspect
-
 import pytest
 
+from leadledger.catalog import ready_made_queries
 from leadledger.definitions import LIBRARY, Definitions
 from tests.comparing import assert_matches_sql
 
 DEFINITIONS = Definitions(LIBRARY)
-MODULES = [f"leadledger.{path.parent.name}.queries" for path in LIBRARY.glob("*/queries.py")]
-QUERIES = {
-    name: query
-    for module in sorted(MODULES)
-    for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction)
-    if query.__module__ == module and name in DEFINITIONS
-}
+QUERIES = {name: query for name, query in ready_made_queries().items() if name in DEFINITIONS}
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -164,7 +164,7 @@ def test_a_sync_fits_itself_to_the_written_target(spark, warehouse):
         (2, "yandex", None, None),
     ]
     overflows = warehouse.read(warehouse.tables()["lead_touches_overflows"])
-    assert values(overflows) == [("yandex_cid", str(2**63), 1, 1)]
+    assert values(overflows) == [("yandex_cid", str(2**63), 1, 1, RUN.first_day)]
 
 
 def test_a_target_without_its_key_is_refused(spark, warehouse):

@@ -113,7 +113,7 @@ def test_only_scratch_tables_from_within_the_block_are_removed(spark):
         return Path(urlparse(rows.inputFiles()[0]).path).parent
 
     outer = folder_of(materialize(spark.range(3), "outer"))
-    with short_lived_scratch(spark):
+    with short_lived_scratch():
         (inner,) = concurrently(spark, lambda: folder_of(materialize(spark.range(3), "inner")))
         assert inner.exists()
     assert outer.exists() and not inner.exists()
