@@ -13,7 +13,7 @@ WITH sums AS (
     JOIN report_cells c ON c.file_id = r.file_id AND c.line_no = r.line_no
     JOIN complete_slices s
       ON s.cabinet_id = r.cabinet_id AND s.report_date = r.report_date AND s.chosen_fetched_at = r.fetched_at
-    WHERE r.stat_date = r.report_date
+    WHERE r.stat_date = r.report_date AND r.report_kind IN ('campaign', 'placement', 'criterion')
     GROUP BY ALL
 )
 SELECT *,

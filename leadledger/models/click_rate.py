@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.aggregates import totals
 from leadledger.functions.numbers import or_zero
-from leadledger.functions.text import or_empty
 from leadledger.models.evaluation import HeldOut, as_probability, evaluate, log_loss
 from leadledger.operators.joins import lookup
 from leadledger.schemas import AD_CRITERION_DAILY
@@ -28,40 +27,48 @@ _PRIOR_CLICKS = (2.0, 30.0, 15.0)
 # The impressions that the overall rate counts for in the rate of a context.
 _PRIOR_IMPRESSIONS = 1_000.0
 
+# No single row counts for more impressions than this, so one glitch cannot swamp all other days.
+_ROW_EVIDENCE = 50_000.0
+
 
 def expected_click_rates(detail: DataFrame, first_scored_day: date) -> HeldOut:
     """Learn from earlier days and give each plausible later fact row its ``expected_ctr``."""
     clicks, impressions = F.col("clicks"), F.col("impressions")
-    usable = detail.where((impressions > 0) & clicks.between(0, impressions)).withColumn(
-        "campaign_type", or_empty("campaign_type")
-    )
+    usable = detail.where((impressions > 0) & clicks.between(0, impressions)).fillna("", _CONTEXT)
     is_training = F.col("stat_date") < first_scored_day
-    sums = totals("clicks", "impressions")
-    cells = materialize(
-        usable.where(is_training).groupBy(*_HIERARCHY, *_CONTEXT).agg(*sums), "cells"
-    )
-
-    all_clicks, all_impressions = cells.agg(*sums).first()
-    overall = (all_clicks + 1) / (all_impressions + 2)
-    context_rate = (clicks + overall * _PRIOR_IMPRESSIONS) / (impressions + _PRIOR_IMPRESSIONS)
-    contexts = cells.groupBy(*_CONTEXT).agg(*sums).select(*_CONTEXT, context_rate.alias("rate"))
-    contexts = materialize(contexts, "context-rates")
-    rated = lookup(cells, contexts, _CONTEXT, spread_by=_HIERARCHY)
-
-    later = usable.where(~is_training)
-    scored = lookup(later, contexts, _CONTEXT, spread_by=AD_CRITERION_DAILY.key)
+    cells = materialize(_evidence(usable.where(is_training)), "click-evidence")
+    total = cells.agg(*totals("clicks", "impressions", "hits", "trials")).first()
+
+    scored = _score(usable.where(~is_training), cells, (total.hits + 1) / (total.trials + 2))
+    rates = scored.select(*AD_CRITERION_DAILY.key, impressions, clicks, "expected_ctr")
+    plain_rate = F.lit(total.clicks / total.impressions if total.impressions else 0.5)
+    losses = (log_loss(clicks, impressions, p) for p in (F.col("expected_ctr"), plain_rate))
+    return evaluate("click-rate", rates, "log loss per impression", *losses)
+
+
+def _evidence(training: DataFrame) -> DataFrame:
+    """Clicks and impressions per criterion and context, and the same weighted: hits and trials."""
+    weight = 1 / (1 + F.col("impressions") / _ROW_EVIDENCE)
+    weighted = {"hits": F.col("clicks") * weight, "trials": F.col("impressions") * weight}
+    cells = training.withColumns(weighted).groupBy(*_HIERARCHY, *_CONTEXT)
+    return cells.agg(*totals("clicks", "impressions", *weighted))
+
+
+def _score(rows: DataFrame, cells: DataFrame, overall_rate: float) -> DataFrame:
+    """Add ``expected_ctr``: the rate of the row's context, corrected level by level."""
+    hits, trials = F.sum("hits"), F.sum("trials")
+    rate = (hits + overall_rate * _PRIOR_IMPRESSIONS) / (trials + _PRIOR_IMPRESSIONS)
+    contexts = materialize(cells.groupBy(*_CONTEXT).agg(rate.alias("rate")), "context-rates")
+    rated_cells = lookup(cells, contexts, _CONTEXT, spread_by=_HIERARCHY)
+
+    scored = lookup(rows, contexts, _CONTEXT, spread_by=AD_CRITERION_DAILY.key)
     correction = F.lit(1.0)
     for depth, prior in enumerate(_PRIOR_CLICKS, start=1):
         level, seen, due = _HIERARCHY[:depth], f"seen_{depth}", f"due_{depth}"
-        record = rated.groupBy(*level).agg(
-            F.sum(clicks).alias(seen), F.sum(impressions * F.col("rate")).alias(due)
+        record = rated_cells.groupBy(*level).agg(
+            hits.alias(seen), F.sum(F.col("trials") * F.col("rate")).alias(due)
         )
-        scored = lookup(scored, record, level, AD_CRITERION_DAILY.key, key_source=later)
+        scored = lookup(scored, record, level, AD_CRITERION_DAILY.key, key_source=rows)
         correction = (or_zero(seen) + prior) / (or_zero(due) + prior / correction)
-
-    expected = as_probability(F.coalesce("rate", F.lit(overall)) * correction)
-    rates = scored.select(
-        *AD_CRITERION_DAILY.key, impressions, clicks, expected.alias("expected_ctr")
-    )
-    losses = (log_loss(clicks, impressions, p) for p in (F.col("expected_ctr"), F.lit(overall)))
-    return evaluate("click-rate", rates, "log loss per impression", *losses)
+    expected = F.coalesce("rate", F.lit(overall_rate)) * correction
+    return scored.withColumn("expected_ctr", as_probability(expected))

@@ -39,7 +39,7 @@ UNKNOWN_TYPE = "(unknown type)"
 
 # Candidates for the share of an effect that lives on the next day, and for the multiple of the
 # usual spend at which half of the greatest possible effect is reached.
-DECAYS = (0.0, 0.25, 0.5, 0.75)
+DECAYS = (0.0, 0.15, 0.3, 0.5, 0.75)
 HALF_SATURATIONS = (1.0, 3.0, 10.0)
 
 # If there are more campaign types than this, the smallest share the last effect.

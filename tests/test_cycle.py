@@ -136,7 +136,8 @@ def test_a_source_without_a_required_column_stops_the_cycle(spark, warehouse, tm
         run_cycle(warehouse, Inputs(spark, str(tmp_path)), RUN)
 
 
-def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(warehouse, inputs, folder):
+def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(spark, inputs, folder, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "partitioned"), partitioning_bytes=0)
     old = {month: datetime(2026, month, 5) for month in range(2, 7)}
     tags = {2: "cid:1", 3: "cid:1", 4: "cid:2", 5: "cid:1"}
     deliver(folder, CRM_BUYS, *(lead(month, created_at=time) for month, time in old.items()))

@@ -89,6 +89,15 @@ def test_anything_new_inherits_the_click_rate_from_above(spark):
     assert rates == pytest.approx({1: 0.2, 2: 0, 3: 0.1}, abs=0.005) and rates[2] > 0
 
 
+def test_one_absurd_row_does_not_swamp_the_click_rate(spark):
+    days = [MAY_DAY + timedelta(days=n) for n in range(60)]
+    past = [detail(1, 10, 100, 1, stat_date=day, impressions=20_000, clicks=2_000) for day in days]
+    glitch = detail(1, 10, 100, 1, stat_date=date(2026, 4, 1), impressions=10**12)
+    fact = frame(spark, AD_CRITERION_DAILY, *past, glitch, detail(1, 10, 100, 1))
+    (rate,) = values(expected_click_rates(fact, JULY).predictions, "expected_ctr")
+    assert rate == pytest.approx(0.1, rel=0.1)
+
+
 def test_every_placement_is_nearest_to_its_own_segment(spark, sample_dir):
     rows = np.array(values(queries.placement_segments(spark, sample_dir), "segment", *TRAITS))
     segments, points = rows[:, 0], rows[:, 1:]
