@@ -99,7 +99,7 @@ def nightly(call: Call) -> Any:
 
 def load_ads(call: Call) -> Any:
     """Load landed reports into the spend facts and the campaign dictionary."""
-    sources = call.inputs.reports(), call.inputs.cabinets()
+    sources = call.inputs.reports(call.run), call.inputs.cabinets()
     return ad_load.load_ad_reports(call.warehouse, *sources, call.run, call.option("strict"))
 
 

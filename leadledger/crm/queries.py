@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.crm import checks
 from leadledger.crm.extract import changed_buys, changed_touches, with_contacts
+from leadledger.operators.joins import stack_by_table
 from leadledger.runs import DEFAULT_RUN, LoadRun
 from leadledger.schemas import CRM_BUYS, CRM_CONTACTS, CRM_UTM, LEADS
 from leadledger.sources.parquet import read_table, read_tables
@@ -26,14 +27,14 @@ def crm_touches_extract(
 
 def crm_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys in each export."""
-    return checks.by_table(
+    return stack_by_table(
         {t.name: checks.key_stats(read_table(spark, data_dir, t), *t.key) for t in _EXPORTS}
     )
 
 
 def crm_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column of each export."""
-    return checks.by_table(
+    return stack_by_table(
         {t.name: checks.null_profile(read_table(spark, data_dir, t)) for t in _EXPORTS}
     )
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and unions."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -80,6 +80,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_by_table(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The results for several tables together, each row led by its ``table_name``."""
+    return stack(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()
+    )
+
+
 def totals_side_by_side(
     sides: Mapping[str, DataFrame], keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:

@@ -55,7 +55,7 @@ def run_cycle(
     journal = Journal(warehouse, run, resume)
 
     def load_ads() -> dict[str, Any]:
-        return load_ad_reports(warehouse, inputs.reports(), inputs.cabinets(), run, strict)
+        return load_ad_reports(warehouse, inputs.reports(run), inputs.cabinets(), run, strict)
 
     def sync_crm() -> dict[str, Any]:
         return sync_feeds(warehouse, crm_feeds(*inputs.crm_rows(run), run, rules), run, strict)

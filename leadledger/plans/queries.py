@@ -18,10 +18,10 @@ from leadledger.ads.reports import (
 )
 from leadledger.attribution.leads import attribute_leads, audit_rows
 from leadledger.attribution.queries import stored_attribution
-from leadledger.crm.checks import by_table
 from leadledger.marts.campaign import MART_COLUMNS, build_campaign_mart
 from leadledger.marts.dashboard import expose_report
 from leadledger.marts.queries import criterion_rows, stored_campaign_mart
+from leadledger.operators.joins import stack_by_table
 from leadledger.plans import ad_load, crm_sync, rebuild, refresh, summaries
 from leadledger.plans.cycle import run_cycle
 from leadledger.plans.export import export_report
@@ -120,7 +120,7 @@ def sync_crm(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) ->
     feeds = [_lead_feed(spark, data_dir, run), _touch_feed(spark, data_dir, run)]
     before = [warehouse.read(feed.table) for feed in feeds]
     crm_sync.sync_feeds(warehouse, feeds, run)
-    return by_table(
+    return stack_by_table(
         {
             feed.table.name: crm_sync.row_outcomes(feed, rows, warehouse.read(feed.table))
             for feed, rows in zip(feeds, before)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.aggregates import totals
 from leadledger.functions.numbers import or_zero
 from leadledger.functions.times import wall_clock
-from leadledger.operators.joins import stack, totals_side_by_side
+from leadledger.operators.joins import stack_by_table, totals_side_by_side
 from leadledger.runs import LoadRun
 from leadledger.schemas import CABINET_DAY, CAMPAIGNS, SPEND_FACTS, SPEND_MEASURES, Table
 from leadledger.sources.warehouse import Warehouse
@@ -24,12 +24,11 @@ def table_totals(
     """Each table's rows, further ``counts`` and sums per ``by``; null for columns that it lacks."""
 
     def summary(table: Table) -> DataFrame:
-        groups = [F.lit(table.name).alias("table_name"), *(x for x in by if x in table.columns)]
+        groups = warehouse.read(table).groupBy([name for name in by if name in table.columns])
         sums = totals(*(name for name in measures if name in table.columns))
-        rows = warehouse.read(table).groupBy(groups[1:])
-        return rows.agg(F.count("*").alias("row_count"), *counts, *sums).select(groups[0], "*")
+        return groups.agg(F.count("*").alias("row_count"), *counts, *sums)
 
-    return stack(map(summary, tables))
+    return stack_by_table({table.name: summary(table) for table in tables})
 
 
 def ad_load_totals(warehouse: Warehouse, run: LoadRun) -> DataFrame:

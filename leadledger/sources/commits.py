@@ -12,8 +12,9 @@ from leadledger.schemas import Table
 class Staged:
     """Rows that are written but not yet published.
 
-    ``partitions`` names those that the rows replace: None for the whole table, none at all for an
-    append. ``base_version`` is the version of the table that the rows were meant for.
+    ``path`` is relative to the warehouse's root, or a URI for adopted files. ``partitions`` names
+    those that the rows replace: None for the whole table, none at all for an append.
+    ``base_version`` is the version of the table that the rows were meant for.
     """
 
     table: Table

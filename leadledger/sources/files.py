@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or by default the folder itself, exists."""
         return self._fs.exists(self._at(name))

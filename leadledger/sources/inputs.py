@@ -33,10 +33,10 @@ class Inputs:
         exports = () if self.crm else _CRM_TABLES
         check_columns(self.spark, self.folder, CABINETS, PROJECT_MAP, *reports, *exports)
 
-    def reports(self) -> DataFrame:
-        """All landed report files."""
+    def reports(self, run: LoadRun) -> DataFrame:
+        """Landed report files: at least those of the run's window."""
         if self.landing:
-            return read_landing(self.spark, self.landing)
+            return read_landing(self.spark, self.landing, run.first_day, run.target_date)
         return read_table(self.spark, self.folder, AD_REPORTS)
 
     def crm_rows(self, run: LoadRun) -> list[DataFrame]:

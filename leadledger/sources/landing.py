@@ -5,33 +5,42 @@ cabinet are percent-encoded, and the name is the fetch time and the file id join
 ``20260714T210000.000000_1234.tsv``.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.functions.text import unless_empty
 from leadledger.schemas import AD_REPORTS
 from leadledger.sources.scratch import materialize
 
 FETCH_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
+_DAY_FOLDER = r"/report_date=([0-9-]{10})/[^/]*\z"
 _LAYOUT = r"^report_kind=([^/]*)/cabinet_id=([^/]*)/report_date=([^/]+)/([^/_]+)_([^/_]+)\.tsv\z"
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, in the columns of ``ad_reports``. A TSV file off the layout fails the job.
+def read_landing(
+    spark: SparkSession, folder: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """One row per file of the period, in the columns of ``ad_reports``; others are not opened.
 
-    The files are read once, into a scratch table, as a load looks at them several times. A
-    zero-byte file is a failed download that must spoil its fetch, but Spark's readers pass over it.
-    Such files are found as those that Spark listed and did not return.
+    The files are read once, into a scratch table, as a load looks at them several times. A TSV file
+    off the layout fails the job. A zero-byte file is a failed download that must spoil its fetch,
+    but Spark's readers pass over it. It is found as one that Spark listed and did not return.
     """
+
+    def in_period(files: DataFrame, uri: str) -> DataFrame:
+        day = unless_empty(F.regexp_extract(uri, _DAY_FOLDER, 1))
+        return files.where(F.coalesce(day.between(str(first), str(last)), F.lit(True)))
+
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.tsv")
-    bodies = files.select(
-        _name("_metadata.file_path"), F.col("content").cast("string").alias("body")
-    )
-    filled = materialize(bodies, "landed")
-    empty = _listing(files).select(_name("value")).join(filled, "name", "left_anti")
-    everything = filled.unionByName(empty.withColumn("body", F.lit("")))
-    return AD_REPORTS.conform(everything.withColumns(_from_name(F.col("name"))))
+    uri, body = "_metadata.file_path", F.col("content").cast("string").alias("body")
+    filled = materialize(in_period(files, uri).select(_name(uri), body), "landed")
+    listed = in_period(_listing(files), "value").select(_name("value"))
+    empty = listed.join(filled, "name", "left_anti").withColumn("body", F.lit(""))
+    return AD_REPORTS.conform(filled.unionByName(empty).withColumns(_from_name(F.col("name"))))
 
 
 def _name(uri: str) -> Column:

@@ -9,12 +9,14 @@ A staged folder replaces a whole table or only some of its partitions; all other
 they are. Nothing is ever overwritten or deleted. One process writes to a warehouse at a time.
 """
 
+import re
 import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ class Snapshot:
     """The tables as one commit left them. Published files never change, so it stays readable."""
 
     spark: SparkSession
+    root: str
     commit: Commit
 
     def version(self, table: Table) -> int:
@@ -49,14 +52,22 @@ class Snapshot:
         if not state.folders:
             nulls = (f"NULL AS `{name}`" for name in table.columns)
             return table.conform(self.spark.range(0).where("false").selectExpr(*nulls))
-        rows = stack(_scan(self.spark, state.table, x.path, x.replaced) for x in state.folders)
+        rows = stack(self.scan(state.table, x.path, x.replaced) for x in state.folders)
         return rows if partitions is None else rows.where(in_partitions(table, partitions))
 
+    def scan(self, table: Table, path: str, replaced: Collection[str] = ()) -> DataFrame:
+        """One folder's rows, less those of the ``replaced`` partitions."""
+        location = path if urlparse(path).scheme else f"{self.root}/{path}"
+        rows = self.spark.read.schema(table.ddl).parquet(location)
+        if rows.columns != list(table.columns):
+            rows = table.conform(rows)
+        return rows.where(~in_partitions(table, replaced)) if replaced else rows
+
     def replaced_since(self, earlier: "Snapshot", table: Table) -> set[str] | None:
         """The partitions replaced since an earlier snapshot; None if any may have changed."""
         known = {folder.path for folder in earlier.commit.state_of(table).folders}
         added = [x.partitions for x in self.commit.state_of(table).folders if x.path not in known]
-        return set().union(*added) if None not in added else None
+        return None if None in added else set().union(*added)
 
 
 class Warehouse:
@@ -74,7 +85,8 @@ class Warehouse:
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The state after the commit with that number, by default after the newest."""
-        return Snapshot(self.spark, self._newest() if number is None else self._load(number))
+        commit = self._newest() if number is None else self._load(number)
+        return Snapshot(self.spark, self.root, commit)
 
     def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
         """The table as it is now; see ``Snapshot.read``."""
@@ -100,18 +112,18 @@ class Warehouse:
         A listed partition for which there are no rows is emptied.
         """
         base_version = self.version(table)
-        path = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+        path = f"{table.name}/{uuid.uuid4().hex}"
         rows = table.conform(rows)
+        writer = rows.write
         if table.partition and input_bytes(rows) >= self._partitioning_bytes:
             # Rebalancing gathers each partition into full-sized files and splits the large ones.
-            rows.hint("rebalance", table.partition).write.parquet(path, partitionBy=table.partition)
-        else:
-            rows.write.parquet(path)
+            writer = rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
+        writer.parquet(f"{self.root}/{path}")
         listed = None if partitions is None else sorted(map(str, partitions))
         return Staged(table, path, listed, base_version)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Staged:
-        """Write rows that are to be added to a table without partitions."""
+        """Write rows that are to be added to a table."""
         return self.stage(table, rows, partitions=())
 
     def stage_from(self, source: Table, table: Table) -> Staged:
@@ -121,7 +133,7 @@ class Warehouse:
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, to check them before they are published."""
-        return _scan(self.spark, staged.table, staged.path, replaced=())
+        return self.snapshot().scan(staged.table, staged.path)
 
     def publish(self, *changes: Staged, progress: Mapping[str, int] | None = None) -> None:
         """Make all changes visible at once, together with a stream's new position."""
@@ -140,15 +152,16 @@ class Warehouse:
 
     def adopt(self, folder: str, *tables: Table) -> None:
         """Start tables from a folder of Parquet tables, which are read in place and not changed."""
-        self.publish(*(Staged(table, table_path(folder, table), None, 0) for table in tables))
+        uri = Folder(self.spark, folder).uri()
+        self.publish(*(Staged(table, table_path(uri, table), None, 0) for table in tables))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the newest commit does not use, for a retention policy to clear."""
+        """Staged folders that the newest commit does not use, for a retention policy to clear."""
         used = {x.path for state in self._newest().tables.values() for x in state.folders}
         root = Folder(self.spark, self.root)
         tables = [name for name in root.names() if not name.startswith("_")]
-        found = (f"{self.root}/{table}/{name}" for table in tables for name in root.names(table))
-        return [path for path in found if path not in used]
+        found = (f"{table}/{name}" for table in tables for name in root.names(table))
+        return [f"{self.root}/{path}" for path in found if _is_staged(path) and path not in used]
 
     def _load(self, number: int) -> Commit:
         if number == 0:
@@ -194,11 +207,9 @@ def in_partitions(table: Table, partitions: Collection[Any]) -> Column:
     return F.expr(f"`{table.partition}` IN ({values})" if values else "false")
 
 
-def _scan(spark: SparkSession, table: Table, path: str, replaced: Collection[str]) -> DataFrame:
-    rows = spark.read.schema(table.ddl).parquet(path)
-    if rows.columns != list(table.columns):
-        rows = table.conform(rows)
-    return rows.where(~in_partitions(table, replaced)) if replaced else rows
+def _is_staged(path: str) -> bool:
+    """Whether ``stage`` named this folder. Adopted tables may lie under the root as well."""
+    return re.fullmatch(r"\w+/[0-9a-f]{32}", path) is not None
 
 
 def _commit_name(number: int) -> str:

@@ -30,7 +30,7 @@ def test_each_file_gets_a_status_and_counts(spark):
         None: ("no_body", 0, 0),
         "": ("no_body", 0, 0),
         '{"error": "busy"}': ("no_header", 0, 0),
-        " \t \n \r\nTotal rows:\t0": ("ok", 0, 0),
+        " \t \n\u00a0\r\nTotal rows:\t0": ("ok", 0, 0),
         header: ("ok", 0, 0),
         "Date\tCost\nshort": ("ok", 0, 1),
         "Date\tCost\n2026-07-02\t5": ("missing_columns", 1, 0),
@@ -104,7 +104,7 @@ def test_equal_labels_add_up_and_rival_labels_overwrite(spark):
 
 
 def test_placements_are_stripped_before_they_are_added(spark):
-    file = report(1, "placement", line(1, 1, " a.example "), line(1, 1, "a.example"))
+    file = report(1, "placement", line(1, 1, "\u00a0a.example "), line(1, 1, "a.example"))
     rows = facts.fact_rows(frame(spark, AD_REPORTS, file), reports.PLACEMENT_REPORT, RUN.run_time)
     assert values(rows, "placement", "clicks", "bounces") == [("a.example", 20, 0)]
 

@@ -16,6 +16,7 @@ from leadledger.analytics.buyers import cluster_buyers
 from leadledger.analytics.spend import campaign_trends, rate_placements, wasted_criteria
 from leadledger.definitions import LIBRARY, Definitions
 from leadledger.schemas import (
+    AD_CRITERION_DAILY,
     AD_PLACEMENT_DAILY,
     ATTRIBUTED_LEADS,
     CAMPAIGN_MART,
@@ -24,7 +25,7 @@ from leadledger.schemas import (
     LEAD_TOUCHES,
     LEADS,
 )
-from tests.building import NOON, attributed, by_key, frame, lead, spend, touch, values
+from tests.building import NOON, attributed, by_key, detail, frame, lead, spend, touch, values
 from tests.comparing import assert_same_rows, connect
 
 
@@ -183,6 +184,13 @@ def test_reach_on_the_sample_data(spark, sample_dir):
         assert found[:3] == true[:3] and found[3] == pytest.approx(true[3], rel=0.05, abs=1)
 
 
+def test_refunds_have_a_price_but_rows_without_clicks_or_cost_have_none(spark):
+    rows = [detail(1, 1, i, cost, clicks=2, device="") for i, cost in enumerate([-4, 0, 2, 6, 200])]
+    rows += [detail(1, 1, 9, None), detail(1, 1, 9, 5, clicks=0), detail(1, 1, 9, 5, clicks=None)]
+    quantiles = sketches.click_price_quantiles(frame(spark, AD_CRITERION_DAILY, *rows))
+    assert values(quantiles) == [("cab", "", 5, 1, 100, 100)]
+
+
 def test_price_quantiles_on_the_sample_data(spark, sample_dir):
     exact = connect(sample_dir).sql(
         """SELECT cabinet_id, device, list_sort(list(cost / clicks)) FROM ad_criterion_daily

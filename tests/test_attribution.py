@@ -30,7 +30,7 @@ def test_a_custom_status_overrides_unless_it_is_empty(spark):
         lead(1, "Удалено", custom_status_name=" БРОНЬ "),
         lead(2, "Сделка совершена", custom_status_name=""),
         lead(3, "Бронь", custom_status_name=" "),
-        lead(4, "Бронь "),
+        lead(4, "Бронь\u00a0"),
         lead(5, " удалено"),
         lead(6, None),
         lead(7, "Бронь", created_at=None),
@@ -40,7 +40,7 @@ def test_a_custom_status_overrides_unless_it_is_empty(spark):
         1: ("бронь", 1, False, False),
         2: ("сделка совершена", 1, True, False),
         3: ("", 0, False, False),
-        4: ("бронь ", 0, False, False),
+        4: ("бронь\u00a0", 0, False, False),
         5: ("удалено", 0, False, True),
         6: ("", 0, False, False),
     }

@@ -151,7 +151,7 @@ def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(spark, inputs
     deliver(folder, AD_REPORTS, report(30, "campaign", line(2, 10**6)))
     deliver(folder, CRM_UTM, touch(5, 6, "cid:1", date_added=old[5], updated_at=NOON))
     deliver(folder, AD_REPORTS, *fetch(40, None, report_date=date(2026, 7, 3), fetched_at=LATER))
-    load_ad_reports(warehouse, inputs.reports(), inputs.cabinets(), NEXT_RUN)
+    load_ad_reports(warehouse, inputs.reports(NEXT_RUN), inputs.cabinets(), NEXT_RUN)
     sync_feeds(warehouse, crm_feeds(*inputs.crm_rows(NEXT_RUN), NEXT_RUN), NEXT_RUN, profile=False)
 
     def derived():

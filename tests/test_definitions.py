@@ -5,6 +5,7 @@ import pytest
 from leadledger.catalog import ready_made_queries
 from leadledger.definitions import LIBRARY, Definitions
 from tests.comparing import assert_matches_sql
+from tests.damaging import write_damaged_copy
 
 DEFINITIONS = Definitions(LIBRARY)
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in DEFINITIONS}
@@ -27,3 +28,27 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, sample_dir, nam
 def test_parsing_is_the_same_without_ansi_mode(spark, sample_dir, configure, name):
     configure("spark.sql.ansi.enabled", "false")
     assert_matches_sql(QUERIES[name](spark, sample_dir), DEFINITIONS.sql(name), sample_dir)
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(sample_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(sample_dir, folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "report_rows",
+        "report_rejects",
+        "utm_parse",
+        "project_match",
+        "sync_crm",
+        "crm_drift_audit",
+        "campaign_mart",
+        "nightly_run",
+    ],
+)
+def test_query_matches_its_definition_on_damaged_tables(spark, damaged_dir, name):
+    assert_matches_sql(QUERIES[name](spark, damaged_dir), DEFINITIONS.sql(name), damaged_dir)

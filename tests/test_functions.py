@@ -48,12 +48,12 @@ def test_ratio_is_null_on_zero(spark):
 
 
 def test_white_space_is_stripped_only_at_the_ends(spark):
-    expected = {"  a  b \t": "a  b", " ": "", "a​": "a​"}
+    expected = {"\u00a0 a  b\u2003\t": "a  b", " ": "", "a\u200b": "a\u200b"}
     check(spark, "string", text.strip_white_space, expected)
 
 
 def test_tags_fold_small_yo_before_lower_casing(spark):
-    expected = {" Ёлки ёлки ": "ёлки елки", None: "", " CPC": " cpc"}
+    expected = {" Ёлки ёлки ": "ёлки елки", None: "", "\u00a0CPC": "\u00a0cpc"}
     check(spark, "string", utm.normalize_tag, expected)
 
 

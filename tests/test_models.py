@@ -15,17 +15,30 @@ from leadledger.models.click_rate import expected_click_rates
 from leadledger.models.lead_quality import lead_features, score_leads
 from leadledger.models.media_mix import UNPAID, fit_media_mix
 from leadledger.models.response import DEFAULT_ELASTICITY, response_lines, spend_elasticity
-from leadledger.models.segments import TRAITS, segment_placements
+from leadledger.models.segments import TRAITS, placement_traits, segment_placements
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
     AD_CRITERION_DAILY,
+    AD_PLACEMENT_DAILY,
     ATTRIBUTED_LEADS,
     CAMPAIGN_MART,
     LEAD_TOUCHES,
     LEADS,
 )
 from leadledger.sources.parquet import read_table, read_tables
-from tests.building import DAY, attributed, by_key, detail, frame, lead, spend, tuples, values
+from tests.building import (
+    DAY,
+    NOON,
+    attributed,
+    by_key,
+    detail,
+    frame,
+    lead,
+    spend,
+    touch,
+    tuples,
+    values,
+)
 
 JUNE, JULY, MAY_DAY = date(2026, 6, 1), date(2026, 7, 1), date(2026, 5, 1)
 DEMAND = "stat_date date, cabinet_id string, leads bigint"
@@ -43,6 +56,21 @@ def test_lead_scores_beat_the_base_rate_and_ignore_the_fate_of_scored_leads(spar
     assert {key: after[key] for key in before} == pytest.approx(before)
 
 
+def test_a_lead_is_scored_by_its_source_but_not_by_later_touches(spark):
+    may = datetime(2026, 5, 1)
+    leads = [lead(i, "Бронь" if i % 2 else "Отказ", created_at=may) for i in range(200)]
+    touches = [touch(i, i, utm_source=["bad", "good"][i % 2], date_added=may) for i in range(200)]
+    leads += [*map(lead, (200, 201, 202, 203)), lead(204, "Удалено"), lead(205, created_at=None)]
+    touches += [
+        touch(200, 200, utm_source="bad"),
+        touch(201, 201, utm_source=" GOOD"),
+        touch(202, 202, utm_source="good", date_added=NOON + timedelta(seconds=1)),
+    ]
+    features = lead_features(frame(spark, LEADS, *leads), frame(spark, LEAD_TOUCHES, *touches))
+    scores = by_key(score_leads(features, JUNE).predictions, "buy_id", "score")
+    assert len(scores) == 4 and scores[200] < scores[202] == scores[203] < scores[201]
+
+
 @pytest.mark.parametrize("history", [[], [lead(1, created_at=datetime(2026, 5, 1))]])
 def test_leads_are_scored_even_with_nothing_to_learn_from(spark, history):
     features = lead_features(frame(spark, LEADS, *history, lead(2)), frame(spark, LEAD_TOUCHES))
@@ -98,6 +126,14 @@ def test_one_absurd_row_does_not_swamp_the_click_rate(spark):
     assert rate == pytest.approx(0.1, rel=0.1)
 
 
+def test_placements_need_clicks_and_impressions_to_be_segmented(spark):
+    rows = [spend(1, 30, placement="", bounces=5), spend(2, None, placement="")]
+    rows += [spend(1, 1, placement="rare"), spend(1, 1, placement="x", clicks=99, impressions=None)]
+    assert values(placement_traits(frame(spark, AD_PLACEMENT_DAILY, *rows))) == [
+        ("", 0.1, 1.5, 0.25)
+    ]
+
+
 def test_every_placement_is_nearest_to_its_own_segment(spark, sample_dir):
     rows = np.array(values(queries.placement_segments(spark, sample_dir), "segment", *TRAITS))
     segments, points = rows[:, 0], rows[:, 1:]

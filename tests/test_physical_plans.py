@@ -59,9 +59,9 @@ def test_metrics_do_not_read_the_text_of_the_largest_fact(plan_of):
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_only_hand_kept_lists_are_broadcast_on_request(plan_of):
-    broadcasts = re.findall(
-        r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(marts.criterion_rows)
-    )
-    assert {re.sub(r"#\d+", "", columns) for columns in broadcasts} == {
-        "[cabinet_id, cabinet_name]"
-    }
+    def broadcast_columns(query):
+        found = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(query))
+        return {re.sub(r"#\d+", "", columns) for columns in found}
+
+    assert broadcast_columns(marts.criterion_spend) == {"[cabinet_id, cabinet_name]"}
+    assert not broadcast_columns(marts.criterion_rows)

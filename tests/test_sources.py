@@ -1,7 +1,7 @@
 """The landing folder and relational databases. The database is embedded in the test's own JVM."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -46,6 +46,14 @@ def test_landed_files_come_back_exactly_and_empty_ones_are_noticed(spark, tmp_pa
     assert values(landed_totals(landed), "files", "ok_files", "row_count", "cost") == [(2, 1, 1, 1)]
 
 
+def test_landed_files_outside_the_window_are_not_opened(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", "5")
+    for file_id, body in enumerate(["too long to be read", ""]):
+        land(tmp_path, f"{NOON:%Y%m%dT%H%M%S.%f}_{file_id}.tsv", body)
+    june = replace(RUN, target_date=date(2026, 6, 30))
+    assert Inputs(spark, "unused", landing=str(tmp_path)).reports(june).isEmpty()
+
+
 def test_a_report_off_the_layout_fails_the_read(spark, tmp_path):
     land(tmp_path, "report.tsv", "anything")
     with pytest.raises(SparkRuntimeException, match="not a landed report"):

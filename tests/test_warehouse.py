@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and leaves other partitions' files alone."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -69,7 +70,15 @@ def test_a_wholly_replaced_folder_is_reported_as_unused(spark, warehouse):
     warehouse.publish(first)
     warehouse.publish(warehouse.stage(EVENTS, events(spark, (MON, 2)), [MON, TUE]))
     abandoned = warehouse.stage(OTHERS, events(spark, (MON, 3)))
-    assert warehouse.unused_folders() == [first.path, abandoned.path]
+    deliver(Path(warehouse.root), OTHERS)
+    respelt = Warehouse(spark, f"file:{warehouse.root}")
+    assert respelt.unused_folders() == [f"{respelt.root}/{x.path}" for x in (first, abandoned)]
+
+
+def test_a_copy_of_a_warehouse_stands_on_its_own(spark, warehouse, tmp_path):
+    warehouse.write(EVENTS, events(spark, (MON, 1)))
+    copied = Warehouse(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy"))).read(EVENTS)
+    assert values(copied) == [(MON, 1)] and all("/copy/" in path for path in copied.inputFiles())
 
 
 def test_appending_keeps_rows_and_columns(spark, warehouse):
