@@ -14,7 +14,7 @@ PHONE_DIGITS = 10
 
 
 def identifiers(contacts: DataFrame) -> DataFrame:
-    """One row for each usable phone and e-mail address on a card, in a normal form."""
+    """One row for each usable phone and e-mail address of a contact, in a normal form."""
 
     def entries(column: str) -> Column:
         return F.split(or_empty(column), "[,;]")
@@ -28,7 +28,7 @@ def identifiers(contacts: DataFrame) -> DataFrame:
     phones = F.filter(F.transform(entries("contacts_buy_phones"), last_digits), is_phone)
     addresses = F.filter(entries("contacts_buy_emails"), lambda entry: entry.contains("@"))
     found = F.concat(phones, F.transform(addresses, lower_trim))
-    return contacts.select("contacts_id", F.explode(found).alias("identifier"))
+    return contacts.select("contacts_id", F.explode(found).alias("identifier")).distinct()
 
 
 def cluster_buyers(contacts: DataFrame, leads: DataFrame) -> DataFrame:

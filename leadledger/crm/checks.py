@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.crm.extract import LEAD_TIMES, with_local_times
+from leadledger.crm.extract import with_local_times
 from leadledger.functions.numbers import or_zero, overflows_int64, ratio
 from leadledger.operators.joins import lookup
 from leadledger.operators.ranking import top_per_key
@@ -88,10 +88,11 @@ def duplicate_samples(buys: DataFrame, contacts: DataFrame, count: int = 50) ->
     """
     cards = contacts.groupBy(*CRM_CONTACTS.key).agg(F.count("*").alias("cards"))
     keyed = buys.dropna(subset=CRM_BUYS.key)
+    distinct = keyed.groupBy(*_SAMPLE_COLUMNS, *CRM_CONTACTS.key).count()
     versions = (
-        lookup(keyed, cards, CRM_CONTACTS.key, spread_by=[*CRM_BUYS.key, *LEAD_TIMES])
+        lookup(distinct, cards, CRM_CONTACTS.key, spread_by=_SAMPLE_COLUMNS, key_source=keyed)
         .groupBy(*_SAMPLE_COLUMNS)
-        .agg(F.sum(F.coalesce("cards", F.lit(1))).alias("copies"))
+        .agg(F.sum(F.col("count") * F.coalesce("cards", F.lit(1))).alias("copies"))
     )
     per_key = versions.groupBy(*CRM_BUYS.key).agg(F.sum("copies").alias("rows"))
     first_keys = per_key.where(F.col("rows") > 1).orderBy(*CRM_BUYS.key).limit(count)

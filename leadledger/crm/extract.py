@@ -1,10 +1,12 @@
 """What a sync takes from the CRM: the new and changed rows, and their newest versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.times import epoch_bounds, epoch_to_local, within
-from leadledger.operators.joins import lookup
+from leadledger.operators.joins import lookup, lookup_many
 from leadledger.operators.ranking import latest_per_key
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import LoadRun
@@ -37,15 +39,13 @@ def changed_touches(utm: DataFrame, run: LoadRun) -> DataFrame:
     return utm.where(added | edited)
 
 
-def with_contacts(buys: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add the buyer's phones and e-mails after ``contacts_id``, once for each card with that id.
+def with_contacts(buys: DataFrame, contacts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add the buyer's phones and e-mails, repeating a lead for each card with its contact's id.
 
-    All unknown callers share one stand-in contact, so the join has to cope with a hot key.
+    All unknown callers share one stand-in contact, which may have very many leads and cards. They
+    are spread over the tasks by ``spread_by``, columns that tell rows apart in both tables.
     """
-    at = buys.columns.index("contacts_id") + 1
-    details = [name for name in contacts.columns if name not in CRM_CONTACTS.key]
-    joined = lookup(buys, contacts, CRM_CONTACTS.key, spread_by=[*CRM_BUYS.key, *LEAD_TIMES])
-    return joined.select(*buys.columns[:at], *details, *buys.columns[at:])
+    return _in_lead_order(lookup_many(buys, contacts, CRM_CONTACTS.key, spread_by), buys)
 
 
 def newest_leads(buys: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -55,9 +55,18 @@ def newest_leads(buys: DataFrame, contacts: DataFrame) -> DataFrame:
     versions of a lead by the cards of its contact.
     """
     newest = latest_per_key(buys.dropna(subset=CRM_BUYS.key), CRM_BUYS.key, LEAD_TIMES)
-    return with_contacts(newest, latest_per_key(contacts, CRM_CONTACTS.key, recency=()))
+    cards = latest_per_key(contacts, CRM_CONTACTS.key, recency=())
+    joined = lookup(newest, cards, CRM_CONTACTS.key, spread_by=CRM_BUYS.key, key_source=buys)
+    return _in_lead_order(joined, buys)
 
 
 def newest_touches(touches: DataFrame) -> DataFrame:
     """The newest version of each keyed row in ``changed_touches``."""
     return latest_per_key(touches.dropna(subset=CRM_UTM.key), CRM_UTM.key, TOUCH_TIMES)
+
+
+def _in_lead_order(joined: DataFrame, buys: DataFrame) -> DataFrame:
+    """The columns of ``buys``, with those of the contact after ``contacts_id``."""
+    own = buys.columns
+    at = own.index("contacts_id") + 1
+    return joined.select(*own[:at], *(x for x in joined.columns if x not in own), *own[at:])

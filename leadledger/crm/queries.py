@@ -15,7 +15,8 @@ _EXPORTS = (CRM_BUYS, CRM_CONTACTS, CRM_UTM)
 def crm_leads_extract(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """The leads created or changed in the run's window, with local times and contact details."""
     buys, contacts = read_tables(spark, data_dir, CRM_BUYS, CRM_CONTACTS)
-    return with_contacts(changed_buys(buys, run), contacts)
+    # Exact copies differ only in their place in the file.
+    return with_contacts(changed_buys(buys, run), contacts, spread_by=["_metadata.row_index"])
 
 
 def crm_touches_extract(

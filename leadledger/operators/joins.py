@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from leadledger.functions.aggregates import sums
 from leadledger.operators.sizes import broadcast_limit, input_bytes
 
-# A key is split if it shows this often in a sample of this size: about 2,000 rows in all.
-_SAMPLE_FRACTION = 0.01
+# Frequent keys are sought in about this much of the input, within these limits on its share.
+_SAMPLE_BYTES = 100 << 20
+_MIN_SAMPLE_SHARE, _MAX_SAMPLE_SHARE = 1e-6, 0.01
+
+# A key is split if the sample has this many rows of it.
 _HOT_SAMPLE_ROWS = 20
 _MAX_HOT_KEYS = 1_000
 _MIN_SALTS = 64
@@ -36,14 +39,14 @@ def lookup(
 
     Frequent keys are found in a sample of ``key_source``, by default ``rows``; pass something
     cheaper with about the same keys if there is one. The sample only affects speed, and the salt is
-    a function of the row, so a retried task sends each row where it went before.
+    a function of the row, so a retried task sends each row where it went before. Any frequent key
+    beyond the first thousand is left to adaptive execution, as both sides are now freshly shuffled.
     """
-    spark = rows.sparkSession
-    if input_bytes(table) <= broadcast_limit(spark):
+    if _fits_broadcast(table):
         return rows.join(table, list(keys), how)
 
     is_hot = _is_frequent(rows if key_source is None else key_source, keys)
-    salts = max(_MIN_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parts = F.when(is_hot, salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -66,10 +69,37 @@ def lookup_small(
     return lookup(rows, table, keys, spread_by, how)
 
 
+def lookup_many(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left ``lookup`` in a table that may itself have very many rows for some keys.
+
+    For those keys the two sides change roles, so both need the columns ``spread_by``.
+    """
+    if _fits_broadcast(table):
+        return rows.join(table, list(keys), "left")
+    is_crowded = _is_frequent(table, keys)
+    crowds, their_rows = table.where(is_crowded), rows.where(is_crowded)
+    return stack(
+        [
+            lookup(rows.where(~is_crowded), table.where(~is_crowded), keys, spread_by),
+            lookup(crowds, their_rows, keys, spread_by, "inner"),
+            # A null key finds no partner, nor does one that only shares a frequent key's hash.
+            lookup(their_rows, crowds.select(*keys).distinct(), keys, spread_by, "left_anti"),
+        ]
+    )
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return input_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
 def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys that are most frequent in ``rows``."""
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = rows.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.expr(fingerprint)).count()
+    wanted_share = _SAMPLE_BYTES / max(input_bytes(rows), 1)
+    share = min(max(wanted_share, _MIN_SAMPLE_SHARE), _MAX_SAMPLE_SHARE)
+    counts = rows.sample(share, seed=0).groupBy(F.expr(fingerprint)).count()
     frequent = counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).orderBy(F.desc("count"))
     found = ", ".join(f"{row[0]}L" for row in frequent.take(_MAX_HOT_KEYS))
     return F.expr(f"{fingerprint} IN ({found})" if found else "false")

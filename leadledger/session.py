@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 # Results do not depend on these settings; they only make the jobs faster.
 _SETTINGS = {
+    # The tables compress so well that even a small piece of one is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

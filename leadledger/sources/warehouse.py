@@ -33,6 +33,9 @@ from leadledger.sources.scratch import scratch_path
 # Below this much input, a directory per partition would only yield tiny files.
 PARTITIONING_BYTES = 1 << 30
 
+# A table in more folders than this is better written anew than changed in part.
+MAX_FRAGMENTS = 64
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -46,6 +49,10 @@ class Snapshot:
         """The number of the commit that last changed the table; 0 if it does not exist."""
         return self.commit.state_of(table).version
 
+    def fragments(self, table: Table) -> int:
+        """The number of folders, each a scan of its own, that the table is spread over."""
+        return len(self.commit.state_of(table).folders)
+
     def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
         """The table as written, or some of its partitions. One never written reads as empty."""
         state = self.commit.state_of(table)
@@ -123,7 +130,9 @@ class Warehouse:
         return Staged(table, path, listed, base_version)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Staged:
-        """Write rows that are to be added to a table."""
+        """Write rows that are to be added to a table. Now and then this rewrites it whole."""
+        if self.snapshot().fragments(table) >= MAX_FRAGMENTS:
+            return self.stage(table, stack([self.read(table), rows]))
         return self.stage(table, rows, partitions=())
 
     def stage_from(self, source: Table, table: Table) -> Staged:

@@ -3,8 +3,6 @@
 Neither job sets a watermark: CRM rows are entered days late, and none may be dropped for it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadledger.attribution.leads import resolve_campaigns
 from leadledger.attribution.status import classify_leads, is_live
 from leadledger.attribution.touches import best_touches, parse_tags, tagged_campaigns
-from leadledger.functions.aggregates import totals
+from leadledger.functions.aggregates import maxima, totals
 from leadledger.functions.numbers import ratio, total_with_vat
 from leadledger.functions.times import hour_start
 from leadledger.operators.joins import stack
@@ -48,6 +46,17 @@ HOURLY_TAGGING = Table(
     key=("hour_start",),
     partition="touch_date",
 )
+TAGGING_BY_TOUCH = Table(
+    "tagging_by_touch",
+    {
+        **HOURLY_TAGGING.pick("touch_date", "hour_start"),
+        "id": "bigint",
+        "is_ad": "boolean",
+        "is_tagged": "boolean",
+    },
+    key=("hour_start", "id"),
+    partition="touch_date",
+)
 
 
 def cabinet_totals(
@@ -77,7 +86,15 @@ def cabinet_totals(
     sums = stack(events).groupBy(*CABINET_DAY).agg(*measures)
     gross = total_with_vat(F.col("cost"), rules.vat_factor)
     rows = sums.withColumns({"cost_with_vat": gross, "cpl": ratio(gross, "total_leads")})
-    return _upsert_totals(rows, warehouse, LIVE_CABINET_TOTALS)
+
+    def stage_batch(updates: DataFrame) -> list[Staged]:
+        days = partitions_of(updates, "stat_date")
+        stored = warehouse.read(LIVE_CABINET_TOTALS, days)
+        same_key = [stored[name].eqNullSafe(updates[name]) for name in CABINET_DAY]
+        unchanged = stored.join(updates, same_key, "left_anti")
+        return [warehouse.stage(LIVE_CABINET_TOTALS, stack([unchanged, updates]), days)]
+
+    return into_warehouse(rows, warehouse, "cabinet_totals", stage_batch)
 
 
 def tagging_monitor(
@@ -85,36 +102,35 @@ def tagging_monitor(
 ) -> DataStreamWriter:
     """Keep ``hourly_tagging`` current: how many of each hour's ad touches lack a campaign id.
 
-    A touch can come in several versions, and a later one may supply the id. So each version states
-    what it proves about its touch, each statement is let through once, and the counts only ever
-    grow. Untagged touches are the ad touches less those proved tagged.
+    A touch can come in many copies and versions, and a later one may supply the id. What is known
+    of each is kept in ``tagging_by_touch``, from which the days in a batch are counted again.
+    Streaming de-duplication would send all copies of a touch to one task; this merges them first.
     """
     is_ad = F.col("is_candidate")
-    is_tagged = is_ad & F.isnotnull("parsed_campaign_id")
-    proves = F.array(F.lit("seen"), F.when(is_ad, "ad"), F.when(is_tagged, "tagged"))
-    statements = (
-        parse_tags(touches.dropna(subset=["id", "date_added"]), rules)
-        .select(hour_start("date_added").alias("hour_start"), "id", F.explode(proves).alias("fact"))
-        .dropna(subset="fact")
-        .dropDuplicates()
-    )
-    seen, ads, tagged = (F.count_if(F.col("fact") == fact) for fact in ("seen", "ad", "tagged"))
-    hours = statements.groupBy("hour_start").agg(
-        seen.alias("touches"), ads.alias("ad_touches"), (ads - tagged).alias("untagged_touches")
+    evidence = parse_tags(touches.dropna(subset=["id", "date_added"]), rules).withColumns(
+        {
+            "touch_date": F.to_date("date_added"),
+            "hour_start": hour_start("date_added"),
+            "is_ad": is_ad,
+            "is_tagged": is_ad & F.isnotnull("parsed_campaign_id"),
+        }
     )
-    dated = hours.withColumn("touch_date", F.to_date("hour_start"))
-    return _upsert_totals(dated, warehouse, HOURLY_TAGGING)
-
-
-def _upsert_totals(updates: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
-    stage_batch = partial(_stage_updates, warehouse, table)
-    return into_warehouse(table.conform(updates), warehouse, table.name, stage_batch)
 
+    def stage_batch(batch: DataFrame) -> list[Staged]:
+        days, hour = partitions_of(batch, "touch_date"), ("touch_date", "hour_start")
+        versions = stack([warehouse.read(TAGGING_BY_TOUCH, days), batch])
+        merged = versions.groupBy(*hour, "id").agg(*maxima("is_ad", "is_tagged"))
+        known = warehouse.stage(TAGGING_BY_TOUCH, merged, days)
+        hours = (
+            warehouse.read_staged(known)
+            .groupBy(*hour)
+            .agg(
+                F.count("*").alias("touches"),
+                F.count_if("is_ad").alias("ad_touches"),
+                F.count_if(F.col("is_ad") & ~F.col("is_tagged")).alias("untagged_touches"),
+            )
+        )
+        return [known, warehouse.stage(HOURLY_TAGGING, hours, days)]
 
-def _stage_updates(warehouse: Warehouse, table: Table, updates: DataFrame) -> list[Staged]:
-    """Put updated totals in place of the old ones, rewriting only their days. Keys may be null."""
-    days = partitions_of(updates, table.partition)
-    stored = warehouse.read(table, days)
-    same_key = [stored[name].eqNullSafe(updates[name]) for name in table.key]
-    unchanged = stored.join(updates, same_key, "left_anti")
-    return [warehouse.stage(table, stack([unchanged, updates]), days)]
+    stream = TAGGING_BY_TOUCH.conform(evidence)
+    return into_warehouse(stream, warehouse, "tagging_monitor", stage_batch)

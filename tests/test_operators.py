@@ -13,6 +13,7 @@ from leadledger.operators.chains import visits_and_success
 from leadledger.operators.components import component_roots
 from leadledger.operators.sequences import with_previous
 from leadledger.schemas import Table
+from leadledger.sources.scratch import materialize
 from tests.building import by_key, tuples, values
 from tests.comparing import assert_same_rows
 
@@ -40,6 +41,17 @@ def test_a_lookup_spreads_hot_keys_over_all_tasks(spark, skewed, configure):
     assert max(Counter(row[0] for row in placed.collect()).values()) < 30_000 / 5
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_key_that_is_hot_in_the_table_is_spread_too(spark, skewed, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = tuples(spark, "key bigint, id bigint", (1, -1), (5, -2), (6, -3), (None, -4))
+    left, right = (materialize(x, "side") for x in (rows, skewed.withColumnRenamed("id", "card")))
+    found = joins.lookup_many(left, right, ["key"], ["_metadata.row_index"])
+    placed = found.select("*", F.spark_partition_id()).collect()
+    assert_same_rows((row[:-1] for row in placed), left.join(right, "key", "left").collect())
+    assert max(Counter(row[-1] for row in placed).values()) < 10_000 / 3
+
+
 def test_an_oversized_list_is_not_broadcast(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     entries = tuples(spark, "key bigint, name string", (1, "a"))

@@ -88,6 +88,14 @@ def test_appending_keeps_rows_and_columns(spark, warehouse):
     assert values(warehouse.read(EVENTS)) == [(MON, 1, "mine"), (MON, 2, None)]
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("leadledger.sources.warehouse.MAX_FRAGMENTS", 2)
+    for n in range(3):
+        warehouse.publish(warehouse.stage_append(EVENTS, events(spark, (MON, n))))
+    assert values(warehouse.read(EVENTS), "n") == [0, 1, 2]
+    assert warehouse.snapshot().fragments(EVENTS) == 1
+
+
 def test_a_partial_change_cannot_change_a_type(spark, warehouse):
     warehouse.write(EVENTS, events(spark, (MON, 1)))
     as_text = replace(EVENTS, columns={"day": "date", "n": "string"})
