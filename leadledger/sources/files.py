@@ -22,6 +22,10 @@ class Folder:
         """The folder's absolute path, with its file system's scheme."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def create(self) -> None:
+        """Make the folder and its parents, where they are missing."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or by default the folder itself, exists."""
         return self._fs.exists(self._at(name))
