@@ -171,7 +171,8 @@ class _Lattice:
             best = np.full(high - low, -np.inf)
             np.maximum.at(best, nodes, paths)
             weights = np.exp(paths - best[nodes])
-            sums = np.bincount(nodes, weights)
+            # The best path alone weighs 1. A node inside a character has none, and stays at -inf.
+            sums = np.maximum(np.bincount(nodes, weights, high - low), 1)
             totals[low:high], chance[edges] = best + np.log(sums), weights / sums[nodes]
         # A node's last edge takes whatever rounding leaves over.
         chance[self.first_edge[1:][degrees > 0] - 1] = np.inf

@@ -125,13 +125,12 @@ def measure(texts: DataFrame, carried: list[str]) -> DataFrame:
 
 def _sorted_triples(words: Column) -> Column:
     """Each three-word window as "first second third position", sorted so equal ones meet."""
+
+    def triple(word: Column, at: Column) -> Column:
+        return F.concat_ws(" ", word, words[at + 1], words[at + 2], at.cast("string"))
+
     leading = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(
-        F.transform(
-            leading,
-            lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at.cast("string")),
-        )
-    )
+    return F.sort_array(F.transform(leading, triple))
 
 
 def _words_in_repeats(triples: Column) -> Column:

@@ -49,7 +49,7 @@ class Words:
         self.hashes = self._hash_words()
 
     def _hash_words(self) -> np.ndarray:
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        eights = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
         sizes = self.ends - self.starts
         hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
         long = np.flatnonzero(sizes > 8)
