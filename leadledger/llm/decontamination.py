@@ -25,12 +25,12 @@ from leadledger.llm.frames import (
     map_slices,
     pick,
     result_table,
-    step_table,
     texts_of,
+    working_space,
 )
 from leadledger.llm.words import Words
 from leadledger.operators.joins import lookup
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.sources.scratch import materialize
 
 _ASCII_SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -155,14 +155,14 @@ def _with_key(texts: DataFrame) -> DataFrame:
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -> DataFrame:
-    with short_lived_scratch():
+    with working_space(texts.sparkSession):
         item_seeds = map_slices(
             pick(benchmark, item_id="long", text="string").distinct(),
             partial(_item_seeds, method),
             f"item_id long, needed long, {_SEED_COLUMNS}",
             slice_bytes=1 << 16,
         )
-        item_seeds = step_table(item_seeds, "benchmark-seeds")
+        item_seeds = materialize(item_seeds, "benchmark-seeds")
         text_seeds = map_slices(
             texts.select(*TEXT_KEY, "text"),
             partial(_document_seeds, method, _SeedFilter.of(item_seeds)),
@@ -170,7 +170,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, method: SpacedSeeds) -> Da
             slice_bytes=1 << 18,
         )
         items = item_seeds.selectExpr("seed", "item_id", "needed", "context AS item_context")
-        hits = lookup(step_table(text_seeds, "document-seeds"), items, ["seed"], TEXT_KEY, "inner")
+        hits = lookup(materialize(text_seeds, "document-seeds"), items, ["seed"], TEXT_KEY, "inner")
         verified = map_slices(
             hits,
             partial(_verify_hits, method),

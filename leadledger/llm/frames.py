@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadledger.operators.columns import require_columns
-from leadledger.sources.scratch import materialize, scratch_path
+from leadledger.sources.scratch import scratch_path, short_lived_scratch
 
 # Identifies a text even where ids repeat: the id, and a hash of the text as its version.
 TEXT_KEY = ["doc_id", "version"]
@@ -123,25 +123,22 @@ def _slices(batch: pa.RecordBatch, slice_bytes: int) -> Iterator[pa.RecordBatch]
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """A block of steps that leaves nothing on disk but the tables of ``result_table``.
+
+    Each step's shuffle files are freed as soon as it ends, and its table when the block does.
+    """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        with short_lived_scratch():
+            yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def step_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """``materialize``, after which the shuffle files that led to the table are freed at once."""
-    with _freeing_shuffles(rows.sparkSession):
-        return materialize(rows, purpose)
-
-
 def result_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """A ``step_table`` that stays when the surrounding ``short_lived_scratch`` block ends."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    with _freeing_shuffles(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Like ``materialize``, but the table outlasts a ``working_space``."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

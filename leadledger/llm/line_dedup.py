@@ -8,10 +8,10 @@ occurrences go.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.frames import TEXT_KEY, as_documents, result_table, step_table, texts_of
+from leadledger.llm.frames import TEXT_KEY, as_documents, result_table, texts_of, working_space
 from leadledger.llm.words import SPACE_CLASS, WHITE_SPACE
 from leadledger.operators.joins import lookup
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.sources.scratch import materialize
 
 # 128 bits, since 64 would collide among the billions of windows in a large corpus.
 _WINDOW_KEY = ["high_hash", "low_hash"]
@@ -44,8 +44,8 @@ def drop_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 def _rewritten(texts: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one line")
-    with short_lived_scratch():
-        windows = step_table(_windows(texts, window), "line-windows")
+    with working_space(texts.sparkSession):
+        windows = materialize(_windows(texts, window), "line-windows")
         removals = result_table(_covered_lines(windows), "repeated-lines")
 
     lines, removed = F.col("lines"), F.col("removed")

@@ -22,14 +22,14 @@ from leadledger.llm.frames import (
     as_documents,
     map_slices,
     result_table,
-    step_table,
     texts_of,
+    working_space,
 )
 from leadledger.llm.minhash import VALUE_TYPE, MinHash
 from leadledger.operators.components import component_roots
 from leadledger.operators.joins import lookup
 from leadledger.operators.ranking import first_per_key
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.sources.scratch import materialize
 
 _SET_KEY = ["set_high", "set_low"]
 _PAIRS = "one long, other long"
@@ -66,8 +66,8 @@ def drop_near_duplicates(
 
 
 def _grouped(texts: DataFrame, method: MinHash, block_size: int) -> DataFrame:
-    with short_lived_scratch():
-        sketches = step_table(_sketches(texts, method), "minhash-sketches")
+    with working_space(texts.sparkSession):
+        sketches = materialize(_sketches(texts, method), "minhash-sketches")
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         roots = _roots(linkable, texts, method, block_size)
         labelled = _with_component(sketches.select(*TEXT_KEY, "n_shingles"), roots)
@@ -77,21 +77,21 @@ def _grouped(texts: DataFrame, method: MinHash, block_size: int) -> DataFrame:
 
 def _roots(sketches: DataFrame, texts: DataFrame, method: MinHash, block_size: int) -> DataFrame:
     """``node`` and ``root`` for every document that is not the smallest of its group."""
-    distinct = step_table(first_per_key(sketches, _SET_KEY, ["doc_id"]), "distinct-sets")
+    distinct = materialize(first_per_key(sketches, _SET_KEY, ["doc_id"]), "distinct-sets")
     firsts = distinct.select(*_SET_KEY, F.col("doc_id").alias("one"))
     copies = lookup(sketches, firsts, _SET_KEY, ["doc_id"], "inner").select("one", "doc_id")
 
     signatures = distinct.select("doc_id", "signature")
-    members = step_table(_bucket_members(signatures, method), "bucket-members")
+    members = materialize(_bucket_members(signatures, method), "bucket-members")
     involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    involved = step_table(involved.select("doc_id", "text").distinct(), "candidate-texts")
+    involved = materialize(involved.select("doc_id", "text").distinct(), "candidate-texts")
 
     followers = members.where("doc_id != head")
     to_heads = _verified(_head_survivors(followers, signatures, method), involved, method)
     roots = component_roots(to_heads.union(copies), "one", "other")
 
     tiles = _tiles(_with_component(followers.where("size > 2"), roots), signatures, block_size)
-    survivors = step_table(map_slices(tiles, partial(_prune_tiles, method), _PAIRS), "survivors")
+    survivors = materialize(map_slices(tiles, partial(_prune_tiles, method), _PAIRS), "survivors")
     if survivors.isEmpty():
         return roots
     known = roots.select("root", "node")
@@ -158,9 +158,9 @@ def _head_survivors(followers: DataFrame, signatures: DataFrame, method: MinHash
         passed = method.survivors(both, rows, rows + len(batch))
         return {side: batch[side].take(passed) for side in ("one", "other")}
 
-    pairs = step_table(followers.selectExpr("head AS one", "doc_id AS other").distinct(), "pairs")
+    pairs = materialize(followers.selectExpr("head AS one", "doc_id AS other").distinct(), "pairs")
     signed = _with_both_sides(pairs, signatures, "signature")
-    return step_table(map_slices(signed, prune_pairs, _PAIRS), "survivors")
+    return materialize(map_slices(signed, prune_pairs, _PAIRS), "survivors")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -198,7 +198,7 @@ def _tiles(members: DataFrame, signatures: DataFrame, block_size: int) -> DataFr
     block = F.when(is_main, rest_blocks + F.pmod(draw, main_blocks))
     partners = F.when(is_main, rest_blocks).otherwise(rest_blocks + main_blocks)
     return (
-        lookup(members, step_table(unsettled, "open-buckets"), bucket, ["doc_id"], "inner")
+        lookup(members, materialize(unsettled, "open-buckets"), bucket, ["doc_id"], "inner")
         .join(signatures, "doc_id")
         .withColumn("block", block.otherwise(F.pmod(draw, rest_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))

@@ -26,10 +26,10 @@ from leadledger.llm.arrays import (
     owners_of,
     sums_within,
 )
-from leadledger.llm.frames import map_slices, pick, step_table
+from leadledger.llm.frames import map_slices, pick, working_space
 from leadledger.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from leadledger.llm.words import FUNCTION_WORDS, Words
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.sources.scratch import materialize
 
 LABELLERS = (
     "bare_words",
@@ -89,16 +89,16 @@ def train_quality_classifier(
     every text the prior share of good documents.
     """
     texts = pick(documents, doc_id="long", text="string")
-    with short_lived_scratch():
+    with working_space(texts.sparkSession):
         votes = map_slices(texts.select("text"), _label_texts, _VOTES)
-        votes = step_table(votes.select("votes.*"), "weak-labels")
+        votes = materialize(votes.select("votes.*"), "weak-labels")
         label_model = fit_label_model(votes)
 
         draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(votes.count(), 1)))
         schema = StructType.fromDDL(f"draw long, {_VOTES}").add("features", VectorUDT())
         sample = texts.select("text", draw.alias("draw")).where(F.col("draw") < max_training_rows)
         examples = map_slices(sample, partial(_examples, n_features), schema)
-        examples = _at_most(step_table(examples, "examples"), max_training_rows)
+        examples = _at_most(materialize(examples, "examples"), max_training_rows)
         if examples.isEmpty():
             share = label_model.good_share
             return QualityClassifier(np.zeros(n_features), np.log(share / (1 - share)), label_model)

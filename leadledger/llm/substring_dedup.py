@@ -32,10 +32,10 @@ from leadledger.llm.arrays import (
     ranges,
     sums_within,
 )
-from leadledger.llm.frames import TEXT_KEY, map_slices, result_table, step_table, texts_of
+from leadledger.llm.frames import TEXT_KEY, map_slices, result_table, texts_of, working_space
 from leadledger.llm.words import Words
 from leadledger.operators.joins import lookup
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -90,9 +90,9 @@ def dedup_substrings(documents: DataFrame, window: int = 50, anchor_words: int =
     if not 1 <= anchor_words <= window:
         raise ValueError("an anchor must have at least one word and fit into a window")
     texts = texts_of(documents).select(*TEXT_KEY, "text")
-    with short_lived_scratch():
-        excerpts = step_table(_seeds(texts, Winnowing(window, anchor_words)), "seed-excerpts")
-        matches = step_table(_extended(excerpts, window), "seed-matches")
+    with working_space(texts.sparkSession):
+        excerpts = materialize(_seeds(texts, Winnowing(window, anchor_words)), "seed-excerpts")
+        matches = materialize(_extended(excerpts, window), "seed-matches")
         spans = result_table(_repeated_spans(matches, window), "repeated-spans")
     return map_slices(
         texts.join(spans, TEXT_KEY, "left"),
@@ -109,7 +109,7 @@ def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         partial(_list_anchors, winnowing),
         "doc_id long, version long, anchor long",
     )
-    holders = step_table(holders, "anchors")
+    holders = materialize(holders, "anchors")
     shared = (
         holders.groupBy("anchor")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -121,7 +121,7 @@ def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         .agg(F.collect_set(F.struct("anchor", "first_id")).alias("seeds"))
     )
     return map_slices(
-        texts.join(step_table(seeds, "seeds"), TEXT_KEY),
+        texts.join(materialize(seeds, "seeds"), TEXT_KEY),
         partial(_cut_excerpts, winnowing),
         "doc_id long, version long, anchor long, first_id long, "
         "starts array<long>, lead long, excerpt string",

@@ -16,8 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.frames import pick, step_table
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.llm.frames import pick, working_space
+from leadledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -52,10 +52,10 @@ def train_url_model(
     with ``ValueError`` unless both verdicts are present.
     """
     usable = pick(labelled, url="string", blocked="boolean").dropna()
-    with short_lived_scratch():
+    with working_space(usable.sparkSession):
         examples = _with_features(_with_host_and_path(usable), gram_sizes, n_features)
         examples = examples.select("features", F.col("blocked").cast("double").alias("label"))
-        examples = step_table(examples, "url-examples")
+        examples = materialize(examples, "url-examples")
         if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("the labelled URLs must include blocked and allowed ones")
         return UrlModel(LogisticRegression(regParam=penalty, maxIter=25).fit(examples), gram_sizes)

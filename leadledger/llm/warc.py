@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.llm.frames import map_rows, pick, result_table, step_table
+from leadledger.llm.frames import map_rows, pick, result_table, working_space
 from leadledger.llm.warc_files import (
     GZIP,
     RECORD_END,
@@ -37,7 +37,7 @@ from leadledger.llm.warc_files import (
 from leadledger.operators.joins import lookup, stack
 from leadledger.operators.ranking import latest_per_key
 from leadledger.sources.files import Folder
-from leadledger.sources.scratch import short_lived_scratch
+from leadledger.sources.scratch import materialize
 
 INDEX_SUFFIX = ".index.jsonl"
 
@@ -76,15 +76,15 @@ def write_archives(
         .select("page_id", "url", payload.alias("payload"))
         .withColumns({"size": F.length("payload"), "digest": F.sha1("payload")})
     )
-    with short_lived_scratch():
-        digests = step_table(digested.select("digest", "size", "page_id"), "payload-digests")
+    with working_space(pages.sparkSession):
+        digests = materialize(digested.select("digest", "size", "page_id"), "payload-digests")
         repeated = (
             digests.where(F.col("size") >= min_revisit_bytes)
             .groupBy("digest")
             .agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        originals = step_table(repeated.drop("copies"), "repeated-payloads")
+        originals = materialize(repeated.drop("copies"), "repeated-payloads")
         original = F.col("original_id")
         is_revisit = original.isNotNull() & ~original.eqNullSafe(F.col("page_id"))
         records = lookup(digested, originals, ["digest"], ["page_id"], key_source=digests).select(
