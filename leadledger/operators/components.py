@@ -17,10 +17,16 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     edges = materialize(edges.distinct(), "edges")
-    while True:
+    while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges), edges), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("node", "parent AS root")
+    return edges.withColumnRenamed("parent", "root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    roles = ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS is_inner"))
+    return roles.where("is_inner").count() == 0
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -30,17 +36,12 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node on its parent's least parent."""
     above = _least_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, above, ["parent"], spread_by=["node"]).selectExpr(
-        "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
-    )
+    joined = lookup(edges, above, ["parent"], spread_by=["node"])
+    return joined.selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame, key_source: DataFrame) -> DataFrame:
     """Leave each node its least parent only, and hang its other parents on that one."""
-    is_extra = F.col("parent") != F.col("least")
-    lower_end = F.when(is_extra, F.col("parent")).otherwise(F.col("node"))
-    return (
-        lookup(edges, _least_parents(edges), ["node"], ["parent"], "inner", key_source)
-        .groupBy(lower_end.alias("node"), F.col("least").alias("parent"))
-        .agg(F.bool_or(F.col("moved") | is_extra).alias("moved"))
-    )
+    joined = lookup(edges, _least_parents(edges), ["node"], ["parent"], "inner", key_source)
+    moved = joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return moved.distinct()
