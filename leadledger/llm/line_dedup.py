@@ -83,7 +83,9 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     return (
         texts.where(F.col("doc_id").isNotNull())
         .select(*TEXT_KEY, filled.alias("lines"))
-        .select(*TEXT_KEY, F.size(lines).alias("n_filled"), F.posexplode(runs).alias("rank", "run"))
+        # Counted beforehand, or every window would carry a copy of all lines.
+        .withColumn("n_filled", F.size(lines))
+        .select(*TEXT_KEY, "n_filled", F.posexplode(runs).alias("rank", "run"))
         .where(F.size(run) == window)
         .select(
             *TEXT_KEY,
