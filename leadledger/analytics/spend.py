@@ -9,10 +9,11 @@ from leadledger.functions.aggregates import totals
 from leadledger.functions.numbers import or_zero, ratio, total_with_vat
 from leadledger.functions.times import by_day, month_start
 from leadledger.marts.dashboard import RATIOS
-from leadledger.operators.joins import lookup
+from leadledger.operators.joins import lookup_small
 from leadledger.operators.ranking import top_per_key
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.schemas import MONEY_TOTAL
+from leadledger.sources.scratch import materialize
 
 
 def campaign_trends(campaign_mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,10 +53,11 @@ def rate_placements(
         *totals("impressions", "clicks", "bounces"), _gross_cost(rules).alias("cost_with_vat")
     )
     cabinets = placements.groupBy("cabinet_id").agg(_gross_cost(rules).alias("cabinet_cost"))
+    cabinets = materialize(cabinets, "cabinet-costs")
     clicks, limit = F.col("clicks"), max_bounce_rate
     mostly_bounces = F.col("bounces") * limit.denominator > clicks * limit.numerator
     should_block = (F.col("cost_with_vat") > min_cost) & (clicks >= min_clicks) & mostly_bounces
-    return lookup(sums, cabinets, ["cabinet_id"], ["placement"], key_source=placements).select(
+    return lookup_small(sums, cabinets, ["cabinet_id"], ["placement"]).select(
         *sums.columns,
         *_click_ratios(),
         ratio("bounces", "clicks").alias("bounce_rate"),

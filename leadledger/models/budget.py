@@ -25,18 +25,16 @@ _MERIT_STEP = 0.01
 _BISECTIONS = 60
 
 
-def campaign_yields(
-    campaign_mart: DataFrame, as_of: date, budget_days: int = 30, history_days: int = 90
-) -> DataFrame:
+def campaign_yields(campaign_mart: DataFrame, as_of: date, budget_days: int = 30) -> DataFrame:
     """Each active campaign's ``current_budget`` and its smoothed target leads per unit of money.
 
-    The budget is its net spend over ``budget_days``; the yield is measured over ``history_days``.
+    The budget is its net spend over ``budget_days``; the yield is measured over all its history.
     """
     day = F.col("stat_date")
     is_current = day > as_of - timedelta(days=budget_days)
     latest_name = F.max_by("campaign_name", F.when(F.isnotnull("campaign_name"), day))
     records = (
-        campaign_mart.where((day > as_of - timedelta(days=history_days)) & (day <= as_of))
+        campaign_mart.where(day <= as_of)
         .groupBy("cabinet_id", "campaign_id")
         .agg(
             latest_name.alias("campaign_name"),

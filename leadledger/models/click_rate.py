@@ -3,7 +3,7 @@
 The estimate starts from the rate of the campaign type on that device. It is then corrected by how
 the campaign, the ad group and the criterion have done against that start, each level pulled towards
 the one above it until it has clicks enough to speak for itself (empirical Bayes). Anything new
-simply inherits from the level above. Training is one pass over the fact.
+simply inherits from the level above. Training aggregates the fact once.
 """
 
 from datetime import date
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from leadledger.functions.aggregates import totals
 from leadledger.functions.numbers import or_zero
 from leadledger.models.evaluation import HeldOut, as_probability, evaluate, log_loss
-from leadledger.operators.joins import lookup
+from leadledger.operators.joins import lookup, lookup_small
 from leadledger.schemas import AD_CRITERION_DAILY
 from leadledger.sources.scratch import materialize
 
 _CONTEXT = ("campaign_type", "device")
 _HIERARCHY = ("campaign_id", "ad_group_id", "criterion_id")
+_SCORED_COLUMNS = (*AD_CRITERION_DAILY.key, "campaign_type", "impressions", "clicks")
 
 # For each level of the hierarchy, the clicks that the estimate from above counts for.
 _PRIOR_CLICKS = (2.0, 30.0, 15.0)
@@ -27,8 +28,9 @@ _PRIOR_CLICKS = (2.0, 30.0, 15.0)
 # The impressions that the overall rate counts for in the rate of a context.
 _PRIOR_IMPRESSIONS = 1_000.0
 
-# No single row counts for more impressions than this, so one glitch cannot swamp all other days.
-_ROW_EVIDENCE = 50_000.0
+# The impressions of one day are not independent trials, so a row's weight grows ever more slowly.
+# It is halved at this multiple of this quantile of the training rows' impressions.
+_HALF_WEIGHT_MULTIPLE, _HALF_WEIGHT_QUANTILE = 4, 0.95
 
 
 def expected_click_rates(detail: DataFrame, first_scored_day: date) -> HeldOut:
@@ -39,7 +41,8 @@ def expected_click_rates(detail: DataFrame, first_scored_day: date) -> HeldOut:
     cells = materialize(_evidence(usable.where(is_training)), "click-evidence")
     total = cells.agg(*totals("clicks", "impressions", "hits", "trials")).first()
 
-    scored = _score(usable.where(~is_training), cells, (total.hits + 1) / (total.trials + 2))
+    later = usable.where(~is_training).select(*_SCORED_COLUMNS)
+    scored = _score(materialize(later, "scored-rows"), cells, (total.hits + 1) / (total.trials + 2))
     rates = scored.select(*AD_CRITERION_DAILY.key, impressions, clicks, "expected_ctr")
     plain_rate = F.lit(total.clicks / total.impressions if total.impressions else 0.5)
     losses = (log_loss(clicks, impressions, p) for p in (F.col("expected_ctr"), plain_rate))
@@ -48,7 +51,8 @@ def expected_click_rates(detail: DataFrame, first_scored_day: date) -> HeldOut:
 
 def _evidence(training: DataFrame) -> DataFrame:
     """Clicks and impressions per criterion and context, and the same weighted: hits and trials."""
-    weight = 1 / (1 + F.col("impressions") / _ROW_EVIDENCE)
+    (large,) = training.approxQuantile("impressions", [_HALF_WEIGHT_QUANTILE], 1e-4) or [1.0]
+    weight = 1 / (1 + F.col("impressions") / (_HALF_WEIGHT_MULTIPLE * large))
     weighted = {"hits": F.col("clicks") * weight, "trials": F.col("impressions") * weight}
     cells = training.withColumns(weighted).groupBy(*_HIERARCHY, *_CONTEXT)
     return cells.agg(*totals("clicks", "impressions", *weighted))
@@ -59,9 +63,9 @@ def _score(rows: DataFrame, cells: DataFrame, overall_rate: float) -> DataFrame:
     hits, trials = F.sum("hits"), F.sum("trials")
     rate = (hits + overall_rate * _PRIOR_IMPRESSIONS) / (trials + _PRIOR_IMPRESSIONS)
     contexts = materialize(cells.groupBy(*_CONTEXT).agg(rate.alias("rate")), "context-rates")
-    rated_cells = lookup(cells, contexts, _CONTEXT, spread_by=_HIERARCHY)
+    rated_cells = lookup_small(cells, contexts, _CONTEXT, spread_by=_HIERARCHY)
 
-    scored = lookup(rows, contexts, _CONTEXT, spread_by=AD_CRITERION_DAILY.key)
+    scored = lookup_small(rows, contexts, _CONTEXT, spread_by=AD_CRITERION_DAILY.key)
     correction = F.lit(1.0)
     for depth, prior in enumerate(_PRIOR_CLICKS, start=1):
         level, seen, due = _HIERARCHY[:depth], f"seen_{depth}", f"due_{depth}"

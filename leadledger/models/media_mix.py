@@ -20,9 +20,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.attribution.leads import leads_with_best_touch
 from leadledger.attribution.projects import match_projects
 from leadledger.attribution.status import classify_leads, is_live
+from leadledger.attribution.touches import best_touches, parse_tags
 from leadledger.functions.aggregates import sums, totals
 from leadledger.functions.numbers import or_zero, ratio
 from leadledger.functions.times import by_day, each_day
@@ -42,10 +42,6 @@ UNKNOWN_TYPE = "(unknown type)"
 DECAYS = (0.0, 0.15, 0.3, 0.5, 0.75)
 HALF_SATURATIONS = (1.0, 3.0, 10.0)
 
-# If there are more campaign types than this, the smallest share the last effect.
-MAX_EFFECTS = 8
-
-_MEMORY_DAYS = 21
 _FOLDS = 4
 _CANDIDATE = ("decay", "half_saturation")
 
@@ -57,12 +53,19 @@ def daily_demand(
     project_map: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Live leads per cabinet and day: ad leads as attributed, others by their project key."""
-    touched = leads_with_best_touch(classify_leads(leads, rules), touches, rules)
-    unpaid = match_projects(touched.where("NOT is_candidate"), project_map)
+    """All live leads per cabinet and day: ad leads as attributed, others by their project key.
+
+    A lead without a touch, or with nothing that points to a cabinet, counts under a null one.
+    """
+    best = parse_tags(use_all_cores(best_touches(touches, rules)), rules)
+    is_unpaid = F.expr("is_candidate IS NOT TRUE")
+    origins = match_projects(best, project_map, {"unpaid_project": is_unpaid}).selectExpr(
+        "estate_buy_id AS buy_id", "is_candidate", "unpaid_project.cabinet_id"
+    )
+    unpaid = classify_leads(leads, rules).join(origins, "buy_id", "left").where(is_unpaid)
     placed = stack(
-        rows.where(is_live(rules)).selectExpr("lead_date AS stat_date", cabinet)
-        for rows, cabinet in ((attributed, "cabinet_id"), (unpaid, "project.cabinet_id"))
+        rows.where(is_live(rules)).selectExpr("lead_date AS stat_date", "cabinet_id")
+        for rows in (attributed, unpaid)
     )
     return placed.groupBy(*CABINET_DAY).agg(F.count("*").alias("leads"))
 
@@ -76,10 +79,10 @@ def fit_media_mix(spend: DataFrame, demand: DataFrame) -> DataFrame:
     days = _cabinet_days(spend, demand)
     paid = days.dropna(subset="campaign_type")
     types = paid.groupBy("campaign_type").agg(*sums("cost"))
-    largest = types.orderBy(F.desc("cost"), "campaign_type").take(MAX_EFFECTS)
-    effects = max(len(largest), 1)
-    names = F.lit([row.campaign_type for row in largest]).cast("array<string>")
-    effect = F.pmod(F.array_position(names, F.col("campaign_type")) - 1, effects).cast("int")
+    # The types are the ad platform's products, a list that does not grow with the data.
+    listed = sorted(row[0] for row in types.select("campaign_type").collect())
+    effects, names = max(len(listed), 1), F.lit(listed).cast("array<string>")
+    effect = (F.array_position(names, F.col("campaign_type")) - 1).cast("int")
 
     period = [F.lit(day).cast("date") for day in paid.agg(*_extremes("stat_date")).first()]
     observed = days.where(F.col("stat_date").between(*period)).withColumn("effect", effect)
@@ -131,16 +134,16 @@ def _terms(days: DataFrame, effects: int) -> DataFrame:
     spends = (F.expr(f"sum(if(effect = {i}, cost, 0)) AS spend_{i}") for i in range(effects))
     panel = days.groupBy(*CABINET_DAY).agg(or_zero(F.sum("leads")).alias("leads"), *spends)
     cabinet = Window.partitionBy("cabinet_id")
-    memory = by_day("stat_date", "cabinet_id").rowsBetween(1 - _MEMORY_DAYS, 0)
+    memory = by_day("stat_date", "cabinet_id").rowsBetween(Window.unboundedPreceding, 0)
     history = {"level": F.avg("leads").over(cabinet)}
     carried, pressure = {}, {f"term_{effects}": F.col("leads")}
     for i in range(effects):
         history[f"usual_{i}"] = F.avg(F.nullifzero(f"spend_{i}")).over(cabinet)
-        history[f"recent_{i}"] = F.collect_list(f"spend_{i}").over(memory)
+        history[f"so_far_{i}"] = F.collect_list(f"spend_{i}").over(memory)
         # Both steps are scaled so that steady usual spend stays as it is.
         carried[f"carried_{i}"] = F.expr(
-            f"aggregate(recent_{i}, 0D, (older, cost) -> older * decay + cost)"
-            f" * (1 - decay) / (1 - pow(decay, size(recent_{i})))"
+            f"aggregate(so_far_{i}, 0D, (older, cost) -> older * decay + cost)"
+            f" * (1 - decay) / (1 - pow(decay, size(so_far_{i})))"
         )
         pressure[f"term_{i}"] = F.expr(
             f"coalesce(usual_{i} * carried_{i} * (1 + half_saturation)"

@@ -79,4 +79,10 @@ def budget_reallocation(
     """Next month's budget per campaign, within each cabinet's current total."""
     used = (*CAMPAIGN_DAY, "campaign_name", "cost", "total_leads", "lead")
     mart = materialize(stored_campaign_mart(spark, data_dir).select(*used), "campaign-days")
-    return reallocate(campaign_yields(mart, as_of), spend_elasticity(mart))
+    elasticity = spend_elasticity(mart)
+    return reallocate(campaign_yields(mart, as_of), elasticity.value).withColumns(
+        {
+            "elasticity_basis": F.lit(elasticity.basis),
+            "estimated_elasticity": F.lit(elasticity.estimate).cast("double"),
+        }
+    )

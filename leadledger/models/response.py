@@ -1,6 +1,7 @@
 """How the number of leads responds to spend."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,18 @@ DEFAULT_ELASTICITY = 0.6
 ELASTICITY_RANGE = (0.2, 0.8)
 
 
+class Elasticity(NamedTuple):
+    """The ``value`` to plan with, and its ``basis``.
+
+    That is 'estimated', 'clamped' where the ``estimate`` lay outside the range that is believed, or
+    'assumed' where there was none.
+    """
+
+    value: float
+    basis: str
+    estimate: float | None
+
+
 def response_lines(campaign_mart: DataFrame) -> DataFrame:
     """Per cabinet, the least-squares line of a day's leads on its net spend in thousands."""
     days = (
@@ -30,7 +43,7 @@ def response_lines(campaign_mart: DataFrame) -> DataFrame:
     )
 
 
-def spend_elasticity(campaign_mart: DataFrame) -> float:
+def spend_elasticity(campaign_mart: DataFrame) -> Elasticity:
     """The exponent e in leads ∝ spendᵉ, pooled over all campaigns.
 
     Each campaign's dearer half of its paid days is set against its own cheaper half, so that
@@ -43,8 +56,9 @@ def spend_elasticity(campaign_mart: DataFrame) -> float:
     sums = paid.where("half <> 0").groupBy("half").agg(*totals("cost", "total_leads"))
     halves = sorted(sums.where("total_leads > 0").collect())
     if len(halves) < 2 or halves[0].cost == halves[1].cost:
-        return DEFAULT_ELASTICITY
+        return Elasticity(DEFAULT_ELASTICITY, "assumed", None)
     cheap, dear = halves
     estimate = math.log(dear.total_leads / cheap.total_leads) / math.log(dear.cost / cheap.cost)
     lowest, highest = ELASTICITY_RANGE
-    return min(max(estimate, lowest), highest)
+    value = min(max(estimate, lowest), highest)
+    return Elasticity(value, "estimated" if value == estimate else "clamped", estimate)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadledger.attribution.queries import stored_attribution
+from leadledger.attribution.status import classify_leads, is_live
 from leadledger.models import queries
 from leadledger.models.budget import campaign_yields, reallocate
 from leadledger.models.cabinet_suggestion import suggest_cabinets
@@ -180,8 +181,17 @@ def test_response_lines_are_null_where_they_are_undefined(spark):
 
 def test_elasticity_comes_from_within_campaigns(spark):
     square_roots = {("a", "1"): [(100, 10), (400, 20)], ("a", "2"): [(10_000, 3), (40_000, 6)]}
-    assert spend_elasticity(mart_days(spark, square_roots)) == pytest.approx(0.5)
-    assert spend_elasticity(mart_days(spark, {})) == DEFAULT_ELASTICITY
+    assert spend_elasticity(mart_days(spark, square_roots)) == (0.5, "estimated", 0.5)
+    assert spend_elasticity(mart_days(spark, {})) == (DEFAULT_ELASTICITY, "assumed", None)
+    proportional = {("a", "1"): [(100, 10), (400, 40)]}
+    assert spend_elasticity(mart_days(spark, proportional)) == (0.8, "clamped", 1)
+
+
+def test_a_campaign_s_yield_rests_on_all_its_history(spark):
+    idle = [(0, 0)] * 150
+    series = {("cab", "proven"): [(100, 0), *idle, (100, 50)], ("cab", "new"): [(100, 0)]}
+    yields = by_key(campaign_yields(mart_days(spark, series), DAY), "campaign_id", "campaign_yield")
+    assert yields["proven"] > 5 * yields["new"]
 
 
 def test_no_split_on_a_fine_grid_beats_the_proposed_one(spark):
@@ -237,6 +247,26 @@ def test_the_media_mix_recovers_effects_planted_among_unpaid_demand(spark):
     assert set(values(fit, "decay", "half_saturation")) == {(0.5, 1.0)}
 
 
+def test_each_of_twelve_campaign_types_gets_its_own_effect(spark):
+    chance, days = np.random.default_rng(7), [date(2026, 1, 1) + timedelta(n) for n in range(60)]
+    slopes = {f"type {n:02d}": {0: 0.01, 11: 0.3}.get(n, 0) for n in range(12)}
+    planted, costs, demand = dict.fromkeys(slopes, 0.0), [], []
+    for cabinet in "abcdef":
+        expected = np.full(len(days), 20.0)
+        for rank, (kind, slope) in enumerate(slopes.items()):
+            cost = ((1_300 - 100 * rank) * chance.gamma(2, 0.5, len(days))).round()
+            added = slope * 2 * cost.mean() * cost / (cost + cost.mean())
+            planted[kind] += added.sum()
+            expected += added
+            labels = {"cabinet_id": cabinet, "campaign_type": kind}
+            costs += [spend(1, x, stat_date=day, **labels) for day, x in zip(days, cost.tolist())]
+        demand += [(day, cabinet, round(n)) for day, n in zip(days, expected.tolist())]
+
+    fit = fit_media_mix(frame(spark, AD_CAMPAIGN_DAILY, *costs), tuples(spark, DEMAND, *demand))
+    found = by_key(fit, "campaign_type", "incremental_leads")
+    assert found == pytest.approx({**planted, UNPAID: 20 * 6 * 60}, abs=0.01 * planted["type 11"])
+
+
 @pytest.mark.parametrize("costs", [[], [spend(1, None), spend(2, 5)]])
 def test_without_variation_all_demand_counts_as_unpaid(spark, costs):
     fit = fit_media_mix(
@@ -249,3 +279,8 @@ def test_without_variation_all_demand_counts_as_unpaid(spark, costs):
 def test_the_media_mix_of_the_sample_data_is_plausible(spark, sample_dir):
     found = by_key(queries.media_mix_model(spark, sample_dir), "campaign_type", "incremental_leads")
     assert min(found.values()) >= 0 and found["TEXT_CAMPAIGN"] > 0 and found[UNPAID] > 0
+    paid = read_table(spark, sample_dir, AD_CAMPAIGN_DAILY)
+    period = paid.agg(F.min("stat_date"), F.max("stat_date")).first()
+    live = classify_leads(read_table(spark, sample_dir, LEADS)).where(is_live())
+    in_period = live.where(F.col("lead_date").between(*period))
+    assert sum(found.values()) == pytest.approx(in_period.count())
