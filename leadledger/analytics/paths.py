@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadledger.attribution.status import classify_leads, is_live
 from leadledger.attribution.touches import parse_tags
 from leadledger.functions.numbers import or_zero
-from leadledger.operators.chains import MAX_HUBS, visits_and_success
+from leadledger.operators.chains import visits_and_success
 from leadledger.operators.joins import lookup
 from leadledger.operators.sequences import with_previous
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -58,7 +58,7 @@ def positional_credit(paths: DataFrame) -> DataFrame:
     )
 
 
-def removal_credit(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def removal_credit(paths: DataFrame) -> DataFrame:
     """Per source: the share of target leads that would be lost without it, and credit to match.
 
     Paths are read as a first-order Markov chain over sources. Removing a source loses exactly the
@@ -80,7 +80,7 @@ def removal_credit(paths: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     usage = walks.groupBy(F.col(source).alias("state")).agg(
         F.count("*").alias("touches"), F.count_distinct("buy_id").alias("paths")
     )
-    solved = usage.join(visits_and_success(steps, _WON, max_hubs), "state")
+    solved = usage.join(visits_and_success(steps, _WON), "state")
     losses = materialize(solved.selectExpr("*", "touches / visits * success AS lost"), "losses")
     won = steps.where(F.col("target") == _WON).agg(F.sum("count")).scalar()
     all_lost = losses.agg(F.sum("lost")).scalar()

@@ -1,110 +1,126 @@
-"""Expected visits in an absorbing Markov chain.
+"""Expected visits in an absorbing Markov chain, by sparse elimination.
 
 With Q the transition matrix among the transient states, N = (I - Q)⁻¹ holds the expected visits to
-each state from each other. Matrices are DataFrames of ``origin``, ``target`` and ``weight``.
+each state from each other. N is dense, but its diagonal follows from a few of its entries: for each
+move i → j, the visits ``back`` to i of a walk from j (Takahashi, Fagan and Chin, 1973).
 
-The busiest states, the *hubs*, form a dense block of bounded size that is inverted directly. Any
-further states are rare and sparsely linked. Spark folds their detours into the hubs' block (a Schur
-complement) and derives their own figures from its inverse, so the result is exact for all states.
+Pass by pass, the least connected states are taken out and their detours become direct moves. The
+block that remains is inverted in one task. Then the passes are undone in reverse, each giving the
+entries of the states that it took out. Only moves are ever stored, and the result is exact.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import or_zero
+from leadledger.functions.aggregates import totals
 from leadledger.operators.joins import lookup, stack
 from leadledger.sources.scratch import materialize
 
-MAX_HUBS = 500
+# The matrix of this many states takes 32 MiB.
+BLOCK_STATES = 2_048
 
-# Walks less likely than this no longer change a double.
-_NEGLIGIBLE = 1e-18
+_MOVE = ["origin", "target"]
 
 
-def visits_and_success(steps: DataFrame, goal: str, max_hubs: int = MAX_HUBS) -> DataFrame:
+def visits_and_success(steps: DataFrame, goal: str, block_states: int = BLOCK_STATES) -> DataFrame:
     """For a walk from each ``state``: its expected ``visits`` there, and its chance of ``success``.
 
     ``steps`` has the observed ``count`` of steps per ``origin`` and ``target``, and is read several
     times. A step to ``goal`` ends a walk in success, and one to a null target in failure.
+    ``block_states`` does not change the result. Passes are few as long as no more than that many
+    states are densely linked among themselves.
     """
-    traffic = steps.groupBy("origin").agg(F.sum("count").alias("traffic"))
-    moves = (
-        lookup(steps, traffic, ["origin"], spread_by=["target"])
-        .dropna(subset="target")
-        .selectExpr("origin", "target", "count / traffic AS weight")
+    traffic = materialize(steps.groupBy("origin").agg(F.sum("count").alias("traffic")), "traffic")
+    observed = lookup(steps, traffic, ["origin"], ["target"]).dropna(subset="target")
+    # Moves that never happen ask for the entries wanted: to a state from itself, and to the goal.
+    wanted = traffic.select(
+        F.explode(F.array("origin", F.lit(goal))).alias("origin"), F.col("origin").alias("target")
     )
-    busiest = traffic.orderBy(F.desc("traffic"), "origin").take(max_hubs + 1)
-    hubs = [goal, *(row.origin for row in busiest[:max_hubs])]
-    if len(busiest) <= max_hubs:
-        visits = _dense_visits(moves, hubs)
-    else:
-        rare = traffic.where(~F.col("origin").isin(hubs))
-        visits = _visits_with_detours(materialize(moves, "moves"), hubs, rare, goal)
-
-    def to(target: Column) -> Column:
-        return or_zero(F.sum(F.when(F.col("target") == target, F.col("weight"))))
-
+    moves = _summed("weight", observed.selectExpr(*_MOVE, "count / traffic AS weight"), wanted)
+
+    passes, states = [], traffic.count()
+    while states > block_states:
+        removed = materialize(_least_connected(moves, goal), "removed-states")
+        detours = materialize(_detours(moves, removed), "detours")
+        for end in _MOVE:
+            moves = lookup(moves, removed.selectExpr(f"via AS {end}"), [end], _MOVE, "left_anti")
+        moves = _summed("weight", moves, detours.selectExpr(*_MOVE, "inward * stays * out AS weight"))
+        passes.append((removed, detours))
+        states -= removed.count()
+
+    entries = _summed("back", _invert_block(moves))
+    for removed, detours in reversed(passes):
+        entries = _summed("back", entries, *_entries_of(removed, detours, entries))
     return (
-        visits.where(F.col("origin") != goal)
-        .groupBy(F.col("origin").alias("state"))
-        .agg(to(F.col("origin")).alias("visits"), to(F.lit(goal)).alias("success"))
-    )
-
-
-def _dense_visits(moves: DataFrame, hubs: list[str]) -> DataFrame:
-    """N for moves that all lie between hubs."""
-    place = {state: i for i, state in enumerate(hubs)}
-    system = np.eye(len(hubs))
-    for origin, target, weight in moves.collect():
-        system[place[origin], place[target]] -= weight
-    cells = {
-        "origin": [state for state in hubs for _ in hubs],
-        "target": hubs * len(hubs),
-        "weight": np.linalg.inv(system).clip(min=0).ravel(),
-    }
-    return moves.sparkSession.createDataFrame(pa.table(cells))
-
-
-def _visits_with_detours(
-    moves: DataFrame, hubs: list[str], rare: DataFrame, goal: str
-) -> DataFrame:
-    """Terms that add up to N on its diagonal and in the goal's column."""
-    from_hub, to_hub = F.col("origin").isin(hubs), F.col("target").isin(hubs)
-    entering = moves.where(from_hub & ~to_hub)
-    among_rare = _sparse_visits(moves.where(~from_hub & ~to_hub), rare)
-    exits = materialize(_product(among_rare, moves.where(~from_hub & to_hub)), "exits")
-    folded = _sum(moves.where(from_hub & to_hub), _product(entering, exits))
-    among_hubs = _dense_visits(folded, hubs)
-
-    to_goal = _product(exits, among_hubs.where(F.col("target") == goal))
-    ways_in = _product(entering, among_rare).selectExpr(
-        "target AS state", "origin AS target", "weight AS back"
-    )
-    ways_out = exits.selectExpr("origin AS state", "target AS origin", "weight AS away")
-    loops = lookup(ways_out.join(ways_in, "state"), among_hubs, ["origin", "target"], ["state"])
-    returns = loops.selectExpr(
-        "state AS origin", "state AS target", "away * weight * back AS weight"
+        entries.where(F.col("target") != goal)
+        .groupBy(F.col("target").alias("state"))
+        .agg(
+            F.sum(F.when(F.col("origin") == F.col("target"), F.col("back"))).alias("visits"),
+            F.sum(F.when(F.col("origin") == goal, F.col("back"))).alias("success"),
+        )
     )
-    return stack([among_hubs, among_rare, to_goal, returns])
 
 
-def _sparse_visits(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """N as I + Q + Q² + ..., doubling the length of the walks in each pass."""
-    visits = states.selectExpr("origin", "origin AS target", "1.0D AS weight")
-    while not moves.isEmpty():
-        visits = materialize(_sum(visits, _product(moves, visits)), "visits")
-        moves = materialize(_product(moves, moves).where(F.col("weight") > _NEGLIGIBLE), "moves")
-    return visits
+def _summed(value: str, *terms: DataFrame) -> DataFrame:
+    return materialize(stack(terms).groupBy(*_MOVE).agg(*totals(value)), "chain")
 
 
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    first = left.selectExpr("origin", "target AS via", "weight AS first")
-    second = right.selectExpr("origin AS via", "target", "weight AS second")
-    pairs = lookup(first, second, ["via"], spread_by=["origin"], how="inner")
-    return _sum(pairs.selectExpr("origin", "target", "first * second AS weight"))
+def _least_connected(moves: DataFrame, goal: str) -> DataFrame:
+    """The states ``via`` that make fewer detours than any neighbour, so no two are neighbours.
 
-
-def _sum(*terms: DataFrame) -> DataFrame:
-    return stack(terms).groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
+    ``stays`` is the expected number of visits in a row, once there.
+    """
+    between = moves.where(F.expr("origin <> target") & ~F.lit(goal).isin(*map(F.col, _MOVE)))
+    ends = moves.selectExpr(
+        "stack(2, origin, 1, 0, target, 0, 1) AS (via, outs, ins)",
+        "if(origin = target, weight, 0) AS loop",
+    )
+    states = ends.groupBy("via").agg(
+        F.expr("struct(sum(outs) * sum(ins) AS detours, xxhash64(via) AS draw, via) AS rank"),
+        F.expr("try_divide(1, 1 - max(loop)) AS stays"),
+    )
+    states = materialize(states.where(F.col("via") != goal), "states")
+    for end in _MOVE:
+        ranks = states.selectExpr(f"via AS {end}", f"rank AS {end}_rank")
+        between = lookup(between, ranks, [end], _MOVE, "inner", key_source=moves)
+    outranked = between.selectExpr("greatest(origin_rank, target_rank).via AS via").distinct()
+    return states.join(outranked, "via", "left_anti").drop("rank")
+
+
+def _detours(moves: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each way through a removed state, with the weights of its moves ``inward`` and ``out``."""
+    between = moves.where("origin <> target")
+    entering = between.selectExpr("origin", "target AS via", "weight AS inward")
+    leaving = between.selectExpr("origin AS via", "target", "weight AS out")
+    ways_in = lookup(entering, removed, ["via"], ["origin"], "inner")
+    return ways_in.join(lookup(leaving, removed, ["via"], ["target"], "left_semi"), "via")
+
+
+def _invert_block(moves: DataFrame) -> DataFrame:
+    """The entry of N that belongs to each move, of which there are few enough for one task."""
+
+    def invert(block: pa.Table) -> pa.Table:
+        names = np.concatenate([block["origin"].to_numpy(), block["target"].to_numpy()])
+        states, places = np.unique(names, return_inverse=True)
+        origins, targets = np.split(places, 2)
+        system = np.eye(len(states))
+        system[origins, targets] -= block["weight"].to_numpy()
+        back = np.linalg.inv(system)[targets, origins].clip(min=0)
+        return block.select(["origin", "target"]).append_column("back", pa.array(back))
+
+    whole = moves.groupBy(F.lit("block"))
+    return whole.applyInArrow(invert, "origin string, target string, back double")
+
+
+def _entries_of(removed: DataFrame, detours: DataFrame, entries: DataFrame) -> list[DataFrame]:
+    """Terms that add up to the entries of the moves into, out of and within removed states."""
+    known = lookup(detours, entries, _MOVE, ["via"], "inner").selectExpr(
+        """stack(3,
+            origin, via, stays * out * back,
+            via, target, back * inward * stays,
+            via, via, stays * out * back * inward * stays
+        ) AS (origin, target, back)"""
+    )
+    return [known, removed.selectExpr("via AS origin", "via AS target", "stays AS back")]

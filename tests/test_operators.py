@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -141,16 +142,42 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert by_key(roots, "node", "root") == expected | {2: 1, 3: 1, 4: -4}
 
 
-@pytest.mark.parametrize("max_hubs", [100, 3])
-def test_chain_figures_do_not_depend_on_how_many_states_are_hubs(spark, max_hubs):
-    chance, states = random.Random(3), list("abcdefgh")
-    counts = {(a, b): chance.randint(1, 9) for a in states for b in chance.sample(states, 3)}
-    counts |= {(a, None): 4 for a in states} | {(a, "GOAL"): 3 for a in states[::2]}
-    moves = np.array([[counts.get((a, b), 0) for b in (*states, "GOAL", None)] for a in states])
-    moves = moves / moves.sum(axis=1, keepdims=True)
+def assert_equals_dense_solution(spark, counts, block_states):
+    states = sorted({origin for origin, _ in counts})
+    place = {state: number for number, state in enumerate([*states, "GOAL", None])}
+    moves = np.zeros((len(states), len(place)))
+    for (origin, target), count in counts.items():
+        moves[place[origin], place[target]] = count
+    moves /= moves.sum(axis=1, keepdims=True)
     visits = np.linalg.inv(np.eye(len(states)) - moves[:, :-2])
     expected = zip(states, visits.diagonal().tolist(), (visits @ moves[:, -2]).tolist())
 
     observed = ((*step, count) for step, count in counts.items())
     steps = tuples(spark, "origin string, target string, count bigint", *observed)
-    assert_same_rows(visits_and_success(steps, "GOAL", max_hubs).collect(), expected)
+    assert_same_rows(visits_and_success(steps, "GOAL", block_states).collect(), expected)
+
+
+@pytest.mark.parametrize("block_states", [100, 4])
+def test_chain_figures_do_not_depend_on_the_size_of_the_last_block(spark, block_states):
+    chance, states = random.Random(3), list("abcdefgh")
+    counts = {(a, b): chance.randint(1, 9) for a in states for b in chance.sample(states, 3)}
+    counts |= {(a, None): 4 for a in states} | {(a, "GOAL"): 3 for a in states[::2]}
+    assert_equals_dense_solution(spark, counts, block_states)
+
+
+def test_a_large_sparse_chain_is_solved_without_storing_its_pairs(spark, monkeypatch):
+    chance, counts, sizes = random.Random(4), Counter(), []
+    rare = [f"rare {number}" for number in range(2_000)]
+    for source in rare:
+        other = chance.choice(rare if chance.random() < 0.5 else "abcde")
+        path = [chance.choice("abcde"), source, other, chance.choice("abcde")]
+        counts.update(pairwise([*path, chance.choice(["GOAL", None])]))
+
+    def counted(rows, purpose):
+        table = materialize(rows, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr("leadledger.operators.chains.materialize", counted)
+    assert_equals_dense_solution(spark, counts, block_states=100)
+    assert max(sizes) < 3 * len(counts)
