@@ -3,50 +3,88 @@
 The layout is ``report_kind=<kind>/cabinet_id=<id>/report_date=<yyyy-MM-dd>/<name>.tsv``. Kind and
 cabinet are percent-encoded, and the name is the fetch time and the file id joined by '_', as in
 ``20260714T210000.000000_1234.tsv``.
+
+Spark's file readers pass over zero-byte files, but here such a file is a failed download that must
+spoil its fetch. So tasks list and read the files themselves, through Arrow's file systems.
 """
 
+import re
+from collections.abc import Iterator
 from datetime import date
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.functions.text import unless_empty
 from leadledger.schemas import AD_REPORTS
+from leadledger.sources.files import Folder
 from leadledger.sources.scratch import materialize
 
 FETCH_TIME_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
-_DAY_FOLDER = r"/report_date=([0-9-]{10})/[^/]*\z"
+_DAY_FOLDER = r"/report_date=([0-9-]{10})\z"
 _LAYOUT = r"^report_kind=([^/]*)/cabinet_id=([^/]*)/report_date=([^/]+)/([^/_]+)_([^/_]+)\.tsv\z"
 
 
 def read_landing(
     spark: SparkSession, folder: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
-    """One row per file of the period, in the columns of ``ad_reports``; others are not opened.
+    """One row per file of the period, in the columns of ``ad_reports``.
 
-    The files are read once, into a scratch table, as a load looks at them several times. A TSV file
-    off the layout fails the job. A zero-byte file is a failed download that must spoil its fetch,
-    but Spark's readers pass over it. It is found as one that Spark listed and did not return.
+    The folders of other days are not even listed. The files are read once, into a scratch table, as
+    a load looks at them several times. A TSV file off the layout fails the job.
     """
+    uri = re.sub("^s3a:", "s3:", Folder(spark, folder).uri())
+    storage, root = FileSystem.from_uri(quote(uri, safe=":/@"))
+    top = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"), F.lit(False))
+    days = _listed(storage, _dealt_out(_listed(storage, top, levels=2)), levels=1)
+    day = unless_empty(F.regexp_extract("path", _DAY_FOLDER, 1))
+    in_period = days.where(F.coalesce(day.between(str(first), str(last)), F.lit(True)))
+    entries = _listed(storage, _dealt_out(in_period), levels=None)
+    files = entries.where(F.col("is_file") & F.col("path").endswith(".tsv"))
+
+    landed = _contents(storage, _dealt_out(files)).select(
+        F.substring_index("path", "/", -4).alias("name"), F.col("body").cast("string")
+    )
+    return AD_REPORTS.conform(materialize(landed, "landed").withColumns(_from_name(F.col("name"))))
+
+
+def _dealt_out(entries: DataFrame) -> DataFrame:
+    """A path is a few bytes but much work, so Spark is told how many tasks to use."""
+    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+
 
-    def in_period(files: DataFrame, uri: str) -> DataFrame:
-        day = unless_empty(F.regexp_extract(uri, _DAY_FOLDER, 1))
-        return files.where(F.coalesce(day.between(str(first), str(last)), F.lit(True)))
+def _listed(storage: FileSystem, entries: DataFrame, levels: int | None) -> DataFrame:
+    """Replace each folder by what lies so many ``levels`` below it, or by all its files."""
 
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.tsv")
-    uri, body = "_metadata.file_path", F.col("content").cast("string").alias("body")
-    filled = materialize(in_period(files, uri).select(_name(uri), body), "landed")
-    listed = in_period(_listing(files), "value").select(_name("value"))
-    empty = listed.join(filled, "name", "left_anti").withColumn("body", F.lit(""))
-    return AD_REPORTS.conform(filled.unionByName(empty).withColumns(_from_name(F.col("name"))))
+    def below(path: str, is_file: bool, depth: int = 0) -> Iterator[dict]:
+        if is_file or depth == levels:
+            yield {"path": path, "is_file": is_file}
+            return
+        for entry in storage.get_file_info(FileSelector(path)):
+            if not entry.base_name.startswith((".", "_")):
+                yield from below(entry.path, entry.is_file, depth + 1)
 
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for entry in zip(*batch.to_pydict().values()):
+                if found := list(below(*entry)):
+                    yield pa.RecordBatch.from_pylist(found)
 
-def _name(uri: str) -> Column:
-    """A file's path within the folder. A URI encodes the percent signs in it once more."""
-    relative = F.substring_index(uri, "/", -4)
-    return F.replace(relative, F.lit("%25"), F.lit("%")).alias("name")
+    return entries.mapInArrow(list_folders, "path string, is_file boolean")
+
+
+def _contents(storage: FileSystem, files: DataFrame) -> DataFrame:
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with storage.open_input_file(path) as file:
+                    yield pa.record_batch({"path": [path], "body": [file.read()]})
+
+    return files.mapInArrow(read_files, "path string, body binary")
 
 
 def _from_name(name: Column) -> dict[str, Column]:
@@ -62,13 +100,3 @@ def _from_name(name: Column) -> dict[str, Column]:
         "fetched_at": F.to_timestamp_ntz(fetched, F.lit(FETCH_TIME_FORMAT)),
         "file_id": file_id,
     }
-
-
-def _listing(files: DataFrame) -> DataFrame:
-    """Spark's own file listing as a table. ``inputFiles`` would copy each name into Python."""
-    spark = files.sparkSession
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    context = spark.sparkContext
-    spread = context._jsc.sc().parallelize(names, context.defaultParallelism, as_text.clsTag())
-    return DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark)
