@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadledger.schemas import GROSS_MONEY, GROSS_MONEY_TOTAL, MONEY, MONEY_TOTAL
+from leadledger.schemas import GROSS_MONEY_TOTAL, MONEY, MONEY_TOTAL
 
 # Two costs agree if they are equal at this many decimal places.
 COST_PLACES = 4
@@ -35,11 +35,6 @@ def from_millionths(amount: Column) -> Column:
     return (amount.cast("decimal(19,0)") * F.lit(Decimal("0.000001"))).cast(MONEY)
 
 
-def with_vat(cost: Column, vat_factor: Decimal) -> Column:
-    """One row's cost including VAT, unrounded."""
-    return (cost * F.lit(vat_factor)).cast(GROSS_MONEY)
-
-
 def total_with_vat(cost_total: Column, vat_factor: Decimal) -> Column:
     """A sum of costs including VAT. It is narrowed first, or Spark would drop decimal places."""
     return (cost_total.cast(MONEY_TOTAL) * F.lit(vat_factor)).cast(GROSS_MONEY_TOTAL)

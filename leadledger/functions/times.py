@@ -51,15 +51,15 @@ def year_month(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def calendar_columns(day: Column | str) -> dict[str, Column]:
-    """The calendar attributes by which dashboards group a date."""
-    return {
-        "year": F.year(day),
-        "month": F.month(day),
-        "month_start": month_start(day),
-        "year_month": year_month(day),
-        "quarter": F.quarter(day),
-    }
+def calendar_columns(day: str) -> list[str]:
+    """The calendar attributes by which dashboards group a date, as SQL that a view can keep."""
+    return [
+        f"year({day}) AS year",
+        f"month({day}) AS month",
+        f"trunc({day}, 'month') AS month_start",
+        f"date_format({day}, 'yyyy-MM') AS year_month",
+        f"quarter({day}) AS quarter",
+    ]
 
 
 def each_day(first: Column | date, last: Column | date) -> Column:

@@ -4,8 +4,9 @@ Not everything can be broken down. Some leads name no criterion, and the detail
 always add up to the campaign's spend. Such remainders become labelled service rows, so that the
 two marts have the same totals for every campaign-day.
 
-The criterion fact is by far the largest input. Its wide rows are aggregated once; the service rows
-come from two further scans of a few columns each.
+The criterion fact is by far the largest input, and is read twice. One pass sums its wide rows over
+devices. The other writes a narrow summary per ad group, which gives the service rows their names,
+the gaps their totals, and the join with the campaign mart its frequent keys.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,7 @@ GAP_ROW = "cost_gap"
 
 _CAMPAIGN_COLUMNS = ("stat_date", "cabinet_id", "cabinet_name", "campaign_id", "campaign_name")
 _NAMES = ("cabinet_name", "campaign_name")
+_WITHIN_CAMPAIGN = ("ad_group_id", "criterion_id")
 
 
 def route_leads(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -79,28 +81,38 @@ def leads_per_criterion(attributed: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def spend_per_criterion(detail: DataFrame, control: DataFrame) -> DataFrame:
     """Detail spend summed over devices, for the control mart's campaign-days and named as there."""
     fact = _with_text_id(detail)
-    named = _named_criteria(fact, fact, control, "inner")
+    named = lookup(_criteria(fact), _names(control), CAMPAIGN_DAY, _WITHIN_CAMPAIGN, "inner", fact)
     columns = [name for name in CRITERION_MART.columns if name in named.columns]
     return named.withColumn("cost", F.col("cost").cast(MONEY)).select(columns)
 
 
-def exact_rows(detail: DataFrame, leads: DataFrame, control: DataFrame) -> DataFrame:
+def detail_per_group(detail: DataFrame) -> DataFrame:
+    """Per group-day: its spend, its number of ``criteria``, and their greatest name for it."""
+    criteria = _with_text_id(
+        detail.groupBy(*reversed(CRITERION_DAY)).agg(_group_name(), *totals(*SPEND_MEASURES))
+    )
+    return criteria.groupBy(*reversed(GROUP_DAY)).agg(
+        *maxima("ad_group_name"), *totals(*SPEND_MEASURES), F.count("*").alias("criteria")
+    )
+
+
+def exact_rows(
+    detail: DataFrame, groups: DataFrame, leads: DataFrame, control: DataFrame
+) -> DataFrame:
     """One row per criterion-day with spend or with leads that name it.
 
     The leads ride along in the aggregation over devices, which spares a full outer join.
     """
-    fact = _with_text_id(detail)
     lead_names = {name: f"lead_{name}" for name in _NAMES}
     exact = leads.where(F.col("route") == "exact").withColumnsRenamed(lead_names)
-    summed = _named_criteria(
-        stack([fact, exact]),
-        fact,
-        control,
-        "left",
+    summed = _criteria(
+        stack([_with_text_id(detail), exact]),
         F.bool_or(F.isnull("route")).alias("has_spend"),
         *totals(*LEAD_MEASURES),
         *maxima(*lead_names.values()),
     )
+    names = _names(control)
+    named = lookup(summed, names, CAMPAIGN_DAY, _WITHIN_CAMPAIGN, "left", groups, "criteria")
     without_spend = {
         **{name: F.col(from_leads) for name, from_leads in lead_names.items()},
         "ad_group_name": GROUP_WITHOUT_SPEND,
@@ -117,15 +129,18 @@ def exact_rows(detail: DataFrame, leads: DataFrame, control: DataFrame) -> DataF
         name: F.when(F.col("has_spend"), F.col(name)).otherwise(label)
         for name, label in without_spend.items()
     }
-    in_scope = summed.where(F.col("is_controlled") | has_leads)
+    in_scope = named.where(F.col("is_controlled") | has_leads)
     return _mart_rows(in_scope, {**labels, "row_type": row_type})
 
 
-def service_rows(detail: DataFrame, leads: DataFrame) -> DataFrame:
-    """Rows without spend for the leads that name no criterion, or not even a group."""
+def service_rows(groups: DataFrame, leads: DataFrame) -> DataFrame:
+    """Rows without spend for the leads that name no criterion, or not even a group.
+
+    Names come from ``detail_per_group``, so a group's criteria never multiply its leads.
+    """
     has_group = F.col("route") == "group_only"
     unresolved = F.col("campaign_name") == NO_CAMPAIGN
-    names = _group_names(_with_text_id(detail), leads.where(has_group).select(*GROUP_DAY))
+    names = groups.select(*GROUP_DAY, "ad_group_name")
     rest = leads.where(F.col("route") != "exact").join(names, list(GROUP_DAY), "left")
     unnamed = F.when(~has_group & unresolved, NO_CAMPAIGN).otherwise(NO_GROUP)
     row_type = (
@@ -151,7 +166,10 @@ def detail_per_campaign(detail: DataFrame) -> DataFrame:
 
 
 def gap_rows(detail: DataFrame, control: DataFrame) -> DataFrame:
-    """A balancing row, possibly negative, wherever the detail misses a campaign-day's totals."""
+    """A balancing row, possibly negative, wherever the detail misses a campaign-day's totals.
+
+    ``detail`` is the criterion fact, or any summary of it such as ``detail_per_group``.
+    """
     sums = {name: f"detail_{name}" for name in SPEND_MEASURES}
     explained = detail_per_campaign(detail).withColumnsRenamed(sums)
     differs = F.lit(False)
@@ -172,15 +190,15 @@ def gap_rows(detail: DataFrame, control: DataFrame) -> DataFrame:
 def build_criterion_mart(
     detail: DataFrame, attributed: DataFrame, campaign_mart: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The whole mart. The two smaller inputs are reduced and written first, to be shared."""
-    leads, control = concurrently(
+    """The whole mart. What several kinds of rows need is reduced and written first."""
+    groups, leads, control = concurrently(
         detail.sparkSession,
+        lambda: materialize(detail_per_group(detail), "group-days"),
         lambda: materialize(leads_per_criterion(attributed, rules), "criterion-leads"),
         lambda: materialize(control_rows(campaign_mart), "control"),
     )
-    return stack(
-        [exact_rows(detail, leads, control), service_rows(detail, leads), gap_rows(detail, control)]
-    )
+    exact = exact_rows(detail, groups, leads, control)
+    return stack([exact, service_rows(groups, leads), gap_rows(groups, control)])
 
 
 def _with_text_id(rows: DataFrame) -> DataFrame:
@@ -191,28 +209,21 @@ def _group_name() -> Column:
     return F.coalesce(F.max("ad_group_name"), F.lit(GROUP_WITHOUT_SPEND)).alias("ad_group_name")
 
 
-def _named_criteria(
-    rows: DataFrame, fact: DataFrame, control: DataFrame, how: str, *more: Column
-) -> DataFrame:
-    """Sum ``rows``, which are mostly those of ``fact``, over devices and join the control names."""
+def _criteria(rows: DataFrame, *more: Column) -> DataFrame:
+    """Sum fact rows over devices."""
     # Aggregating text makes Spark sort, which is quickest with the most selective key first.
     criteria = use_all_cores(rows, *CRITERION_DAY).groupBy(*reversed(CRITERION_DAY))
-    summed = criteria.agg(
+    return criteria.agg(
         *maxima("campaign_type"),
         _group_name(),
         F.coalesce(F.max("criterion"), F.lit(BLANK_CRITERION)).alias("criterion"),
         *totals(*SPEND_MEASURES),
         *more,
     )
-    names = control.select(*CAMPAIGN_DAY, *_NAMES, F.lit(True).alias("is_controlled"))
-    return lookup(summed, names, CAMPAIGN_DAY, ["ad_group_id", "criterion_id"], how, fact)
 
 
-def _group_names(fact: DataFrame, groups: DataFrame) -> DataFrame:
-    """One name for each of the group-days, so that a group's criteria never multiply its leads."""
-    wanted = lookup(fact, groups, GROUP_DAY, spread_by=["criterion_id"], how="left_semi")
-    criteria = wanted.groupBy(*CRITERION_DAY).agg(_group_name())
-    return criteria.groupBy(*GROUP_DAY).agg(*maxima("ad_group_name"))
+def _names(control: DataFrame) -> DataFrame:
+    return control.select(*CAMPAIGN_DAY, *_NAMES, F.lit(True).alias("is_controlled"))
 
 
 def _mart_rows(rows: DataFrame, values: dict[str, Column]) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.aggregates import totals
-from leadledger.functions.numbers import ratio, with_vat
+from leadledger.functions.numbers import ratio
 from leadledger.functions.times import calendar_columns
+from leadledger.operators.joins import stack
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.schemas import GROSS_MONEY_TOTAL, LEAD_MEASURES, MONEY_TOTAL
+from leadledger.schemas import GROSS_MONEY, GROSS_MONEY_TOTAL, LEAD_MEASURES, MONEY_TOTAL
 
 VIEW_NAME = "criterion_report"
 
@@ -29,10 +30,15 @@ RATIOS = {
 DRILL_PATH = ("cabinet_id", "campaign_id", "ad_group_id", "criterion_id")
 
 
+def report_columns(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """What the report adds to the criterion mart, as SQL. Cost with VAT is not rounded."""
+    gross = f"CAST(cost * {rules.vat_factor}BD AS {GROSS_MONEY}) AS cost_with_vat"
+    return [*calendar_columns("stat_date"), gross]
+
+
 def report_rows(criterion_mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The criterion mart with calendar columns and cost including VAT."""
-    gross = with_vat(F.col("cost"), rules.vat_factor)
-    return criterion_mart.withColumns({**calendar_columns("stat_date"), "cost_with_vat": gross})
+    return criterion_mart.selectExpr("*", *report_columns(rules))
 
 
 def expose_report(criterion_mart: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -49,12 +55,15 @@ def kpis(report: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def drilldown(report: DataFrame, path: Sequence[str] = DRILL_PATH) -> DataFrame:
     """The metrics at every ``depth`` along ``path``, from 0 for the grand total.
 
-    A rollup copies each input row once per level, so the days are summed away first.
+    A rollup copies each input row once per level, so the days are summed away first. It gives no
+    row at all for an empty report, so a blank one rides along to make the grand total 0.
     """
-    leaves = report.groupBy(*path).agg(*totals(*SUMS))
+    leaves = report.groupBy(*path).agg(*totals(*SUMS), F.lit(1).alias("leaves"))
+    blank = report.sparkSession.range(1).select()
     depth = len(path) - F.bit_count(F.grouping_id())
-    levels = leaves.rollup(*path).agg(depth.alias("depth"), *totals(*SUMS))
-    return _with_ratios(levels.select("depth", *path, *SUMS))
+    groups = stack([leaves, blank]).rollup(*path)
+    levels = groups.agg(depth.alias("depth"), *totals(*SUMS, "leaves"))
+    return _with_ratios(levels.where("depth = 0 OR leaves > 0").select("depth", *path, *SUMS))
 
 
 def _with_ratios(sums: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Ready-made queries on the marts, computed from a folder of Parquet tables without publishing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,19 @@ def stored_campaign_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _campaign_mart(spark, data_dir, stored_attribution(spark, data_dir))
 
 
-def stored_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both marts of the stored tables, from one run of attribution.
+def stored_marts(
+    spark: SparkSession, data_dir: str, since: date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both marts of the stored tables, or their days ``since`` one, from one run of attribution.
 
     The campaign mart serves as the control here, so its ``LEAD_LABELS`` are left null.
     """
     leads = materialize(stored_attribution(spark, data_dir).select(*_LEAD_COLUMNS), "attributed")
     unlabelled = leads.withColumns(dict.fromkeys(campaign.LEAD_LABELS, F.lit(None).cast("string")))
-    control = _campaign_mart(spark, data_dir, unlabelled)
-    return control, criterion.build_criterion_mart(_detail(spark, data_dir), leads, control)
+    is_wanted = F.col("stat_date") >= since if since else F.lit(True)
+    control = _campaign_mart(spark, data_dir, unlabelled).where(is_wanted)
+    detail = _detail(spark, data_dir).where(is_wanted)
+    return control, criterion.build_criterion_mart(detail, leads, control).where(is_wanted)
 
 
 def campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +89,8 @@ def criterion_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def criterion_service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The criterion mart's rows for leads without a recognised criterion or group."""
-    leads = materialize(criterion_leads(spark, data_dir), "criterion-leads")
-    return criterion.service_rows(_detail(spark, data_dir), leads)
+    groups = criterion.detail_per_group(_detail(spark, data_dir))
+    return criterion.service_rows(groups, criterion_leads(spark, data_dir))
 
 
 def cost_gap(spark: SparkSession, data_dir: str) -> DataFrame:

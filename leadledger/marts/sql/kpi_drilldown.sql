@@ -10,11 +10,13 @@ SELECT *,
 FROM (
     SELECT (4 - bit_count(grouping(cabinet_id, campaign_id, ad_group_id, criterion_id)))::INTEGER AS depth,
            cabinet_id, campaign_id, ad_group_id, criterion_id,
-           sum(COLUMNS(['impressions', 'clicks']))::BIGINT,
-           sum(cost_with_vat)::DECIMAL(34, 8) AS cost_with_vat,
-           sum(COLUMNS(['total_leads', 'target_leads', 'deals']))::BIGINT,
-           sum(revenue)::DECIMAL(30, 6) AS revenue
+           coalesce(sum(impressions), 0)::BIGINT AS impressions,
+           coalesce(sum(clicks), 0)::BIGINT AS clicks,
+           coalesce(sum(cost_with_vat), 0)::DECIMAL(34, 8) AS cost_with_vat,
+           coalesce(sum(total_leads), 0)::BIGINT AS total_leads,
+           coalesce(sum(target_leads), 0)::BIGINT AS target_leads,
+           coalesce(sum(deals), 0)::BIGINT AS deals,
+           coalesce(sum(revenue), 0)::DECIMAL(30, 6) AS revenue
     FROM criterion_report
     GROUP BY ROLLUP (cabinet_id, campaign_id, ad_group_id, criterion_id)
-    HAVING count(*) > 0
 )

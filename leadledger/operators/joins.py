@@ -29,6 +29,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     key_source: DataFrame | None = None,
+    row_count: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to the few that ``table`` has for it.
 
@@ -41,11 +42,13 @@ def lookup(
     cheaper with about the same keys if there is one. The sample only affects speed, and the salt is
     a function of the row, so a retried task sends each row where it went before. Any frequent key
     beyond the first thousand is left to adaptive execution, as both sides are now freshly shuffled.
+
+    If ``key_source`` is a summary with the column ``row_count``, those counts replace the sample.
     """
     if _fits_broadcast(table):
         return rows.join(table, list(keys), how)
 
-    is_hot = _is_frequent(rows if key_source is None else key_source, keys)
+    is_hot = _is_frequent(rows if key_source is None else key_source, keys, row_count)
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parts = F.when(is_hot, salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
@@ -94,12 +97,16 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _is_frequent(rows: DataFrame, keys: Sequence[str], row_count: str | None = None) -> Column:
     """A test for the keys that are most frequent in ``rows``."""
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    wanted_share = _SAMPLE_BYTES / max(input_bytes(rows), 1)
-    share = min(max(wanted_share, _MIN_SAMPLE_SHARE), _MAX_SAMPLE_SHARE)
-    counts = rows.sample(share, seed=0).groupBy(F.expr(fingerprint)).count()
+    if row_count:
+        as_if_sampled = F.sum(row_count) * _MAX_SAMPLE_SHARE
+        counts = rows.groupBy(F.expr(fingerprint)).agg(as_if_sampled.alias("count"))
+    else:
+        wanted_share = _SAMPLE_BYTES / max(input_bytes(rows), 1)
+        share = min(max(wanted_share, _MIN_SAMPLE_SHARE), _MAX_SAMPLE_SHARE)
+        counts = rows.sample(share, seed=0).groupBy(F.expr(fingerprint)).count()
     frequent = counts.where(F.col("count") >= _HOT_SAMPLE_ROWS).orderBy(F.desc("count"))
     found = ", ".join(f"{row[0]}L" for row in frequent.take(_MAX_HOT_KEYS))
     return F.expr(f"{fingerprint} IN ({found})" if found else "false")

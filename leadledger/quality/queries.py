@@ -1,11 +1,11 @@
 """Ready-made checks, audits and alerts on a folder of Parquet tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.attribution.queries import stored_attribution
-from leadledger.marts.queries import cost_gap, criterion_rows, stored_campaign_mart, stored_marts
+from leadledger.marts.queries import cost_gap, stored_campaign_mart, stored_marts
 from leadledger.quality import alerts, attribution, monitors, reconcile, spend
 from leadledger.runs import DEFAULT_AS_OF, HISTORY_START
 from leadledger.schemas import AD_CAMPAIGN_DAILY, LEAD_TOUCHES, LEADS, PROJECT_MAP, SPEND_FACTS
@@ -57,10 +57,11 @@ def cabinet_recent_totals(
 
 
 def row_type_distribution(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
     """The last 30 days of the criterion mart per row type."""
-    return monitors.row_type_totals(criterion_rows(spark, data_dir), as_of)
+    _, recent = stored_marts(spark, data_dir, since=as_of - timedelta(days=days))
+    return monitors.row_type_totals(recent, as_of, days)
 
 
 def latest_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
