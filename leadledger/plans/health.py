@@ -18,18 +18,21 @@ from leadledger.schemas import (
 from leadledger.sources.warehouse import Snapshot
 
 
-def check_health(tables: Snapshot, as_of: date, days: int = 31, max_lag_days: int = 1) -> DataFrame:
+def check_health(
+    tables: Snapshot, as_of: date, jump_days: int = 31, max_lag_days: int = 1
+) -> DataFrame:
     """One row per check of the published tables, with its number of ``findings`` and ``passed``.
 
-    Only the last ``days`` of the tables partitioned by day are read. A layer is stale, and a
-    cabinet silent, if it has nothing within ``max_lag_days`` before ``as_of``; jumps count from
-    then on too.
+    A layer is stale, and a cabinet that ever had spend silent, if it has nothing within
+    ``max_lag_days`` before ``as_of``. The marts are reconciled over all history. Jumps count within
+    the same lag, and are measured against the last ``jump_days``.
     """
-    first, due = as_of - timedelta(days=days), as_of - timedelta(days=max_lag_days)
-    spend, audit, campaign_mart, criterion_mart = (
-        tables.read(table).where(F.col(table.partition).between(first, as_of))
-        for table in (AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS, CAMPAIGN_MART, CRITERION_MART)
+    first, due = as_of - timedelta(days=jump_days), as_of - timedelta(days=max_lag_days)
+    spend, audit = (
+        tables.read(table).where(F.col(table.partition) <= as_of)
+        for table in (AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS)
     )
+    leads, campaign_mart, criterion_mart = map(tables.read, (LEADS, CAMPAIGN_MART, CRITERION_MART))
 
     def is_stale(latest: str) -> Column:
         return F.coalesce(F.col(latest) < due, F.lit(True))
@@ -37,14 +40,16 @@ def check_health(tables: Snapshot, as_of: date, days: int = 31, max_lag_days: in
     def is_new_alert(day: str) -> Column:
         return F.col("is_alert") & (F.col(day) >= due)
 
-    leads, gaps = tables.read(LEADS), criterion_mart.where(F.col("row_type") == GAP_ROW)
-    is_silent = F.col("is_ongoing") & (F.col("first_date") <= due)
+    last_spend = spend.groupBy("cabinet_id").agg(F.max("stat_date").alias("max_date"))
+    recent = audit.where(F.col("lead_date") >= first)
+    is_recent_gap = (F.col("row_type") == GAP_ROW) & F.col("stat_date").between(first, as_of)
+    gaps = criterion_mart.where(is_recent_gap)
     checks = {
         "stale_spend": (monitors.spend_freshness(spend, as_of), is_stale("max_date")),
         "stale_leads": (monitors.lead_freshness(leads, as_of), is_stale("max_created_date")),
         "stale_audit": (monitors.attribution_summary(audit, as_of), is_stale("max_lead_date")),
-        "silent_cabinets": (alerts.spend_outages(spend, first, as_of), is_silent),
-        "unresolved_share_jumps": (alerts.unresolved_share(audit), is_new_alert("lead_date")),
+        "silent_cabinets": (last_spend, is_stale("max_date")),
+        "unresolved_share_jumps": (alerts.unresolved_share(recent), is_new_alert("lead_date")),
         "cost_gap_jumps": (alerts.gap_jumps(gaps), is_new_alert("stat_date")),
         "mart_mismatches": (reconcile.by_ids(campaign_mart, criterion_mart), F.lit(True)),
     }

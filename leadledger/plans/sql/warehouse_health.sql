@@ -2,7 +2,7 @@
 WITH last_spend AS (
     SELECT cabinet_id, max(stat_date) AS stat_date
     FROM ad_campaign_daily
-    WHERE stat_date BETWEEN '2026-06-13' AND '2026-07-14'
+    WHERE stat_date <= '2026-07-14'
     GROUP BY ALL
 ), due AS (
     SELECT unnest([DATE '2026-07-13', DATE '2026-07-14'])
