@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.analytics import buyers, funnels, paths, sketches, spend
+from leadledger.analytics import buyers, funnels, keywords, paths, sketches, spend
 from leadledger.attribution.queries import stored_attribution
 from leadledger.functions.times import year_month
 from leadledger.marts.queries import criterion_rows, stored_campaign_mart
@@ -38,6 +38,12 @@ def top_wasted_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.wasted_criteria(criterion_rows(spark, data_dir))
 
 
+def keyword_word_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and leads pooled by the words of each cabinet's keywords, to find words to exclude."""
+    detail = read_table(spark, data_dir, AD_CRITERION_DAILY)
+    return keywords.word_performance(criterion_rows(spark, data_dir), detail)
+
+
 def deal_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the two marts report different deals and revenue, per month and cabinet."""
     return funnels.deal_definitions(stored_attribution(spark, data_dir))
