@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.ads.accounts import account_cabinets, audit_accounts
 from leadledger.ads.dictionary import campaign_versions
 from leadledger.ads.facts import overwritten_spend
 from leadledger.ads.reports import (
@@ -16,13 +17,15 @@ from leadledger.ads.slices import (
     chosen_files,
     expected_slices,
     in_window,
+    known_cabinets,
     report_calendar,
     slice_status,
     unloaded_slices,
 )
 from leadledger.operators.joins import stack
+from leadledger.operators.sizes import use_all_cores
 from leadledger.runs import DEFAULT_RUN, LoadRun
-from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_REPORTS, CABINETS
+from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_REPORTS, CABINETS, PROJECT_MAP
 from leadledger.sources.parquet import read_table, read_tables
 from leadledger.sources.scratch import materialize
 
@@ -55,16 +58,31 @@ def complete_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def slices_to_refetch(spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN) -> DataFrame:
     """The cabinet-days of the run's window that cannot be loaded until they are fetched again."""
     cabinets, reports = read_tables(spark, data_dir, CABINETS, AD_REPORTS)
-    expected = expected_slices(cabinets, reports, run.first_day, run.target_date)
+    expected = expected_slices(known_cabinets(cabinets, reports), run.first_day, run.target_date)
     return unloaded_slices(expected, slice_status(in_window(reports, run)))
 
 
+def account_audit(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN, accounts_json: str | None = None
+) -> DataFrame:
+    """Which cabinets are unlisted, silent or incomplete in the run's window, or named in two ways.
+
+    Without a JSON array of accounts, each id in ``cabinets`` counts as one.
+    """
+    reports, spend, cabinets, project_map = read_tables(
+        spark, data_dir, AD_REPORTS, AD_CAMPAIGN_DAILY, CABINETS, PROJECT_MAP
+    )
+    accounts = cabinets if accounts_json is None else account_cabinets(spark, accounts_json)
+    slices = stack([slice_status(in_window(reports, run)), reports.select("cabinet_id")])
+    return audit_accounts(accounts, slices, spend, cabinets, project_map, len(run.days))
+
+
 def report_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend that loads leave out because differently labelled lines claim the same key."""
     reports = read_table(spark, data_dir, AD_REPORTS)
-    slices = materialize(slice_status(reports), "slices")
+    files, slices = distinct_files(reports), materialize(slice_status(reports), "slices")
     return stack(
-        overwritten_spend(chosen_files(reports, slices, kind), kind) for kind in REPORT_KINDS
+        overwritten_spend(chosen_files(files, slices, kind), kind) for kind in REPORT_KINDS
     )
 
 
@@ -74,4 +92,4 @@ def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_files(readable_files(read_table(spark, data_dir, AD_REPORTS)))
+    return use_all_cores(readable_files(distinct_files(read_table(spark, data_dir, AD_REPORTS))))

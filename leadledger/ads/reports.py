@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import from_millionths, report_number
 from leadledger.functions.text import or_empty, strip_white_space
+from leadledger.operators.joins import lookup_small
 from leadledger.operators.sizes import use_all_cores
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
@@ -23,6 +24,7 @@ from leadledger.schemas import (
     SPEND_MEASURES,
     Table,
 )
+from leadledger.sources.scratch import materialize
 
 # The header name of each column in the platform's reports.
 HEADERS = {
@@ -100,8 +102,18 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def distinct_files(reports: DataFrame) -> DataFrame:
-    """Each file once, however often it was delivered."""
-    return use_all_cores(reports.distinct())
+    """Each file once, however often it was delivered.
+
+    Deliveries of one id are identical, so repeats are found from the ids alone, and only the texts
+    of repeated files are shuffled.
+    """
+    key = ["file_id"]
+    repeated = materialize(reports.groupBy(key).count().where("count > 1").select(key), "repeats")
+    singles, copies = (
+        lookup_small(reports, repeated, key, key, how) for how in ("left_anti", "left_semi")
+    )
+    one_each = materialize(copies.dropDuplicates(key), "repeated-files")
+    return singles.unionByName(one_each).select(reports.columns)
 
 
 def validate_files(files: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.ads.reports import REPORT_KINDS, ReportKind, distinct_files, validate_files
+from leadledger.ads.reports import REPORT_KINDS, ReportKind, validate_files
 from leadledger.functions.numbers import or_zero
 from leadledger.functions.times import each_day
 from leadledger.operators.joins import lookup_small
+from leadledger.operators.sizes import use_all_cores
 from leadledger.runs import LoadRun
 
 SLICE = ("cabinet_id", "report_date")
@@ -39,31 +40,28 @@ def slice_status(reports: DataFrame) -> DataFrame:
     )
 
 
-def chosen_files(reports: DataFrame, slices: DataFrame, kind: ReportKind) -> DataFrame:
-    """The files of one kind from the fetches that ``slice_status`` chose, each once."""
+def chosen_files(files: DataFrame, slices: DataFrame, kind: ReportKind) -> DataFrame:
+    """Those of the distinct ``files`` of one kind whose fetch ``slice_status`` chose."""
     chosen = slices.where("is_complete").selectExpr(*SLICE, "chosen_fetched_at AS fetched_at")
-    of_kind = reports.where(F.col("report_kind") == kind.name)
-    return distinct_files(
-        lookup_small(of_kind, chosen, FETCH, spread_by=["file_id"], how="left_semi")
-    )
+    of_kind = files.where(F.col("report_kind") == kind.name)
+    return use_all_cores(lookup_small(of_kind, chosen, FETCH, ["file_id"], "left_semi"))
 
 
-def account_cabinets(accounts: DataFrame) -> DataFrame:
-    """The cabinets of a list of platform accounts. One without a cabinet id goes by its login."""
-    own_id = F.col("cabinet_id") if "cabinet_id" in accounts.columns else F.lit(None)
-    return accounts.select(F.coalesce(own_id, "login").alias("cabinet_id"))
+def known_cabinets(cabinets: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every cabinet that is listed or has sent a report, for want of a list of accounts."""
+    return cabinets.select("cabinet_id").union(reports.select("cabinet_id"))
 
 
-def expected_slices(cabinets: DataFrame, reports: DataFrame, first: date, last: date) -> DataFrame:
-    """Every day of the period for every cabinet that is listed or has ever sent a report."""
-    known = cabinets.select("cabinet_id").union(reports.select("cabinet_id")).dropna().distinct()
-    return known.withColumn("report_date", each_day(first, last))
+def expected_slices(cabinets: DataFrame, first: date, last: date) -> DataFrame:
+    """Every day of the period for each of the cabinets."""
+    each = cabinets.select("cabinet_id").dropna().distinct()
+    return each.withColumn("report_date", each_day(first, last))
 
 
 def report_calendar(cabinets: DataFrame, reports: DataFrame, run: LoadRun) -> DataFrame:
     """Every report that a full load needs, with the files that have landed for it."""
     kinds = F.explode(F.lit([kind.name for kind in REPORT_KINDS]))
-    needed = expected_slices(cabinets, reports, run.history_start, run.target_date)
+    needed = expected_slices(known_cabinets(cabinets, reports), run.history_start, run.target_date)
     report = [*SLICE, "report_kind"]
     landed = reports.groupBy(report).agg(
         F.count_distinct("file_id").alias("files"), F.max("fetched_at").alias("last_fetched_at")

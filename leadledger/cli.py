@@ -14,14 +14,17 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.ads.queries import account_audit
 from leadledger.catalog import ready_made_queries
 from leadledger.errors import JobError
-from leadledger.marts.dashboard import expose_report
+from leadledger.marts.dashboard import VIEW_NAME, expose_report
 from leadledger.plans import ad_load, crm_sync, rebuild
 from leadledger.plans.cycle import run_cycle
-from leadledger.plans.export import export_report
+from leadledger.plans.export import export_table
 from leadledger.plans.health import check_health
 from leadledger.plans.journal import read_journal
+from leadledger.plans.publishing import DEFAULT_OBJECTS, publish_to_catalog
+from leadledger.plans.upkeep import MAX_FOLDERS, compact_tables
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import HISTORY_START, LoadRun
 from leadledger.schemas import CRITERION_MART, LOADED_TABLES
@@ -45,6 +48,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--strict": {"action": "store_true", "help": "fail on missing reports and rows without a key"},
     "--incremental": {"action": "store_true", "help": "refresh only the marts' affected days"},
     "--rules": {"type": Path, "help": "JSON file with business rules to override"},
+    "--accounts": {"type": Path, "help": "JSON array of the ad accounts that should report"},
+    "--table": {"default": VIEW_NAME, "help": "what to export (default: %(default)s)"},
+    "--namespace": {"required": True, "help": "namespace of Spark's catalog to publish in"},
+    "--objects": {"nargs": "+", "default": DEFAULT_OBJECTS, "help": "(default: %(default)s)"},
+    "--max-folders": {"type": int, "default": MAX_FOLDERS, "help": "(default: %(default)s)"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its start"},
     "job": {"choices": JOB_NAMES},
@@ -72,7 +80,9 @@ class Call:
     @cached_property
     def inputs(self) -> Inputs:
         crm = Database.configured(self.spark, "crm")
-        return Inputs(self.spark, self.option("inputs"), self.option("landing"), crm)
+        file = self.option("accounts")
+        accounts = file.read_text(encoding="utf-8") if file else None
+        return Inputs(self.spark, self.option("inputs"), self.option("landing"), crm, accounts)
 
     @cached_property
     def rules(self) -> Rules:
@@ -100,7 +110,13 @@ def nightly(call: Call) -> Any:
 def load_ads(call: Call) -> Any:
     """Load landed reports into the spend facts and the campaign dictionary."""
     sources = call.inputs.reports(call.run), call.inputs.cabinets()
-    return ad_load.load_ad_reports(call.warehouse, *sources, call.run, call.option("strict"))
+    strict, accounts = call.option("strict"), call.inputs.accounts()
+    return ad_load.load_ad_reports(call.warehouse, *sources, call.run, strict, accounts)
+
+
+def audit_accounts(call: Call) -> Any:
+    """Hold the accounts list against the reports, spend and hand-kept lists of the input folder."""
+    return account_audit(call.spark, call.inputs.folder, call.run, call.inputs.accounts_json)
 
 
 def sync_crm(call: Call) -> Any:
@@ -147,11 +163,22 @@ def stream(call: Call) -> Any:
 
 
 def export(call: Call) -> Any:
-    """Copy the dashboard view to the database set as spark.leadledger.bi.url."""
+    """Copy the dashboard view, or a table, to the database set as spark.leadledger.bi.url."""
     database = Database.configured(call.spark, "bi")
     if database is None:
         raise JobError("spark.leadledger.bi.url is not set")
-    return export_report(call.warehouse.read(CRITERION_MART), database, call.rules).name
+    return export_table(call.warehouse, call.option("table"), database, call.rules).name
+
+
+def publish(call: Call) -> Any:
+    """Name the current marts and the dashboard view in Spark's catalog, for other jobs' SQL."""
+    where, objects = call.option("namespace"), call.option("objects")
+    return publish_to_catalog(call.warehouse.snapshot(), where, objects, call.rules)
+
+
+def compact(call: Call) -> Any:
+    """Merge the folders of tables that refreshes and streams have left in many pieces."""
+    return compact_tables(call.warehouse, call.option("max_folders"))
 
 
 def adopt(call: Call) -> Any:
@@ -201,15 +228,18 @@ def queries(_: Call) -> Any:
 
 # Each command and the options that it takes.
 _COMMANDS: dict[Callable[[Call], Any], Sequence[str]] = {
-    nightly: (*_LOAD, "--landing", "--incremental"),
-    load_ads: (*_LOAD, "--landing"),
+    nightly: (*_LOAD, "--landing", "--accounts", "--incremental"),
+    load_ads: (*_LOAD, "--landing", "--accounts"),
+    audit_accounts: ("--inputs", "--accounts", "--target-date", "--run-time", "--output"),
     sync_crm: _LOAD,
     attribute_leads: _REBUILD,
     campaign_mart: _REBUILD,
     criterion_mart: ("--warehouse", "--rules"),
     check: ("--warehouse", "--target-date", "--run-time", "--rules"),
     stream: ("job", "--warehouse", "--inputs", "--run-time", "--rules", "--every"),
-    export: ("--warehouse", "--rules"),
+    export: ("--warehouse", "--table", "--rules"),
+    publish: ("--warehouse", "--namespace", "--objects", "--rules"),
+    compact: ("--warehouse", "--max-folders"),
     adopt: ("--warehouse", "--inputs"),
     repair_dictionary: ("--warehouse", "--run-time"),
     upgrade_mart: ("--warehouse", "--run-time"),

@@ -31,13 +31,16 @@ _SAMPLE_COLUMNS = (
 )
 
 
-def key_stats(rows: DataFrame, key: str) -> DataFrame:
-    """One row that counts null and repeated keys. Only null keys fail: an upsert mends repeats."""
+def key_stats(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
+    """One row that counts null and repeated keys. Only null keys fail: an upsert mends repeats.
+
+    With the column ``weight``, each row counts that many times.
+    """
     copies, has_key = F.col("count"), F.col(key).isNotNull()
     is_repeated = has_key & (copies > 1)
     stats = (
         rows.groupBy(key)
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("count"))
         .agg(
             or_zero(F.sum(copies)).alias("row_count"),
             or_zero(F.sum(F.when(~has_key, copies))).alias("null_keys"),
@@ -50,12 +53,16 @@ def key_stats(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def null_profile(rows: DataFrame) -> DataFrame:
-    """The number and share of nulls in each column that has any, from one pass."""
-    filled = rows.selectExpr("count(*) AS _rows", *(f"count(`{c}`) AS `{c}`" for c in rows.columns))
+def null_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number and share of nulls in each column that has any, from one pass.
+
+    With the column ``weight``, each row counts that many times.
+    """
+    each = f"`{weight}`" if weight else "1"
+    nulls = (f"sum(if(`{name}` IS NULL, {each}, 0)) AS `{name}`" for name in rows.columns)
     return (
-        filled.unpivot("_rows", None, "column_name", "filled")
-        .withColumn("null_count", F.col("_rows") - F.col("filled"))
+        rows.selectExpr(f"sum({each}) AS _rows", *nulls)
+        .unpivot("_rows", None, "column_name", "null_count")
         .where(F.col("null_count") > 0)
         .select("column_name", "null_count", ratio("null_count", "_rows").alias("null_share"))
     )

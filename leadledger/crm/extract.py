@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.aggregates import maxima
 from leadledger.functions.times import epoch_bounds, epoch_to_local, within
 from leadledger.operators.joins import lookup, lookup_many
 from leadledger.operators.ranking import latest_per_key
@@ -16,6 +17,9 @@ from leadledger.schemas import CRM_BUYS, CRM_CONTACTS, CRM_UTM
 LEAD_TIMES = ("date_modified", "created_at")
 TOUCH_TIMES = ("date_added", "updated_at")
 
+# The number of extracted rows that a row stands for.
+COPIES = "_copies"
+
 
 def with_local_times(buys: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lead rows with ``date_modified`` turned from epoch seconds into the CRM's wall-clock time."""
@@ -48,6 +52,25 @@ def with_contacts(buys: DataFrame, contacts: DataFrame, spread_by: Sequence[str]
     return _in_lead_order(lookup_many(buys, contacts, CRM_CONTACTS.key, spread_by), buys)
 
 
+def cards_of(buys: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The contact cards that belong to any of these leads."""
+    key = list(CRM_CONTACTS.key)
+    return lookup(contacts, buys.select(key).distinct(), key, contacts.columns, "left_semi")
+
+
+def with_card_counts(buys: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Rows with the keys and nulls of ``with_contacts``, in at most four rows per row of ``buys``.
+
+    A contact's cards that lack the same details are merged, and ``COPIES`` says how many they were.
+    """
+    details = [name for name in contacts.columns if name not in CRM_CONTACTS.key]
+    gaps = F.array(*map(F.isnull, details)).alias("gaps")
+    cards = contacts.groupBy(*CRM_CONTACTS.key, gaps).agg(
+        *maxima(*details), F.count("*").alias(COPIES)
+    )
+    return lookup(buys, cards.drop("gaps"), CRM_CONTACTS.key, CRM_BUYS.key).fillna({COPIES: 1})
+
+
 def newest_leads(buys: DataFrame, contacts: DataFrame) -> DataFrame:
     """The newest version of each keyed lead in ``changed_buys``, with its greatest contact card.
 

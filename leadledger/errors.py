@@ -9,6 +9,14 @@ class InvalidRunError(JobError, ValueError):
     """The dates of a run make no sense together."""
 
 
+class InvalidAccountError(JobError, ValueError):
+    """The list of ad accounts is malformed."""
+
+
+class UnknownTableError(JobError):
+    """A table was asked for by a name that the warehouse does not have."""
+
+
 class MissingColumnsError(JobError):
     """A source or a target lacks columns that the job cannot do without."""
 
@@ -26,7 +34,15 @@ class ReconciliationError(JobError):
 
 
 class ConcurrentWriteError(JobError):
-    """Another job changed a table between this job's write and its commit."""
+    """Another job changed a table between this job's read and its commit."""
+
+
+class ChangedSettingsError(JobError):
+    """The rules or a hand-kept list differ from those that a table was built with."""
+
+
+class ForeignCheckpointError(JobError):
+    """A stream's checkpoint is not the one under which its tables were written."""
 
 
 class ExportError(JobError):

@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame
 
 from leadledger.ads.dictionary import entries_from_reports, entries_from_spend, patch_dictionary
 from leadledger.ads.facts import fact_rows
-from leadledger.ads.reports import CAMPAIGN_REPORT, REPORT_KINDS, ReportKind, rejects
+from leadledger.ads.reports import (
+    CAMPAIGN_REPORT,
+    REPORT_KINDS,
+    ReportKind,
+    distinct_files,
+    rejects,
+)
 from leadledger.ads.slices import (
     chosen_files,
     expected_slices,
     in_window,
+    known_cabinets,
     slice_status,
     unloaded_slices,
 )
@@ -23,8 +30,9 @@ from leadledger.operators.merge import replace_slices
 from leadledger.runs import LoadRun
 from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_REPORTS, CAMPAIGNS, Table
 from leadledger.session import concurrently
+from leadledger.sources.partitions import partitions_of
 from leadledger.sources.scratch import materialize
-from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
+from leadledger.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +61,15 @@ def stage_slices(
 ) -> Staged:
     """Rewrite the given days of a fact with ``fresh`` in place of the rows of ``slices``."""
     replaced = slices.selectExpr("report_date AS stat_date", "cabinet_id")
-    rows = replace_slices(warehouse.read(fact, days), fresh, replaced, fact.key)
-    return warehouse.stage(fact, rows, days)
+    stored = warehouse.snapshot()
+    rows = replace_slices(stored.read(fact, days), fresh, replaced, fact.key)
+    return warehouse.stage(fact, rows, days, stored)
+
+
+def _stage_entries(warehouse: Warehouse, entries: DataFrame, run_time: datetime) -> Staged:
+    stored = warehouse.snapshot()
+    patched = patch_dictionary(stored.read(CAMPAIGNS), entries, run_time)
+    return warehouse.stage(CAMPAIGNS, patched, read_from=stored)
 
 
 class AdLoad:
@@ -62,30 +77,33 @@ class AdLoad:
 
     def __init__(self, warehouse: Warehouse, reports: DataFrame, run: LoadRun) -> None:
         self._warehouse, self._run = warehouse, run
-        self._all_reports, self._reports = reports, in_window(reports, run)
-        self._slices = materialize(slice_status(self._reports), "slices")
+        self._reports = in_window(reports, run)
+        self._files, self._slices = concurrently(
+            warehouse.spark,
+            partial(distinct_files, self._reports),
+            partial(materialize, slice_status(self._reports), "slices"),
+        )
         self._complete = self._slices.where("is_complete")
         self.days = partitions_of(self._complete, "report_date")
 
     def stage_fact(self, kind: ReportKind) -> Staged:
         """Replace every complete slice in one fact. Only the days that have one are rewritten."""
-        fresh = fact_rows(chosen_files(self._reports, self._slices, kind), kind, self._run.run_time)
+        fresh = fact_rows(chosen_files(self._files, self._slices, kind), kind, self._run.run_time)
         return stage_slices(self._warehouse, kind.fact, fresh, self._complete, self.days)
 
     def stage_dictionary(self) -> Staged:
         """Upsert the campaigns that the complete slices mention."""
-        entries = entries_from_reports(chosen_files(self._reports, self._slices, CAMPAIGN_REPORT))
-        patched = patch_dictionary(self._warehouse.read(CAMPAIGNS), entries, self._run.run_time)
-        return self._warehouse.stage(CAMPAIGNS, patched)
+        entries = entries_from_reports(chosen_files(self._files, self._slices, CAMPAIGN_REPORT))
+        return _stage_entries(self._warehouse, entries, self._run.run_time)
 
     def stage_rejects(self) -> Staged:
         """Replace the window's quarantine of unreadable files and lines."""
         return self._warehouse.stage(REPORT_REJECTS, rejects(self._reports), self._run.days)
 
     def stage_unloaded(self, cabinets: DataFrame) -> Staged:
-        """Replace the window's list of expected slices that have no complete fetch."""
+        """Replace the window's list of the cabinets' slices that have no complete fetch."""
         run = self._run
-        expected = expected_slices(cabinets, self._all_reports, run.first_day, run.target_date)
+        expected = expected_slices(cabinets, run.first_day, run.target_date)
         unloaded = unloaded_slices(expected, self._slices)
         return self._warehouse.stage(UNLOADED_SLICES, unloaded, run.days)
 
@@ -96,18 +114,21 @@ def load_ad_reports(
     cabinets: DataFrame,
     run: LoadRun,
     strict: bool = False,
+    accounts: DataFrame | None = None,
 ) -> dict[str, Any]:
     """Load the run's window and return a summary.
 
     All tables are published together, so a slice is replaced in all three facts or in none, and a
     retry after a stop starts from the same state. Slices without a complete fetch keep their stored
     spend and are listed in ``unloaded_slices``. With ``strict`` they fail the job, after the
-    complete ones are published.
+    complete ones are published. Slices are expected of the cabinets in ``accounts``, or without
+    that list, of all that are in ``cabinets`` or have sent a report.
     """
     load = AdLoad(warehouse, reports, run)
+    expected = known_cabinets(cabinets, reports) if accounts is None else accounts
     unloaded, *changes = concurrently(
         warehouse.spark,
-        partial(load.stage_unloaded, cabinets),
+        partial(load.stage_unloaded, expected),
         *(partial(load.stage_fact, kind) for kind in REPORT_KINDS),
         load.stage_dictionary,
         load.stage_rejects,
@@ -125,6 +146,5 @@ def load_ad_reports(
 def repair_dictionary(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Add and update dictionary entries from stored spend, and return the dictionary read back."""
     entries = entries_from_spend(warehouse.read(AD_CAMPAIGN_DAILY))
-    return warehouse.write(
-        CAMPAIGNS, patch_dictionary(warehouse.read(CAMPAIGNS), entries, run_time)
-    )
+    warehouse.publish(_stage_entries(warehouse, entries, run_time))
+    return warehouse.read(CAMPAIGNS)

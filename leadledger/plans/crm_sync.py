@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.crm.checks import NUMERIC_ID_COLUMNS, int64_overflows, key_stats, null_profile
-from leadledger.crm.extract import changed_buys, changed_touches, newest_leads, newest_touches
+from leadledger.crm.extract import (
+    COPIES,
+    cards_of,
+    changed_buys,
+    changed_touches,
+    newest_leads,
+    newest_touches,
+    with_card_counts,
+)
 from leadledger.errors import NullKeyError
 from leadledger.operators.columns import fit_columns, nan_to_null, require_columns
 from leadledger.operators.merge import stamp, upsert_rows
@@ -18,6 +26,7 @@ from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import LoadRun
 from leadledger.schemas import LEAD_TOUCHES, LEADS, Table
 from leadledger.session import concurrently
+from leadledger.sources.partitions import id_range, partitions_of
 from leadledger.sources.scratch import materialize
 from leadledger.sources.warehouse import Staged, Warehouse
 
@@ -26,23 +35,36 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """An extract on its way into ``table``. ``newest`` reduces it to one row per non-null key."""
+    """An extract on its way into ``table``.
+
+    ``complete`` turns it into one whole row per non-null key, and into the rows that the checks
+    count: all incoming ones, each standing for its ``COPIES``.
+    """
 
     table: Table
     extract: DataFrame
-    newest: Callable[[DataFrame], DataFrame]
+    complete: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def lead_feed(
     buys: DataFrame, contacts: DataFrame, run: LoadRun, rules: Rules = DEFAULT_RULES
 ) -> Feed:
-    """The leads created or changed in the run's window."""
-    return Feed(LEADS, changed_buys(buys, run, rules), partial(newest_leads, contacts=contacts))
+    """The leads created or changed in the run's window, once for each card of their contact."""
+
+    def complete(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+        cards = materialize(cards_of(extract, contacts), "contact-cards")
+        return newest_leads(extract, cards), with_card_counts(extract, cards)
+
+    return Feed(LEADS, changed_buys(buys, run, rules), complete)
 
 
 def touch_feed(utm: DataFrame, run: LoadRun) -> Feed:
     """The touches added or edited in the run's window."""
-    return Feed(LEAD_TOUCHES, changed_touches(utm, run), newest_touches)
+
+    def complete(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return newest_touches(extract), extract.withColumn(COPIES, F.lit(1))
+
+    return Feed(LEAD_TOUCHES, changed_touches(utm, run), complete)
 
 
 def crm_feeds(
@@ -61,6 +83,8 @@ def sync_feeds(
 ) -> dict[str, Any]:
     """Upsert all feeds in one commit and return, per table, what was found in its extract.
 
+    Only the ranges of ids that have incoming rows are rewritten.
+
     Rows without a key go to ``<table>_null_keys``; with ``strict`` they fail the job before the
     warehouse is written to. With ``profile``, null counts and oversized ids go to
     ``<table>_null_profile`` and ``<table>_overflows``. In these tables a sync replaces what earlier
@@ -94,34 +118,36 @@ class _Sync:
     """One feed, read from its source once and fitted to the columns that its target really has."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed, run: LoadRun) -> None:
-        self._warehouse = warehouse
-        self._stored = warehouse.read(feed.table)
-        self.target = replace(feed.table, columns=dict(self._stored.dtypes))
+        self._warehouse, self._stored = warehouse, warehouse.snapshot()
+        self.target = replace(feed.table, columns=dict(self._stored.read(feed.table, []).dtypes))
         (self._key,) = self.target.key
-        require_columns(self.target.name, self._stored.columns, [self._key])
+        require_columns(self.target.name, self.target.columns, [self._key])
         require_columns(f"the extract for {self.target.name}", feed.extract.columns, [self._key])
 
         self._extract = materialize(nan_to_null(feed.extract), "extract")
-        incoming = stamp(feed.newest(self._extract), run.run_time, "updated_at")
-        fit = fit_columns(incoming.columns, self._stored.columns)
+        newest, self._counted = feed.complete(self._extract)
+        incoming = stamp(newest, run.run_time, "updated_at")
+        fit = fit_columns(incoming.columns, list(self.target.columns))
         supplied = replace(self.target, columns=self.target.pick(*fit.shared))
         self._incoming = supplied.conform(incoming)
         self.report = {
-            **key_stats(self._extract, self._key).first().asDict(),
+            **key_stats(self._counted, self._key, COPIES).first().asDict(),
             "dropped_columns": fit.dropped,
             "unsupplied_columns": fit.unsupplied,
         }
 
     def stage(self) -> Staged:
-        """Write the target with the incoming rows upserted."""
-        rows = upsert_rows(self._stored, self._incoming, self.target.key, self._extract)
-        return self._warehouse.stage(self.target, rows)
+        """Write the target's ranges that have incoming rows, with those upserted."""
+        ranges = partitions_of(self._extract, id_range(self._key))
+        stored = self._stored.read(self.target, ranges)
+        rows = upsert_rows(stored, self._incoming, self.target.key, self._extract)
+        return self._warehouse.stage(self.target, rows, ranges, self._stored)
 
     def findings(self, profile: bool) -> dict[str, DataFrame]:
         """The quarantine and, if asked for, the profiles of the extract, by table name."""
         found = {"null_keys": self._extract.where(F.isnull(self._key))}
         if profile:
-            found["null_profile"] = null_profile(self._extract)
+            found["null_profile"] = null_profile(self._counted, COPIES)
             if suspects := self._may_overflow():
                 found["overflows"] = int64_overflows(self._extract, suspects)
         return {f"{self.target.name}_{name}": rows for name, rows in found.items()}

@@ -32,7 +32,7 @@ from leadledger.schemas import (
 )
 from leadledger.session import concurrently
 from leadledger.sources.inputs import Inputs
-from leadledger.sources.warehouse import MAX_FRAGMENTS, Warehouse
+from leadledger.sources.warehouse import Warehouse
 
 
 def run_cycle(
@@ -49,13 +49,14 @@ def run_cycle(
     With ``resume``, a job that has succeeded for this run is skipped, unless a table that it reads
     has changed since. With ``strict``, missing reports and rows without a key stop the cycle. With
     ``incremental``, one job refreshes the affected days of existing marts in place of the three
-    rebuilds, until many such refreshes have left the marts in too many pieces.
+    rebuilds; it refuses to if the rules or a hand-kept list were edited since the last of those.
     """
     inputs.check()
     journal = Journal(warehouse, run, resume)
 
     def load_ads() -> dict[str, Any]:
-        return load_ad_reports(warehouse, inputs.reports(run), inputs.cabinets(), run, strict)
+        sources = inputs.reports(run), inputs.cabinets()
+        return load_ad_reports(warehouse, *sources, run, strict, inputs.accounts())
 
     def sync_crm() -> dict[str, Any]:
         return sync_feeds(warehouse, crm_feeds(*inputs.crm_rows(run), run, rules), run, strict)
@@ -66,7 +67,7 @@ def run_cycle(
         partial(journal.perform, "sync_crm", sync_crm),
     )
     cabinets, project_map = inputs.cabinets(), inputs.project_map()
-    if incremental and 0 < warehouse.snapshot().fragments(CRITERION_MART) < MAX_FRAGMENTS:
+    if incremental and warehouse.version(CRITERION_MART):
         refresh = partial(refresh_marts, warehouse, cabinets, project_map, run, rules)
         journal.perform("refresh_marts", refresh, reads=LOADED_TABLES)
         return journal.outcomes

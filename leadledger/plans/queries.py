@@ -3,6 +3,7 @@
 The jobs write and publish as they would in production, and what they published is read back.
 """
 
+import uuid
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -16,7 +17,7 @@ from leadledger.ads.reports import (
     ReportKind,
     rejects,
 )
-from leadledger.attribution.leads import attribute_leads, audit_rows
+from leadledger.attribution.leads import attribute_leads
 from leadledger.attribution.queries import stored_attribution
 from leadledger.marts.campaign import MART_COLUMNS, build_campaign_mart
 from leadledger.marts.dashboard import expose_report
@@ -26,12 +27,14 @@ from leadledger.plans import ad_load, crm_sync, rebuild, refresh, summaries
 from leadledger.plans.cycle import run_cycle
 from leadledger.plans.export import export_report
 from leadledger.plans.health import check_health
+from leadledger.plans.publishing import publish_to_catalog
 from leadledger.quality import reconcile
 from leadledger.quality.attribution import changed_attribution
 from leadledger.quality.spend import restatements
 from leadledger.runs import DEFAULT_RUN, LoadRun
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
+    AD_PLACEMENT_DAILY,
     AD_REPORTS,
     ATTRIBUTED_LEADS,
     CABINETS,
@@ -49,6 +52,7 @@ from leadledger.session import concurrently
 from leadledger.sources.database import Database
 from leadledger.sources.inputs import Inputs
 from leadledger.sources.parquet import read_table, read_tables
+from leadledger.sources.scratch import materialize
 from leadledger.sources.warehouse import Warehouse, trial_warehouse
 
 BACKFILL_RUN = replace(DEFAULT_RUN, target_date=date(2026, 6, 30))
@@ -243,6 +247,21 @@ def mart_database_export(
     return target.read(export_report(criterion_rows(spark, data_dir), target))
 
 
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, run: LoadRun = DEFAULT_RUN, namespace: str | None = None
+) -> DataFrame:
+    """Monthly totals of the tables named in the catalog, as another session finds them by name.
+
+    Without ``namespace`` a new one is taken.
+    """
+    warehouse = _with_both_marts(spark, data_dir, run)
+    warehouse.write(AD_PLACEMENT_DAILY, warehouse.read(AD_PLACEMENT_DAILY))
+    names = publish_to_catalog(warehouse.snapshot(), namespace or f"trial_{uuid.uuid4().hex}")
+    reader = spark.newSession()
+    found = summaries.monthly_totals({x.rpartition(".")[2]: reader.table(x) for x in names})
+    return materialize(found, "catalog-totals", read_with=spark)
+
+
 def _reloaded_fact(spark: SparkSession, data_dir: str, kind: ReportKind, run: LoadRun) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     load = ad_load.AdLoad(warehouse, read_table(spark, data_dir, AD_REPORTS), run)
@@ -283,8 +302,7 @@ def _attribution(warehouse: Warehouse, data_dir: str) -> DataFrame:
 def _with_campaign_mart(spark: SparkSession, data_dir: str, run: LoadRun) -> Warehouse:
     """A trial warehouse with the audit table and the campaign mart of the stored tables."""
     warehouse = trial_warehouse(spark, data_dir)
-    audit = audit_rows(stored_attribution(spark, data_dir), run.run_time)
-    warehouse.publish(warehouse.stage(ATTRIBUTED_LEADS, audit))
+    rebuild.rebuild_attribution(warehouse, read_table(spark, data_dir, PROJECT_MAP), run)
     rebuild.rebuild_campaign_mart(warehouse, read_table(spark, data_dir, CABINETS), run)
     return warehouse
 

@@ -1,5 +1,6 @@
 """Rebuilding the audit table and the two marts from the loaded tables."""
 
+import hashlib
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
@@ -43,6 +44,13 @@ RECENT_LEADS = "recent_attributed_leads"
 MISMATCHES = "mart_mismatches"
 
 
+def settings_digest(rules: Rules, listing: DataFrame) -> str:
+    """What identifies the rules together with a hand-kept list, whatever the order of its rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    (content,) = listing.agg(F.sum(row_hash)).first()
+    return hashlib.sha256(f"{rules} {content}".encode()).hexdigest()
+
+
 def rebuild_attribution(
     warehouse: Warehouse, project_map: DataFrame, run: LoadRun, rules: Rules = DEFAULT_RULES
 ) -> dict[str, Any]:
@@ -56,12 +64,13 @@ def rebuild_attribution(
 
     written = warehouse.read_staged(staged)
     recent = daily_leads(written, since=run.target_date - timedelta(days=14))
-    summary, staged_recent = concurrently(
+    digest, summary, staged_recent = concurrently(
         warehouse.spark,
+        partial(settings_digest, rules, project_map),
         attribution_summary(written, run.target_date).first,
         partial(warehouse.stage, Table.like(RECENT_LEADS, recent), recent),
     )
-    warehouse.publish(staged, staged_recent)
+    warehouse.publish(replace(staged, built_with=digest), staged_recent)
     log.info("%s: %s", ATTRIBUTED_LEADS.name, summary.asDict())
     if not summary.leads_last_14_days:
         log.warning("no lead was attributed in the 14 days up to %s", run.target_date)
@@ -83,7 +92,12 @@ def rebuild_campaign_mart(
     spend, attributed = map(warehouse.read, (AD_CAMPAIGN_DAILY, ATTRIBUTED_LEADS))
     rows = build_campaign_mart(spend, cabinets, attributed, rules)
     table = PENDING_CAMPAIGN_MART if pending else CAMPAIGN_MART
-    warehouse.publish(warehouse.stage(table, stamp(rows, run.run_time, "created_at")))
+    digest, staged = concurrently(
+        warehouse.spark,
+        partial(settings_digest, rules, cabinets),
+        partial(warehouse.stage, table, stamp(rows, run.run_time, "created_at")),
+    )
+    warehouse.publish(replace(staged, built_with=digest))
     return {"published_as": table.name, "upgraded_columns": outdated}
 
 
@@ -133,8 +147,10 @@ def upgrade_campaign_mart(warehouse: Warehouse, run_time: datetime) -> list[str]
     outdated = _outdated_columns(warehouse)
     if outdated:
         defaults = {"lead": F.lit(0), "created_at": wall_clock(run_time)}
-        upgraded = evolve(warehouse.read(CAMPAIGN_MART), CAMPAIGN_MART, defaults)
-        warehouse.write(replace(CAMPAIGN_MART, columns=dict(upgraded.dtypes)), upgraded)
+        stored = warehouse.snapshot()
+        upgraded = evolve(stored.read(CAMPAIGN_MART), CAMPAIGN_MART, defaults)
+        table = replace(CAMPAIGN_MART, columns=dict(upgraded.dtypes))
+        warehouse.publish(warehouse.stage(table, upgraded, read_from=stored))
         log.info("%s: upgraded %s", CAMPAIGN_MART.name, ", ".join(outdated))
     return outdated
 

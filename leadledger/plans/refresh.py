@@ -4,7 +4,7 @@ Every derived row belongs to one day and depends only on the spend and the leads
 load reaches beyond its own window, though: an old lead may change status, gain a better touch, or
 name a campaign that has only now entered the dictionary.
 
-Edits of the hand-kept lists or of the rules are not tracked. They call for a full rebuild.
+An edit of the hand-kept lists or of the rules can affect any day, so it calls for a full rebuild.
 """
 
 import logging
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from leadledger.attribution.leads import attribute_leads, audit_rows
 from leadledger.crm.extract import LEAD_TIMES, TOUCH_TIMES
+from leadledger.errors import ChangedSettingsError
 from leadledger.functions.times import wall_clock
 from leadledger.functions.utm import TAGS
 from leadledger.marts.campaign import build_campaign_mart
 from leadledger.marts.dashboard import expose_report
-from leadledger.operators.joins import stack
+from leadledger.operators.joins import lookup, stack
 from leadledger.operators.merge import stamp
-from leadledger.plans.rebuild import stage_criterion_mart, upgrade_campaign_mart
+from leadledger.plans.rebuild import settings_digest, stage_criterion_mart, upgrade_campaign_mart
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import LoadRun
 from leadledger.schemas import (
@@ -35,7 +36,9 @@ from leadledger.schemas import (
     LEADS,
     Table,
 )
-from leadledger.sources.warehouse import Snapshot, Warehouse, in_partitions, partitions_of
+from leadledger.sources.partitions import in_partitions, partitions_of
+from leadledger.sources.scratch import materialize
+from leadledger.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -61,18 +64,24 @@ def refresh_marts(
     """Catch the derived tables up with all loads since they were built, and return the days.
 
     The audit table, the campaign mart and, if there is one, the criterion mart are rewritten for
-    the affected days, emptied ones included, and published together.
+    the affected days, emptied ones included, and published together. Fails, changing nothing, if
+    the other days were built with other rules or lists.
     """
-    days = affected_days(_last_build(warehouse), warehouse.snapshot(), run.run_time)
+    before, now = _last_build(warehouse), warehouse.snapshot()
+    built_with = before.built_with(ATTRIBUTED_LEADS), now.built_with(ATTRIBUTED_LEADS)
+    if now.version(CAMPAIGN_MART) and (
+        set(built_with) != {settings_digest(rules, project_map)}
+        or now.built_with(CAMPAIGN_MART) != settings_digest(rules, cabinets)
+    ):
+        raise ChangedSettingsError("the marts were built with other rules or lists; rebuild them")
+    days = affected_days(before, now, run.run_time)
     log.info("refreshing %d days", len(days))
     if not days:
         return days
 
-    dated = warehouse.read(LEADS).withColumn("lead_date", F.to_date("created_at"))
-    leads = dated.where(in_partitions(ATTRIBUTED_LEADS, days))
-    touches, campaigns = warehouse.read(LEAD_TOUCHES), warehouse.read(CAMPAIGNS)
-    attributed = attribute_leads(leads, touches, campaigns, project_map, rules)
-    audit = warehouse.stage(ATTRIBUTED_LEADS, audit_rows(attributed, run.run_time), days)
+    leads, touches = leads_of_days(now, days)
+    attributed = attribute_leads(leads, touches, now.read(CAMPAIGNS), project_map, rules)
+    audit = warehouse.stage(ATTRIBUTED_LEADS, audit_rows(attributed, run.run_time), days, now)
 
     upgrade_campaign_mart(warehouse, run.run_time)
     attributed = warehouse.read_staged(audit)
@@ -88,6 +97,16 @@ def refresh_marts(
     return days
 
 
+def leads_of_days(tables: Snapshot, days: list[date]) -> tuple[DataFrame, DataFrame]:
+    """The leads created on these days and their touches, as far as attribution reads them."""
+    dated = tables.read(LEADS).withColumn("lead_date", F.to_date("created_at"))
+    affected = dated.where(in_partitions(ATTRIBUTED_LEADS, days))
+    leads = materialize(affected.select(*LEADS.key, *_LEAD_COLUMNS, "deal_date"), "affected-leads")
+    touches = tables.read(LEAD_TOUCHES).select(*LEAD_TOUCHES.key, *_TOUCH_COLUMNS)
+    owned = lookup(touches, leads.select(*LEADS.key), LEADS.key, LEAD_TOUCHES.key, "left_semi")
+    return leads, materialize(owned, "affected-touches")
+
+
 def affected_days(before: Snapshot, after: Snapshot, run_time: datetime) -> list[date]:
     """The days whose derived rows may differ between two states of the loaded tables.
 

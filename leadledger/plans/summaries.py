@@ -1,16 +1,24 @@
 """Control totals that show what a job left in the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.aggregates import totals
 from leadledger.functions.numbers import or_zero
-from leadledger.functions.times import wall_clock
+from leadledger.functions.times import month_start, wall_clock
 from leadledger.operators.joins import stack_by_table, totals_side_by_side
 from leadledger.runs import LoadRun
-from leadledger.schemas import CABINET_DAY, CAMPAIGNS, SPEND_FACTS, SPEND_MEASURES, Table
+from leadledger.schemas import (
+    CABINET_DAY,
+    CAMPAIGNS,
+    GROSS_MONEY_TOTAL,
+    MONEY_TOTAL,
+    SPEND_FACTS,
+    SPEND_MEASURES,
+    Table,
+)
 from leadledger.sources.warehouse import Warehouse
 
 
@@ -38,6 +46,27 @@ def ad_load_totals(warehouse: Warehouse, run: LoadRun) -> DataFrame:
     return table_totals(warehouse, tables, SPEND_MEASURES, ("cabinet_id", "stat_date"), [loaded])
 
 
+def monthly_totals(objects: Mapping[str, DataFrame]) -> DataFrame:
+    """Each daily table's rows, clicks, cost and leads per month; null for what it lacks."""
+    measures = {
+        "clicks": "bigint",
+        "cost": MONEY_TOTAL,
+        "cost_with_vat": GROSS_MONEY_TOTAL,
+        "total_leads": "bigint",
+    }
+
+    def summary(rows: DataFrame) -> DataFrame:
+        month = month_start("stat_date" if "stat_date" in rows.columns else "lead_date")
+        sums = (
+            (or_zero(F.sum(name)) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in measures.items()
+        )
+        return rows.groupBy(month.alias("month_start")).agg(F.count("*").alias("row_count"), *sums)
+
+    stacked = stack_by_table({name: summary(rows) for name, rows in objects.items()})
+    return stacked.withColumnRenamed("table_name", "object_name")
+
+
 def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Cost, leads and target leads per cabinet-day in two states of the campaign mart."""
     names = {"cost": "cost", "total_leads": "leads", "lead": "target_leads"}

@@ -11,6 +11,9 @@ GROSS_MONEY = "decimal(24,8)"
 GROSS_MONEY_TOTAL = "decimal(34,8)"
 WALL_CLOCK = "timestamp_ntz"
 
+# As a table's partition: ranges of its key. Only the directories have such a column.
+ID_RANGE = "id_range"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -178,8 +181,9 @@ LEADS = Table(
     "leads",
     {**_LEAD_HEAD, **_CONTACT_DETAILS, **_LEAD_DETAILS, "updated_at": WALL_CLOCK},
     key=("estate_buy_id",),
+    partition=ID_RANGE,
 )
-LEAD_TOUCHES = Table("lead_touches", CRM_UTM.columns, key=("id",))
+LEAD_TOUCHES = Table("lead_touches", CRM_UTM.columns, key=("id",), partition=ID_RANGE)
 
 # Tables that are rebuilt from the loaded ones.
 

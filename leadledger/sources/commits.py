@@ -1,6 +1,6 @@
 """What a commit file of the warehouse says: which Parquet folders make up each table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -14,67 +14,92 @@ class Staged:
 
     ``path`` is relative to the warehouse's root, or a URI for adopted files. ``partitions`` names
     those that the rows replace: None for the whole table, none at all for an append.
-    ``base_version`` is the version of the table that the rows were meant for.
+    ``base_version`` is the version of the table that the rows were meant for. ``holds`` names the
+    partitions that have rows, where that is known, and ``built_with`` is a digest of the settings
+    behind derived rows. A compaction moves rows without changing any.
     """
 
     table: Table
     path: str
     partitions: list[str] | None
     base_version: int
+    holds: list[str] | None = None
+    built_with: str | None = None
+    is_compaction: bool = False
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A published folder: the partitions it was staged for, and those of it replaced since."""
+    """A published folder: the partitions that it holds, if known, and those replaced since."""
 
     path: str
     partitions: list[str] | None
     replaced: list[str] = field(default_factory=list)
 
+    def may_hold(self, wanted: Collection[str]) -> bool:
+        """Whether current rows of any of these partitions can be in the folder."""
+        current = set(wanted).difference(self.replaced)
+        return bool(current.intersection(self.partitions) if self.partitions else current)
+
 
 @dataclass(frozen=True)
 class TableState:
-    """A table as written, the commit that last changed it, and its folders."""
+    """A table as written and its folders.
+
+    ``version`` is the commit that last changed its rows, and ``rewritten`` the last that replaced
+    them all. ``changed`` has the last commit for each partition changed since then.
+    """
 
     table: Table
     version: int = 0
     folders: list[TableFolder] = field(default_factory=list)
+    rewritten: int = 0
+    changed: Mapping[str, int] = field(default_factory=dict)
+    built_with: str | None = None
 
     def after(self, change: Staged, version: int) -> "TableState":
         """The state after a change. Unless the table is replaced whole, it keeps its columns."""
         name, columns = change.table.name, change.table.columns
         if self.version != change.base_version:
-            raise ConcurrentWriteError(f"{name} changed while it was being written")
-        added = TableFolder(change.path, change.partitions)
+            raise ConcurrentWriteError(f"{name} changed after it was read")
+        folders, built_with = self._folders_after(change), change.built_with or self.built_with
+        if change.is_compaction:
+            return replace(self, folders=folders)
         if change.partitions is None:
-            return TableState(change.table, version, [added])
+            return TableState(change.table, version, folders, version, {}, built_with)
 
         if any(columns.get(column, kind) != kind for column, kind in self.table.columns.items()):
             raise ValueError(f"{name} must be replaced whole to change the type of a column")
+        table = replace(change.table, columns={**self.table.columns, **columns})
+        touched = dict.fromkeys([*change.partitions, *(change.holds or ())], version)
+        changed = {**self.changed, **touched}
+        return TableState(table, version, folders, self.rewritten, changed, built_with)
+
+    def _folders_after(self, change: Staged) -> list[TableFolder]:
+        added = [] if change.holds == [] else [TableFolder(change.path, change.holds)]
         kept = []
-        for folder in self.folders:
+        for folder in [] if change.partitions is None else self.folders:
             replaced = {*folder.replaced, *change.partitions}
             if folder.partitions:
                 replaced &= set(folder.partitions)
             if not folder.partitions or replaced != set(folder.partitions):
                 kept.append(replace(folder, replaced=sorted(replaced)))
-        table = replace(change.table, columns={**self.table.columns, **columns})
-        return TableState(table, version, [*kept, added])
+        return kept + added
 
 
 @dataclass(frozen=True)
 class Commit:
-    """All tables by name, and each stream's position. Commit 0 is the empty warehouse."""
+    """All tables by name, and what streams have noted. Commit 0 is the empty warehouse."""
 
     number: int = 0
     tables: Mapping[str, TableState] = field(default_factory=dict)
-    progress: Mapping[str, int] = field(default_factory=dict)
+    progress: Mapping[str, Any] = field(default_factory=dict)
 
     def state_of(self, table: Table) -> TableState:
         """The table's state; one without folders if it was never written."""
         return self.tables.get(table.name, TableState(table))
 
-    def followed_by(self, changes: Iterable[Staged], progress: Mapping[str, int]) -> "Commit":
+    def followed_by(self, changes: Iterable[Staged], progress: Mapping[str, Any]) -> "Commit":
         """The next commit."""
         number = self.number + 1
         changed = {x.table.name: self.state_of(x.table).after(x, number) for x in changes}
@@ -87,12 +112,13 @@ class Commit:
     @classmethod
     def from_json(cls, content: dict[str, Any]) -> "Commit":
         """The inverse of ``to_json``."""
-        tables = {
-            name: TableState(
-                Table(**state["table"] | {"key": tuple(state["table"]["key"])}),
-                state["version"],
-                [TableFolder(**folder) for folder in state["folders"]],
-            )
-            for name, state in content["tables"].items()
-        }
+
+        def state_from(fields: dict[str, Any]) -> TableState:
+            table = Table(**fields["table"] | {"key": tuple(fields["table"]["key"])})
+            folders = [TableFolder(**folder) for folder in fields["folders"]]
+            # Where a file does not say what changed, everything may have.
+            known = {"rewritten": fields["version"], **fields}
+            return TableState(**known | {"table": table, "folders": folders})
+
+        tables = {name: state_from(fields) for name, fields in content["tables"].items()}
         return cls(content["number"], tables, content["progress"])

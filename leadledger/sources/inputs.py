@@ -1,9 +1,10 @@
 """Everything that a cycle reads from outside the warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.ads.accounts import account_cabinets
 from leadledger.runs import LoadRun
 from leadledger.schemas import AD_REPORTS, CABINETS, CRM_BUYS, CRM_CONTACTS, CRM_UTM, PROJECT_MAP
 from leadledger.sources import crm_database
@@ -19,13 +20,14 @@ class Inputs:
     """A folder of Parquet tables with the hand-kept lists, and by default both sources too.
 
     With ``landing`` the reports come from that folder of TSV files instead, and with ``crm`` the
-    leads come from that database.
+    leads come from that database. ``accounts_json`` lists the ad accounts that should report.
     """
 
     spark: SparkSession
     folder: str
     landing: str | None = None
     crm: Database | None = None
+    accounts_json: str | None = field(default=None, repr=False)
 
     def check(self) -> None:
         """Fail if one of the Parquet tables in use lacks a required column."""
@@ -46,8 +48,13 @@ class Inputs:
         readers = (crm_database.read_buys, crm_database.read_contacts, crm_database.read_touches)
         return [read(self.crm, run) for read in readers]
 
+    def accounts(self) -> DataFrame | None:
+        """The cabinets of the configured accounts, if there is such a list."""
+        listed = self.accounts_json
+        return None if listed is None else account_cabinets(self.spark, listed)
+
     def cabinets(self) -> DataFrame:
-        """The list of ad accounts."""
+        """The names of the ad accounts."""
         return read_table(self.spark, self.folder, CABINETS)
 
     def project_map(self) -> DataFrame:

@@ -14,35 +14,31 @@ import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.errors import ConcurrentWriteError
 from leadledger.operators.joins import stack
-from leadledger.operators.sizes import input_bytes
 from leadledger.schemas import LOADED_TABLES, Table
-from leadledger.sources.commits import Commit, Staged
+from leadledger.sources.commits import Commit, Staged, TableFolder
 from leadledger.sources.files import Folder
 from leadledger.sources.parquet import table_path
+from leadledger.sources.partitions import in_partitions, with_partition, write_partitioned
 from leadledger.sources.scratch import scratch_path
 
-# Below this much input, a directory per partition would only yield tiny files.
-PARTITIONING_BYTES = 1 << 30
-
-# A table in more folders than this is better written anew than changed in part.
-MAX_FRAGMENTS = 64
+_LISTINGS_KEPT = 256
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """The tables as one commit left them. Published files never change, so it stays readable."""
 
-    spark: SparkSession
-    root: str
+    warehouse: "Warehouse"
     commit: Commit
 
     def version(self, table: Table) -> int:
@@ -56,44 +52,42 @@ class Snapshot:
     def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
         """The table as written, or some of its partitions. One never written reads as empty."""
         state = self.commit.state_of(table)
-        if not state.folders:
-            nulls = (f"NULL AS `{name}`" for name in table.columns)
-            return table.conform(self.spark.range(0).where("false").selectExpr(*nulls))
-        rows = stack(self.scan(state.table, x.path, x.replaced) for x in state.folders)
-        return rows if partitions is None else rows.where(in_partitions(table, partitions))
-
-    def scan(self, table: Table, path: str, replaced: Collection[str] = ()) -> DataFrame:
-        """One folder's rows, less those of the ``replaced`` partitions."""
-        location = path if urlparse(path).scheme else f"{self.root}/{path}"
-        rows = self.spark.read.schema(table.ddl).parquet(location)
-        if rows.columns != list(table.columns):
-            rows = table.conform(rows)
-        return rows.where(~in_partitions(table, replaced)) if replaced else rows
+        wanted = None if partitions is None else [*map(str, partitions)]
+        folders = [x for x in state.folders if wanted is None or x.may_hold(wanted)]
+        written = replace(table, columns=state.table.columns)
+        if not folders:
+            nulls = (f"NULL AS `{name}`" for name in written.columns)
+            return written.conform(self.warehouse.spark.range(0).where("false").selectExpr(*nulls))
+        return stack(self.warehouse.scan(written, folder, wanted) for folder in folders)
+
+    def built_with(self, table: Table) -> str | None:
+        """The digest of the settings behind a derived table, if one was recorded."""
+        return self.commit.state_of(table).built_with
 
     def replaced_since(self, earlier: "Snapshot", table: Table) -> set[str] | None:
         """The partitions replaced since an earlier snapshot; None if any may have changed."""
-        known = {folder.path for folder in earlier.commit.state_of(table).folders}
-        added = [x.partitions for x in self.commit.state_of(table).folders if x.path not in known]
-        return None if None in added else set().union(*added)
+        state, then = self.commit.state_of(table), earlier.commit.number
+        if state.rewritten > then:
+            return None
+        return {partition for partition, number in state.changed.items() if number > then}
 
 
 class Warehouse:
     """The published tables under one root folder."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, partitioning_bytes: int = PARTITIONING_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._partitioning_bytes = partitioning_bytes
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._known = Commit()
         self._lock = threading.RLock()
+        # A written folder never changes, so its many directories need to be listed only once.
+        self._files = lru_cache(_LISTINGS_KEPT)(lambda ddl, at: spark.read.schema(ddl).parquet(at))
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The state after the commit with that number, by default after the newest."""
         commit = self._newest() if number is None else self._load(number)
-        return Snapshot(self.spark, self.root, commit)
+        return Snapshot(self, commit)
 
     def read(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
         """The table as it is now; see ``Snapshot.read``."""
@@ -103,48 +97,64 @@ class Warehouse:
         """The number of the commit that last changed the table; 0 if it does not exist."""
         return self.snapshot().version(table)
 
-    def progress(self, name: str) -> int | None:
-        """The position that a stream last published under this name."""
+    def progress(self, name: str) -> Any:
+        """What a stream last published under this name, such as its position; None if nothing."""
         return self._newest().progress.get(name)
 
     def tables(self) -> dict[str, Table]:
         """All published tables by name, with the columns that they were written with."""
         return {name: state.table for name, state in self._newest().tables.items()}
 
+    def location(self, path: str) -> str:
+        """Where a staged or adopted folder lies."""
+        return path if urlparse(path).scheme else f"{self.root}/{path}"
+
+    def scan(
+        self, table: Table, folder: TableFolder, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """One folder's rows that were not replaced, or those of them in some partitions."""
+        rows = with_partition(table, self._files(table.ddl, self.location(folder.path)))
+        if folder.replaced:
+            rows = rows.where(F.isnull(table.partition) | ~in_partitions(table, folder.replaced))
+        if partitions is not None:
+            rows = rows.where(in_partitions(table, partitions))
+        return table.conform(rows)
+
     def stage(
-        self, table: Table, rows: DataFrame, partitions: Iterable[Any] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable[Any] | None = None,
+        read_from: Snapshot | None = None,
     ) -> Staged:
         """Write the new content of a table, or of the given partitions, without publishing it.
 
-        A listed partition for which there are no rows is emptied.
+        A listed partition for which there are no rows is emptied. If the rows build on the table's
+        earlier ones, pass the snapshot that those were ``read_from``: publishing then fails rather
+        than undo a change that came in between.
         """
-        base_version = self.version(table)
+        base_version = (read_from or self.snapshot()).version(table)
         path = f"{table.name}/{uuid.uuid4().hex}"
-        rows = table.conform(rows)
-        writer = rows.write
-        if table.partition and input_bytes(rows) >= self._partitioning_bytes:
-            # Rebalancing gathers each partition into full-sized files and splits the large ones.
-            writer = rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
-        writer.parquet(f"{self.root}/{path}")
+        holds = write_partitioned(table, table.conform(rows), self.location(path))
         listed = None if partitions is None else sorted(map(str, partitions))
-        return Staged(table, path, listed, base_version)
+        return Staged(table, path, listed, base_version, holds)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Staged:
-        """Write rows that are to be added to a table. Now and then this rewrites it whole."""
-        if self.snapshot().fragments(table) >= MAX_FRAGMENTS:
-            return self.stage(table, stack([self.read(table), rows]))
+        """Write rows that are to be added to a table."""
         return self.stage(table, rows, partitions=())
 
     def stage_from(self, source: Table, table: Table) -> Staged:
         """The files of a wholly written table as the new content of another, without copying."""
-        (folder,) = self._newest().state_of(source).folders
-        return Staged(table, folder.path, None, self.version(table))
+        state = self._newest().state_of(source)
+        (folder,) = state.folders or [TableFolder("", [])]
+        version = self.version(table)
+        return Staged(table, folder.path, None, version, folder.partitions, state.built_with)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows, to check them before they are published."""
-        return self.snapshot().scan(staged.table, staged.path)
+        return self.scan(staged.table, TableFolder(staged.path, staged.holds))
 
-    def publish(self, *changes: Staged, progress: Mapping[str, int] | None = None) -> None:
+    def publish(self, *changes: Staged, progress: Mapping[str, Any] | None = None) -> None:
         """Make all changes visible at once, together with a stream's new position."""
         with self._lock:
             commit = self._newest().followed_by(changes, progress or {})
@@ -204,18 +214,6 @@ def trial_warehouse(spark: SparkSession, start_from: str | None = None) -> Wareh
     return warehouse
 
 
-def partitions_of(rows: DataFrame, column: str) -> list[Any]:
-    """The partitions that rows fall in. Dates and buckets are few, however many the rows."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
-
-
-def in_partitions(table: Table, partitions: Collection[Any]) -> Column:
-    """Whether a row lies in one of the partitions, which are dates or whole numbers."""
-    kind = table.columns[table.partition]
-    values = ", ".join(f"CAST('{value}' AS {kind})" for value in partitions)
-    return F.expr(f"`{table.partition}` IN ({values})" if values else "false")
-
-
 def _is_staged(path: str) -> bool:
     """Whether ``stage`` named this folder. Adopted tables may lie under the root as well."""
     return re.fullmatch(r"\w+/[0-9a-f]{32}", path) is not None

@@ -1,17 +1,16 @@
 """Applying micro-batches to warehouse tables exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from leadledger.errors import ForeignCheckpointError
+from leadledger.sources.files import Folder
 from leadledger.sources.scratch import materialize, short_lived_scratch
 from leadledger.sources.warehouse import Staged, Warehouse
 
-_BUCKETS = 256
-_IDS_PER_BLOCK_BITS = 16
-
 
 def into_warehouse(
     stream: DataFrame,
@@ -22,18 +21,29 @@ def into_warehouse(
     """A writer that publishes what ``stage_batch`` makes of each batch's new or updated rows.
 
     The batch's number is part of the same commit. If the stream stops after that commit but before
-    its own checkpoint, the batch comes again and is recognised. The caller picks the trigger.
+    its own checkpoint, the batch comes again and is recognised. Numbers start again with a new
+    checkpoint, so under one the stream fails rather than skip or repeat rows. The caller picks the
+    trigger.
     """
+    checkpoint, id_name = f"{warehouse.root}/_streams/{name}", f"{name}.query_id"
 
     def apply(batch: DataFrame, number: int) -> None:
+        before = warehouse.snapshot()
+        query_id = Folder(warehouse.spark, checkpoint).read_json("metadata")["id"]
+        if warehouse.progress(id_name) not in (None, query_id):
+            raise ForeignCheckpointError(
+                f"{name} has written to {warehouse.root} under another checkpoint; "
+                f"restore {checkpoint}, or stream into a new warehouse"
+            )
         with short_lived_scratch():
             # Even a repeated batch has to be run, or the stream's state would miss it.
             rows = materialize(batch, "batch", read_with=warehouse.spark)
             published = warehouse.progress(name)
             if published is None or number > published:
-                warehouse.publish(*stage_batch(rows), progress={name: number})
+                staged = stage_batch(rows)
+                changes = (replace(x, base_version=before.version(x.table)) for x in staged)
+                warehouse.publish(*changes, progress={name: number, id_name: query_id})
 
-    checkpoint = f"{warehouse.root}/_streams/{name}"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(apply)
 
@@ -41,11 +51,3 @@ def into_warehouse(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def bucket_of(key: str) -> Column:
-    """The partition of a table that is updated by id.
-
-    Neighbouring ids share a bucket. Changes crowd among recent ids, so a batch rewrites few.
-    """
-    return F.pmod(F.shiftright(key, _IDS_PER_BLOCK_BITS), _BUCKETS).cast("int")

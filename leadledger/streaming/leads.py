@@ -12,19 +12,19 @@ from leadledger.functions.utm import TAGS
 from leadledger.operators.joins import stack
 from leadledger.operators.ranking import latest_per_key
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.schemas import ATTRIBUTED_LEADS, CRM_BUYS, LEADS, Table
-from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
-from leadledger.streaming.batches import bucket_of, into_warehouse
+from leadledger.schemas import ATTRIBUTED_LEADS, CRM_BUYS, ID_RANGE, LEADS, Table
+from leadledger.sources.partitions import id_range, partitions_of
+from leadledger.sources.warehouse import Staged, Warehouse
+from leadledger.streaming.batches import into_warehouse
 
 LIVE_LEADS = Table(
     "live_leads",
     {
         **LEADS.pick("estate_buy_id", *LEAD_TIMES, "status_name", "custom_status_name"),
         **LEADS.pick("deal_id", "deal_sum"),
-        "bucket": "int",
     },
     key=LEADS.key,
-    partition="bucket",
+    partition=ID_RANGE,
 )
 KEYLESS_CHANGES = Table("live_leads_null_keys", CRM_BUYS.columns)
 
@@ -35,10 +35,9 @@ LIVE_ATTRIBUTION = Table(
         "touch_id": "bigint",
         **ATTRIBUTED_LEADS.pick("lead_date", "campaign_id", "cabinet_id", "project_name"),
         **ATTRIBUTED_LEADS.pick("status_norm", "is_target", "match_status"),
-        "bucket": "int",
     },
     key=ATTRIBUTED_LEADS.key,
-    partition="bucket",
+    partition=ID_RANGE,
 )
 
 
@@ -50,19 +49,15 @@ def lead_upsert(
     The stored row competes with the streamed ones, so late and repeated changes do no harm. Changes
     without a key are set aside in ``live_leads_null_keys``.
     """
-
-    def as_live(leads: DataFrame) -> DataFrame:
-        return LIVE_LEADS.conform(leads.withColumn("bucket", bucket_of("estate_buy_id")))
-
     if not warehouse.version(LIVE_LEADS):
-        warehouse.publish(warehouse.stage(LIVE_LEADS, as_live(warehouse.read(LEADS))))
+        warehouse.publish(warehouse.stage(LIVE_LEADS, warehouse.read(LEADS)))
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        incoming = as_live(with_local_times(batch.dropna(subset=LEADS.key), rules))
-        buckets = partitions_of(incoming, "bucket")
-        versions = stack([warehouse.read(LIVE_LEADS, buckets), incoming])
+        incoming = LIVE_LEADS.conform(with_local_times(batch.dropna(subset=LEADS.key), rules))
+        ranges = partitions_of(incoming, id_range("estate_buy_id"))
+        versions = stack([warehouse.read(LIVE_LEADS, ranges), incoming])
         newest = latest_per_key(versions, LEADS.key, LEAD_TIMES)
-        staged = [warehouse.stage(LIVE_LEADS, newest, buckets)]
+        staged = [warehouse.stage(LIVE_LEADS, newest, ranges)]
         keyless = batch.where(F.isnull("estate_buy_id"))
         if not keyless.isEmpty():
             staged.append(warehouse.stage_append(KEYLESS_CHANGES, keyless))
@@ -96,12 +91,11 @@ def lead_attribution(
     state = stack(events).groupBy("buy_id").agg(*(F.max(x).alias(x) for x in ("lead", "touch")))
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        revised = batch.dropna().select("buy_id", "bucket", "lead.*", "touch.*")
-        buckets = partitions_of(revised, "bucket")
-        unchanged = warehouse.read(LIVE_ATTRIBUTION, buckets).join(revised, "buy_id", "left_anti")
+        revised = batch.dropna().select("buy_id", "lead.*", "touch.*")
+        ranges = partitions_of(revised, id_range("buy_id"))
+        unchanged = warehouse.read(LIVE_ATTRIBUTION, ranges).join(revised, "buy_id", "left_anti")
         attributed = resolve_campaigns(parse_tags(revised, rules), campaigns, project_map)
         rows = stack([unchanged, LIVE_ATTRIBUTION.conform(attributed)])
-        return [warehouse.stage(LIVE_ATTRIBUTION, rows, buckets)]
+        return [warehouse.stage(LIVE_ATTRIBUTION, rows, ranges)]
 
-    bucketed = state.withColumn("bucket", bucket_of("buy_id"))
-    return into_warehouse(bucketed, warehouse, "lead_attribution", stage_batch)
+    return into_warehouse(state, warehouse, "lead_attribution", stage_batch)

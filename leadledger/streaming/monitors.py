@@ -15,9 +15,9 @@ from leadledger.functions.numbers import ratio, total_with_vat
 from leadledger.functions.times import hour_start
 from leadledger.operators.joins import stack
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.schemas import CABINET_DAY, GROSS_MONEY_TOTAL, WALL_CLOCK, Table
-from leadledger.sources.scratch import materialize
-from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
+from leadledger.schemas import CABINET_DAY, GROSS_MONEY_TOTAL, ID_RANGE, WALL_CLOCK, Table
+from leadledger.sources.partitions import id_range, partitions_of
+from leadledger.sources.warehouse import Staged, Warehouse
 from leadledger.streaming.batches import into_warehouse
 
 LIVE_CABINET_TOTALS = Table(
@@ -34,6 +34,12 @@ LIVE_CABINET_TOTALS = Table(
     key=CABINET_DAY,
     partition="stat_date",
 )
+LEAD_CABINETS = Table(
+    "live_lead_cabinets",
+    {"buy_id": "bigint", "cabinet_id": "string"},
+    key=("buy_id",),
+    partition=ID_RANGE,
+)
 HOURLY_TAGGING = Table(
     "hourly_tagging",
     {
@@ -70,31 +76,38 @@ def cabinet_totals(
 ) -> DataStreamWriter:
     """Keep ``live_cabinet_totals`` current from a stream of new spend rows and one of new leads.
 
-    The other inputs are static, so each lead's cabinet is worked out once, when the job starts.
+    The other inputs are static, so each lead's cabinet is worked out once, when the job starts. A
+    batch reads only its own ranges of those leads, and adds its sums to those of its days.
     """
     best = parse_tags(best_touches(touches, rules), rules)
     resolved = resolve_campaigns(best, campaigns, project_map, tagged_campaigns(touches))
-    cabinets = materialize(resolved.selectExpr("estate_buy_id AS buy_id", "cabinet_id"), "cabinets")
-    ad_leads = classify_leads(leads, rules).where(is_live(rules)).join(cabinets, "buy_id")
+    warehouse.publish(
+        warehouse.stage(LEAD_CABINETS, resolved.withColumnRenamed("estate_buy_id", "buy_id"))
+    )
+    live = classify_leads(leads, rules).where(is_live(rules))
     events = [
         spend.select(*CABINET_DAY, "clicks", "cost"),
-        ad_leads.selectExpr(
-            "lead_date AS stat_date", "cabinet_id", "1 AS total_leads", "is_target AS target_leads"
+        live.selectExpr(
+            "buy_id", "lead_date AS stat_date", "1 AS total_leads", "is_target AS target_leads"
         ),
     ]
-    measures = totals("clicks", "cost", "total_leads", "target_leads")
-    sums = stack(events).groupBy(*CABINET_DAY).agg(*measures)
-    gross = total_with_vat(F.col("cost"), rules.vat_factor)
-    rows = sums.withColumns({"cost_with_vat": gross, "cpl": ratio(gross, "total_leads")})
 
-    def stage_batch(updates: DataFrame) -> list[Staged]:
-        days = partitions_of(updates, "stat_date")
-        stored = warehouse.read(LIVE_CABINET_TOTALS, days)
-        same_key = [stored[name].eqNullSafe(updates[name]) for name in CABINET_DAY]
-        unchanged = stored.join(updates, same_key, "left_anti")
-        return [warehouse.stage(LIVE_CABINET_TOTALS, stack([unchanged, updates]), days)]
+    def stage_batch(batch: DataFrame) -> list[Staged]:
+        is_lead = F.isnotnull("total_leads")
+        cabinets = warehouse.read(LEAD_CABINETS, partitions_of(batch, id_range("buy_id")))
+        ad_leads = batch.where(is_lead).drop("cabinet_id").join(cabinets, "buy_id")
+        gross = total_with_vat(F.col("cost"), rules.vat_factor)
+        paid = batch.where(~is_lead).withColumn("cost_with_vat", gross)
+        days = partitions_of(batch, "stat_date")
+        sums = (
+            stack([warehouse.read(LIVE_CABINET_TOTALS, days), paid, ad_leads])
+            .groupBy(*CABINET_DAY)
+            .agg(*totals("clicks", "cost_with_vat", "total_leads", "target_leads"))
+            .withColumn("cpl", ratio("cost_with_vat", "total_leads"))
+        )
+        return [warehouse.stage(LIVE_CABINET_TOTALS, sums, days)]
 
-    return into_warehouse(rows, warehouse, "cabinet_totals", stage_batch)
+    return into_warehouse(stack(events), warehouse, "cabinet_totals", stage_batch)
 
 
 def tagging_monitor(

@@ -22,14 +22,14 @@ def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead's status and deal after all CRM changes were streamed onto the stored leads."""
     jobs = _on_stored_tables(spark, data_dir)
     catch_up(jobs.lead_upsert())
-    return jobs.warehouse.read(LIVE_LEADS).drop("bucket")
+    return jobs.warehouse.read(LIVE_LEADS)
 
 
 def stream_lead_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribution of each ad lead after all leads and touches were streamed."""
     jobs = _on_stored_tables(spark, data_dir)
     catch_up(jobs.lead_attribution())
-    return jobs.warehouse.read(LIVE_ATTRIBUTION).drop("bucket")
+    return jobs.warehouse.read(LIVE_ATTRIBUTION)
 
 
 def stream_cabinet_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from leadledger.ads.facts import fact_rows
 from leadledger.ads.reports import REPORT_KINDS, ReportKind, distinct_files, rejects
 from leadledger.ads.slices import SLICE, chosen_files, slice_status
 from leadledger.functions.aggregates import totals
-from leadledger.operators.joins import lookup, stack
+from leadledger.operators.joins import lookup_small, stack
 from leadledger.operators.merge import upsert_rows
 from leadledger.plans.ad_load import REPORT_REJECTS, stage_slices
 from leadledger.schemas import AD_REPORTS, CABINET_DAY, SPEND_MEASURES, WALL_CLOCK, Table
 from leadledger.session import concurrently
+from leadledger.sources.partitions import partitions_of
 from leadledger.sources.scratch import materialize
-from leadledger.sources.warehouse import Staged, Warehouse, partitions_of
+from leadledger.sources.warehouse import Staged, Warehouse
 from leadledger.streaming.batches import into_warehouse
 
 # Every file seen so far. A late broken file disqualifies its fetch, and an older one returns.
@@ -40,16 +41,19 @@ STREAMED_SLICES = Table(
 def report_ingest(warehouse: Warehouse, reports: DataFrame, run_time: datetime) -> DataStreamWriter:
     """Keep the three spend facts at the latest complete fetch of every slice in the stream.
 
-    Only the slices that a batch has files for are looked at again, and only their days are
-    rewritten. A slice that loses its only complete fetch is emptied; one that never had any is left
-    alone.
+    New files are appended to the inbox. Only their slices are looked at again, and only the days
+    of those are rewritten. A slice that loses its only complete fetch is emptied; one that never
+    had any is left alone.
     """
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
         days = partitions_of(batch, "report_date")
-        touched = batch.select(*SLICE).distinct()
-        earlier = warehouse.read(REPORT_INBOX, days)
-        files = stack([batch, lookup(earlier, touched, SLICE, ["file_id"], "left_semi")])
+        inbox = warehouse.read(REPORT_INBOX, days)
+        arrivals = batch.select("file_id", *SLICE).distinct().join(inbox, "file_id", "left_anti")
+        arrivals = materialize(arrivals, "new-files")
+        new = distinct_files(lookup_small(batch, arrivals, ["file_id"], SLICE, "left_semi"))
+        touched = arrivals.select(*SLICE).distinct()
+        files = stack([new, lookup_small(inbox, touched, SLICE, ["file_id"], "left_semi")])
         slices = materialize(slice_status(files), "slices")
         known = warehouse.read(STREAMED_SLICES, days)
         as_they_were = known.join(touched, list(SLICE), "left_semi")
@@ -59,13 +63,15 @@ def report_ingest(warehouse: Warehouse, reports: DataFrame, run_time: datetime)
             fresh = fact_rows(chosen_files(files, slices, kind), kind, run_time)
             return stage_slices(warehouse, kind.fact, fresh, replaced, days)
 
-        quarantine = stack([warehouse.read(REPORT_REJECTS, days), rejects(batch)]).distinct()
+        # A nightly load into the same warehouse may have set some of these lines aside already.
+        set_aside = warehouse.read(REPORT_REJECTS, days)
+        quarantine = rejects(new).join(set_aside, list(REPORT_REJECTS.key), "left_anti")
         return concurrently(
             warehouse.spark,
             *(partial(stage_fact, kind) for kind in REPORT_KINDS),
-            partial(warehouse.stage, REPORT_INBOX, distinct_files(stack([earlier, batch])), days),
+            partial(warehouse.stage_append, REPORT_INBOX, new),
             partial(warehouse.stage, STREAMED_SLICES, upsert_rows(known, slices, SLICE), days),
-            partial(warehouse.stage, REPORT_REJECTS, quarantine, days),
+            partial(warehouse.stage_append, REPORT_REJECTS, quarantine),
         )
 
     return into_warehouse(reports, warehouse, "report_ingest", stage_batch)
