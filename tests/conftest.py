@@ -29,6 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A folder with all source and stored tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data set sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -51,6 +53,20 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plans_run(spark) -> Callable[[], list[str]]:
+    """The physical plans of all queries that the test has run so far, eager ones included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    before = max((run.executionId() for run in executions()), default=-1)
+    return lambda: [x.physicalPlanDescription() for x in executions() if x.executionId() > before]
+
+
 @pytest.fixture
 def without_broadcasts(configure) -> None:
     """Make small tables take the paths that large ones would."""

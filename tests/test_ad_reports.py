@@ -3,7 +3,11 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from leadledger.ads import dictionary, facts, reports, slices
+from leadledger.ads.accounts import account_cabinets
+from leadledger.errors import InvalidAccountError
 from leadledger.schemas import AD_CAMPAIGN_DAILY, AD_REPORTS, CABINETS, CAMPAIGNS
 from tests.building import (
     DAY,
@@ -17,7 +21,6 @@ from tests.building import (
     line,
     report,
     spend,
-    tuples,
     values,
 )
 
@@ -145,5 +148,11 @@ def test_the_calendar_covers_listed_and_unlisted_cabinets(spark):
 
 
 def test_an_account_without_a_cabinet_id_goes_by_its_login(spark):
-    accounts = tuples(spark, "login string, cabinet_id string", ("anna", None), ("boris", "cab"))
-    assert values(slices.account_cabinets(accounts), "cabinet_id") == ["anna", "cab"]
+    # The token is made up for this test.
+    listed = '[{"login": "anna", "token": "plum"}, {"login": "boris", "cabinet_id": "cab"}]'
+    assert values(account_cabinets(spark, listed)) == [("anna",), ("cab",)]
+    assert account_cabinets(spark, "[]").isEmpty()
+    for malformed in ('[{"token": "plum"}]', '{"token": "plum"', '["plum"]'):
+        with pytest.raises(InvalidAccountError) as failure:
+            account_cabinets(spark, malformed)
+        assert "plum" not in str(failure.value) and failure.value.__context__ is None

@@ -8,12 +8,14 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from leadledger import cli
-from leadledger.errors import MissingColumnsError, ReconciliationError
+from leadledger.errors import ChangedSettingsError, MissingColumnsError, ReconciliationError
 from leadledger.plans import rebuild, refresh
 from leadledger.plans.ad_load import load_ad_reports
 from leadledger.plans.crm_sync import crm_feeds, sync_feeds
 from leadledger.plans.cycle import run_cycle
+from leadledger.plans.health import check_health
 from leadledger.plans.journal import FAILED, SKIPPED, SUCCEEDED, Journal, read_journal
+from leadledger.rules import Rules
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
     AD_CRITERION_DAILY,
@@ -25,6 +27,7 @@ from leadledger.schemas import (
     CRM_CONTACTS,
     CRM_UTM,
     DERIVED_TABLES,
+    LEAD_TOUCHES,
     LEADS,
     PROJECT_MAP,
 )
@@ -34,6 +37,7 @@ from tests.building import (
     DAY,
     NOON,
     RUN,
+    by_key,
     deliver,
     epoch,
     fetch,
@@ -42,6 +46,7 @@ from tests.building import (
     line,
     project,
     report,
+    spend,
     touch,
     tuples,
     values,
@@ -73,10 +78,10 @@ def dying_at(warehouse, table):
     """The same warehouse in a process that dies when it is about to write ``table``."""
 
     class Dying(Warehouse):
-        def stage(self, target, rows, partitions=None):
+        def stage(self, target, rows, *more, **named):
             if target.name == table.name:
                 raise InterruptedError(table.name)
-            return super().stage(target, rows, partitions)
+            return super().stage(target, rows, *more, **named)
 
     return Dying(warehouse.spark, warehouse.root)
 
@@ -136,8 +141,7 @@ def test_a_source_without_a_required_column_stops_the_cycle(spark, warehouse, tm
         run_cycle(warehouse, Inputs(spark, str(tmp_path)), RUN)
 
 
-def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(spark, inputs, folder, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "partitioned"), partitioning_bytes=0)
+def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(warehouse, inputs, folder):
     old = {month: datetime(2026, month, 5) for month in range(2, 7)}
     tags = {2: "cid:1", 3: "cid:1", 4: "cid:2", 5: "cid:1"}
     deliver(folder, CRM_BUYS, *(lead(month, created_at=time) for month, time in old.items()))
@@ -170,6 +174,55 @@ def test_a_refresh_rewrites_the_affected_days_and_equals_a_rebuild(spark, inputs
     assert refreshed == derived()
 
 
+def test_an_incremental_cycle_leaves_other_days_alone_and_notices_edits(warehouse, inputs, folder):
+    may = datetime(2026, 5, 5)
+    deliver(folder, CRM_BUYS, lead(5, created_at=may))
+    deliver(folder, CRM_UTM, touch(5, 5, "cid:1", date_added=may))
+    run_cycle(warehouse, inputs, replace(RUN, full_load=True))
+
+    def files_of(day):
+        every = (path for table in DERIVED_TABLES for path in warehouse.read(table).inputFiles())
+        return {path for path in every if f"={day}/" in path}
+
+    # As after months of refreshes, the mart is spread over many folders.
+    idle = frame(warehouse.spark, CRITERION_MART, {"stat_date": DAY})
+    piece = warehouse.stage_append(CRITERION_MART, idle)
+    for _ in range(70):
+        warehouse.publish(replace(piece, base_version=warehouse.version(CRITERION_MART)))
+    in_may = files_of(may.date())
+    deliver(folder, AD_REPORTS, *fetch(20, 9, fetched_at=LATER))
+    assert "refresh_marts" in run_cycle(warehouse, inputs, NEXT_RUN, incremental=True)
+    assert len(in_may) == 3 and files_of(may.date()) == in_may
+    assert by_key(warehouse.read(CRITERION_MART), "stat_date", "cost") == {may.date(): 0, DAY: 9}
+
+    lists = inputs.cabinets(), inputs.project_map()
+    for *edited, rules in (
+        (*lists, Rules(deleted_status="новая")),
+        (lists[0].limit(0), lists[1], Rules()),
+        (lists[0], lists[1].replace("river", "lake"), Rules()),
+    ):
+        with pytest.raises(ChangedSettingsError):
+            refresh.refresh_marts(warehouse, *edited, NEXT_RUN, rules)
+
+
+def test_a_refresh_ranks_only_the_touches_of_its_own_leads(spark, warehouse):
+    warehouse.write(LEADS, frame(spark, LEADS, lead(1), lead(2, created_at=datetime(2026, 5, 5))))
+    warehouse.write(LEAD_TOUCHES, frame(spark, LEAD_TOUCHES, touch(7, 1), touch(8, 2), touch(9, 3)))
+    leads, touches = refresh.leads_of_days(warehouse.snapshot(), [DAY])
+    assert (values(leads, "estate_buy_id"), values(touches, "id")) == ([1], [7])
+
+
+def test_the_morning_check_looks_at_all_history(spark, warehouse):
+    silent = spend(1, 1, cabinet_id="silent", stat_date=DAY - timedelta(days=60))
+    warehouse.write(AD_CAMPAIGN_DAILY, frame(spark, AD_CAMPAIGN_DAILY, silent, spend(1, 1)))
+    today = {"stat_date": DAY, "campaign_id": "1", "cost": 1}
+    january = {**today, "stat_date": date(2026, 1, 5)}
+    warehouse.write(CAMPAIGN_MART, frame(spark, CAMPAIGN_MART, january, today))
+    warehouse.write(CRITERION_MART, frame(spark, CRITERION_MART, today))
+    found = by_key(check_health(warehouse.snapshot(), DAY), "check_name", "findings")
+    assert (found["mart_mismatches"], found["silent_cabinets"], found["stale_spend"]) == (1, 1, 0)
+
+
 def test_upgrading_a_mart_twice_changes_nothing_more(spark, warehouse):
     older = tuples(spark, "stat_date date, campaign_id bigint, note string", (DAY, 7, "mine"))
     warehouse.write(replace(CAMPAIGN_MART, columns=dict(older.dtypes)), older)
@@ -215,6 +268,12 @@ def test_the_jobs_run_one_by_one_from_the_command_line(warehouse, folder, capsys
     assert "hourly_tagging" in warehouse.tables()
     assert "after the run time" in call("nightly", *run, "--target-date", "2026-08-01")[1]
     assert "bi.url is not set" in call("export")[1]
+    assert json.loads(call("compact")[1]) == {}
+    named = call("publish", "--namespace", "by_command", "--objects", "campaign_mart")[1]
+    assert json.loads(named) == ["by_command.campaign_mart"]
+    (folder / "accounts.json").write_text('[{"login": "a"}, {"login": "b"}]')
+    loaded = call("load-ads", *run, "--accounts", f"{folder}/accounts.json")[1]
+    assert json.loads(loaded)["unloaded_slices"] == 2 * 14
 
 
 def test_ready_made_queries_are_listed_and_run_by_name(spark, folder, tmp_path, capsys):

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadledger.crm import checks, extract
-from leadledger.errors import IncompleteLoadError, MissingColumnsError, NullKeyError
+from leadledger.crm.queries import crm_leads_extract
+from leadledger.errors import (
+    ConcurrentWriteError,
+    IncompleteLoadError,
+    MissingColumnsError,
+    NullKeyError,
+)
 from leadledger.plans.ad_load import (
     REPORT_REJECTS,
     UNLOADED_SLICES,
@@ -27,12 +33,15 @@ from leadledger.schemas import (
     LEADS,
     SPEND_FACTS,
 )
+from leadledger.sources.parquet import read_tables
+from leadledger.sources.warehouse import Warehouse
 from tests.building import (
     DAY,
     NOON,
     RUN,
     by_key,
     campaign,
+    deliver,
     epoch,
     fetch,
     frame,
@@ -121,7 +130,7 @@ def test_a_sync_upserts_the_newest_versions_and_can_be_repeated(spark, warehouse
     feed = lead_feed(buys, frame(spark, CRM_CONTACTS, *cards), RUN)
     for _ in range(2):
         found = sync_feeds(warehouse, [feed], RUN)["leads"]
-        assert (found["null_keys"], found["duplicate_keys"], found["removed_rows"]) == (1, 2, 2)
+        assert (found["null_keys"], found["duplicate_keys"], found["removed_rows"]) == (1, 2, 6)
         shown = ("estate_buy_id", "status_name", "agent_name", "contacts_buy_phones")
         assert values(warehouse.read(LEADS), *shown) == [
             (1, "Бронь", None, None),
@@ -134,6 +143,47 @@ def test_a_sync_upserts_the_newest_versions_and_can_be_repeated(spark, warehouse
     assert outcomes == {1: "changed", 2: "refreshed", 3: "inserted", 4: "kept"}
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_sync_reports_on_the_extract_with_its_contacts(spark, warehouse, sample_dir):
+    feed = lead_feed(*read_tables(spark, sample_dir, CRM_BUYS, CRM_CONTACTS), RUN)
+    found = sync_feeds(warehouse, [feed], RUN)["leads"]
+    extracted = crm_leads_extract(spark, sample_dir)
+    assert checks.key_stats(extracted, "estate_buy_id").first().asDict().items() <= found.items()
+    profile = warehouse.read(warehouse.tables()["leads_null_profile"]).drop("window_start")
+    assert values(profile) == values(checks.null_profile(extracted))
+    assert "contacts_buy_emails" in values(profile, "column_name")
+
+
+@pytest.mark.parametrize("is_adopted", [False, True])
+def test_a_sync_rewrites_only_the_ranges_of_its_ids(spark, warehouse, tmp_path, is_adopted):
+    stored = [touch(id_, 1, "old") for id_ in (1, 10**7, 10**7 + 1)]
+    if is_adopted:
+        deliver(tmp_path, LEAD_TOUCHES, *stored)
+        warehouse.adopt(str(tmp_path), LEAD_TOUCHES)
+    else:
+        warehouse.write(LEAD_TOUCHES, frame(spark, LEAD_TOUCHES, *stored))
+    before = set(warehouse.read(LEAD_TOUCHES).inputFiles())
+    feed = touch_feed(frame(spark, CRM_UTM, touch(10**7, 1, "new")), RUN)
+    sync_feeds(warehouse, [feed], RUN, profile=False)
+    after = warehouse.read(LEAD_TOUCHES)
+    assert by_key(after, "id", "utm_content") == {1: "old", 10**7: "new", 10**7 + 1: "old"}
+    assert values(spark.read.parquet(*set(after.inputFiles()) - before), "id") == [10**7, 10**7 + 1]
+
+
+def test_a_sync_does_not_undo_a_change_that_overtook_it(spark, warehouse):
+    warehouse.write(LEAD_TOUCHES, frame(spark, LEAD_TOUCHES, touch(1, 1)))
+    feed = touch_feed(frame(spark, CRM_UTM, touch(2, 1)), RUN)
+
+    def overtaken(extract):
+        other = Warehouse(spark, warehouse.root)
+        other.publish(other.stage_append(LEAD_TOUCHES, frame(spark, LEAD_TOUCHES, touch(3, 1))))
+        return feed.complete(extract)
+
+    with pytest.raises(ConcurrentWriteError):
+        sync_feeds(warehouse, [replace(feed, complete=overtaken)], RUN, profile=False)
+    assert values(warehouse.read(LEAD_TOUCHES), "id") == [1, 3]
+
+
 def test_a_strict_sync_fails_before_it_writes_either_table(spark, warehouse):
     leads = lead_feed(frame(spark, CRM_BUYS, lead(1)), frame(spark, CRM_CONTACTS), RUN)
     touches = touch_feed(frame(spark, CRM_UTM, touch(None, 1)), RUN)
@@ -169,7 +219,7 @@ def test_a_sync_fits_itself_to_the_written_target(spark, warehouse):
 
 def test_a_target_without_its_key_is_refused(spark, warehouse):
     keyless = tuples(spark, "utm_source string", ("a",))
-    warehouse.write(replace(LEAD_TOUCHES, columns=dict(keyless.dtypes)), keyless)
+    warehouse.write(replace(LEAD_TOUCHES, columns=dict(keyless.dtypes), partition=None), keyless)
     with pytest.raises(MissingColumnsError, match="lead_touches lacks the columns id"):
         sync_feeds(warehouse, [touch_feed(frame(spark, CRM_UTM, touch(1, 1)), RUN)], RUN)
 

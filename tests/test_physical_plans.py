@@ -9,6 +9,8 @@ from leadledger.analytics import queries as analytics
 from leadledger.attribution import queries as attribution
 from leadledger.crm import queries as crm
 from leadledger.marts import queries as marts
+from leadledger.models import queries as models
+from leadledger.plans import queries as jobs
 from leadledger.quality import queries as quality
 
 
@@ -53,6 +55,23 @@ def test_a_recent_period_reaches_every_scan_of_the_criterion_fact(plan_of):
     assert scans and all("GreaterThanOrEqual(stat_date,2026-06-14)" in scan for scan in scans)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    ("query", "passes"), [(marts.criterion_rows, 2), (models.click_rate_model, 3)]
+)
+def test_the_largest_fact_is_read_few_times(spark, sample_dir, plans_run, query, passes):
+    query(spark, sample_dir).collect()
+    assert len(re.findall("Location:.*ad_criterion_daily", "".join(plans_run()))) == passes
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("query", [ads.report_rows, jobs.ingest_ad_reports])
+def test_report_texts_are_never_a_shuffle_key(spark, sample_dir, plans_run, query):
+    query(spark, sample_dir).collect()
+    keys = re.findall(r"hashpartitioning\(.*", "".join(plans_run()))
+    assert keys and not any("body" in key for key in keys)
+
+
 def test_metrics_do_not_read_the_text_of_the_largest_fact(plan_of):
     assert not re.search("ReadSchema.*criterion:string", plan_of(marts.marketing_kpis))
 

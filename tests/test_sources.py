@@ -1,23 +1,25 @@
 """The landing folder and relational databases. The database is embedded in the test's own JVM."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from leadledger.ads.inventory import landed_totals
 from leadledger.crm.extract import changed_buys, changed_touches
-from leadledger.errors import ExportError
-from leadledger.plans.export import export_report
+from leadledger.errors import ExportError, UnknownTableError
+from leadledger.plans.export import export_report, export_table
 from leadledger.schemas import (
     AD_REPORTS,
     CRITERION_MART,
     CRM_BUYS,
     CRM_CONTACTS,
     CRM_UTM,
+    LEADS,
     WALL_CLOCK,
     Table,
 )
@@ -46,12 +48,15 @@ def test_landed_files_come_back_exactly_and_empty_ones_are_noticed(spark, tmp_pa
     assert values(landed_totals(landed), "files", "ok_files", "row_count", "cost") == [(2, 1, 1, 1)]
 
 
-def test_landed_files_outside_the_window_are_not_opened(spark, tmp_path, configure):
-    configure("spark.sql.sources.binaryFile.maxLength", "5")
-    for file_id, body in enumerate(["too long to be read", ""]):
-        land(tmp_path, f"{NOON:%Y%m%dT%H%M%S.%f}_{file_id}.tsv", body)
-    june = replace(RUN, target_date=date(2026, 6, 30))
-    assert Inputs(spark, "unused", landing=str(tmp_path)).reports(june).isEmpty()
+def test_folders_outside_the_window_are_not_listed(spark, tmp_path):
+    land(tmp_path, f"{NOON:%Y%m%dT%H%M%S.%f}_1.tsv", "")
+    # A made-up name that is no UTF-8 makes any listing of the day's folder fail.
+    (day,) = tmp_path.glob("*/*/*")
+    (day / os.fsdecode(b"\xff")).touch()
+    inputs = Inputs(spark, "unused", landing=str(tmp_path))
+    assert inputs.reports(replace(RUN, target_date=date(2026, 6, 30))).isEmpty()
+    with pytest.raises(PythonException, match="UnicodeDecodeError"):
+        inputs.reports(RUN)
 
 
 def test_a_report_off_the_layout_fails_the_read(spark, tmp_path):
@@ -70,11 +75,12 @@ def store(database, table, rows):
     zone = F.lit(rows.sparkSession._jvm.java.util.TimeZone.getDefault().getID())
     clocks = (name for name, kind in table.columns.items() if kind == WALL_CLOCK)
     shifted = {name: F.convert_timezone(zone, F.lit("UTC"), name) for name in clocks}
-    database.create(table.name, rows.withColumns(shifted))
+    database.create(database.name_of(table), rows.withColumns(shifted))
 
 
 def test_the_crm_database_gives_each_row_of_the_window_once(spark, database):
-    tick = timedelta(microseconds=1)
+    own_names = {"crm_buys": "requests", "crm_contacts": "people", "crm_utm": "request_tags"}
+    database, tick = replace(database, table_names=own_names), timedelta(microseconds=1)
     times = [None, RUN.start - tick, RUN.start, datetime(2026, 7, 8), RUN.end - tick, RUN.end]
     texts = {"utm_term": "", "utm_keyword": " ё🏠 " * 10_000}
     rows = [
@@ -110,6 +116,14 @@ def test_exporting_twice_leaves_each_row_once_and_every_digit(spark, database):
     assert {str(x) for x in values(exported, "cost_with_vat")} == {"-121999999999999.99999878"}
 
 
+def test_any_published_table_is_exported_by_name(spark, warehouse, database):
+    warehouse.write(LEADS, frame(spark, LEADS, lead(1), lead(10**9, "Бронь")))
+    exported = database.read(export_table(warehouse, "leads", database))
+    assert values(exported, "estate_buy_id", "status_name") == [(1, "Новая"), (10**9, "Бронь")]
+    with pytest.raises(UnknownTableError):
+        export_table(warehouse, "campaign_mart", database)
+
+
 def test_a_failed_swap_leaves_the_earlier_export(spark, database, monkeypatch):
     database.replace(NUMBERS, spark.range(2))
     monkeypatch.setattr(Database, "_swap", lambda *_: ["DROP TABLE numbers", "NO SUCH STATEMENT"])
@@ -138,6 +152,8 @@ def test_connection_settings_never_show(spark):
     session = spark.newSession()
     session.conf.set("spark.leadledger.bi.url", "jdbc:postgresql://bi.example/marts?password=plum")
     session.conf.set("spark.leadledger.bi.password", "plum")
+    session.conf.set("spark.leadledger.bi.table.numbers", "figures")
     configured = Database.configured(session, "bi")
     assert configured.properties == {"password": "plum"} and "plum" not in repr(configured)
+    assert configured.name_of(NUMBERS) == "figures" and configured.name_of(LEADS) == "leads"
     assert Database.configured(session, "crm") is None

@@ -1,5 +1,6 @@
 """The streaming jobs. Each delivery is taken up by a restart from the saved progress."""
 
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 
@@ -68,6 +69,9 @@ def test_the_latest_complete_fetch_holds_whatever_the_order_of_files(spark, ware
     broken = [report(13, "campaign", body=""), report(33, "campaign", body="", cabinet_id="lone")]
     assert costs_after(*broken, *broken) == {"cab": 5}
     assert values(warehouse.read(REPORT_REJECTS), "file_id") == [13, 33]
+    inbox = warehouse.read(reports.REPORT_INBOX)
+    assert values(inbox, "file_id") == [10, 11, 12, 13, 20, 21, 22, 30, 31, 32, 33]
+    assert warehouse.snapshot().fragments(reports.REPORT_INBOX) == 3
 
 
 def test_an_incomplete_fetch_leaves_stored_spend_alone(spark, warehouse, tmp_path):
@@ -95,6 +99,23 @@ def test_late_and_replayed_changes_do_no_harm(spark, warehouse, tmp_path):
     assert warehouse.read(leads.KEYLESS_CHANGES).count() == 2
 
 
+def test_a_batch_leaves_other_ranges_alone_and_a_new_checkpoint_fails(spark, warehouse, tmp_path):
+    def upsert(into):
+        catch_up(leads.lead_upsert(into, stream_table(spark, str(tmp_path), CRM_BUYS)))
+        return set(into.read(leads.LIVE_LEADS).inputFiles())
+
+    deliver(tmp_path, CRM_BUYS, lead(1), lead(2**24))
+    first = upsert(warehouse)
+    deliver(tmp_path, CRM_BUYS, lead(2))
+    assert values(spark.read.parquet(*upsert(warehouse) - first), "estate_buy_id") == [1, 2]
+
+    no_checkpoints = shutil.ignore_patterns("_streams")
+    copy = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=no_checkpoints)
+    deliver(tmp_path, CRM_BUYS, lead(3))
+    with pytest.raises(StreamingQueryException, match="under another checkpoint"):
+        upsert(Warehouse(spark, str(copy)))
+
+
 def test_a_better_touch_revises_or_removes_a_lead(spark, warehouse, tmp_path):
     static = frame(spark, CAMPAIGNS, campaign(1), campaign(2)), frame(spark, PROJECT_MAP)
 
@@ -114,6 +135,8 @@ def test_a_better_touch_revises_or_removes_a_lead(spark, warehouse, tmp_path):
         touch(15, 5, "cid:2"),
     ]
     assert campaigns_after([lead(4)], second) == {1: 2, 2: 1, 4: 1, 5: 2}
+    first_batch = tmp_path / "warehouse/_streams/lead_attribution/offsets/0"
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
 
 
 def test_running_totals_survive_a_replayed_batch(spark, warehouse, tmp_path):

@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from leadledger.errors import ConcurrentWriteError
-from leadledger.schemas import Table
+from leadledger.plans.upkeep import compact_tables
+from leadledger.schemas import ID_RANGE, Table
 from leadledger.session import concurrently
+from leadledger.sources.partitions import id_range, partitions_of
 from leadledger.sources.scratch import materialize, short_lived_scratch
 from leadledger.sources.warehouse import Warehouse
 from tests.building import deliver, tuples, values
@@ -49,9 +51,7 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert values(warehouse.read(EVENTS)) == [(MON, 1)]
 
 
-@pytest.mark.parametrize("partitioning_bytes", [0, 2**30])
-def test_partitions_are_replaced_and_emptied(spark, tmp_path, partitioning_bytes):
-    warehouse = Warehouse(spark, str(tmp_path), partitioning_bytes)
+def test_partitions_are_replaced_and_emptied(spark, warehouse):
     old = warehouse.write(EVENTS, events(spark, (MON, 1), (TUE, 2), (WED, 3)))
     warehouse.publish(warehouse.stage(EVENTS, events(spark, (TUE, 20)), [TUE, WED]))
     new = warehouse.read(EVENTS)
@@ -59,7 +59,7 @@ def test_partitions_are_replaced_and_emptied(spark, tmp_path, partitioning_bytes
     assert values(warehouse.read(EVENTS, [TUE])) == [(TUE, 20)]
     assert values(old, "n") == [1, 2, 3]
     assert set(old.inputFiles()) < set(new.inputFiles())
-    assert all(("day=" in path) == (partitioning_bytes == 0) for path in new.inputFiles())
+    assert all("day=" in path for path in new.inputFiles())
 
     warehouse.publish(warehouse.stage(EVENTS, events(spark), [MON]))
     assert values(warehouse.read(EVENTS)) == [(TUE, 20)]
@@ -88,12 +88,27 @@ def test_appending_keeps_rows_and_columns(spark, warehouse):
     assert values(warehouse.read(EVENTS)) == [(MON, 1, "mine"), (MON, 2, None)]
 
 
-def test_many_appends_are_gathered_into_one_folder(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("leadledger.sources.warehouse.MAX_FRAGMENTS", 2)
+def test_compaction_merges_small_folders_and_changes_nothing_else(spark, warehouse):
+    files = warehouse.write(EVENTS, events(spark, (MON, -1), (TUE, -2))).inputFiles()
     for n in range(3):
-        warehouse.publish(warehouse.stage_append(EVENTS, events(spark, (MON, n))))
-    assert values(warehouse.read(EVENTS), "n") == [0, 1, 2]
-    assert warehouse.snapshot().fragments(EVENTS) == 1
+        warehouse.publish(warehouse.stage_append(EVENTS, events(spark, (WED, n))))
+    before = warehouse.snapshot()
+    assert before.fragments(EVENTS) == 4
+    assert compact_tables(warehouse, max_folders=3) == {"events": 2}
+    assert compact_tables(warehouse, max_folders=3) == {}
+    after = warehouse.snapshot()
+    assert values(after.read(EVENTS)) == values(before.read(EVENTS))
+    assert set(files) < set(after.read(EVENTS).inputFiles())
+    assert after.version(EVENTS) == before.version(EVENTS)
+    assert after.replaced_since(before, EVENTS) == set()
+
+
+def test_an_emptied_partition_counts_as_replaced_after_its_folder_is_gone(spark, warehouse):
+    warehouse.write(EVENTS, events(spark, (MON, 1), (TUE, 2), (WED, 3)))
+    before = warehouse.snapshot()
+    warehouse.publish(warehouse.stage(EVENTS, events(spark, (MON, 4)), [MON, TUE]))
+    warehouse.publish(warehouse.stage(EVENTS, events(spark, (MON, 5)), [MON]))
+    assert warehouse.snapshot().replaced_since(before, EVENTS) == {str(MON), str(TUE)}
 
 
 def test_a_partial_change_cannot_change_a_type(spark, warehouse):
@@ -119,6 +134,26 @@ def test_a_change_based_on_an_outdated_version_is_refused(spark, warehouse):
     assert values(warehouse.read(EVENTS), "n") == [2]
 
 
+def test_a_change_made_from_a_stale_read_is_refused(spark, warehouse):
+    warehouse.write(EVENTS, events(spark, (MON, 1)))
+    stale = warehouse.snapshot()
+    other = Warehouse(spark, warehouse.root)
+    other.publish(other.stage_append(EVENTS, events(spark, (MON, 2))))
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.publish(warehouse.stage(EVENTS, stale.read(EVENTS), read_from=stale))
+    assert values(warehouse.read(EVENTS), "n") == [1, 2]
+
+
+def test_ranges_of_ids_are_few_even_for_scattered_ids(spark, warehouse):
+    table = Table("numbered", {"id": "bigint"}, ("id",), ID_RANGE)
+    ids = [-(2**63), -1, 0, 2**20 - 1, 2**20, 2**62, 2**62 + 2**50, 2**63 - 1]
+    rows = warehouse.write(table, tuples(spark, "id bigint", *((id_,) for id_ in ids)))
+    assert values(rows) == [(id_,) for id_ in ids]
+    ranges = [-(2**63), -(2**20), 0, 2**20, 2**62, 2**63 - 2**51]
+    assert partitions_of(rows, id_range("id")) == ranges
+    assert values(warehouse.read(table, [0, 2**62]), "id") == [0, 2**20 - 1, *ids[5:7]]
+
+
 def test_a_new_process_finds_the_newest_commit(spark, warehouse):
     for position in range(11):
         warehouse.publish(progress={"stream": position})
