@@ -70,6 +70,8 @@ class TableState:
 
         if any(columns.get(column, kind) != kind for column, kind in self.table.columns.items()):
             raise ValueError(f"{name} must be replaced whole to change the type of a column")
+        if self.table.partition not in (None, change.table.partition):
+            raise ValueError(f"{name} must be replaced whole to change its partitioning")
         table = replace(change.table, columns={**self.table.columns, **columns})
         touched = dict.fromkeys([*change.partitions, *(change.holds or ())], version)
         changed = {**self.changed, **touched}

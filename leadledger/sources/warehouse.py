@@ -54,7 +54,7 @@ class Snapshot:
         state = self.commit.state_of(table)
         wanted = None if partitions is None else [*map(str, partitions)]
         folders = [x for x in state.folders if wanted is None or x.may_hold(wanted)]
-        written = replace(table, columns=state.table.columns)
+        written = replace(state.table, partition=state.table.partition or table.partition)
         if not folders:
             nulls = (f"NULL AS `{name}`" for name in written.columns)
             return written.conform(self.warehouse.spark.range(0).where("false").selectExpr(*nulls))

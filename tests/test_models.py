@@ -17,6 +17,7 @@ from leadledger.models.lead_quality import lead_features, score_leads
 from leadledger.models.media_mix import UNPAID, fit_media_mix
 from leadledger.models.response import DEFAULT_ELASTICITY, response_lines, spend_elasticity
 from leadledger.models.segments import TRAITS, placement_traits, segment_placements
+from leadledger.rules import DEFAULT_RULES
 from leadledger.schemas import (
     AD_CAMPAIGN_DAILY,
     AD_CRITERION_DAILY,
@@ -281,6 +282,6 @@ def test_the_media_mix_of_the_sample_data_is_plausible(spark, sample_dir):
     assert min(found.values()) >= 0 and found["TEXT_CAMPAIGN"] > 0 and found[UNPAID] > 0
     paid = read_table(spark, sample_dir, AD_CAMPAIGN_DAILY)
     period = paid.agg(F.min("stat_date"), F.max("stat_date")).first()
-    live = classify_leads(read_table(spark, sample_dir, LEADS)).where(is_live())
+    live = classify_leads(read_table(spark, sample_dir, LEADS)).where(is_live(DEFAULT_RULES))
     in_period = live.where(F.col("lead_date").between(*period))
     assert sum(found.values()) == pytest.approx(in_period.count())
