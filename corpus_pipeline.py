@@ -5,6 +5,8 @@ that they were given. Each result is written as Parquet in the cluster's shared
 again, so that no stage is ever computed twice.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from leadledger.llm.near_dedup import drop_near_duplicates
 from leadledger.llm.quality_rules import drop_low_quality
 from leadledger.llm.queries import read_corpus_table
 from leadledger.llm.tokenization import encode, load_vocabulary
+from leadledger.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = result_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("inputs", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
