@@ -46,7 +46,8 @@ def visits_and_success(steps: DataFrame, goal: str, block_states: int = BLOCK_ST
         detours = materialize(_detours(moves, removed), "detours")
         for end in _MOVE:
             moves = lookup(moves, removed.selectExpr(f"via AS {end}"), [end], _MOVE, "left_anti")
-        moves = _summed("weight", moves, detours.selectExpr(*_MOVE, "inward * stays * out AS weight"))
+        shortcuts = detours.selectExpr(*_MOVE, "inward * stays * out AS weight")
+        moves = _summed("weight", moves, shortcuts)
         passes.append((removed, detours))
         states -= removed.count()
 

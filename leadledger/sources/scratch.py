@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch", default=None)
+# The tables of each open ``short_lived_scratch`` block, innermost first.
+_blocks: ContextVar[tuple[list[tuple[SparkSession, str]], ...]] = ContextVar("scratch", default=())
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -35,15 +36,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/leadledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, read_with: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, read_with: SparkSession | None = None, blocks_outlasted: int = 0
+) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, by default in their own session.
 
     For results that are used more than once. Unlike a cache, the table outlives any executor,
-    cuts the lineage and tells the optimizer its true size.
+    cuts the lineage and tells the optimizer its true size. It belongs to the innermost
+    ``short_lived_scratch`` block, if any, that it is not asked to outlast.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    if (written := _written.get()) is not None:
-        written.append((rows.sparkSession, path))
+    if owners := _blocks.get()[blocks_outlasted:]:
+        owners[0].append((rows.sparkSession, path))
     rows.write.parquet(path)
     return (read_with or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
@@ -55,11 +59,11 @@ def short_lived_scratch() -> Iterator[None]:
     Outside such a block they stay, since a DataFrame that was returned may still need them.
     """
     written: list[tuple[SparkSession, str]] = []
-    outer = _written.set(written)
+    outer = _blocks.set((written, *_blocks.get()))
     try:
         yield
     finally:
-        _written.reset(outer)
+        _blocks.reset(outer)
         for spark, own_table in written:
             folder = spark._jvm.org.apache.hadoop.fs.Path(own_table)
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
