@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadledger.operators.columns import require_columns
-from leadledger.sources.scratch import scratch_path, short_lived_scratch
+from leadledger.sources.scratch import materialize, short_lived_scratch
 
 # Identifies a text even where ids repeat: the id, and a hash of the text as its version.
 TEXT_KEY = ["doc_id", "version"]
@@ -138,7 +138,5 @@ def working_space(spark: SparkSession) -> Iterator[None]:
 
 
 def result_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialize``, but the table outlasts a ``working_space``."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like ``materialize``, for the table that a ``working_space`` hands on to its caller."""
+    return materialize(rows, purpose, blocks_outlasted=1)

@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.frames import as_documents, result_table, texts_of
+from leadledger.llm.frames import as_documents, texts_of
 from leadledger.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 from leadledger.llm.words import FUNCTION_WORDS, SPACE_CLASS
+from leadledger.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -81,7 +82,7 @@ def _judged(
     texts: DataFrame, carried: list[str], rules: Mapping[str, Rule], min_probability: float
 ) -> DataFrame:
     votes = F.struct(*(rule.vote().alias(name) for name, rule in rules.items()))
-    voted = result_table(measure(texts, carried).withColumn("votes", votes), "quality-votes")
+    voted = materialize(measure(texts, carried).withColumn("votes", votes), "quality-votes")
     model = fit_label_model(voted.select("votes.*"))
     failed, probability = F.expr(BASE_FAILURE), model.probability(F.col("votes"))
     return voted.withColumns(

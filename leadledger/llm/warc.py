@@ -158,7 +158,7 @@ def normalise(spark: SparkSession, source: str, folder: str, level: int = 6) ->
     files = spark.read.format("binaryFile").load(source, pathGlobFilter="*.{warc,warc.gz}")
     rewrite = partial(_rewrite_files, target, level)
     done = map_rows(files.select("path"), rewrite, "archive string, n_records long, error string")
-    return result_table(done, "normalised-archives")
+    return materialize(done, "normalised-archives")
 
 
 def _rewrite_files(folder: str, level: int, files: Iterator[dict]) -> Iterator[dict]:
@@ -253,7 +253,7 @@ def describe_captures(records: DataFrame) -> DataFrame:
         "record_id",
         "refers_to_record",
     )
-    measured = result_table(measured, "captures")
+    measured = materialize(measured, "captures")
     responses = measured.where("record_type = 'response'")
     revisits = measured.where("record_type = 'revisit'")
     originals = responses.selectExpr(
