@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.llm.decontamination import drop_contaminated
-from leadledger.llm.frames import result_table
+from leadledger.llm.frames import result_table, working_space
 from leadledger.llm.line_dedup import drop_repeated_lines
 from leadledger.llm.near_dedup import drop_near_duplicates
 from leadledger.llm.quality_rules import drop_low_quality
@@ -64,11 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass the folder's ``documents`` through all stages. An empty table gives an empty result."""
+    """Pass the folder's ``documents`` through all stages. An empty table gives an empty result.
+
+    Of all that is written on the way, only the last stage's table stays.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = result_table(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with working_space(spark):
+        for name, stage in filters:
+            with working_space(spark):
+                docs = result_table(stage(spark, docs, sf_dir), name)
+        return result_table(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
