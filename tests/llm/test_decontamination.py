@@ -51,7 +51,7 @@ def test_parts_of_items_with_substitutions_match_brute_force(spark):
 
 
 def test_odd_rows(spark):
-    item, short, tiny = ([*words(seed, size - 1), "été"] for seed, size in ((1, 20), (2, 8), (3, 7)))
+    item, short, tiny = ([*words(size, size - 1), "été"] for size in (20, 8, 7))
     text = " ".join(item)
     items = [(1, text), (1, text), (None, text), (2, " ".join(short)), (3, " ".join(tiny))]
     whole = [(None, 0, 20), (1, 0, 20)]

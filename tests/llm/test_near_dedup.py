@@ -44,7 +44,8 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
     rows = list(enumerate(texts))
     expected = brute_force(rows)
     assert 40 < sum(kept for *_, kept in expected) < 200
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), block_size=8).collect(), expected)
+    found = near_duplicate_groups(documents(spark, rows), block_size=8)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_a_link_is_found_although_the_head_of_every_bucket_is_a_stranger(spark):

@@ -6,7 +6,7 @@ All names, addresses, numbers and keys in this file are made up for the tests.
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -43,7 +43,7 @@ def plain_pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
-PARTS = ["@", ".", "a", "b.c", "_", "-", " ", "+1", "(", "😀", "7.", "256", "0.0.1", "4111111111111111"]
+PARTS = [*"@.a_- (😀", "b.c", "+1", "7.", "256", "0.0.1", "4111111111111111"]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
@@ -66,7 +66,7 @@ def all_paths(candidates: Candidates, start: int, size: int) -> Iterator[list[tu
 @pytest.mark.parametrize("seed", range(8))
 def test_dynamic_programming_equals_enumeration(seed):
     draw, size = np.random.default_rng(seed), 6
-    starts, ends = np.array([(a, b) for a in range(size) for b in range(a + 1, min(a + 3, size) + 1)]).T
+    starts, ends = np.transpose([(a, b) for a, b in combinations(range(size + 1), 2) if b - a <= 3])
     candidates = Candidates(starts, ends, draw.integers(0, 50, (len(starts), 3), np.uint64))
     field = SegmentCrf(draw.normal(-0.4, 1, (50, 2)), draw.normal(0, 1, (3, 3)))
     field.transitions[0, 0] = 0
@@ -115,10 +115,10 @@ def test_the_field_adds_what_patterns_miss(spark):
     cases = [
         ("😀 write to kim@mail.example.com, or", "😀 write to <EMAIL>, or"),
         ("write to kim.lo [at] example [dot] com today", "write to <EMAIL> today"),
-        ("we met Dr. Vilo Tamber at 12 Kolo Street in May", "we met Dr. <NAME> at <ADDRESS> in May"),
+        ("met Dr. Vilo Tamber at 12 Kolo Street in May", "met Dr. <NAME> at <ADDRESS> in May"),
         ("ring (555) 010-4477 or 10.0.0.1", "ring <PHONE> or <IP>"),
         ("pay 4111111111111111 5500005555555559 now", "pay <CARD> <CARD> now"),
-        ('set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" and', 'set token = "<SECRET>" and'),
+        ('a token = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567" and', 'a token = "<SECRET>" and'),
     ]
     harmless = "Version 2.0 came out on 2021-03-04, and order 4111111111111112 cost 1,250.40."
     texts, masked = zip(*cases, (harmless, harmless), (prose(1), prose(1)))

@@ -4,6 +4,8 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from leadledger.llm.tokenization import decode, load_vocabulary
+from leadledger.sources.files import Folder
+from leadledger.sources.scratch import scratch_path
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, mixed_corpus, prose, table, with_clashes
 
@@ -40,5 +42,9 @@ def test_cut_texts_get_a_new_length(spark):
     assert_same_rows(cut.collect(), [(1, "a\nb\nc", 5), (2, "é", 1)])
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables_give_an_empty_result_and_leave_nothing_else(spark, tmp_path):
+    scratch = Folder(spark, scratch_path(spark, "unused").rpartition("/")[0])
+    before = set(scratch.names())
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+    (left,) = set(scratch.names()) - before
+    assert left.startswith("sentencepiece_encoding")

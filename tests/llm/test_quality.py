@@ -26,7 +26,7 @@ ODD_VERDICTS = [(id_, bool((text or "").strip())) for id_, text in ODD_ROWS]
 
 def test_em_recovers_planted_accuracies(spark):
     draw = np.random.default_rng(0)
-    planted = {"a": (0.95, 0.9), "b": (0.9, 0.6), "c": (0.75, 0.85), "d": (0.85, 0.5), "e": (0.9, 0.8)}
+    planted = dict(zip("abcde", [(0.95, 0.9), (0.9, 0.6), (0.75, 0.85), (0.85, 0.5), (0.9, 0.8)]))
     truth, votes = np.where(draw.random(40_000) < 0.7, 1, -1), {}
     for name, (on_good, on_bad) in planted.items():
         is_right = draw.random(len(truth)) < np.where(truth > 0, on_good, on_bad)

@@ -25,7 +25,9 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("letters", "window", "anchor"), [("ab", 12, 3), ("abc", 7, 7), ("aab", 9, 1)])
+@pytest.mark.parametrize(
+    ("letters", "window", "anchor"), [("ab", 12, 3), ("abc", 7, 7), ("aab", 9, 1)]
+)
 def test_texts_of_very_few_words_match_brute_force(spark, letters, window, anchor):
     draw = random.Random(window)
     rows = [(id_, " ".join(draw.choices(letters, k=draw.randint(0, 60)))) for id_ in range(80)]

@@ -23,7 +23,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    return SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 
 
 def all_segmentations(library, text: str) -> list[tuple[int, ...]]:
@@ -37,7 +37,7 @@ def all_segmentations(library, text: str) -> list[tuple[int, ...]]:
 @pytest.mark.parametrize(("text", "alpha"), [("nation", 0.1), ("to  thé", 0.3), ("there", 0.0)])
 def test_samples_follow_the_exact_distribution(vocabulary, library, text, alpha):
     paths = all_segmentations(library, f" {text}".replace(" ", "▁"))
-    odds = {path: math.exp(alpha * vocabulary.log_probabilities[list(path)].sum()) for path in paths}
+    odds = {path: math.exp(alpha * vocabulary.log_probabilities[[*path]].sum()) for path in paths}
     draws = 40_000
     sampled = vocabulary.sample(pa.array([text] * draws), np.arange(draws), alpha)
     counts = Counter(map(tuple, sampled.to_pylist()))

@@ -29,7 +29,7 @@ def round_trip(spark, folder, rows):
 
 
 def record(kind: str, block: bytes) -> bytes:
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nNote: folded\r\n line\r\nContent-Length: {len(block)}"
+    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nNote: a\r\n fold\r\nContent-Length: {len(block)}"
     return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -64,7 +64,8 @@ def test_odd_pages_come_back_with_revisits_resolved(spark, tmp_path):
 
 
 def test_every_record_becomes_a_member_with_the_same_bytes(spark, tmp_path):
-    records = [record("warcinfo", b""), *(record("resource", prose(n).encode()) for n in range(300))]
+    pages = (record("resource", prose(seed).encode()) for seed in range(300))
+    records = [record("warcinfo", b""), *pages]
     whole, source = b"".join(records), tmp_path / "source"
     source.mkdir()
     (source / "one.warc.gz").write_bytes(gzip.compress(whole))
@@ -100,7 +101,8 @@ def test_damaged_files_keep_their_whole_records(spark, tmp_path):
         (tmp_path / "source" / f"{name}.warc.gz").write_bytes(content)
     outcome = normalise(spark, f"{tmp_path}/source", f"{tmp_path}/indexed").collect()
     assert [(row.n_records, bool(row.error)) for row in outcome] == [(1, True)] * 4
-    assert [row.payload for row in read_archives(spark, f"{tmp_path}/indexed").collect()] == [b"fine"] * 4
+    saved = read_archives(spark, f"{tmp_path}/indexed")
+    assert [row.payload for row in saved.collect()] == [b"fine"] * 4
 
 
 def test_no_pages(spark, tmp_path):
