@@ -88,12 +88,10 @@ def spend_per_criterion(detail: DataFrame, control: DataFrame) -> DataFrame:
 
 def detail_per_group(detail: DataFrame) -> DataFrame:
     """Per group-day: its spend, its number of ``criteria``, and their greatest name for it."""
-    criteria = _with_text_id(
-        detail.groupBy(*reversed(CRITERION_DAY)).agg(_group_name(), *totals(*SPEND_MEASURES))
-    )
-    return criteria.groupBy(*reversed(GROUP_DAY)).agg(
-        *maxima("ad_group_name"), *totals(*SPEND_MEASURES), F.count("*").alias("criteria")
-    )
+    criteria = use_all_cores(detail, *GROUP_DAY).groupBy(*reversed(CRITERION_DAY))
+    groups = criteria.agg(_group_name(), *totals(*SPEND_MEASURES)).groupBy(*reversed(GROUP_DAY))
+    figures = *maxima("ad_group_name"), *totals(*SPEND_MEASURES), F.count("*").alias("criteria")
+    return _with_text_id(groups.agg(*figures))
 
 
 def exact_rows(

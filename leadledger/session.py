@@ -26,13 +26,20 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, listing is quicker than a job that lists, and checksum files double the writes.
+_LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("leadledger")
-    builder = builder.config(map={**_SETTINGS, **(settings or {})})
+    local = _LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = builder.config(map={**_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
