@@ -47,12 +47,11 @@ def report_ingest(warehouse: Warehouse, reports: DataFrame, run_time: datetime)
     """
 
     def stage_batch(batch: DataFrame) -> list[Staged]:
-        days = partitions_of(batch, "report_date")
-        inbox = warehouse.read(REPORT_INBOX, days)
+        inbox = warehouse.read(REPORT_INBOX, partitions_of(batch, "report_date"))
         arrivals = batch.select("file_id", *SLICE).distinct().join(inbox, "file_id", "left_anti")
         arrivals = materialize(arrivals, "new-files")
         new = distinct_files(lookup_small(batch, arrivals, ["file_id"], SLICE, "left_semi"))
-        touched = arrivals.select(*SLICE).distinct()
+        days, touched = partitions_of(arrivals, "report_date"), arrivals.select(*SLICE).distinct()
         files = stack([new, lookup_small(inbox, touched, SLICE, ["file_id"], "left_semi")])
         slices = materialize(slice_status(files), "slices")
         known = warehouse.read(STREAMED_SLICES, days)
