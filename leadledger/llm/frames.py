@@ -60,6 +60,11 @@ def as_documents(texts: DataFrame, documents: DataFrame) -> DataFrame:
     return texts.select(*sources).toDF(*documents.columns)
 
 
+def by_shuffle(findings: DataFrame) -> DataFrame:
+    """Mark per-document findings as never to be broadcast in a join: they grow with the corpus."""
+    return findings.hint("merge")
+
+
 def map_slices(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Mapping[str, Any]],

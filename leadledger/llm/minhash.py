@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leadledger.llm.arrays import RunHasher, bounds_of, distinct_within, mix, ranges
+from leadledger.llm.arrays import RunHasher, bounds_of, bytes_of, distinct_within, mix, ranges
 from leadledger.llm.words import Words
 
 # Each minimum is stored as a 16-bit hash. Chance agreement can only keep a pair, never lose one.
@@ -103,11 +103,12 @@ class MinHash:
         """For pairs of signatures that agree in some band, the first such band."""
         return (one == other).reshape(-1, self.bands, self.band_size).all(axis=2).argmax(axis=1)
 
-    @cached_property
-    def _exact_threshold(self) -> Fraction:
-        return Fraction(str(self.threshold))
+    def are_similar(self, shared: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes, with so many shingles in common, reach the threshold."""
+        least = Fraction(self.threshold).limit_denominator()
+        return shared * least.denominator >= least.numerator * (one + other - shared)
+
 
-    def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether the Jaccard similarity of two shingle sets reaches the threshold."""
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return shared > 0 and shared >= self._exact_threshold * (len(one) + len(other) - shared)
+def signature_rows(signatures: pa.Array) -> np.ndarray:
+    """Stored signatures as the rows of a matrix."""
+    return bytes_of(signatures)[0].view(VALUE_TYPE).reshape(len(signatures), -1)

@@ -3,10 +3,9 @@
 No step lists the pairs of a bucket, which may hold a third of the corpus:
 
 1. Documents with equal shingle sets are linked at once, and one of them goes on.
-2. Each member of a bucket is tested against the bucket's head, its smallest id. This joins a group
-   of near copies with work in proportion to its size.
-3. A bucket whose other members still lie in several groups is cut into tiles of bounded size, in
-   which only members of different groups are tested. So no candidate is lost to the shortcut.
+2. Each member of a bucket is tested against two heads, the smallest id and the smallest set. This
+   joins a group of near copies, or of texts that are mostly one template, in linear time.
+3. Whatever links can still hide among a bucket's other members, ``bucket_tiles`` finds.
 """
 
 from functools import partial
@@ -16,23 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.arrays import bytes_of, mix, sums_within
+from leadledger.llm.arrays import mix, sums_within
+from leadledger.llm.bucket_tiles import BUCKET, hidden_links
 from leadledger.llm.frames import (
     TEXT_KEY,
     as_documents,
+    by_shuffle,
     map_slices,
     result_table,
     texts_of,
     working_space,
 )
-from leadledger.llm.minhash import VALUE_TYPE, MinHash
+from leadledger.llm.minhash import VALUE_TYPE, MinHash, signature_rows
 from leadledger.operators.components import component_roots
 from leadledger.operators.joins import lookup
 from leadledger.operators.ranking import first_per_key
+from leadledger.session import concurrently
 from leadledger.sources.scratch import materialize
 
 _SET_KEY = ["set_high", "set_low"]
-_PAIRS = "one long, other long"
+_PAIRS = "head long, doc_id long"
 
 
 def near_duplicate_groups(
@@ -42,7 +44,7 @@ def near_duplicate_groups(
 
     Two documents are linked if the Jaccard similarity of their shingle sets, with A-Z lower-cased,
     is at least the threshold. ``component_id`` is the smallest id reachable over links, and that
-    document is ``kept``. A tile holds two blocks of about ``block_size`` signatures; the size does
+    document is ``kept``. A tile holds two blocks of about ``block_size`` documents; the size does
     not change the result. Texts of any length are read whole.
 
     A null or wordless text has no shingles and no links. A row without an id has no links and no
@@ -60,9 +62,9 @@ def drop_near_duplicates(
     Of rows with the same id and text one stays, the least by its other columns as JSON.
     """
     texts = texts_of(documents)
-    dropped = _grouped(texts, method, block_size).where(~F.col("kept")).select(*TEXT_KEY)
+    dropped = _grouped(texts, method, block_size).where("NOT kept").select(*TEXT_KEY).distinct()
     single = first_per_key(texts, TEXT_KEY, [F.to_json("others")])
-    return as_documents(single.join(dropped.distinct(), TEXT_KEY, "left_anti"), documents)
+    return as_documents(single.join(by_shuffle(dropped), TEXT_KEY, "left_anti"), documents)
 
 
 def _grouped(texts: DataFrame, method: MinHash, block_size: int) -> DataFrame:
@@ -78,24 +80,25 @@ def _grouped(texts: DataFrame, method: MinHash, block_size: int) -> DataFrame:
 def _roots(sketches: DataFrame, texts: DataFrame, method: MinHash, block_size: int) -> DataFrame:
     """``node`` and ``root`` for every document that is not the smallest of its group."""
     distinct = materialize(first_per_key(sketches, _SET_KEY, ["doc_id"]), "distinct-sets")
-    firsts = distinct.select(*_SET_KEY, F.col("doc_id").alias("one"))
-    copies = lookup(sketches, firsts, _SET_KEY, ["doc_id"], "inner").select("one", "doc_id")
+    firsts = distinct.select(*_SET_KEY, F.col("doc_id").alias("head"))
+    copies = lookup(sketches, firsts, _SET_KEY, ["doc_id"], "inner").select("head", "doc_id")
 
+    members = materialize(_bucket_members(distinct, method), "bucket-members")
+    involved = texts.join(by_shuffle(members.select("doc_id").distinct()), "doc_id", "left_semi")
     signatures = distinct.select("doc_id", "signature")
-    members = materialize(_bucket_members(signatures, method), "bucket-members")
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    involved = materialize(involved.select("doc_id", "text").distinct(), "candidate-texts")
-
-    followers = members.where("doc_id != head")
-    to_heads = _verified(_head_survivors(followers, signatures, method), involved, method)
-    roots = component_roots(to_heads.union(copies), "one", "other")
+    involved, survivors = concurrently(
+        texts.sparkSession,
+        partial(materialize, involved.select("doc_id", "text").distinct(), "candidate-texts"),
+        partial(_head_survivors, members, signatures, method),
+    )
+    roots = component_roots(_verified(survivors, involved, method).union(copies), "head", "doc_id")
 
-    tiles = _tiles(_with_component(followers.where("size > 2"), roots), signatures, block_size)
-    survivors = materialize(map_slices(tiles, partial(_prune_tiles, method), _PAIRS), "survivors")
-    if survivors.isEmpty():
-        return roots
-    known = roots.select("root", "node")
-    return component_roots(_verified(survivors, involved, method).union(known), "one", "other")
+    followers = _with_component(members.where("size > 2 AND !array_contains(heads, doc_id)"), roots)
+    links = hidden_links(followers, signatures, involved, method, block_size)
+    merged = component_roots(links, "one", "other")
+    moved = merged.selectExpr("node AS root", "root AS new_root")
+    rerooted = lookup(roots, moved, ["root"], ["node"]).selectExpr("node", "nvl(new_root, root)")
+    return merged.union(rerooted)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -121,45 +124,35 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _bucket_members(signatures: DataFrame, method: MinHash) -> DataFrame:
-    """``bucket``, ``band``, ``doc_id``, ``head`` and ``size`` for buckets of two or more."""
+def _bucket_members(sketches: DataFrame, method: MinHash) -> DataFrame:
+    """The members of buckets of two or more, with their bucket's ``size`` and ``heads``."""
     width = method.band_size * VALUE_TYPE.itemsize
     values = F.substring("signature", F.col("band") * width + 1, width)
-    entries = signatures.withColumn("band", F.explode(F.lit(list(range(method.bands))))).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "doc_id"
+    entries = sketches.withColumn("band", F.explode(F.lit(list(range(method.bands))))).select(
+        F.xxhash64("band", values).alias("bucket"), "band", "doc_id", "n_shingles"
     )
-    shared = (
-        entries.groupBy("bucket", "band")
-        .agg(F.min("doc_id").alias("head"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    return lookup(entries, shared, ["bucket", "band"], ["doc_id"], "inner")
+    heads = F.array_distinct(F.array(F.min("doc_id"), F.min_by("doc_id", "n_shingles")))
+    buckets = entries.groupBy(*BUCKET).agg(heads.alias("heads"), F.count("*").alias("size"))
+    return lookup(entries, buckets.where("size > 1"), BUCKET, ["doc_id"], "inner")
 
 
 def _with_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add ``one_<column>`` and ``other_<column>``. One document may be in very many pairs."""
-    joined = pairs
-    for side, opposite in (("one", "other"), ("other", "one")):
-        values = table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{side}_{column}"))
-        joined = lookup(joined, values, [side], [opposite], "inner", key_source=pairs)
-    return joined
-
+    """Add the document's ``column`` and its head's. One head may be in very many pairs."""
+    of_head = table.selectExpr("doc_id AS head", f"{column} AS head_{column}")
+    return lookup(pairs.join(table, "doc_id"), of_head, ["head"], ["doc_id"], "inner", pairs)
 
-def _matrix(signatures: pa.Array) -> np.ndarray:
-    return bytes_of(signatures)[0].view(VALUE_TYPE).reshape(len(signatures), -1)
 
-
-def _head_survivors(followers: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
+def _head_survivors(members: DataFrame, signatures: DataFrame, method: MinHash) -> DataFrame:
     """The pairs of a head and a member of its bucket that pass the sequential test."""
 
     def prune_pairs(batch: pa.RecordBatch) -> dict:
-        both = np.concatenate([_matrix(batch["one_signature"]), _matrix(batch["other_signature"])])
+        both = signature_rows(pa.concat_arrays([batch["head_signature"], batch["signature"]]))
         rows = np.arange(len(batch))
         passed = method.survivors(both, rows, rows + len(batch))
-        return {side: batch[side].take(passed) for side in ("one", "other")}
+        return {name: batch[name].take(passed) for name in ("head", "doc_id")}
 
-    pairs = materialize(followers.selectExpr("head AS one", "doc_id AS other").distinct(), "pairs")
-    signed = _with_both_sides(pairs, signatures, "signature")
+    pairs = members.select(F.explode("heads").alias("head"), "doc_id").where("head <> doc_id")
+    signed = _with_both_sides(materialize(pairs.distinct(), "pairs"), signatures, "signature")
     return materialize(map_slices(signed, prune_pairs, _PAIRS), "survivors")
 
 
@@ -167,63 +160,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The pairs whose full shingle sets are similar."""
 
     def verify(batch: pa.RecordBatch) -> dict:
-        sets = (method.shingle_sets(batch[name]) for name in ("one_text", "other_text"))
-        ones, others = (np.split(shingles, bounds[1:-1]) for shingles, bounds in sets)
-        is_link = pa.array(map(method.are_similar, ones, others), pa.bool_())
-        return {side: batch[side].filter(is_link) for side in ("one", "other")}
+        sets = (method.shingle_sets(batch[name]) for name in ("head_text", "text"))
+        heads, others = (np.split(shingles, bounds[1:-1]) for shingles, bounds in sets)
+        sizes = [
+            (len(np.intersect1d(head, other, assume_unique=True)), len(head), len(other))
+            for head, other in zip(heads, others)
+        ]
+        is_link = method.are_similar(*np.transpose(sizes))
+        return {name: batch[name].filter(is_link) for name in ("head", "doc_id")}
 
     return map_slices(_with_both_sides(pairs, texts, "text"), verify, _PAIRS)
-
-
-def _tiles(members: DataFrame, signatures: DataFrame, block_size: int) -> DataFrame:
-    """One row for each pair of blocks of a bucket that can still hold a link between two groups.
-
-    The bucket's largest group fills the last blocks, which are never paired with each other.
-    """
-    bucket = ["bucket", "band"]
-    largest, rest = F.max("count"), F.sum("count") - F.max("count")
-    unsettled = (
-        members.groupBy(*bucket, "component_id")
-        .count()
-        .groupBy(*bucket)
-        .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("main_group"),
-            F.ceil(largest / block_size).alias("main_blocks"),
-            F.ceil(rest / block_size).alias("rest_blocks"),
-        )
-        .where("rest_blocks > 0")
-    )
-    is_main, draw = F.col("component_id") == F.col("main_group"), F.xxhash64("doc_id")
-    main_blocks, rest_blocks = F.col("main_blocks"), F.col("rest_blocks")
-    block = F.when(is_main, rest_blocks + F.pmod(draw, main_blocks))
-    partners = F.when(is_main, rest_blocks).otherwise(rest_blocks + main_blocks)
-    return (
-        lookup(members, materialize(unsettled, "open-buckets"), bucket, ["doc_id"], "inner")
-        .join(signatures, "doc_id")
-        .withColumn("block", block.otherwise(F.pmod(draw, rest_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .groupBy(
-            *bucket,
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-        )
-        .agg(F.collect_list(F.struct("doc_id", "component_id", "block", "signature")).alias("tile"))
-        .select("band", (F.col("low_block") == F.col("high_block")).alias("is_one_block"), "tile")
-    )
-
-
-def _prune_tiles(method: MinHash, batch: pa.RecordBatch) -> dict:
-    """The pairs across groups that pass the sequential test, each from its first shared band."""
-    found = []
-    for band, is_one_block, tile in zip(*batch.columns):
-        ids, groups, blocks = (
-            tile.values.field(name).to_numpy() for name in ("doc_id", "component_id", "block")
-        )
-        signatures = _matrix(tile.values.field("signature"))
-        is_due = is_one_block.as_py() | (blocks[:, None] != blocks)
-        one, other = np.nonzero(is_due & (groups[:, None] < groups))
-        passed = method.survivors(signatures, one, other)
-        one, other = one[passed], other[passed]
-        is_first = method.first_shared_band(signatures[one], signatures[other]) == band.as_py()
-        found.append((ids[one[is_first]], ids[other[is_first]]))
-    return dict(zip(("one", "other"), map(np.concatenate, zip(*found))))
