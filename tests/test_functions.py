@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from leadledger.functions import numbers, text, times, utm
 from leadledger.functions.patterns import word_finder
+from leadledger.marts.dashboard import report_rows
 from leadledger.rules import Rules
 from leadledger.runs import LoadRun
-from tests.building import RUN, tuples, values
+from leadledger.schemas import CRITERION_MART
+from tests.building import RUN, frame, tuples, values
 
 
 def check(spark, kind, function, expected):
@@ -39,8 +41,9 @@ def test_money_keeps_every_digit(spark):
     largest = {2**63 - 1: Decimal("9223372036854.775807"), -1: Decimal("-0.000001")}
     check(spark, "bigint", numbers.from_millionths, largest)
     gross = {Decimal("99999999999999.999999"): Decimal("121999999999999.99999878")}
-    for function in (numbers.with_vat, numbers.total_with_vat):
-        check(spark, "decimal(20,6)", lambda x, f=function: f(x, Decimal("1.22")), gross)
+    check(spark, "decimal(20,6)", lambda x: numbers.total_with_vat(x, Decimal("1.22")), gross)
+    report = report_rows(frame(spark, CRITERION_MART, *({"cost": cost} for cost in gross)))
+    assert dict(report.select("cost", "cost_with_vat").collect()) == gross
 
 
 def test_ratio_is_null_on_zero(spark):
