@@ -22,6 +22,7 @@ from leadledger.llm.arrays import GOLDEN, bytes_of, mix, owners_of
 from leadledger.llm.frames import (
     TEXT_KEY,
     as_documents,
+    by_shuffle,
     map_slices,
     pick,
     result_table,
@@ -145,7 +146,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that ``find_contamination`` finds clean, with all their columns unchanged."""
     texts = texts_of(documents)
-    tainted = _overlaps(texts, benchmark, method).select("text_key")
+    tainted = by_shuffle(_overlaps(texts, benchmark, method).select("text_key"))
     return as_documents(_with_key(texts).join(tainted, "text_key", "left_anti"), documents)
 
 
