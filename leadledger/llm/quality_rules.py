@@ -98,40 +98,61 @@ def measure(texts: DataFrame, carried: list[str]) -> DataFrame:
     """The ``carried`` columns, and the counts in ``text`` on which rules can vote."""
     text = F.coalesce("text", F.lit(""))
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    parsed = texts.withColumns(
-        {
-            "words": F.regexp_extract_all(text, F.lit(f"[^{SPACE_CLASS}]+"), 0),
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE_CLASS}]")),
-        }
-    ).withColumn("triples", _sorted_triples(F.col("words")))
+    def matches(column: Column | str, pattern: str) -> Column:
+        return F.regexp_count(column, F.lit(pattern))
+
+    words = F.col("words")
+    parsed = (
+        texts.withColumns(
+            {
+                "words": F.regexp_extract_all(text, F.lit(f"[^{SPACE_CLASS}]+"), 0),
+                "lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE_CLASS}]")),
+                # Most of a text is small letters and spaces, which four counts would pass over.
+                "unusual": F.regexp_replace(text, "[a-z ]+", " "),
+            }
+        )
+        .withColumn("keys", _sorted_triple_keys(words))
+        .withColumn("triples", _suspect_triples(words, F.col("keys")))
+    )
     counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": matches("[#*$%&|<>]"),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": matches("unusual", "[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("triples")),
         "n_lines": F.size("lines"),
-        "n_distinct": F.size(F.array_distinct("words")),
-        "n_function_words": F.size(F.filter("words", lambda word: word.isin(FUNCTION_WORDS))),
-        "n_non_letters": matches(rf"[^\p{{L}}\p{{M}}{SPACE_CLASS}]"),
-        "n_letterless": matches(rf"[{SPACE_CLASS}][^\p{{L}}{SPACE_CLASS}]++(?!\p{{L}})"),
-        "n_capitals": matches(r"\p{Lu}"),
-        "n_mark_runs": matches("[!?#*$%&][!?#*$%&]+"),
+        "n_distinct": F.size(F.array_distinct(words)),
+        "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
+        "n_non_letters": matches("unusual", rf"[^\p{{L}}\p{{M}}{SPACE_CLASS}]"),
+        "n_letterless": matches(text, rf"[{SPACE_CLASS}][^\p{{L}}{SPACE_CLASS}]++(?!\p{{L}})"),
+        "n_capitals": matches("unusual", r"\p{Lu}"),
+        "n_mark_runs": matches("unusual", "[!?#*$%&][!?#*$%&]+"),
     }
     return parsed.select(*carried, *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Each three-word window as "first second third position", sorted so equal ones meet."""
+def _sorted_triple_keys(words: Column) -> Column:
+    """A number per three-word window: a hash of it in the upper half, its position in the lower."""
 
-    def triple(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, words[at + 1], words[at + 2], at.cast("string"))
+    def key(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("long"), 32) + at
 
     leading = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(leading, triple))
+    return F.sort_array(F.transform(leading, key))
+
+
+def _suspect_triples(words: Column, keys: Column) -> Column:
+    """The few windows that share their hash, as sorted strings "first second third position"."""
+
+    def has_twin(key: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(F.get(keys, rank + step), 32) for step in (-1, 1))
+        return (F.shiftright(key, 32) == before) | (F.shiftright(key, 32) == after)
+
+    def spelt(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string"))
+
+    return F.sort_array(F.transform(F.filter(keys, has_twin), spelt))
 
 
 def _words_in_repeats(triples: Column) -> Column:
