@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import bounds_of, ranges, sums_within
@@ -29,6 +29,11 @@ _MEMBER = ["doc_id", "component_id", "block", "n_shingles", "exposed", "signatur
 _SHINGLES_PER_PLACE = 4_000
 
 
+def may_link(method: MinHash, shared: Column, one: Column, other: Column) -> Column:
+    """Whether sets of these sizes can be similar with so many shingles in common, or nearly so."""
+    return shared >= F.floor(method.threshold * (one + other - shared))
+
+
 def hidden_links(
     members: DataFrame, signatures: DataFrame, texts: DataFrame, method: MinHash, block_size: int
 ) -> DataFrame:
@@ -37,13 +42,18 @@ def hidden_links(
     ``members`` has each bucket's ``doc_id``, ``component_id`` and ``n_shingles``.
     """
     is_mixed = F.min("component_id") < F.max("component_id")
-    mixed = members.groupBy(*BUCKET).agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    rivals = materialize(lookup(members, mixed, BUCKET, ["doc_id"], "left_semi"), "mixed-buckets")
+    figures = is_mixed.alias("is_mixed"), F.min("n_shingles").alias("smallest")
+    mixed = members.groupBy(*BUCKET).agg(*figures).where("is_mixed")
+    rivals = lookup(members, mixed, BUCKET, ["doc_id"], "inner")
+    rivals = rivals.select(*BUCKET, "doc_id", "component_id", "n_shingles", "smallest")
+    rivals = materialize(rivals, "mixed-buckets")
     exposure = materialize(_exposure(rivals, texts, method), "exposure")
-    hopeful = lookup(rivals, exposure, ["component_id"], ["doc_id"], "inner").where(
-        F.col("exposed") >= F.floor(F.col("n_shingles") * method.threshold)
-    )
-    seats = _seats(hopeful, block_size, rivals).join(signatures, "doc_id").select(*_TILE, *_MEMBER)
+
+    # At best, a member shares all its exposed shingles with the smallest set of its bucket.
+    shared = F.least("exposed", "n_shingles")
+    has_hope = may_link(method, shared, F.col("n_shingles"), F.greatest("smallest", shared))
+    hopeful = lookup(rivals, exposure, ["component_id"], ["doc_id"], "inner").where(has_hope)
+    seats = _seats(hopeful, signatures, block_size, rivals).select(*_TILE, *_MEMBER)
     suspects = map_slices(_tiles(seats), partial(_find_suspects, method), seats.schema)
     with_texts = _tiles(suspects.join(texts, "doc_id"))
     return map_slices(with_texts, partial(_link_groups, method), "one long, other long")
@@ -65,7 +75,9 @@ def _exposure(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFram
     return terms.groupBy("component_id").agg(F.sum("term").alias("exposed"))
 
 
-def _seats(members: DataFrame, block_size: int, key_source: DataFrame) -> DataFrame:
+def _seats(
+    members: DataFrame, signatures: DataFrame, block_size: int, key_source: DataFrame
+) -> DataFrame:
     """Each member in every tile of its block. A tile is a pair of blocks of one bucket.
 
     The bucket's largest group fills the last blocks, which are never paired with each other.
@@ -88,6 +100,7 @@ def _seats(members: DataFrame, block_size: int, key_source: DataFrame) -> DataFr
     partners = F.when(is_main, rest_blocks).otherwise(rest_blocks + main_blocks)
     return (
         lookup(members, layouts, BUCKET, ["doc_id"], "inner", key_source)
+        .join(signatures, "doc_id")
         .withColumn("block", block.otherwise(F.pmod(draw, rest_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_block", F.least("block", "partner"))

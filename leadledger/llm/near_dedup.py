@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import mix, sums_within
-from leadledger.llm.bucket_tiles import BUCKET, hidden_links
+from leadledger.llm.bucket_tiles import BUCKET, hidden_links, may_link
 from leadledger.llm.frames import (
     TEXT_KEY,
     as_documents,
@@ -93,7 +93,8 @@ def _roots(sketches: DataFrame, texts: DataFrame, method: MinHash, block_size: i
     )
     roots = component_roots(_verified(survivors, involved, method).union(copies), "head", "doc_id")
 
-    followers = _with_component(members.where("size > 2 AND !array_contains(heads, doc_id)"), roots)
+    is_head = F.expr("array_contains(heads, struct(doc_id AS head, n_shingles AS head_size))")
+    followers = _with_component(members.where((F.col("size") > 2) & ~is_head), roots)
     links = hidden_links(followers, signatures, involved, method, block_size)
     merged = component_roots(links, "one", "other")
     moved = merged.selectExpr("node AS root", "root AS new_root")
@@ -131,7 +132,10 @@ def _bucket_members(sketches: DataFrame, method: MinHash) -> DataFrame:
     entries = sketches.withColumn("band", F.explode(F.lit(list(range(method.bands))))).select(
         F.xxhash64("band", values).alias("bucket"), "band", "doc_id", "n_shingles"
     )
-    heads = F.array_distinct(F.array(F.min("doc_id"), F.min_by("doc_id", "n_shingles")))
+    first = F.expr("struct(min(doc_id) AS head, min_by(n_shingles, doc_id) AS head_size)")
+    smallest = F.expr("struct(min_by(doc_id, n_shingles) AS head, min(n_shingles) AS head_size)")
+    is_smaller = smallest["head_size"] < first["head_size"]
+    heads = F.when(is_smaller, F.array(first, smallest)).otherwise(F.array(first))
     buckets = entries.groupBy(*BUCKET).agg(heads.alias("heads"), F.count("*").alias("size"))
     return lookup(entries, buckets.where("size > 1"), BUCKET, ["doc_id"], "inner")
 
@@ -151,7 +155,12 @@ def _head_survivors(members: DataFrame, signatures: DataFrame, method: MinHash)
         passed = method.survivors(both, rows, rows + len(batch))
         return {name: batch[name].take(passed) for name in ("head", "doc_id")}
 
-    pairs = members.select(F.explode("heads").alias("head"), "doc_id").where("head <> doc_id")
+    sizes = F.col("n_shingles"), F.col("head_size")
+    pairs = (
+        members.select(F.inline("heads"), "doc_id", "n_shingles")
+        .where((F.col("head") != F.col("doc_id")) & may_link(method, F.least(*sizes), *sizes))
+        .select("head", "doc_id")
+    )
     signed = _with_both_sides(materialize(pairs.distinct(), "pairs"), signatures, "signature")
     return materialize(map_slices(signed, prune_pairs, _PAIRS), "survivors")
 
