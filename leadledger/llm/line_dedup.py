@@ -8,7 +8,14 @@ occurrences go.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.frames import TEXT_KEY, as_documents, result_table, texts_of, working_space
+from leadledger.llm.frames import (
+    TEXT_KEY,
+    as_documents,
+    by_shuffle,
+    result_table,
+    texts_of,
+    working_space,
+)
 from leadledger.llm.words import SPACE_CLASS, WHITE_SPACE
 from leadledger.operators.joins import lookup
 from leadledger.sources.scratch import materialize
@@ -52,7 +59,7 @@ def _rewritten(texts: DataFrame, window: int) -> DataFrame:
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     rest = F.array_join(F.transform(left, lambda at: lines[at]), "\n")
     return (
-        texts.join(removals, TEXT_KEY, "left")
+        texts.join(by_shuffle(removals), TEXT_KEY, "left")
         .withColumn("lines", F.split("text", "\n"))
         .select(
             "doc_id",
