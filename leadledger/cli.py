@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 from pathlib import Path
 from typing import Any
@@ -24,7 +24,7 @@ from leadledger.plans.export import export_table
 from leadledger.plans.health import check_health
 from leadledger.plans.journal import read_journal
 from leadledger.plans.publishing import DEFAULT_OBJECTS, publish_to_catalog
-from leadledger.plans.upkeep import MAX_FOLDERS, compact_tables
+from leadledger.plans.upkeep import MAX_FOLDERS, RETENTION, TARGET_FILE_BYTES, run_upkeep
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.runs import HISTORY_START, LoadRun
 from leadledger.schemas import CRITERION_MART, LOADED_TABLES
@@ -53,6 +53,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--namespace": {"required": True, "help": "namespace of Spark's catalog to publish in"},
     "--objects": {"nargs": "+", "default": DEFAULT_OBJECTS, "help": "(default: %(default)s)"},
     "--max-folders": {"type": int, "default": MAX_FOLDERS, "help": "(default: %(default)s)"},
+    "--file-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size of merged files"},
+    "--retention-days": {"type": float, "default": RETENTION.days, "help": "age of what expires"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its start"},
     "job": {"choices": JOB_NAMES},
@@ -177,8 +179,9 @@ def publish(call: Call) -> Any:
 
 
 def compact(call: Call) -> Any:
-    """Merge the folders of tables that refreshes and streams have left in many pieces."""
-    return compact_tables(call.warehouse, call.option("max_folders"))
+    """Merge small files and folders, and list the superseded folders that have expired."""
+    file_bytes, retention = call.option("file_mb") << 20, timedelta(call.option("retention_days"))
+    return run_upkeep(call.warehouse, file_bytes, retention, call.option("max_folders"))
 
 
 def adopt(call: Call) -> Any:
@@ -239,7 +242,7 @@ _COMMANDS: dict[Callable[[Call], Any], Sequence[str]] = {
     stream: ("job", "--warehouse", "--inputs", "--run-time", "--rules", "--every"),
     export: ("--warehouse", "--table", "--rules"),
     publish: ("--warehouse", "--namespace", "--objects", "--rules"),
-    compact: ("--warehouse", "--max-folders"),
+    compact: ("--warehouse", "--max-folders", "--file-mb", "--retention-days"),
     adopt: ("--warehouse", "--inputs"),
     repair_dictionary: ("--warehouse", "--run-time"),
     upgrade_mart: ("--warehouse", "--run-time"),

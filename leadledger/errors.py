@@ -37,6 +37,10 @@ class ConcurrentWriteError(JobError):
     """Another job changed a table between this job's read and its commit."""
 
 
+class CompactionError(JobError):
+    """Merged files do not hold the rows of those that they were to replace."""
+
+
 class ChangedSettingsError(JobError):
     """The rules or a hand-kept list differ from those that a table was built with."""
 

@@ -1,37 +1,138 @@
-"""Gathering tables that partial changes have spread over many folders, apart from any load."""
+"""Upkeep apart from any load: merging small files and folders, and freeing superseded ones."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
+from math import ceil
+from typing import Any
 
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from leadledger.errors import CompactionError
+from leadledger.operators.joins import stack
+from leadledger.plans.rebuild import PENDING_CAMPAIGN_MART
 from leadledger.schemas import Table
+from leadledger.session import concurrently
+from leadledger.sources.commits import TableFolder
+from leadledger.sources.partitions import NULL_PARTITION, UNPARTITIONED
 from leadledger.sources.warehouse import Snapshot, Warehouse
 
 MAX_FOLDERS = 16
+TARGET_FILE_BYTES = 128 << 20
+RETENTION = timedelta(days=7)
 
 
-def compact_tables(warehouse: Warehouse, max_folders: int = MAX_FOLDERS) -> dict[str, int]:
-    """Merge the smaller folders of every table that has too many; return how many each has left.
+def run_upkeep(
+    warehouse: Warehouse,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    retention: timedelta = RETENTION,
+    max_folders: int = MAX_FOLDERS,
+) -> dict[str, Any]:
+    """Compact all tables, then deal with the folders that were unused for the whole retention.
 
-    Each folder is a scan of its own, so reads slow down as refreshes and streams add more. Rows do
-    not change, and neither do versions, so no job sees a reason to run again. Nothing is deleted.
+    Of those, the ones that this ``warehouse`` object wrote itself are ``freed``. Those of other
+    runs are never deleted here; they are reported as ``expired``, for whoever owns the storage.
     """
-    if max_folders < 1:
-        raise ValueError("a table needs at least one folder")
-    left = {}
-    for table in warehouse.tables().values():
-        before = warehouse.snapshot()
-        if before.fragments(table) > max_folders:
-            partitions = _scattered_partitions(before, table, max_folders // 2)
-            merged = warehouse.stage(table, before.read(table, partitions), partitions, before)
-            warehouse.publish(replace(merged, is_compaction=True))
-            left[table.name] = warehouse.snapshot().fragments(table)
-    return left
-
-
-def _scattered_partitions(tables: Snapshot, table: Table, spared: int) -> set[str] | None:
-    """The partitions of all but the ``spared`` folders that hold the most; None for everything."""
+    merged = compact_tables(warehouse, max_folders, target_file_bytes)
+    freed = warehouse.free_own_folders(retention)
+    return {"merged": merged, "freed": freed, "expired": warehouse.unused_folders(retention)}
+
+
+def compact_tables(
+    warehouse: Warehouse, max_folders: int = MAX_FOLDERS, target_file_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, int]:
+    """Rewrite the worn partitions of every table; return how many folders those tables have left.
+
+    A partition is worn if it has several files under half the target size, or lies in one of the
+    smaller folders of a table that has too many, each being a scan of its own. Other partitions
+    keep their files. New files are published only if they hold the same rows as the old ones.
+    Versions do not change, so no job sees a reason to run again.
+    """
+    if max_folders < 1 or target_file_bytes < 1:
+        raise ValueError("a table needs at least one folder, and a file at least one byte")
+    before = warehouse.snapshot()
+    # A held-back mart is handed on as the one folder that it was written to.
+    tables = [x for x in warehouse.tables().values() if x.name != PENDING_CAMPAIGN_MART.name]
+    steps = (partial(_compact, before, x, max_folders, target_file_bytes) for x in tables)
+    outcomes = zip(tables, concurrently(warehouse.spark, *steps))
+    return {x.name: warehouse.snapshot().fragments(x) for x, was_worn in outcomes if was_worn}
+
+
+def data_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` and ``length`` of every Parquet file under a location. None is opened."""
+    reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    return reader.load(location, "binaryFile").select("path", "length")
+
+
+def _compact(tables: Snapshot, table: Table, max_folders: int, target: int) -> bool:
     folders = tables.commit.state_of(table).folders
+    if not folders:
+        return False
+    sizes = _partition_sizes(tables, table, target)
+    worn: set[str] | None = {name for name, size in sizes.items() if size.is_worn}
+    if len(folders) + bool(worn) > max_folders:
+        scattered = _scattered_partitions(folders, max_folders // 2)
+        worn = None if scattered is None else worn | scattered
+    if worn == set():
+        return False
+
+    files = {name: ceil(size.bytes / target) for name, size in sizes.items()}
+    if not table.partition:
+        _rewrite(tables, table, None, files, target)
+    elif worn is None or any(x.partitions is None and x.may_hold(worn) for x in folders):
+        # Adopted files do not show how much of them belongs to each partition.
+        _rewrite(tables, table, worn, None, target)
+    else:
+        _rewrite(tables, table, worn, {name: files[name] for name in worn}, target)
+    return True
+
+
+def _partition_sizes(tables: Snapshot, table: Table, target: int) -> dict[str, Row]:
+    """Each partition's current ``bytes``, and whether it ``is_worn`` by small files."""
+    partition = F.regexp_extract("path", f"/{table.partition}=([^/]*)/[^/]*$", 1)
+    unnamed = [NULL_PARTITION, UNPARTITIONED] if table.partition else []
+
+    def current_files(folder: TableFolder) -> DataFrame:
+        # Merged rows compress better than was planned for; such files are not merged yet again.
+        is_merged = F.lit(folder.compacted_to >= target)
+        return (
+            data_files(tables.warehouse.spark, tables.warehouse.location(folder.path))
+            .withColumns({"partition": partition, "is_merged": is_merged})
+            .where(~F.col("partition").isin([*folder.replaced, *unnamed]))
+        )
+
+    is_worn = (F.count_if(F.col("length") < target / 2) > 1) & ~F.bool_and("is_merged")
+    files = stack(map(current_files, tables.commit.state_of(table).folders))
+    sizes = files.groupBy("partition").agg(F.sum("length").alias("bytes"), is_worn.alias("is_worn"))
+    return {size.partition: size for size in sizes.collect()}
+
+
+def _scattered_partitions(folders: list[TableFolder], spared: int) -> set[str] | None:
+    """The partitions of all but the ``spared`` folders that hold the most; None for everything."""
     held = (set(x.partitions).difference(x.replaced) for x in folders if x.partitions)
     largest_first = sorted(held, key=len, reverse=True)
     # What an adopted folder holds is unknown, so it can only be spared or rewritten with the rest.
     room = spared - (len(folders) - len(largest_first))
     return set().union(*largest_first[room:]) if room >= 0 else None
+
+
+def _rewrite(
+    tables: Snapshot,
+    table: Table,
+    partitions: set[str] | None,
+    files: Mapping[str, int] | None,
+    target: int,
+) -> None:
+    warehouse, old = tables.warehouse, tables.read(table, partitions)
+    merged = warehouse.stage(table, old, partitions, tables, files)
+    if _digest(warehouse.read_staged(merged)) != _digest(old):
+        raise CompactionError(f"the merged files of {table.name} do not hold its rows")
+    warehouse.publish(replace(merged, compacted_to=target))
+
+
+def _digest(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes, which also cover where the nulls are."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()

@@ -16,7 +16,8 @@ class Staged:
     those that the rows replace: None for the whole table, none at all for an append.
     ``base_version`` is the version of the table that the rows were meant for. ``holds`` names the
     partitions that have rows, where that is known, and ``built_with`` is a digest of the settings
-    behind derived rows. A compaction moves rows without changing any.
+    behind derived rows. A compaction moves rows without changing any; ``compacted_to`` is the file
+    size that it aimed at, and 0 for any other change.
     """
 
     table: Table
@@ -25,7 +26,7 @@ class Staged:
     base_version: int
     holds: list[str] | None = None
     built_with: str | None = None
-    is_compaction: bool = False
+    compacted_to: int = 0
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class TableFolder:
     path: str
     partitions: list[str] | None
     replaced: list[str] = field(default_factory=list)
+    compacted_to: int = 0
 
     def may_hold(self, wanted: Collection[str]) -> bool:
         """Whether current rows of any of these partitions can be in the folder."""
@@ -63,7 +65,7 @@ class TableState:
         if self.version != change.base_version:
             raise ConcurrentWriteError(f"{name} changed after it was read")
         folders, built_with = self._folders_after(change), change.built_with or self.built_with
-        if change.is_compaction:
+        if change.compacted_to:
             return replace(self, folders=folders)
         if change.partitions is None:
             return TableState(change.table, version, folders, version, {}, built_with)
@@ -78,7 +80,8 @@ class TableState:
         return TableState(table, version, folders, self.rewritten, changed, built_with)
 
     def _folders_after(self, change: Staged) -> list[TableFolder]:
-        added = [] if change.holds == [] else [TableFolder(change.path, change.holds)]
+        written = TableFolder(change.path, change.holds, compacted_to=change.compacted_to)
+        added = [] if change.holds == [] else [written]
         kept = []
         for folder in [] if change.partitions is None else self.folders:
             replaced = {*folder.replaced, *change.partitions}
@@ -101,6 +104,10 @@ class Commit:
         """The table's state; one without folders if it was never written."""
         return self.tables.get(table.name, TableState(table))
 
+    def folders(self) -> list[TableFolder]:
+        """The folders of all tables."""
+        return [folder for state in self.tables.values() for folder in state.folders]
+
     def followed_by(self, changes: Iterable[Staged], progress: Mapping[str, Any]) -> "Commit":
         """The next commit."""
         number = self.number + 1

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(entry for entry in found if not entry.startswith("."))
 
+    def modified(self, name: str) -> datetime:
+        """When the entry was last written."""
+        milliseconds = self._fs.getFileStatus(self._at(name)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._at(name))

@@ -1,11 +1,13 @@
 """How tables are divided into directories: by a date column, or by ranges of their id."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.operators.joins import lookup_small
 from leadledger.operators.sizes import input_bytes
 from leadledger.schemas import ID_RANGE, Table
 from leadledger.sources.files import Folder
@@ -14,7 +16,9 @@ from leadledger.sources.files import Folder
 # 12 bits, so that even scattered 64-bit ids make a bounded number of ranges.
 _MIN_RANGE_BITS, _LEADING_BITS = 20, 12
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The directory of rows without a partition value, and the name for files outside any directory.
+NULL_PARTITION, UNPARTITIONED = "__HIVE_DEFAULT_PARTITION__", ""
+
 _BYTES_PER_WRITER = 64 << 20
 
 
@@ -44,22 +48,39 @@ def in_partitions(table: Table, partitions: Collection[Any]) -> Column:
     return F.expr(f"`{table.partition}` IN ({values})" if values else "false")
 
 
-def write_partitioned(table: Table, rows: DataFrame, path: str) -> list[str] | None:
+def write_partitioned(
+    table: Table, rows: DataFrame, path: str, files: Mapping[str, int] | None = None
+) -> list[str] | None:
     """Write rows in the table's layout, and return the partitions that got any.
 
-    That is None for a table without partitions, and if some row belongs to none.
+    That is None for a table without partitions, and if some row belongs to none. ``files`` can say
+    how many files each partition is to have.
     """
     column, spark = table.partition, rows.sparkSession
     if not column:
-        rows.write.parquet(path)
+        (_dealt_to_files(table, rows, files) if files else rows).write.parquet(path)
         return None
     rows = with_partition(table, rows)
     # Rebalancing gathers each partition into full-sized files and splits the large ones. It would
     # leave all the directories of a small table to one task, so these are dealt out instead.
-    if input_bytes(rows) > _BYTES_PER_WRITER:
+    if files:
+        gathered = _dealt_to_files(table, rows, files)
+    elif input_bytes(rows) > _BYTES_PER_WRITER:
         gathered = rows.hint("rebalance", column)
     else:
         gathered = rows.repartition(spark.sparkContext.defaultParallelism, column)
     gathered.write.partitionBy(column).parquet(path)
     held = [name.partition("=")[2] for name in Folder(spark, path).names() if "=" in name]
-    return None if _NULL_PARTITION in held else held
+    return None if NULL_PARTITION in held else held
+
+
+def _dealt_to_files(table: Table, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """The rows in one task per file. A hash of the row picks it, so a retry picks the same."""
+    places = zip(files, accumulate(files.values(), initial=0), files.values())
+    listed = ", ".join(f"('{name}', {first}, {count})" for name, first, count in places)
+    tasks = rows.sparkSession.sql(f"VALUES {listed} AS tasks(_partition, _first, _count)")
+    partition = F.col(table.partition).cast("string") if table.partition else F.lit(UNPARTITIONED)
+    named = rows.withColumn("_partition", partition)
+    task = F.col("_first") + F.pmod(F.hash(*rows.columns), F.col("_count"))
+    placed = lookup_small(named, tasks, ["_partition"], rows.columns)
+    return placed.repartitionById(sum(files.values()), task).select(rows.columns)

@@ -6,7 +6,8 @@ that make up each table. Readers go by the newest commit, so they see the old st
 and what a stopped job left behind reaches nobody.
 
 A staged folder replaces a whole table or only some of its partitions; all other files stay where
-they are. Nothing is ever overwritten or deleted. One process writes to a warehouse at a time.
+they are. Nothing is ever overwritten, and nothing of an earlier run is deleted. One process writes
+to a warehouse at a time.
 """
 
 import re
@@ -15,6 +16,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 from functools import lru_cache
 from typing import Any
 from urllib.parse import urlparse
@@ -80,6 +82,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._known = Commit()
+        self._own_folders: set[str] = set()
         self._lock = threading.RLock()
         # A written folder never changes, so its many directories need to be listed only once.
         self._files = lru_cache(_LISTINGS_KEPT)(lambda ddl, at: spark.read.schema(ddl).parquet(at))
@@ -126,16 +129,18 @@ class Warehouse:
         rows: DataFrame,
         partitions: Iterable[Any] | None = None,
         read_from: Snapshot | None = None,
+        files: Mapping[str, int] | None = None,
     ) -> Staged:
         """Write the new content of a table, or of the given partitions, without publishing it.
 
         A listed partition for which there are no rows is emptied. If the rows build on the table's
         earlier ones, pass the snapshot that those were ``read_from``: publishing then fails rather
-        than undo a change that came in between.
+        than undo a change that came in between. ``files`` can fix each partition's number of files.
         """
         base_version = (read_from or self.snapshot()).version(table)
         path = f"{table.name}/{uuid.uuid4().hex}"
-        holds = write_partitioned(table, table.conform(rows), self.location(path))
+        self._own_folders.add(self.location(path))
+        holds = write_partitioned(table, table.conform(rows), self.location(path), files)
         listed = None if partitions is None else sorted(map(str, partitions))
         return Staged(table, path, listed, base_version, holds)
 
@@ -174,13 +179,42 @@ class Warehouse:
         uri = Folder(self.spark, folder).uri()
         self.publish(*(Staged(table, table_path(uri, table), None, 0) for table in tables))
 
-    def unused_folders(self) -> list[str]:
-        """Staged folders that the newest commit does not use, for a retention policy to clear."""
-        used = {x.path for state in self._newest().tables.values() for x in state.folders}
+    def unused_folders(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """Staged folders, or partitions in them, that no table has used within the retention."""
+        if retention < timedelta(0):
+            raise ValueError("a retention cannot be negative")
+        since, commit = datetime.now(UTC) - retention, self._newest()
+        used = commit.folders()
+        while commit.number and self._commits.modified(_commit_name(commit.number)) > since:
+            commit = self._load(commit.number - 1)
+            used += commit.folders()
         root = Folder(self.spark, self.root)
+
+        def unused_parts(path: str) -> list[str]:
+            replaced = [set(folder.replaced) for folder in used if folder.path == path]
+            if not replaced:
+                return [path] if root.modified(path) <= since else []
+            superseded = set.intersection(*replaced)
+            names = root.names(path) if superseded else []
+            return [f"{path}/{name}" for name in names if name.partition("=")[2] in superseded]
+
         tables = [name for name in root.names() if not name.startswith("_")]
         found = (f"{table}/{name}" for table in tables for name in root.names(table))
-        return [f"{self.root}/{path}" for path in found if _is_staged(path) and path not in used]
+        return [self.location(x) for path in filter(_is_staged, found) for x in unused_parts(path)]
+
+    def free_own_folders(self, retention: timedelta) -> list[str]:
+        """Delete and return those ``unused_folders`` that this very object staged, and no others.
+
+        The retention has to outlast every reader of an old snapshot, and every write under way.
+        """
+        with self._lock:
+            staged_here = tuple(self._own_folders)
+            own = [x for x in self.unused_folders(retention) if x.startswith(staged_here)]
+            for own_folder in own:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._files.cache_clear()
+            return own
 
     def _load(self, number: int) -> Commit:
         if number == 0:

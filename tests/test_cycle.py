@@ -268,7 +268,8 @@ def test_the_jobs_run_one_by_one_from_the_command_line(warehouse, folder, capsys
     assert "hourly_tagging" in warehouse.tables()
     assert "after the run time" in call("nightly", *run, "--target-date", "2026-08-01")[1]
     assert "bi.url is not set" in call("export")[1]
-    assert json.loads(call("compact")[1]) == {}
+    assert call("compact")[0] == 0
+    assert json.loads(call("compact")[1]) == {"merged": {}, "freed": [], "expired": []}
     named = call("publish", "--namespace", "by_command", "--objects", "campaign_mart")[1]
     assert json.loads(named) == ["by_command.campaign_mart"]
     (folder / "accounts.json").write_text('[{"login": "a"}, {"login": "b"}]')
