@@ -1,5 +1,6 @@
 """Fixtures for all tests. ``TEST_DATA_DIR`` names the folder with the sample data sets."""
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -54,17 +55,31 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def plans_run(spark) -> Callable[[], list[str]]:
-    """The physical plans of all queries that the test has run so far, eager ones included."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
-        return [latest.apply(place) for place in range(latest.size())]
-
-    before = max((run.executionId() for run in executions()), default=-1)
-    return lambda: [x.physicalPlanDescription() for x in executions() if x.executionId() > before]
+def plans_run(spark, tmp_path_factory) -> Iterator[Callable[[], list[str]]]:
+    """The physical plans of all queries that the test has run so far, eager ones included.
+
+    They come from an event log, since Spark's status store sometimes loses a finished query's plan.
+    """
+    context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
+    one_plain_file = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        one_plain_file.set(name, "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "plans", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), one_plain_file
+    )
+
+    def final_plans() -> list[str]:
+        context.listenerBus().waitUntilEmpty()
+        *whole_lines, _ = (folder / "plans.inprogress").read_bytes().split(b"\n")
+        events, plan = map(json.loads, whole_lines), "physicalPlanDescription"
+        return list({x["executionId"]: x[plan] for x in events if plan in x}.values())
+
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    yield final_plans
+    context.removeSparkListener(log)
+    log.stop()
 
 
 @pytest.fixture
