@@ -4,12 +4,14 @@ Not everything can be broken down. Some leads name no criterion, and the detail
 always add up to the campaign's spend. Such remainders become labelled service rows, so that the
 two marts have the same totals for every campaign-day.
 
-The criterion fact is by far the largest input, and is read twice. One pass sums its wide rows over
-devices. The other writes a narrow summary per ad group, which gives the service rows their names,
-the gaps their totals, and the join with the campaign mart its frequent keys.
+The criterion fact is by far the largest input, and is shuffled once. A first pass over its keys
+sizes the tiles. The second takes its rows to the tile of their campaign-day, where they meet its
+leads and its control row. One sort there serves the sums, the names, the gaps and a write by day.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.attribution.status import funnel_counts, is_live
@@ -19,6 +21,7 @@ from leadledger.functions.utm import AD_IDS, ad_id
 from leadledger.marts.campaign import UNRESOLVED_ROW, campaign_names, control_rows
 from leadledger.operators.joins import lookup, stack
 from leadledger.operators.sizes import use_all_cores
+from leadledger.operators.tiles import TILE, Tiles, plan_tiles
 from leadledger.rules import (
     BLANK_CRITERION,
     CRITERION_WITHOUT_SPEND,
@@ -47,6 +50,25 @@ GAP_ROW = "cost_gap"
 _CAMPAIGN_COLUMNS = ("stat_date", "cabinet_id", "cabinet_name", "campaign_id", "campaign_name")
 _NAMES = ("cabinet_name", "campaign_name")
 _WITHIN_CAMPAIGN = ("ad_group_id", "criterion_id")
+_DETAIL_TOTALS = {name: f"detail_{name}" for name in SPEND_MEASURES}
+
+# The route of a control row among the rows of a tile, as SQL.
+_CONTROL = "'control'"
+
+# A campaign-day, or the part of a crowded one in a tile. The date leads, as a write by day needs.
+_IN_TILE = ("stat_date", "campaign_id", "cabinet_id", TILE)
+
+_FACT_COLUMNS = (
+    "impressions",
+    "clicks",
+    *CAMPAIGN_DAY,
+    "campaign_type",
+    "ad_group_id",
+    "ad_group_name",
+    "criterion_id",
+    "criterion",
+    "cost",
+)
 
 
 def route_leads(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -94,68 +116,14 @@ def detail_per_group(detail: DataFrame) -> DataFrame:
     return _with_text_id(groups.agg(*figures))
 
 
-def exact_rows(
-    detail: DataFrame, groups: DataFrame, leads: DataFrame, control: DataFrame
-) -> DataFrame:
-    """One row per criterion-day with spend or with leads that name it.
-
-    The leads ride along in the aggregation over devices, which spares a full outer join.
-    """
-    lead_names = {name: f"lead_{name}" for name in _NAMES}
-    exact = leads.where(F.col("route") == "exact").withColumnsRenamed(lead_names)
-    summed = _criteria(
-        stack([_with_text_id(detail), exact]),
-        F.bool_or(F.isnull("route")).alias("has_spend"),
-        *totals(*LEAD_MEASURES),
-        *maxima(*lead_names.values()),
-    )
-    names = _names(control)
-    named = lookup(summed, names, CAMPAIGN_DAY, _WITHIN_CAMPAIGN, "left", groups, "criteria")
-    without_spend = {
-        **{name: F.col(from_leads) for name, from_leads in lead_names.items()},
-        "ad_group_name": GROUP_WITHOUT_SPEND,
-        "criterion": CRITERION_WITHOUT_SPEND,
-    }
-    cost, has_leads = F.col("cost"), F.col("total_leads") > 0
-    row_type = (
-        F.when((cost > 0) & has_leads, "paid_criterion_with_leads")
-        .when(cost > 0, "paid_criterion_no_leads")
-        .when((cost == 0) & has_leads, "crm_leads_without_criterion_spend")
-        .otherwise("other")
-    )
-    labels = {
-        name: F.when(F.col("has_spend"), F.col(name)).otherwise(label)
-        for name, label in without_spend.items()
-    }
-    in_scope = named.where(F.col("is_controlled") | has_leads)
-    return _mart_rows(in_scope, {**labels, "row_type": row_type})
-
-
 def service_rows(groups: DataFrame, leads: DataFrame) -> DataFrame:
     """Rows without spend for the leads that name no criterion, or not even a group.
 
     Names come from ``detail_per_group``, so a group's criteria never multiply its leads.
     """
-    has_group = F.col("route") == "group_only"
-    unresolved = F.col("campaign_name") == NO_CAMPAIGN
     names = groups.select(*GROUP_DAY, "ad_group_name")
     rest = leads.where(F.col("route") != "exact").join(names, list(GROUP_DAY), "left")
-    unnamed = F.when(~has_group & unresolved, NO_CAMPAIGN).otherwise(NO_GROUP)
-    row_type = (
-        F.when(has_group, "crm_leads_without_criterion")
-        .when(unresolved, UNRESOLVED_ROW)
-        .otherwise("crm_leads_without_group")
-    )
-    return _mart_rows(
-        rest,
-        {
-            "ad_group_id": or_zero("ad_group_id"),
-            "ad_group_name": F.coalesce("ad_group_name", unnamed),
-            "criterion_id": F.lit(0),
-            "criterion": F.when(has_group, NO_CRITERION).otherwise(BLANK_CRITERION),
-            "row_type": row_type,
-        },
-    )
+    return _mart_rows(rest, _service_values())
 
 
 def detail_per_campaign(detail: DataFrame) -> DataFrame:
@@ -168,35 +136,162 @@ def gap_rows(detail: DataFrame, control: DataFrame) -> DataFrame:
 
     ``detail`` is the criterion fact, or any summary of it such as ``detail_per_group``.
     """
-    sums = {name: f"detail_{name}" for name in SPEND_MEASURES}
-    explained = detail_per_campaign(detail).withColumnsRenamed(sums)
-    differs = F.lit(False)
-    for name, total in sums.items():
-        differs |= comparable(name, F.col(name)) != comparable(name, or_zero(total))
+    explained = detail_per_campaign(detail).withColumnsRenamed(_DETAIL_TOTALS)
     spend = control.select(*_CAMPAIGN_COLUMNS, *SPEND_MEASURES)
-    return _mart_rows(
-        spend.join(explained, list(CAMPAIGN_DAY), "left").where(differs),
-        {
-            **{name: F.col(name) - or_zero(total) for name, total in sums.items()},
-            "ad_group_name": F.lit(SPEND_WITHOUT_DETAIL),
-            "criterion": F.lit(BLANK_CRITERION),
-            "row_type": F.lit(GAP_ROW),
-        },
-    )
+    compared = spend.join(explained, list(CAMPAIGN_DAY), "left")
+    return _mart_rows(compared.where(_has_gap()), _gap_values())
 
 
 def build_criterion_mart(
     detail: DataFrame, attributed: DataFrame, campaign_mart: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The whole mart. What several kinds of rows need is reduced and written first."""
-    groups, leads, control = concurrently(
+    """The whole mart, with the rows of each day gathered in as few tasks as their number allows.
+
+    A crowded campaign-day is spread over several tiles, none of which sees all of it. Its service
+    rows and its gap come from a summary of its detail instead.
+    """
+    leads, control = concurrently(
         detail.sparkSession,
-        lambda: materialize(detail_per_group(detail), "group-days"),
         lambda: materialize(leads_per_criterion(attributed, rules), "criterion-leads"),
         lambda: materialize(control_rows(campaign_mart), "control"),
     )
-    exact = exact_rows(detail, groups, leads, control)
-    return stack([exact, service_rows(groups, leads), gap_rows(groups, control)])
+    fact = _with_text_id(detail)
+    tiles = plan_tiles(stack(x.select(*CAMPAIGN_DAY) for x in (fact, leads, control)), CAMPAIGN_DAY)
+    rows = _rows_of_tiles(_criteria_in_tiles(tiles, fact, control, leads), tiles)
+    if not tiles.crowded:
+        return rows
+    fact, leads, control = (x.where(tiles.is_crowded()) for x in (fact, leads, control))
+    groups = materialize(detail_per_group(fact), "group-days")
+    remainders = stack([service_rows(groups, leads), gap_rows(groups, control)])
+    return stack([rows, remainders.hint("rebalance", "stat_date")])
+
+
+def _criteria_in_tiles(
+    tiles: Tiles, fact: DataFrame, control: DataFrame, leads: DataFrame | None = None
+) -> DataFrame:
+    """Sum fact rows over devices, next to the other rows of their campaign-day.
+
+    A criterion has no ``route``, and has the leads that name it in the struct ``leads``. Other
+    leads stay rows of their own, and so does each ``control`` row. Being structs, those two add
+    little to the width of the many fact rows.
+    """
+    sides = {"control": tiles.repeat(_packed(control, "control", _CONTROL, SPEND_MEASURES))}
+    if leads is not None:
+        own = _packed(leads, "leads", "nullif(route, 'exact')", LEAD_MEASURES, *_WITHIN_CAMPAIGN)
+        sides["leads"] = tiles.place(own, _WITHIN_CAMPAIGN)
+    spend = tiles.place(fact.select(*_FACT_COLUMNS), _WITHIN_CAMPAIGN)
+    criteria = tiles.gather(spend, *sides.values()).groupBy(*_IN_TILE, *_WITHIN_CAMPAIGN, "route")
+    return criteria.agg(
+        *maxima("campaign_type"),
+        _group_name(),
+        F.coalesce(F.max("criterion"), F.lit(BLANK_CRITERION)).alias("criterion"),
+        *totals(*SPEND_MEASURES),
+        F.bool_or(F.expr(" AND ".join(f"{side} IS NULL" for side in sides))).alias("has_spend"),
+        *(F.first(side, ignorenulls=True).alias(side) for side in sides),
+    )
+
+
+def _control_of_day() -> Column:
+    """For any row of ``_criteria_in_tiles``, the control row of its campaign-day, or null."""
+    shared = F.first(F.when(_is_keyed(), F.col("control")), ignorenulls=True)
+    return F.coalesce("control", shared.over(Window.partitionBy(*_IN_TILE)))
+
+
+def _rows_of_tiles(criteria: DataFrame, tiles: Tiles) -> DataFrame:
+    """The mart's rows that each tile can tell by itself from ``_criteria_in_tiles``."""
+    route, has_spend = F.col("route"), F.col("has_spend")
+    is_exact, is_control = route.isNull(), F.expr(f"route <=> {_CONTROL}")
+    campaign, group = Window.partitionBy(*_IN_TILE), Window.partitionBy(*_IN_TILE, "ad_group_id")
+
+    def spent(name: str) -> Column:
+        return F.when(has_spend & _is_keyed(), F.col(name))
+
+    def from_control(name: str, condition: Column, otherwise: str) -> Column:
+        return F.when(condition, F.col(f"control.{name}")).otherwise(F.col(otherwise))
+
+    sums = {total: F.sum(spent(name)).over(campaign) for name, total in _DETAIL_TOTALS.items()}
+    group_name = F.when(route == "group_only", F.max(spent("ad_group_name")).over(group))
+    rows = criteria.withColumns({**sums, "control": _control_of_day()}).withColumns(
+        {
+            **{name: from_control(name, is_control, name) for name in SPEND_MEASURES},
+            **{x: from_control(x, has_spend | is_control, f"leads.{x}") for x in _NAMES},
+            **{name: or_zero(f"leads.{name}") for name in LEAD_MEASURES},
+            "ad_group_name": F.when(is_exact, F.col("ad_group_name")).otherwise(group_name),
+        }
+    )
+    in_scope = (
+        F.when(is_exact, F.isnotnull("control") | (F.col("total_leads") > 0))
+        .when(tiles.is_crowded(), False)
+        .otherwise(~is_control | _has_gap())
+    )
+    exact, gap, service = _exact_values(), _gap_values(), _service_values()
+    values = {
+        name: F.when(is_exact, exact.get(name, F.col(name)))
+        .when(is_control, gap.get(name, F.col(name)))
+        .otherwise(service.get(name, F.col(name)))
+        for name in exact | gap | service
+    }
+    return _mart_rows(rows.where(in_scope), values)
+
+
+def _exact_values() -> dict[str, Column]:
+    """The labels of a criterion-day with spend or with leads that name it."""
+    cost, has_leads = F.col("cost"), F.col("total_leads") > 0
+    row_type = (
+        F.when((cost > 0) & has_leads, "paid_criterion_with_leads")
+        .when(cost > 0, "paid_criterion_no_leads")
+        .when((cost == 0) & has_leads, "crm_leads_without_criterion_spend")
+        .otherwise("other")
+    )
+    criterion = F.when(F.col("has_spend"), F.col("criterion")).otherwise(CRITERION_WITHOUT_SPEND)
+    return {"criterion": criterion, "row_type": row_type}
+
+
+def _service_values() -> dict[str, Column]:
+    has_group = F.col("route") == "group_only"
+    unresolved = F.col("campaign_name") == NO_CAMPAIGN
+    unnamed = F.when(~has_group & unresolved, NO_CAMPAIGN).otherwise(NO_GROUP)
+    row_type = (
+        F.when(has_group, "crm_leads_without_criterion")
+        .when(unresolved, UNRESOLVED_ROW)
+        .otherwise("crm_leads_without_group")
+    )
+    return {
+        "ad_group_id": or_zero("ad_group_id"),
+        "ad_group_name": F.coalesce("ad_group_name", unnamed),
+        "criterion_id": F.lit(0),
+        "criterion": F.when(has_group, NO_CRITERION).otherwise(BLANK_CRITERION),
+        "row_type": row_type,
+    }
+
+
+def _has_gap() -> Column:
+    differs = F.lit(False)
+    for name, total in _DETAIL_TOTALS.items():
+        differs |= comparable(name, F.col(name)) != comparable(name, or_zero(total))
+    return differs
+
+
+def _gap_values() -> dict[str, Column]:
+    return {
+        **{name: F.col(name) - or_zero(total) for name, total in _DETAIL_TOTALS.items()},
+        **dict.fromkeys(_WITHIN_CAMPAIGN, F.lit(0)),
+        "ad_group_name": F.lit(SPEND_WITHOUT_DETAIL),
+        "criterion": F.lit(BLANK_CRITERION),
+        "row_type": F.lit(GAP_ROW),
+    }
+
+
+def _packed(
+    rows: DataFrame, name: str, route: str, measures: Sequence[str], *more_keys: str
+) -> DataFrame:
+    fields = f"struct({', '.join([*_NAMES, *measures])}) AS {name}"
+    return rows.selectExpr(*CAMPAIGN_DAY, *more_keys, f"{route} AS route", fields)
+
+
+def _is_keyed() -> Column:
+    """Whether a row's campaign-day is wholly known. As in a join, other rows have no partners."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CAMPAIGN_DAY))
 
 
 def _with_text_id(rows: DataFrame) -> DataFrame:

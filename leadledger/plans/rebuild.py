@@ -130,7 +130,7 @@ def stage_criterion_mart(
     """
     detail = warehouse.read(AD_CRITERION_DAILY, days)
     rows = build_criterion_mart(detail, attributed, campaign_mart, rules)
-    staged = warehouse.stage(CRITERION_MART, rows, days)
+    staged = warehouse.stage(CRITERION_MART, rows, days, is_gathered=True)
     outcome = reconcile.check(reconcile.by_ids(campaign_mart, warehouse.read_staged(staged)))
     listing = Table.like(MISMATCHES, outcome.mismatches)
     if not outcome.passed or warehouse.version(listing):

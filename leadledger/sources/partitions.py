@@ -49,12 +49,17 @@ def in_partitions(table: Table, partitions: Collection[Any]) -> Column:
 
 
 def write_partitioned(
-    table: Table, rows: DataFrame, path: str, files: Mapping[str, int] | None = None
+    table: Table,
+    rows: DataFrame,
+    path: str,
+    files: Mapping[str, int] | None = None,
+    is_gathered: bool = False,
 ) -> list[str] | None:
     """Write rows in the table's layout, and return the partitions that got any.
 
     That is None for a table without partitions, and if some row belongs to none. ``files`` can say
-    how many files each partition is to have.
+    how many files each partition is to have. If each partition ``is_gathered`` in few tasks
+    already, the rows are written from where they are.
     """
     column, spark = table.partition, rows.sparkSession
     if not column:
@@ -65,6 +70,8 @@ def write_partitioned(
     # leave all the directories of a small table to one task, so these are dealt out instead.
     if files:
         gathered = _dealt_to_files(table, rows, files)
+    elif is_gathered:
+        gathered = rows
     elif input_bytes(rows) > _BYTES_PER_WRITER:
         gathered = rows.hint("rebalance", column)
     else:

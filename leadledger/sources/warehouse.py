@@ -130,17 +130,20 @@ class Warehouse:
         partitions: Iterable[Any] | None = None,
         read_from: Snapshot | None = None,
         files: Mapping[str, int] | None = None,
+        is_gathered: bool = False,
     ) -> Staged:
         """Write the new content of a table, or of the given partitions, without publishing it.
 
         A listed partition for which there are no rows is emptied. If the rows build on the table's
         earlier ones, pass the snapshot that those were ``read_from``: publishing then fails rather
         than undo a change that came in between. ``files`` can fix each partition's number of files.
+        If each partition ``is_gathered`` in few tasks already, the rows are not shuffled again.
         """
         base_version = (read_from or self.snapshot()).version(table)
         path = f"{table.name}/{uuid.uuid4().hex}"
-        self._own_folders.add(self.location(path))
-        holds = write_partitioned(table, table.conform(rows), self.location(path), files)
+        location = self.location(path)
+        self._own_folders.add(location)
+        holds = write_partitioned(table, table.conform(rows), location, files, is_gathered)
         listed = None if partitions is None else sorted(map(str, partitions))
         return Staged(table, path, listed, base_version, holds)
 
