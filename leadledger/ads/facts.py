@@ -9,7 +9,7 @@ from leadledger.ads.reports import ReportKind, is_report_day, raw_cells, typed_c
 from leadledger.functions.aggregates import totals
 from leadledger.operators.merge import stamp
 from leadledger.operators.ranking import first_per_key
-from leadledger.schemas import CAMPAIGN_DAY, MONEY_TOTAL
+from leadledger.schemas import CABINET_DAY, CAMPAIGN_DAY, MONEY_TOTAL
 
 
 def fact_rows(files: DataFrame, kind: ReportKind, run_time: datetime) -> DataFrame:
@@ -48,14 +48,23 @@ def _versions(files: DataFrame, kind: ReportKind) -> DataFrame:
     """Typed sums of equally labelled lines, with the labels as written in ``raw_labels``.
 
     Lines dated otherwise than their file are left out: they belong to a slice that this fetch does
-    not replace.
+    not replace. Few lines share their labels, so adding them up early would save nothing; they are
+    shuffled once, by the fact's key, which also brings rival versions together.
     """
     lines = raw_cells(files, kind.columns).where(is_report_day(F.col("stat_date")))
     cleaned = [name for name in kind.columns if name in kind.measures or name == "placement"]
+    raw_ids = {name: f"raw_{name}" for name in kind.labels if name.endswith("_id")}
+    typed = lines.withColumns(
+        {
+            "stat_date": F.col("report_date"),
+            **{name: typed_cell(name) for name in (*cleaned, *raw_ids)},
+            **{raw: F.col(name) for name, raw in raw_ids.items()},
+        }
+    )
     sums = (
-        lines.withColumns({name: typed_cell(name) for name in cleaned})
-        .groupBy(F.col("report_date").alias("stat_date"), "cabinet_id", *kind.labels)
+        typed.repartition(*kind.fact.key)
+        .groupBy(*CABINET_DAY, *kind.labels, *raw_ids.values())
         .agg(*totals(*kind.measures))
     )
-    ids = {name: typed_cell(name) for name in kind.labels if name.endswith("_id")}
-    return sums.withColumn("raw_labels", F.struct(*kind.labels)).withColumns(ids)
+    labels = (F.col(raw_ids.get(name, name)).alias(name) for name in kind.labels)
+    return sums.withColumn("raw_labels", F.struct(*labels)).drop(*raw_ids.values())
