@@ -21,6 +21,9 @@ NULL_PARTITION, UNPARTITIONED = "__HIVE_DEFAULT_PARTITION__", ""
 
 _BYTES_PER_WRITER = 64 << 20
 
+# Every rebuild leaves another version of its tables in storage, so they are packed tightly.
+_CODEC = "zstd"
+
 
 def id_range(column: str) -> Column:
     """The first id of the range in which an id lies. Changes crowd among the newest ranges."""
@@ -63,7 +66,8 @@ def write_partitioned(
     """
     column, spark = table.partition, rows.sparkSession
     if not column:
-        (_dealt_to_files(table, rows, files) if files else rows).write.parquet(path)
+        dealt = _dealt_to_files(table, rows, files) if files else rows
+        dealt.write.parquet(path, compression=_CODEC)
         return None
     rows = with_partition(table, rows)
     # Rebalancing gathers each partition into full-sized files and splits the large ones. It would
@@ -76,7 +80,7 @@ def write_partitioned(
         gathered = rows.hint("rebalance", column)
     else:
         gathered = rows.repartition(spark.sparkContext.defaultParallelism, column)
-    gathered.write.partitionBy(column).parquet(path)
+    gathered.write.partitionBy(column).parquet(path, compression=_CODEC)
     held = [name.partition("=")[2] for name in Folder(spark, path).names() if "=" in name]
     return None if NULL_PARTITION in held else held
 

@@ -1,9 +1,14 @@
 """The jobs move and store their large tables no more often, and no larger, than they have to."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from leadledger.ads.facts import fact_rows
 from leadledger.ads.reports import CRITERION_REPORT
 from leadledger.schemas import AD_REPORTS
 from tests.building import NOON, frame, line, report, values
+from tests.test_warehouse import EVENTS, MON, events
 
 
 def test_report_lines_are_summed_and_ranked_in_one_shuffle(spark, capsys):
@@ -14,3 +19,15 @@ def test_report_lines_are_summed_and_ranked_in_one_shuffle(spark, capsys):
     rows.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
     assert values(rows, "campaign_id", "cost") == [(7, 3)]
+
+
+def test_tables_are_stored_tightly_packed(spark, warehouse):
+    warehouse.write(EVENTS, events(spark, (MON, 1)))
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_gathered_rows_are_written_without_a_shuffle(spark, warehouse, plans_run):
+    warehouse.publish(warehouse.stage(EVENTS, events(spark, (MON, 1)), is_gathered=True))
+    assert "Exchange" not in "".join(plans_run())
+    assert values(warehouse.read(EVENTS, [MON])) == [(MON, 1)]
