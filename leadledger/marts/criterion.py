@@ -19,7 +19,7 @@ from leadledger.functions.aggregates import maxima, totals
 from leadledger.functions.numbers import comparable, or_zero
 from leadledger.functions.utm import AD_IDS, ad_id
 from leadledger.marts.campaign import UNRESOLVED_ROW, campaign_names, control_rows
-from leadledger.operators.joins import lookup, stack
+from leadledger.operators.joins import stack
 from leadledger.operators.sizes import use_all_cores
 from leadledger.operators.tiles import TILE, Tiles, plan_tiles
 from leadledger.rules import (
@@ -103,7 +103,10 @@ def leads_per_criterion(attributed: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def spend_per_criterion(detail: DataFrame, control: DataFrame) -> DataFrame:
     """Detail spend summed over devices, for the control mart's campaign-days and named as there."""
     fact = _with_text_id(detail)
-    named = lookup(_criteria(fact), _names(control), CAMPAIGN_DAY, _WITHIN_CAMPAIGN, "inner", fact)
+    criteria = _criteria_in_tiles(plan_tiles(fact, CAMPAIGN_DAY, by_day=False), fact, control)
+    matched = criteria.withColumn("control", _control_of_day())
+    controlled = matched.where(F.col("has_spend") & F.isnotnull("control"))
+    named = controlled.withColumns({name: F.col(f"control.{name}") for name in _NAMES})
     columns = [name for name in CRITERION_MART.columns if name in named.columns]
     return named.withColumn("cost", F.col("cost").cast(MONEY)).select(columns)
 
@@ -302,23 +305,6 @@ def _group_name() -> Column:
     return F.coalesce(F.max("ad_group_name"), F.lit(GROUP_WITHOUT_SPEND)).alias("ad_group_name")
 
 
-def _criteria(rows: DataFrame, *more: Column) -> DataFrame:
-    """Sum fact rows over devices."""
-    # Aggregating text makes Spark sort, which is quickest with the most selective key first.
-    criteria = use_all_cores(rows, *CRITERION_DAY).groupBy(*reversed(CRITERION_DAY))
-    return criteria.agg(
-        *maxima("campaign_type"),
-        _group_name(),
-        F.coalesce(F.max("criterion"), F.lit(BLANK_CRITERION)).alias("criterion"),
-        *totals(*SPEND_MEASURES),
-        *more,
-    )
-
-
-def _names(control: DataFrame) -> DataFrame:
-    return control.select(*CAMPAIGN_DAY, *_NAMES, F.lit(True).alias("is_controlled"))
-
-
 def _mart_rows(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Rows in the mart's columns. Ids and measures that they lack are 0, and text is null."""
     present = {*rows.columns, *values}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.marts import criterion
+from leadledger.marts.campaign import control_rows
 from leadledger.operators import tiles
 from leadledger.schemas import AD_CRITERION_DAILY, ATTRIBUTED_LEADS, CAMPAIGN_MART
 from tests.building import DAY, attributed, frame, values
@@ -70,3 +71,14 @@ def test_a_crowded_campaign_day_is_spread_and_stays_whole(spark, campaign_mart):
     ]
     even_share = 80_000 / spark.sparkContext.defaultParallelism
     assert max(values(rows.groupBy("task").count(), "count")) < 1.2 * even_share
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_spend_is_summed_in_tasks_of_bounded_size(spark, campaign_mart, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(tiles, "ROWS_PER_TILE", 5_000)
+    rows = criterion.spend_per_criterion(fact_of(spark, 100_000, "1"), control_rows(campaign_mart))
+    tasks = rows.groupBy(F.spark_partition_id(), "campaign_name").count().collect()
+    assert {task.campaign_name for task in tasks} == {"Spring"}
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 100_000 and max(sizes) < 6_000
