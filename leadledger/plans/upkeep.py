@@ -1,6 +1,6 @@
 """Upkeep apart from any load: merging small files and folders, and freeing superseded ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -23,6 +23,9 @@ MAX_FOLDERS = 16
 TARGET_FILE_BYTES = 128 << 20
 RETENTION = timedelta(days=7)
 
+# From this size on, a job that copies one partition costs less than shuffling its rows.
+OWN_JOB_BYTES = 1 << 20
+
 
 def run_upkeep(
     warehouse: Warehouse,
@@ -85,7 +88,8 @@ def _compact(tables: Snapshot, table: Table, max_folders: int, target: int) -> b
         # Adopted files do not show how much of them belongs to each partition.
         _rewrite(tables, table, worn, None, target)
     else:
-        _rewrite(tables, table, worn, {name: files[name] for name in worn}, target)
+        alone = {name for name in worn if OWN_JOB_BYTES <= sizes[name].bytes <= target}
+        _rewrite(tables, table, worn, {name: files[name] for name in worn - alone}, target, alone)
     return True
 
 
@@ -124,9 +128,13 @@ def _rewrite(
     partitions: set[str] | None,
     files: Mapping[str, int] | None,
     target: int,
+    alone: Set[str] = frozenset(),
 ) -> None:
+    """Merge, check and publish partitions. Those to be merged ``alone`` are not shuffled."""
     warehouse, old = tables.warehouse, tables.read(table, partitions)
-    merged = warehouse.stage(table, old, partitions, tables, files)
+    together = tables.read(table, partitions - alone) if alone else old
+    staged = warehouse.stage(table, together, partitions, tables, files)
+    merged = warehouse.carry_over(staged, tables, sorted(alone))
     if _digest(warehouse.read_staged(merged)) != _digest(old):
         raise CompactionError(f"the merged files of {table.name} do not hold its rows")
     warehouse.publish(replace(merged, compacted_to=target))

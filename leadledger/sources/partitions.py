@@ -85,6 +85,12 @@ def write_partitioned(
     return None if NULL_PARTITION in held else held
 
 
+def write_partition(table: Table, rows: DataFrame, path: str, partition: str) -> None:
+    """Write the rows of one partition as one file. That takes neither a shuffle nor a sort."""
+    directory = f"{path}/{table.partition}={partition}"
+    rows.drop(table.partition).coalesce(1).write.parquet(directory, compression=_CODEC)
+
+
 def _dealt_to_files(table: Table, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
     """The rows in one task per file. A hash of the row picks it, so a retry picks the same."""
     places = zip(files, accumulate(files.values(), initial=0), files.values())

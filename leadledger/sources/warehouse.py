@@ -17,7 +17,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import Any
 from urllib.parse import urlparse
 
@@ -27,10 +27,16 @@ from pyspark.sql import functions as F
 from leadledger.errors import ConcurrentWriteError
 from leadledger.operators.joins import stack
 from leadledger.schemas import LOADED_TABLES, Table
+from leadledger.session import concurrently
 from leadledger.sources.commits import Commit, Staged, TableFolder
 from leadledger.sources.files import Folder
 from leadledger.sources.parquet import table_path
-from leadledger.sources.partitions import in_partitions, with_partition, write_partitioned
+from leadledger.sources.partitions import (
+    in_partitions,
+    with_partition,
+    write_partition,
+    write_partitioned,
+)
 from leadledger.sources.scratch import scratch_path
 
 _LISTINGS_KEPT = 256
@@ -151,6 +157,18 @@ class Warehouse:
         """Write rows that are to be added to a table."""
         return self.stage(table, rows, partitions=())
 
+    def carry_over(self, staged: Staged, source: Snapshot, partitions: list[str]) -> Staged:
+        """Add partitions that a staged folder lacks as ``source`` has them, each in one file."""
+        table, location = staged.table, self.location(staged.path)
+
+        def copy(names: list[str]) -> None:
+            for name in names:
+                write_partition(table, source.read(table, [name]), location, name)
+
+        lanes = min(len(partitions), self.spark.sparkContext.defaultParallelism)
+        concurrently(self.spark, *(partial(copy, partitions[n::lanes]) for n in range(lanes)))
+        return staged if staged.holds is None else replace(staged, holds=staged.holds + partitions)
+
     def stage_from(self, source: Table, table: Table) -> Staged:
         """The files of a wholly written table as the new content of another, without copying."""
         state = self._newest().state_of(source)

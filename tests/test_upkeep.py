@@ -57,6 +57,20 @@ def test_a_large_partition_is_split_by_the_target_size(spark, warehouse, partiti
     assert compact_tables(warehouse, target_file_bytes=100_000) == {}
 
 
+def test_a_sizeable_partition_is_merged_without_a_shuffle(spark, worn, plans_run):
+    many = spark.range(200_000).selectExpr(f"DATE '{MON}' AS day", "xxhash64(id) AS n")
+    worn.publish(worn.stage_append(EVENTS, many))
+    old = worn.read(EVENTS)
+    assert compact_tables(worn) == {"events": 1}
+    (plan,) = (x for x in plans_run() if f"day={MON}, false, Parquet" in x)
+    assert "Exchange" not in plan and "Sort" not in plan
+
+    new = worn.read(EVENTS, [MON, TUE])
+    assert len(new.inputFiles()) == 2
+    assert new.count() == 200_004 and old.exceptAll(new).isEmpty()
+    assert compact_tables(worn) == {}
+
+
 def test_rows_in_adopted_files_and_without_a_day_survive(spark, warehouse, tmp_path):
     deliver(tmp_path, EVENTS, {"day": MON, "n": 1}, {"day": TUE, "n": 2})
     warehouse.adopt(str(tmp_path), EVENTS)
