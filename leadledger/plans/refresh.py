@@ -146,11 +146,14 @@ def affected_days(before: Snapshot, after: Snapshot, run_time: datetime) -> list
 
 
 def mark_changed(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Add ``is_changed``: whether ``old`` has no equal row, nulls counting as equal."""
-    row = F.struct(*new.columns)
-    earlier = old.select(row.alias("earlier"))
-    joined = new.join(earlier, row == F.col("earlier"), "left")
-    return joined.select(*new.columns, F.isnull("earlier").alias("is_changed"))
+    """Add ``is_changed``: whether ``old`` has no equal row, nulls counting as equal.
+
+    The join sorts by a hash, so whole rows are compared only where their hashes are equal.
+    """
+    keys = F.xxhash64(*new.columns).alias("row_hash"), F.struct(*new.columns).alias("row")
+    earlier = old.select(*keys, F.lit(True).alias("was_there"))
+    joined = new.select(*keys).join(earlier, ["row_hash", "row"], "left")
+    return joined.select("row.*", F.isnull("was_there").alias("is_changed"))
 
 
 def _last_build(warehouse: Warehouse) -> Snapshot:

@@ -1,13 +1,16 @@
 """The jobs move and store their large tables no more often, and no larger, than they have to."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from leadledger.ads.facts import fact_rows
 from leadledger.ads.reports import CRITERION_REPORT
+from leadledger.plans.refresh import mark_changed
 from leadledger.schemas import AD_REPORTS
-from tests.building import NOON, frame, line, report, values
+from tests.building import NOON, frame, line, report, tuples, values
 from tests.test_warehouse import EVENTS, MON, events
 
 
@@ -31,3 +34,13 @@ def test_gathered_rows_are_written_without_a_shuffle(spark, warehouse, plans_run
     warehouse.publish(warehouse.stage(EVENTS, events(spark, (MON, 1)), is_gathered=True))
     assert "Exchange" not in "".join(plans_run())
     assert values(warehouse.read(EVENTS, [MON])) == [(MON, 1)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_changed_rows_are_sorted_by_hash_and_compared_whole(spark, capsys):
+    # A hash skips nulls, so (1, None) and (None, 1) share theirs.
+    old = tuples(spark, "a bigint, b bigint", (1, None), (2, 2))
+    marked = mark_changed(tuples(spark, "a bigint, b bigint", (1, None), (None, 1), (2, 3)), old)
+    marked.explain()
+    assert re.findall(r"Sort \[(\w+)", capsys.readouterr().out) == ["row_hash"] * 2
+    assert values(marked) == [(None, 1, True), (1, None, False), (2, 3, True)]
